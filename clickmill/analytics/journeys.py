@@ -1,12 +1,13 @@
 """How shoppers get from a view to a purchase: sessions, funnels, carts and paths."""
 
 from datetime import timedelta
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.parsing import finite
-from clickmill.functions.shop import SESSION, department, funnel_counts, in_session, is_a, revenue
+from clickmill.functions.shop import SESSION, department, funnel_counts, in_session, is_a, revenue, time_of
 from clickmill.functions.times import day_of, seconds_between
 from clickmill.operators.joins import look_up, stack
 from clickmill.operators.ordered import KeyOrder, following, latest, previous, running_total, upcoming
@@ -50,8 +51,8 @@ def funnel(events: DataFrame) -> DataFrame:
         .agg(
             first_view["event_time"].alias("viewed_at"),
             first_view["category_l1"].alias("category_l1"),
-            F.max(_time_of("cart")).alias("last_cart"),
-            F.max(_time_of("purchase")).alias("last_purchase"),
+            F.max(time_of("cart")).alias("last_cart"),
+            F.max(time_of("purchase")).alias("last_purchase"),
         )
         .where(F.col("viewed_at").isNotNull())
     )
@@ -88,7 +89,7 @@ def abandoned_carts(events: DataFrame, patience: timedelta = timedelta(hours=24)
         .agg(
             cart["event_time"].alias("carted_at"),
             cart["price"].alias("cart_price"),
-            F.max(_time_of("purchase", "remove_from_cart")).alias("settled_at"),
+            F.max(time_of("purchase", "remove_from_cart")).alias("settled_at"),
         )
         .where(F.col("settled_at").isNull() | (F.col("settled_at") < F.col("carted_at")))
         .where(F.col("carted_at") + F.lit(patience) <= data_end)
@@ -115,7 +116,7 @@ def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(hours=24))
     """Each distinct cart event with the same user's first purchase of the product within `patience`, if any."""
     steps = events.where(is_a("cart", "purchase"))
     moments = steps.groupBy(*_INTEREST, "event_time").agg(
-        F.bool_or(is_a("cart")).alias("carted"), F.max(_time_of("purchase")).alias("bought_at")
+        F.bool_or(is_a("cart")).alias("carted"), F.max(time_of("purchase")).alias("bought_at")
     )
     followed = KeyOrder(steps, _INTEREST, ["event_time"]).scan(moments, next_purchase=upcoming("bought_at"))
     in_time = F.when(F.col("next_purchase") <= F.col("event_time") + F.lit(patience), F.col("next_purchase"))
@@ -194,5 +195,8 @@ def product_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def _time_of(*event_types: str) -> Column:
-    return F.when(is_a(*event_types), F.col("event_time"))
+def product_neighbours(events: DataFrame) -> DataFrame:
+    """The same graph without directions: each `product_id` with each `neighbour`, and the `weight` between them."""
+    ends = [F.struct(F.col(a).alias("product_id"), F.col(b).alias("neighbour")) for a, b in permutations(["source", "target"])]
+    both_ways = product_steps(events).select(F.inline(F.array(*ends)), "weight")
+    return both_ways.groupBy("product_id", "neighbour").agg(F.sum("weight").alias("weight"))

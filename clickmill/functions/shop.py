@@ -29,6 +29,11 @@ def is_a(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
+def time_of(*event_types: str) -> Column:
+    """The event's time if it is of one of these types, else null."""
+    return F.when(is_a(*event_types), F.col("event_time"))
+
+
 def funnel_counts() -> list[Column]:
     """The aggregates `views`, `carts` and `purchases`."""
     return [F.count_if(is_a(kind)).alias(f"{kind}s") for kind in ("view", "cart", "purchase")]

@@ -1 +1,64 @@
-"""The models, run on a data folder."""
+"""The models, run on a data folder's Silver table. Those that predict are back-tested from a cutoff."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.times import moment
+from clickmill.models.anomalies import score_sessions
+from clickmill.models.churn import churn_chances
+from clickmill.models.embeddings import product_vectors
+from clickmill.models.forecast import forecast_purchases
+from clickmill.models.imputation import predict_departments
+from clickmill.models.propensity import purchase_chances
+from clickmill.models.recommendations import recommend
+from clickmill.models.segments import behaviour_segments
+from clickmill.sources.tables import load
+
+CUTOFF = datetime(2024, 4, 8)
+FIRST_FORECAST_DAY = date(2024, 4, 15)
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Each session from the cutoff on, with its chance of a purchase as judged at its start, and its outcome."""
+    return purchase_chances(_events(spark, data_dir), cutoff)
+
+
+def user_churn(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Each user known at the cutoff, with their chance of staying away for two weeks, and whether they did."""
+    return churn_chances(_events(spark, data_dir), cutoff)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Ten products for each user that they had not met by the cutoff, best first."""
+    return recommend(_events(spark, data_dir).where(F.col("event_time") < moment(cutoff)))
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's place among six behaviour segments."""
+    return behaviour_segments(_events(spark, data_dir))
+
+
+def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted department for every product, above all for those whose category is unknown."""
+    return predict_departments(_events(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
+    """Each department's forecast purchases for the days of one week, beside the actual ones and a baseline."""
+    return forecast_purchases(_events(spark, data_dir), first_day)
+
+
+def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 32-number vector for each product, learned from sessions, for similar-product search."""
+    return product_vectors(_events(spark, data_dir))
+
+
+def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each session is, and in what, to surface scrapers and fraud that fixed rules miss."""
+    return score_sessions(_events(spark, data_dir))
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "silver_events")

@@ -19,6 +19,18 @@ log = logging.getLogger(__name__)
 Steps = Mapping[str, Callable[[], StageRun]]
 
 
+def build_warehouse(
+    spark: SparkSession,
+    journal: Journal,
+    raw: str,
+    warehouse: str,
+    dataset: Dataset | None = None,
+    load_date: date | None = None,
+) -> None:
+    """Build Bronze, Silver and Gold from the raw drop and publish them; the first failed gate stops the build."""
+    run_steps(journal, build_steps(spark, journal, raw, Warehouse(warehouse), dataset, load_date))
+
+
 def build_steps(
     spark: SparkSession,
     journal: Journal,

@@ -48,6 +48,11 @@ def publish(spark: SparkSession, journal: Journal, gold: Mapping[str, str], data
     return run
 
 
+def publish_folder(spark: SparkSession, journal: Journal, gold: str, dataset: Dataset | None = None) -> StageRun:
+    """Publish the four tables of a Gold folder to a dataset, replacing its content, and verify the row counts."""
+    return publish(spark, journal, {name: f"{gold}/{name}" for name in GOLD_TABLES}, dataset)
+
+
 def inventory(spark: SparkSession, dataset: Dataset, names: Iterable[str]) -> DataFrame:
     """The rows, columns and null values of published tables."""
     parts = [empty_table(spark, _INVENTORY)]

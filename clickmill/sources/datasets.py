@@ -45,3 +45,9 @@ class CatalogDataset:
 
 
 Dataset = FolderDataset | CatalogDataset
+
+
+def dataset_at(address: str) -> Dataset:
+    """The dataset that `catalog:DATABASE` or a folder's path names."""
+    database = address.removeprefix("catalog:")
+    return CatalogDataset(database) if database != address else FolderDataset(address)
