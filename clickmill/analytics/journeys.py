@@ -10,7 +10,7 @@ from clickmill.functions.parsing import finite
 from clickmill.functions.shop import SESSION, department, funnel_counts, in_session, is_a, revenue, time_of
 from clickmill.functions.times import day_of, seconds_between
 from clickmill.operators.joins import look_up, stack
-from clickmill.operators.ordered import KeyOrder, following, latest, previous, running_total, upcoming
+from clickmill.operators.ordered import KeyOrder, Running, following, latest, previous, running_total, upcoming
 from clickmill.sources.scratch import checkpoint
 
 _INTEREST = ["user_id", "product_id"]
@@ -115,10 +115,13 @@ def abandoned_carts(events: DataFrame, patience: timedelta = timedelta(hours=24)
 def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(hours=24)) -> DataFrame:
     """Each distinct cart event with the same user's first purchase of the product within `patience`, if any."""
     steps = events.where(is_a("cart", "purchase"))
-    moments = steps.groupBy(*_INTEREST, "event_time").agg(
-        F.bool_or(is_a("cart")).alias("carted"), F.max(time_of("purchase")).alias("bought_at")
+    order = KeyOrder(steps, _INTEREST, ["event_time"])
+    moments = (
+        order.for_grouping(steps)
+        .groupBy(*_INTEREST, "event_time")
+        .agg(F.bool_or(is_a("cart")).alias("carted"), F.max(time_of("purchase")).alias("bought_at"))
     )
-    followed = KeyOrder(steps, _INTEREST, ["event_time"]).scan(moments, next_purchase=upcoming("bought_at"))
+    followed = order.scan(moments, next_purchase=upcoming("bought_at"))
     in_time = F.when(F.col("next_purchase") <= F.col("event_time") + F.lit(patience), F.col("next_purchase"))
     return followed.where("carted").select(
         *_INTEREST,
@@ -138,7 +141,8 @@ def views_before_purchases(events: DataFrame, lookback: timedelta = timedelta(da
         look_up(events.where(is_a("view")), purchases.select(*_INTEREST).distinct(), _INTEREST, "left_semi")
         .groupBy(*_INTEREST, "event_time")
         .agg(F.count("*").alias("views"), F.max(finite(F.col("price"))).alias("price"))
-        .select(*_INTEREST, "event_time", "views", F.struct("event_time", "price").alias("view"), F.lit(0).alias("side"))
+        .select(*_INTEREST, "event_time", "views", F.struct("event_time", "price").alias("view"))
+        .withColumn("side", F.lit(0))
     )
     at_start = F.col("side") < 0
     ends = purchases.withColumn("side", F.explode(F.lit([-1, 1]))).withColumn(
@@ -165,10 +169,8 @@ def views_before_purchases(events: DataFrame, lookback: timedelta = timedelta(da
 
 def department_moves(events: DataFrame) -> DataFrame:
     """How often sessions move from one department to another. Null stands for entering or leaving the shop."""
-    steps = events.where(in_session()).select(*SESSION, "event_time", department().alias("here")).distinct()
-    placed = KeyOrder(events, SESSION, ["event_time"]).scan(
-        steps, ties=["here"], before=previous("here"), after=following("here")
-    )
+    steps = events.where(in_session()).select(*SESSION, "event_time", department().alias("here"))
+    placed = _along_sessions(steps, "here", before=previous("here"), after=following("here"))
     arrival = F.struct(F.col("before").alias("from_l1"), F.col("here").alias("to_l1"))
     exit_move = F.struct(F.col("here").alias("from_l1"), F.col("after").alias("to_l1"))
     moves = checkpoint(
@@ -179,24 +181,32 @@ def department_moves(events: DataFrame) -> DataFrame:
         .withColumn("origin", F.struct("from_l1"))
     )
     departures = moves.groupBy("origin").agg(F.sum("moves").alias("departures"))
-    share = F.col("moves") / F.col("departures")
-    return look_up(moves, departures, "origin").select("from_l1", "to_l1", "moves", "session_count", share.alias("share"))
+    share = (F.col("moves") / F.col("departures")).alias("share")
+    return look_up(moves, departures, "origin").select("from_l1", "to_l1", "moves", "session_count", share)
 
 
 def product_steps(events: DataFrame) -> DataFrame:
     """The browsing graph: how often (`weight`) a session went straight from product `source` to `target`."""
-    steps = events.where(in_session()).select(*SESSION, "event_time", "product_id").distinct()
+    steps = events.where(in_session()).select(*SESSION, "event_time", F.col("product_id").alias("target"))
     return (
-        KeyOrder(events, SESSION, ["event_time", "product_id"])
-        .scan(steps, source=previous("product_id"))
-        .where(F.col("source") != F.col("product_id"))
-        .groupBy("source", F.col("product_id").alias("target"))
+        _along_sessions(steps, "target", source=previous("target"))
+        .where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
 
 
 def product_neighbours(events: DataFrame) -> DataFrame:
     """The same graph without directions: each `product_id` with each `neighbour`, and the `weight` between them."""
-    ends = [F.struct(F.col(a).alias("product_id"), F.col(b).alias("neighbour")) for a, b in permutations(["source", "target"])]
+    ends = [
+        F.struct(F.col(one).alias("product_id"), F.col(other).alias("neighbour"))
+        for one, other in permutations(["source", "target"])
+    ]
     both_ways = product_steps(events).select(F.inline(F.array(*ends)), "weight")
     return both_ways.groupBy("product_id", "neighbour").agg(F.sum("weight").alias("weight"))
+
+
+def _along_sessions(steps: DataFrame, place: str, **columns: Running) -> DataFrame:
+    """Scan each session's steps by time and `place`. Copies of a step make no move, and may be left out."""
+    order = KeyOrder(steps, SESSION, ["event_time", place])
+    return order.scan(steps.distinct() if order.has_piles else steps, **columns)

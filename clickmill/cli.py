@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.catalog import all_queries
-from clickmill.incremental import dimensions, events
+from clickmill.incremental import compaction, dimensions, events, refresh
 from clickmill.monitoring import jobs as monitoring
 from clickmill.monitoring.journal import Journal
 from clickmill.plans import build, gold, layers, publish
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 JOBS: dict[str, Callable] = {
     "build": build.build_warehouse,
+    "refresh": refresh.refresh_warehouse,
     "land-exports": layers.land_exports,
     "ingest-bronze": layers.ingest_bronze,
     "build-silver": layers.build_silver,
@@ -43,8 +44,10 @@ JOBS: dict[str, Callable] = {
     "upsert-categories": dimensions.upsert_categories,
     "merge-products": dimensions.merge_products,
     "restate-products": dimensions.restate_products,
+    "repair-products": dimensions.repair_products,
     "merge-facts": events.merge_facts,
     "rekey-facts": events.rekey_facts,
+    "compact": compaction.compact_table,
     "load-run-logs": monitoring.load_run_logs,
     "load-reports": monitoring.load_reports,
     "stream-bronze": layer_streams.stream_bronze,
@@ -62,6 +65,8 @@ _OPTIONS = {
     "load_date": {"type": date.fromisoformat, "metavar": "DATE", "help": "default: today, in UTC"},
     "load_dates": {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+", "help": "default: all loads"},
     "dataset": {"type": dataset_at, "help": "a folder, or catalog:DATABASE; without it nothing is published"},
+    "slack_days": {"type": int, "metavar": "N", "help": "default: look for stored facts under all days"},
+    "day_column": {"metavar": "NAME", "help": "default: %(default)s"},
     "line_break": {"help": "default: any of LF, CRLF and CR"},
     "site": {"help": "the name to file a folder of log files under"},
     "from_files": {"action": "store_true"},

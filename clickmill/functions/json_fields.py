@@ -38,8 +38,7 @@ def integer(value: Column) -> Column:
 
 
 def number(value: Column) -> Column:
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return finite(F.when(is_number, value.cast("double")))
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), finite(value.try_cast("double")))
 
 
 def member(value: Column, name: str) -> Column:

@@ -7,6 +7,8 @@ reader matches a pattern first. ASCII white space around a value is ignored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmill.functions.times import span
+
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR = r"(?:[01]\d|2[0-3])"
 _CLOCK = rf"{_HOUR}:[0-5]\d:[0-5]\d(?:\.\d++)?"
@@ -17,17 +19,18 @@ ISO_LOCAL_TIME = rf"{_DAY}[T ]{_HOUR}:[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
 WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
 DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-_OFFSET_PARTS = r":[\d.]++([+-])(\d\d):?(\d\d)?"
-
 
 def event_time(text: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss` with a space or `T`, an optional fraction and an optional zone, as UTC."""
-    return _utc(text, EVENT_TIME)
+    return _utc(text, EVENT_TIME, offset=F.regexp_extract(text, r"[+-]\d\d:\d\d", 0))
 
 
 def iso_time(text: Column, offset_required: bool = True) -> Column:
     """An ISO 8601 date and time as UTC. Where the offset may be left out, UTC is assumed."""
-    return _utc(text, rf"\A({ISO_LOCAL_TIME}){ISO_OFFSET}{'' if offset_required else '?'}\z")
+    pattern = rf"\A({ISO_LOCAL_TIME}){ISO_OFFSET}{'' if offset_required else '?'}\z"
+    # The two added zeros are the minutes of an offset that has none.
+    offset = F.regexp_replace(F.concat(text, F.lit("00")), r"\A.*([+-]\d\d):?(\d\d).*", "$1:$2")
+    return _utc(text, pattern, offset)
 
 
 def whole_number(text: Column) -> Column:
@@ -37,7 +40,7 @@ def whole_number(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """A finite decimal number; sign and exponent are allowed."""
-    return finite(F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def finite(number: Column) -> Column:
@@ -45,12 +48,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _utc(text: Column, pattern: str) -> Column:
-    """The local time in the pattern's first group, less the offset that follows it."""
-    local = F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("timestamp_ntz")
-    sign, hours, minutes = (F.regexp_extract(text, _OFFSET_PARTS, group) for group in (1, 2, 3))
-    size = F.lpad(hours, 2, "0").cast("int") * 60 + F.lpad(minutes, 2, "0").cast("int")
-    # Most times have no offset, which two substring searches show without running the pattern.
-    may_have_offset = text.contains("+") | (F.locate("-", text, 14) > 0)
-    offset = F.when(may_have_offset, F.when(sign == "-", -1).otherwise(1) * size).otherwise(0)
-    return local - F.expr("INTERVAL 1 MINUTE") * offset
+def _utc(text: Column, pattern: str, offset: Column) -> Column:
+    """The local time in the pattern's first group, less the `offset` (as `+hh:mm`) if the text has one."""
+    local = F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
+    # Most times have neither a plus nor a third hyphen, and are spared the search for an offset.
+    has_offset = text.contains("+") | (F.substring_index(text, "-", 3) != text)
+    return local - F.when(has_offset, offset.try_cast("interval hour to minute")).otherwise(span(hours=0))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.parsing import finite
 
 UNKNOWN = "unknown"
+EVENT_KINDS = ("view", "cart", "remove_from_cart", "purchase")
 SESSION = ("user_id", "user_session")
 
 

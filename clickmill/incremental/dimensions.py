@@ -12,8 +12,9 @@ from clickmill.operators import history
 from clickmill.operators.dimensions import upserted_categories, upserted_users
 from clickmill.plans.layout import GOLD_TABLES
 from clickmill.quality.checks import check_primary_key
-from clickmill.sources import tables
 from clickmill.sources.scratch import scratch_folder
+from clickmill.sources.tables import read_table, write_table
+from clickmill.sources.updates import append_once, open_for_update, rewriting
 
 ACTIONS = ("inserted", "updated", "unchanged")
 
@@ -21,11 +22,14 @@ ACTIONS = ("inserted", "updated", "unchanged")
 def upsert_users(
     spark: SparkSession, journal: Journal, events: str, users: str, actions: str | None = None
 ) -> StageRun:
-    """Add new users and move first sightings back for late events. `actions` gets each user's outcome."""
+    """Add new users and move first sightings back for late events. `actions` gets each user's outcome.
+
+    `events` may also be the fact table, which restores the users that its foreign keys miss.
+    """
     with journal.stage("upsert_users") as run:
-        stored = tables.open_for_update(spark, users, schemas.USERS)
-        batch = tables.read_table(spark, events, schemas.SILVER)
-        store_upsert(run, "dim_users", upserted_users(stored, batch), users, actions)
+        stored = open_for_update(spark, users, schemas.USERS)
+        sightings = read_table(spark, events, schemas.SIGHTINGS)
+        _store_upsert(run, "dim_users", upserted_users(stored, sightings), users, actions)
     return run
 
 
@@ -34,9 +38,9 @@ def upsert_categories(
 ) -> StageRun:
     """Give each category id one row, with its latest real code. `actions` gets each id's outcome."""
     with journal.stage("upsert_categories") as run:
-        stored = tables.open_for_update(spark, categories, schemas.CATEGORIES)
-        batch = tables.read_table(spark, events, schemas.SILVER)
-        store_upsert(run, "dim_categories", upserted_categories(stored, batch), categories, actions)
+        stored = open_for_update(spark, categories, schemas.CATEGORIES)
+        batch = read_table(spark, events, schemas.SILVER)
+        _store_upsert(run, "dim_categories", upserted_categories(stored, batch), categories, actions)
     return run
 
 
@@ -46,10 +50,10 @@ def merge_products(spark: SparkSession, journal: Journal, events: str, products:
     That table has the Silver schema, so `restate_products` can weave it in when the time is right.
     """
     with journal.stage("merge_products") as run:
-        batch = tables.read_table(spark, events, schemas.SILVER)
-        merged, too_late = history.merge_history(tables.open_for_update(spark, products, schemas.PRODUCTS), batch)
+        batch = read_table(spark, events, schemas.SILVER)
+        merged, too_late = history.merge_history(open_for_update(spark, products, schemas.PRODUCTS), batch)
         # Against the merged history most of the batch would look late, so a retry must not judge it again.
-        if set_aside := tables.append_once(too_late, late, _fingerprint(batch), "event_date"):
+        if set_aside := append_once(too_late, late, _fingerprint(batch), "event_date"):
             run.figures["late_events"] = set_aside["rows"]
         store_dimension(run, "dim_products_scd2", merged, products)
     return run
@@ -58,31 +62,39 @@ def merge_products(spark: SparkSession, journal: Journal, events: str, products:
 def restate_products(spark: SparkSession, journal: Journal, events: str, products: str) -> StageRun:
     """Weave events of any age into the product history. Stored keys survive; run `rekey_facts` afterwards."""
     with journal.stage("restate_products") as run:
-        stored = tables.open_for_update(spark, products, schemas.PRODUCTS)
-        restated = history.restate_history(stored, tables.read_table(spark, events, schemas.SILVER))
+        stored = open_for_update(spark, products, schemas.PRODUCTS)
+        restated = history.restate_history(stored, read_table(spark, events, schemas.SILVER))
         store_dimension(run, "dim_products_scd2", restated, products)
     return run
 
 
+def repair_products(spark: SparkSession, journal: Journal, products: str) -> StageRun:
+    """Mend gaps, overlaps and wrong current flags in the product history. Keys, starts and attributes stay."""
+    with journal.stage("repair_products") as run:
+        mended = history.rechain_history(open_for_update(spark, products, schemas.PRODUCTS))
+        store_dimension(run, "dim_products_scd2", mended, products)
+    return run
+
+
 def store_dimension(run: StageRun, name: str, rows: DataFrame, path: str) -> None:
     """Replace the stored dimension `name` by rows computed from it, if their key holds."""
     table = GOLD_TABLES[name]
-    with tables.rewriting(rows, path, table.schema) as staged:
+    with rewriting(rows, path, table.schema) as staged:
         key_check = check_primary_key(staged, table.key)
         run.gate(key_check)
     run.rows = key_check.figures["total_rows"]
 
 
-def store_upsert(run: StageRun, name: str, rows: DataFrame, path: str, actions: str | None = None) -> None:
+def _store_upsert(run: StageRun, name: str, rows: DataFrame, path: str, actions: str | None) -> None:
     """Store a dimension whose rows carry an `action`, and count the actions into the run's figures."""
     spark = rows.sparkSession
     actions = actions or scratch_folder(spark, "actions")
-    counts = tables.write_table(rows, actions, **{each: F.count_if(F.col("action") == each) for each in ACTIONS})
+    counts = write_table(rows, actions, **{each: F.count_if(F.col("action") == each) for each in ACTIONS})
     run.figures.update({each: counts[each] for each in ACTIONS})
-    store_dimension(run, name, tables.read_table(spark, actions, GOLD_TABLES[name].schema), path)
+    store_dimension(run, name, read_table(spark, actions, GOLD_TABLES[name].schema), path)
 
 
 def _fingerprint(batch: DataFrame) -> str:
     """A name for the batch's content, the same in whatever files or order its rows come."""
     row_count, hash_sum = batch.agg(F.count("*"), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
-    return f"{row_count}_{(int(hash_sum or 0)) % 2**64:016x}"
+    return f"{row_count}_{int(hash_sum or 0) % 2**64:016x}"

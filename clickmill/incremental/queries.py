@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill import schemas
 from clickmill.incremental import dimensions, events
+from clickmill.incremental.refresh import refresh_warehouse
+from clickmill.monitoring.journal import Journal
+from clickmill.plans.build import build_warehouse
 from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import scratch_warehouse
 from clickmill.plans.queries import LOAD_DATE
@@ -38,6 +41,15 @@ def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(actions)
 
 
+def dim_users_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension after missing users and earlier first sightings were restored from the stored facts."""
+    warehouse, journal = scratch_warehouse(spark)
+    actions = f"{warehouse.root}/actions"
+    write_table(load(spark, data_dir, "gold_users"), warehouse.users)
+    dimensions.upsert_users(spark, journal, table_path(data_dir, "gold_facts"), warehouse.users, actions)
+    return spark.read.parquet(actions)
+
+
 def dim_categories_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dimension after an upsert from Silver, with what happened to each id."""
     warehouse, journal = scratch_warehouse(spark)
@@ -64,6 +76,14 @@ def scd2_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, warehouse.products, schemas.PRODUCTS)
 
 
+def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product history after its gaps, overlaps and wrong current flags were mended."""
+    warehouse, journal = scratch_warehouse(spark)
+    write_table(load(spark, data_dir, "gold_products"), warehouse.products)
+    dimensions.repair_products(spark, journal, warehouse.products)
+    return read_table(spark, warehouse.products, schemas.PRODUCTS)
+
+
 def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after Silver's events were merged into it."""
     warehouse, journal = scratch_warehouse(spark)
@@ -80,3 +100,13 @@ def fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(load(spark, data_dir, "gold_facts"), warehouse.facts, partition_by="event_date")
     events.rekey_facts(spark, journal, table_path(data_dir, "gold_products"), warehouse.facts, corrections)
     return spark.read.parquet(corrections)
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
+    """The facts after the raw drop was added, by the daily run, to a warehouse built from the Bronze loads."""
+    warehouse, lenient = scratch_warehouse(spark, enforce=False)
+    write_table(load(spark, data_dir, "bronze_events"), warehouse.bronze, partition_by="ingestion_date")
+    build_warehouse(spark, lenient, f"{warehouse.root}/no_raw_drop", warehouse.root)
+    raw = table_path(data_dir, "landed_events")
+    refresh_warehouse(spark, Journal(spark, warehouse.metadata), raw, warehouse.root, load_date=load_date)
+    return read_table(spark, warehouse.facts, schemas.FACTS)

@@ -24,15 +24,16 @@ def check_results(reports: DataFrame) -> DataFrame:
     """
     parsed = reports.select("file_name", F.inline(objects(F.col("body"), _REPORT_FIELDS)))
     checks = F.filter(F.transform("checks", _entry), lambda entry: entry["check_name"].isNotNull())
-    entries = parsed.withColumn("checks", checks).select(
+    fields = parsed.withColumns({"checks": checks, "generated_at": text(F.col("generated_at"))})
+    judged = fields.select(
         "file_name",
         text(F.col("stage")).alias("stage"),
-        iso_time(text(F.col("generated_at")), offset_required=False).alias("generated_at"),
+        iso_time(F.col("generated_at"), offset_required=False).alias("generated_at"),
         flag(F.col("overall_passed")).alias("stored_verdict"),
         F.array_min("checks.passed").alias("verdict"),
         "checks",
     )
-    return entries.select("*", F.inline("checks")).select(*CHECK_RESULTS.names)
+    return judged.select("*", F.inline("checks")).select(*CHECK_RESULTS.names)
 
 
 def _entry(entry: Column, index: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import json_fields
 from clickmill.functions.parsing import iso_time
+from clickmill.functions.projection import computed_once
 from clickmill.functions.times import day_of, seconds_between, week_start
 from clickmill.operators.joins import look_up
 from clickmill.operators.ordered import KeyOrder, running_total, upcoming
@@ -15,21 +16,17 @@ from clickmill.sources.scratch import checkpoint
 
 RUN = ("site", "job_name", "start_time")
 
-
-def _time(value: Column) -> Column:
-    return iso_time(json_fields.text(value))
-
-
-# The fields of a run record, and how each is read.
+# The fields of a run record, and the JSON kind of each.
 RUN_FIELDS = {
     "job_name": json_fields.text,
-    "start_time": _time,
-    "end_time": _time,
+    "start_time": json_fields.text,
+    "end_time": json_fields.text,
     "duration_seconds": json_fields.number,
     "status": json_fields.text,
     "rows_processed": json_fields.integer,
     "error_message": json_fields.text,
 }
+_TIME_FIELDS = ("start_time", "end_time")
 
 
 def read_log_files(spark: SparkSession, path: str, site: str) -> DataFrame:
@@ -42,9 +39,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line with its typed fields, and whether it is `usable`: it tells the job, its start and its status."""
     declared = ", ".join(f"{name}: variant" for name in RUN_FIELDS)
     records = lines.select("*", F.explode_outer(json_fields.objects(F.col("line"), declared)).alias("record"))
-    typed = records.withColumns({name: read(F.col("record")[name]) for name, read in RUN_FIELDS.items()})
+    fields = records.withColumns({name: read(F.col("record")[name]) for name, read in RUN_FIELDS.items()})
+    typed = F.struct(*(iso_time(F.col(name)).alias(name) if name in _TIME_FIELDS else name for name in RUN_FIELDS))
     usable = F.col("job_name").isNotNull() & F.col("start_time").isNotNull() & F.col("status").isNotNull()
-    return typed.drop("record").withColumn("usable", usable)
+    return fields.select(*lines.columns, computed_once(typed)).withColumn("usable", usable)
 
 
 def runs(parsed: DataFrame) -> DataFrame:

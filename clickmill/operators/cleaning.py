@@ -6,6 +6,7 @@ from pyspark.sql.types import TimestampType
 
 from clickmill import schemas
 from clickmill.functions import parsing
+from clickmill.functions.projection import computed_once
 from clickmill.functions.shop import UNKNOWN
 from clickmill.functions.times import as_utc, day_of
 
@@ -40,8 +41,7 @@ def typed_events(raw: DataFrame, *keep: str) -> DataFrame:
         (typed_value(raw, name) if name in READERS else normalised_text(name)).alias(name)
         for name in schemas.EVENT_COLUMNS
     ]
-    # Behind a plain projection, a later filter would be pushed down and parse the same text a second time.
-    return raw.select(F.inline(F.array(F.struct(*values))), *keep)
+    return raw.select(computed_once(F.struct(*values)), *keep)
 
 
 def is_complete() -> Column:
@@ -50,13 +50,17 @@ def is_complete() -> Column:
     return time & user & product
 
 
+def complete_events(raw: DataFrame) -> DataFrame:
+    """The raw rows that make an event, in the Silver schema. Repeats are still among them."""
+    return typed_events(raw).where(is_complete()).withColumn("event_date", day_of(F.col("event_time")))
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
     """The distinct complete events among raw rows, in the Silver schema.
 
     Repeats are judged on the cleaned values alone, so an event that two loads delivered is kept once.
     """
-    events = typed_events(raw).where(is_complete()).distinct()
-    return events.withColumn("event_date", day_of(F.col("event_time")))
+    return complete_events(raw).distinct()
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

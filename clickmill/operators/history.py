@@ -8,13 +8,16 @@ The rules are the same for building, merging and restating:
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.keys import version_key
+from clickmill.functions.times import moment
 from clickmill.operators.joins import look_up, stack
-from clickmill.operators.ordered import KeyOrder, following, previous, running_total
+from clickmill.operators.ordered import KeyOrder, Running, following, previous, running_total
+from clickmill.sources.scratch import materialise, materialise_measured
 
 
 @dataclass(frozen=True)
@@ -34,21 +37,11 @@ class Entity:
 PRODUCT = Entity(key="product_id", attributes=("price", "category_id", "brand"), surrogate="product_sk")
 
 
-def states(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
-    """One row per entity and moment, with the winning `state` and the `event_count`."""
-    return events.groupBy(entity.key, entity.time).agg(
-        F.max(entity.state).alias("state"), F.count("*").alias("event_count")
-    )
-
-
 def build_history(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
     """All versions that the events show. An entity's versions have no gaps, and the last one is current."""
-    order = KeyOrder(events, [entity.key], [entity.time])
-    compared = order.scan(states(events, entity).drop("event_count"), before=previous("state"))
-    openings = compared.where(_opens_version(entity)).withColumn(entity.surrogate, _new_key(entity))
+    versions = _versions(_observations(events, entity), KeyOrder(events, [entity.key], [entity.time]), entity)
     attributes = [name for name in events.columns if name in entity.attributes]
-    columns = [entity.surrogate, entity.key, *attributes, "valid_from", "valid_to", "is_current"]
-    return _chained(openings, order, entity).select(*columns)
+    return versions.select(entity.surrogate, entity.key, *attributes, "valid_from", "valid_to", "is_current")
 
 
 def current_states(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
@@ -60,7 +53,12 @@ def current_states(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
 def timeline(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
     """Each entity's changes, numbered from 1, with the values before and the events until the next change."""
     order = KeyOrder(events, [entity.key], [entity.time])
-    compared = order.scan(states(events, entity), before=previous("state"))
+    moments = (
+        order.for_grouping(events)
+        .groupBy(entity.key, entity.time)
+        .agg(F.max(entity.state).alias("state"), F.count("*").alias("event_count"))
+    )
+    compared = order.scan(moments, before=previous("state"))
     changes = compared.select(
         entity.key,
         entity.time,
@@ -91,25 +89,19 @@ def restate_history(history: DataFrame, events: DataFrame, entity: Entity = PROD
     Stored versions keep their keys and starts, and win over events at the same moment. The versions of an
     entity with events are chained anew; those of other entities pass through untouched.
     """
-    starts = history.select(entity.key, F.col("valid_from").alias(entity.time))
-    order = KeyOrder(stack([events.select(entity.key, entity.time), starts]), [entity.key], [entity.time])
     affected = events.select(entity.key).distinct().withColumn("affected", F.lit(True))
-    marked = look_up(history, affected, entity.key, "left")
-    stored = marked.where("affected").select(
-        entity.key, F.col("valid_from").alias(entity.time), entity.state.alias("state"), entity.surrogate
-    )
-    # An event's state has no key, so it sorts just before a stored version of the same moment.
-    compared = order.scan(
-        stack([stored, states(events, entity).drop("event_count")]),
-        ties=[entity.surrogate],
-        before=previous("state"),
-        next_time=following(entity.time),
-    )
-    overruled = F.col("next_time").eqNullSafe(F.col(entity.time))
-    openings = compared.where(F.col(entity.surrogate).isNotNull() | (_opens_version(entity) & ~overruled))
-    keyed = openings.withColumn(entity.surrogate, F.coalesce(entity.surrogate, _new_key(entity)))
-    untouched = marked.where(F.col("affected").isNull())
-    return stack(part.select(*history.columns) for part in (untouched, _chained(keyed, order, entity)))
+    marked = look_up(history, affected, entity.key, "left").select(*history.columns, "affected")
+    return _restated(marked, events, _joint_order(history, events, entity), entity)
+
+
+def earliest_times(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
+    """A stored table of each entity with `since`, the time of its first event: how far back a batch reaches."""
+    return materialise(events.groupBy(entity.key).agg(F.min(entity.time).alias("since")))
+
+
+def events_since(events: DataFrame, since: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
+    """The events of the entities in `since`, from each one's time on."""
+    return events.join(since, entity.key).where(F.col(entity.time) >= F.col("since")).select(*events.columns)
 
 
 def rebuild_history_since(
@@ -117,11 +109,18 @@ def rebuild_history_since(
 ) -> DataFrame:
     """The history with some entities built anew from a time on; their earlier versions keep their starts.
 
-    `since` gives that time per entity, in a column of this name. `events` must hold all their events from then.
+    `since` gives that time per entity, as `earliest_times` does. `events` must hold all their events from then.
     """
     is_settled = F.col("since").isNull() | (F.col("valid_from") < F.col("since"))
-    settled = history.join(since, entity.key, "left").where(is_settled).select(*history.columns)
-    return restate_history(settled, events.join(since, entity.key).where(F.col(entity.time) >= F.col("since")), entity)
+    settled = history.join(since, entity.key, "left").where(is_settled)
+    marked = settled.select(*history.columns, F.col("since").isNotNull().alias("affected"))
+    return _restated(marked, events_since(events, since, entity), _joint_order(history, events, entity), entity)
+
+
+def rechain_history(history: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
+    """The same versions, each ending where the next starts: without gaps, overlaps or wrong current flags."""
+    ended = with_neighbours(history.drop("valid_to"), entity, valid_to=following("valid_from"))
+    return ended.withColumn("is_current", F.col("valid_to").isNull()).select(*history.columns)
 
 
 def latest_versions(history: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
@@ -136,37 +135,83 @@ def merge_history(history: DataFrame, events: DataFrame, entity: Entity = PRODUC
 
     An event is late if it is not after the start of its entity's latest version. Only that version can change.
     """
-    anchors = latest_versions(history, entity)
-    anchor_starts = anchors.select(entity.key, F.col("valid_from").alias("anchor_start"))
-    judged = look_up(events, anchor_starts, entity.key, "left")
-    is_late = F.coalesce(F.col(entity.time) <= F.col("anchor_start"), F.lit(False))
-    past = history.join(anchors.select(entity.surrogate), entity.surrogate, "left_anti")
-    continued = restate_history(anchors, judged.where(~is_late), entity)
-    return stack([past, continued]).select(*history.columns), judged.where(is_late).select(*events.columns)
-
-
-def with_neighbours(history: DataFrame, entity: Entity = PRODUCT, **columns) -> DataFrame:
+    time, anchor = F.col(entity.time), F.col("anchor")
+    ends = stack([history.select(entity.key, "valid_from"), events.select(entity.key, time)]).groupBy(entity.key)
+    ends = ends.agg(F.max("valid_from").alias("anchor"), F.max(time).alias("last_event")).dropna()
+    anchors, seen = materialise_measured(ends, horizon=F.max(anchor))
+    # Most events come after every anchor. Only the others have to be shuffled to meet theirs.
+    may_be_late = time <= moment(seen["horizon"] or datetime.min)
+    judged = events.where(may_be_late).join(anchors, entity.key, "left")
+    is_late = F.coalesce(time <= anchor, F.lit(False))
+    on_time = stack([events.where(~may_be_late), judged.where(~is_late).select(*events.columns)])
+    is_continued = (F.col("valid_from") == anchor) & (F.col("last_event") > anchor)
+    marked = history.join(anchors, entity.key, "left").select(*history.columns, is_continued.alias("affected"))
+    merged = _restated(marked, on_time, _joint_order(history, events, entity), entity)
+    return merged, judged.where(is_late).select(*events.columns)
+
+
+def with_neighbours(history: DataFrame, entity: Entity = PRODUCT, **columns: Running) -> DataFrame:
     """Add running columns, such as `following("valid_from")`, over each entity's versions by their starts."""
     return KeyOrder(history, [entity.key], ["valid_from", entity.surrogate]).scan(history, **columns)
 
 
-def _opens_version(entity: Entity) -> Column:
-    before = F.col("before")
-    return F.greatest(before != F.col("state"), *(before[name].isNull() for name in entity.attributes))
+def _observations(events: DataFrame, entity: Entity) -> DataFrame:
+    """Events in the shape of stored versions: each with a `state`, but without a surrogate key."""
+    no_key = F.lit(None).cast("bigint").alias(entity.surrogate)
+    return events.select(entity.key, entity.time, no_key, entity.state.alias("state"))
+
+
+def _joint_order(history: DataFrame, events: DataFrame, entity: Entity) -> KeyOrder:
+    starts = history.select(entity.key, F.col("valid_from").alias(entity.time))
+    return KeyOrder(stack([events.select(*starts.columns), starts]), [entity.key], [entity.time])
 
 
-def _new_key(entity: Entity) -> Column:
-    return version_key(F.col(entity.key), F.col(entity.time))
+def _restated(history: DataFrame, events: DataFrame, order: KeyOrder, entity: Entity) -> DataFrame:
+    """Weave the events into the versions that are marked as `affected`, and pass the other versions through."""
+    is_affected = F.col("affected").eqNullSafe(True)
+    start = F.col("valid_from").alias(entity.time)
+    stored = history.where(is_affected).select(entity.key, start, entity.surrogate, entity.state.alias("state"))
+    woven = _versions(stack([stored, _observations(events, entity)]), order, entity)
+    return stack([history.where(~is_affected).drop("affected"), woven])
 
 
-def _chained(openings: DataFrame, order: KeyOrder, entity: Entity) -> DataFrame:
-    """End each version where the next one starts."""
-    narrow = openings.select(entity.surrogate, entity.key, entity.time, "state")
-    return order.scan(narrow, ties=[entity.surrogate], valid_to=following(entity.time)).select(
-        entity.surrogate,
+def _versions(observations: DataFrame, order: KeyOrder, entity: Entity) -> DataFrame:
+    """The versions that observations open. Those with a surrogate key are stored versions and always open one."""
+    # An event's state has no key, so it sorts just before a stored version of the same moment.
+    compared = order.scan(
+        _winners(_without_repeats(observations, order, entity), entity),
+        ties=[entity.surrogate],
+        before=previous("state"),
+        next_time=following(entity.time),
+    )
+    overruled = F.col("next_time").eqNullSafe(F.col(entity.time))
+    openings = compared.where(F.col(entity.surrogate).isNotNull() | (_opens_version(entity) & ~overruled))
+    ended = order.scan(openings.drop("before", "next_time"), ties=[entity.surrogate], valid_to=following(entity.time))
+    return ended.select(
+        F.coalesce(entity.surrogate, version_key(F.col(entity.key), F.col(entity.time))).alias(entity.surrogate),
         entity.key,
         "state.*",
         F.col(entity.time).alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def _without_repeats(observations: DataFrame, order: KeyOrder, entity: Entity) -> DataFrame:
+    """Drop the bulk of the events: those that repeat the state just before them, which changes no version.
+
+    This is the only step that shuffles all events. What is left of hot keys is stored, as its scans read it twice.
+    """
+    rows = _winners(observations, entity) if order.has_piles else observations
+    compared = order.scan_slices(rows, ties=[entity.surrogate, "state"], before=previous("state"))
+    kept = compared.where(F.col(entity.surrogate).isNotNull() | _opens_version(entity)).drop("before")
+    return materialise(kept) if order.is_sliced else kept
+
+
+def _winners(observations: DataFrame, entity: Entity) -> DataFrame:
+    return observations.groupBy(entity.key, entity.time, entity.surrogate).agg(F.max("state").alias("state"))
+
+
+def _opens_version(entity: Entity) -> Column:
+    before = F.col("before")
+    return F.greatest(before != F.col("state"), *(before[name].isNull() for name in entity.attributes))

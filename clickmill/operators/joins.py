@@ -22,8 +22,14 @@ def not_in(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFr
 
     An anti join cannot split its right side, so piles of stored copies are reduced before the shuffle.
     """
-    known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in columns)).distinct()
-    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in columns], "left_anti")
+    known = stored.select(F.struct(*columns).alias("_stored")).distinct()
+    return rows.join(known, F.struct(*columns) == F.col("_stored"), "left_anti")
+
+
+def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that `stored` lacks: like `subtract`, but in one shuffle that piles of copies cannot skew."""
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

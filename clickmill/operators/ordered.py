@@ -105,6 +105,15 @@ def running_total(value: Column | str) -> Running:
     return _Total(_column(value))
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the hot keys are cut: a row per key with `_key`, its number `_hot_key` and its sorted `_cuts`."""
+
+    table: DataFrame
+    longest: int
+    has_piles: bool
+
+
 class KeyOrder:
     """The rows of each key in the order of some columns, with hot keys cut into slices.
 
@@ -114,34 +123,46 @@ class KeyOrder:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self._cuts, self._most_cuts = _find_cuts(like, self.keys, self.order)
+        self._cuts = _find_cuts(like, self.keys, self.order)
 
     @property
     def is_sliced(self) -> bool:
         return self._cuts is not None
 
-    def scan(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
-        """Add running columns to `rows`; the columns in `ties` order rows that the order leaves equal.
+    @property
+    def has_piles(self) -> bool:
+        """Whether more rows than fit a slice are equal in key and order. No cut parts them: aggregate them first."""
+        return self.is_sliced and self._cuts.has_piles
+
+    def for_grouping(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows that are grouped by the keys and more before they are scanned.
 
-        Rows equal in key and order stay in one slice, so aggregate piles of copies first.
+        Without hot keys, one shuffle by key serves both steps. With them, the grouping keeps its own even shuffle.
         """
-        order = [*self.order, *ties]
+        return rows if self.is_sliced else rows.repartition(*self.keys)
+
+    def scan(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
+        """Add running columns to `rows`; the columns in `ties` order rows that the order leaves equal."""
         if not self.is_sliced:
-            nothing = F.lit(None)
-            return rows.withColumns(
-                {name: each.result(each.within(self.keys, order), nothing) for name, each in columns.items()}
-            )
-        sliced = self._with_slice(rows)
+            return self.scan_slices(rows, ties, **columns)
+        order, sliced = [*self.order, *ties], self._with_slice(rows)
         within = {name: each.within([*self.keys, "_slice"], order) for name, each in columns.items()}
         results = [each.result(F.col(name), F.col("_carry")[name]).alias(name) for name, each in columns.items()]
         carries = F.broadcast(self._carries(sliced, order, columns))
         return sliced.withColumns(within).join(carries, _SLICE, "left").select(*rows.columns, *results)
 
+    def scan_slices(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
+        """Like `scan`, but each slice starts afresh. This is cheaper, and enough to thin rows out for a `scan`."""
+        sliced, group = (self._with_slice(rows), [*self.keys, "_slice"]) if self.is_sliced else (rows, self.keys)
+        order, nothing = [*self.order, *ties], F.lit(None)
+        results = [each.result(each.within(group, order), nothing).alias(name) for name, each in columns.items()]
+        return sliced.select(*rows.columns, *results)
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search in its key's cuts. Other keys are all in slice 0."""
         same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
-        rows = rows.join(F.broadcast(self._cuts), same_key, "left").withColumn("_slice", F.lit(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
+        rows = rows.join(F.broadcast(self._cuts.table), same_key, "left").withColumn("_slice", F.lit(0))
+        for bit in reversed(range(self._cuts.longest.bit_length())):
             step = 1 << bit
             reached = F.get("_cuts", F.col("_slice") + (step - 1)) <= F.struct(*self.order)
             rows = rows.withColumn("_slice", F.col("_slice") + F.when(reached, step).otherwise(0))
@@ -155,18 +176,18 @@ class KeyOrder:
             .groupBy(*_SLICE)
             .agg(*(each.summary(order).alias(name) for name, each in columns.items()))
         )
-        slices = self._cuts.select("_hot_key", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+        slices = self._cuts.table.select("_hot_key", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
         carry = F.struct(*(each.carry(F.col(name)).alias(name) for name, each in columns.items()))
         return slices.join(F.broadcast(summaries), _SLICE, "left").select(*_SLICE, carry.alias("_carry"))
 
 
-def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame | None, int]:
-    """The sorted cut points of each hot key and the length of the longest such list; None without hot keys."""
+def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
+    """Evenly spaced rows of each hot key in a sample; None if there are no hot keys."""
     spark = rows.sparkSession
     row_count = rows.count()
     hot_rows = max(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), row_count / _width(spark))
     if row_count <= hot_rows:
-        return None, 0
+        return None
     slice_rows = hot_rows / _SLICES_PER_PARTITION
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     stride = max(1, round(slice_rows * fraction))
@@ -177,15 +198,17 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[Data
         .withColumn("place", F.row_number().over(Window.partitionBy("_key").orderBy("cut")))
         .where(F.col("place") % stride == 0)
         .groupBy("_key")
-        .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"), F.max("place").alias("sampled"))
-        .where(F.col("sampled") > hot_rows * fraction)
-        .select("_key", "_cuts", F.monotonically_increasing_id().alias("_hot_key"))
+        .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"), F.count("*").alias("picked"))
+        .where(F.col("picked") * stride > hot_rows * fraction)
+        .withColumn("_hot_key", F.monotonically_increasing_id())
     )
     # Fixed here, so that every use of the cuts, and every retry of a task, sees the same ones.
     found = cuts.toArrow()
     if found.num_rows == 0:
-        return None, 0
-    return spark.createDataFrame(found, cuts.schema), max(len(points) for points in found["_cuts"])
+        return None
+    lengths = [len(points) for points in found["_cuts"]]
+    table = spark.createDataFrame(found, cuts.schema).drop("picked")
+    return _Cuts(table, longest=max(lengths), has_piles=lengths != found["picked"].to_pylist())
 
 
 def _width(spark: SparkSession) -> int:

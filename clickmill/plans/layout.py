@@ -39,6 +39,11 @@ class Warehouse:
     def silver(self) -> str:
         return f"{self.root}/silver/events"
 
+    @property
+    def last_load(self) -> str:
+        """The clean events of the load that the latest refresh added."""
+        return f"{self.root}/silver/last_load"
+
     @property
     def gold(self) -> dict[str, str]:
         return {name: f"{self.root}/gold/{name}" for name in GOLD_TABLES}

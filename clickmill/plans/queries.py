@@ -3,17 +3,14 @@
 from contextlib import suppress
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schemas
-from clickmill.functions.shop import is_a
-from clickmill.monitoring.journal import Journal, StageRun
-from clickmill.operators.facts import make_facts
+from clickmill.monitoring.journal import Journal
 from clickmill.plans import gold, layers
 from clickmill.plans.build import build_status, build_steps, run_steps
+from clickmill.plans.drills import stop_inside_fact_stage
 from clickmill.plans.layout import GOLD_TABLES, Warehouse, scratch_warehouse
 from clickmill.plans.publish import inventory, publish
 from clickmill.quality.checks import DataQualityError
@@ -22,8 +19,6 @@ from clickmill.sources.tables import load, read_table, table_path, write_table
 
 LOAD_DATE = date(2024, 5, 20)
 
-_STOP_MESSAGE = "stopped for a restart drill"
-
 
 def land_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw drop landed from the export lines, which are first put back into CSV files."""
@@ -116,8 +111,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, journal = scratch_warehouse(spark, enforce=False)
     dataset = _dataset_in(warehouse)
     steps = build_steps(spark, journal, table_path(data_dir, "landed_events"), warehouse, dataset, LOAD_DATE)
-    with suppress(InterruptedError):
-        run_steps(journal, {**steps, "fact_events": lambda: _abort_fact_stage(spark, journal, warehouse)})
+    stop_inside_fact_stage(journal, steps, warehouse)
     run_steps(journal, steps)
 
     published = {name: dataset.read(spark, name, table.schema) for name, table in GOLD_TABLES.items()}
@@ -130,20 +124,6 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _abort_fact_stage(spark: SparkSession, journal: Journal, warehouse: Warehouse) -> StageRun:
-    """Start writing the facts and have the writing tasks fail at their first purchase."""
-    with journal.stage("fact_events"):
-        history = read_table(spark, warehouse.products, schemas.PRODUCTS)
-        facts = make_facts(read_table(spark, warehouse.silver, schemas.SILVER), history)
-        trap = F.when(is_a("purchase"), F.raise_error(_STOP_MESSAGE)).otherwise(F.col("event_id"))
-        try:
-            write_table(facts.withColumn("event_id", trap), warehouse.facts, partition_by="event_date")
-        except (PySparkException, Py4JJavaError) as error:
-            if _STOP_MESSAGE not in str(error):
-                raise
-        raise InterruptedError(_STOP_MESSAGE)
-
-
 def _status_after_build(spark: SparkSession, journal: Journal, raw: str, warehouse: Warehouse) -> DataFrame:
     steps = build_steps(spark, journal, raw, warehouse, _dataset_in(warehouse), LOAD_DATE)
     with suppress(DataQualityError):

@@ -1,9 +1,11 @@
-"""Audits of the stored Gold tables against their own rules and against the events."""
+"""Audits of the stored tables against their own rules and against each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.keys import event_id
+from clickmill.functions.parsing import finite
+from clickmill.functions.shop import EVENT_KINDS, in_session, is_a
 from clickmill.functions.times import day_of
 from clickmill.operators.history import PRODUCT, Entity, with_neighbours
 from clickmill.operators.joins import look_up, stack
@@ -12,6 +14,18 @@ from clickmill.operators.temporal import OUTCOMES, match_outcomes
 from clickmill.sources.scratch import checkpoint
 
 
+def event_rules() -> dict[str, Column]:
+    """What a sensible Silver event meets. Cleaning lets events pass that do not, so reports should know of them."""
+    return {
+        "known_event_type": is_a(*EVENT_KINDS),
+        "has_session": in_session(),
+        "has_category_id": F.col("category_id").isNotNull(),
+        "no_empty_category_level": ~F.concat(F.lit("."), "category_code", F.lit(".")).contains(".."),
+        "positive_price": finite(F.col("price")) > 0,
+        "filed_under_its_day": F.col("event_date") == day_of(F.col("event_time")),
+    }
+
+
 def history_violations(history: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
     """One row per entity and `rule` of a Type 2 history that it breaks, with the number of `violations`."""
     end, next_start, current = F.col("valid_to"), F.col("next_start"), F.count_if("is_current")

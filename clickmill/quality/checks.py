@@ -95,3 +95,16 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> Check:
     """Every non-null `key` of the child exists in the parent."""
     keys, rows = measures.orphans(child, parent, key).agg(F.count("*"), total("child_rows")).first()
     return Check("foreign_key_validation", keys == 0, rows, {"column": key, "orphan_keys": keys, "orphan_rows": rows})
+
+
+def check_rules(rows: DataFrame, rules: Mapping[str, Column]) -> Check:
+    """Every row meets each of the named conditions."""
+    violations = {row.rule: row.violations for row in measures.rule_violations(rows, rules).collect()}
+    return Check("rule_validation", not any(violations.values()), sum(violations.values()), {"violations": violations})
+
+
+def check_dependency(rows: DataFrame, determinant: Sequence[str], dependent: str) -> Check:
+    """Rows that agree in the `determinant` columns also agree in the `dependent` one."""
+    figures = measures.dependency_counts(rows, determinant, dependent).first().asDict()
+    figures |= {"determinant": list(determinant), "dependent": dependent}
+    return Check("dependency_validation", figures.pop("passed"), figures["rows_to_change"], figures)

@@ -1,4 +1,4 @@
-"""Measurements of any table: its columns, nulls, repeats, keys and orphans. Each takes at most one scan."""
+"""Measurements of any table: its columns, nulls, repeats, keys, orphans and rules. Each takes one scan at most."""
 
 from collections.abc import Mapping, Sequence
 
@@ -42,7 +42,7 @@ def schema_findings(rows: DataFrame, expected: Mapping[str, DataType]) -> DataFr
 
 
 def null_count(name: str) -> Column:
-    return F.count_if(column(name).isNull())
+    return F.count("*") - F.count(column(name))
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,6 +83,33 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return used.join(parent.select(as_key).distinct(), "orphan_key", "left_anti")
 
 
+def rule_violations(rows: DataFrame, rules: Mapping[str, Column], per: Sequence[str] = ()) -> DataFrame:
+    """One row per group and `rule`, with the `violations`: the rows for which its condition is false or null."""
+    broken = [(F.count("*") - F.count_if(holds)).alias(rule) for rule, holds in rules.items()]
+    counts = rows.groupBy(*per).agg(F.count("*").alias("row_count"), *broken)
+    return counts.unpivot([*per, "row_count"], list(rules), "rule", "violations")
+
+
+def dependency_counts(rows: DataFrame, determinant: Sequence[str], dependent: str) -> DataFrame:
+    """One row: whether the `determinant` columns fix the `dependent` one, as a table in third normal form assumes.
+
+    `rows_to_change` is the fewest rows that would need another value. Rows with a null determinant are left out.
+    """
+    parts = [f"part_{place}" for place in range(len(determinant))]
+    per_key = (
+        _copies(rows, [*determinant, dependent])
+        .dropna(subset=parts)
+        .groupBy(*parts)
+        .agg((F.sum("copies") - F.max("copies")).alias("dissenters"))
+    )
+    counts = per_key.agg(
+        F.count("*").alias("key_count"),
+        F.count_if(F.col("dissenters") > 0).alias("ambiguous_keys"),
+        total("dissenters").alias("rows_to_change"),
+    )
+    return counts.withColumn("passed", F.col("ambiguous_keys") == 0)
+
+
 def _copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     parts = (column(name).alias(f"part_{place}") for place, name in enumerate(key))
     return rows.groupBy(*parts).agg(F.count("*").alias("copies"))

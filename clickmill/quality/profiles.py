@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
-from clickmill.quality.measures import column, null_count, type_name
+from clickmill.quality.measures import column, type_name
 
 # Tables of more rows than this may be profiled from a sample of this share, drawn with this seed.
 SAMPLE_ABOVE_ROWS = 2_000_000
@@ -18,7 +18,7 @@ SAMPLE_SEED = 42
 
 def profile_measure(schema: StructType) -> Column:
     """The whole profile as one aggregate, for `agg` or `observe`: an array with a struct per column."""
-    return F.array(*(_column_profile(field) for field in schema))
+    return F.transform(F.array(*(_tally(field) for field in schema)), _column_profile)
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -45,20 +45,31 @@ def sampled_profile(
     )
 
 
-def _column_profile(field: StructField) -> Column:
+def _tally(field: StructField) -> Column:
     value = column(field.name)
     is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
     hashed = F.when(value.isNotNull(), F.xxhash64(F.to_json(value) if is_nested else value))
     return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(type_name(field.dataType)).alias("data_type"),
-        F.count("*").alias("row_count"),
-        null_count(field.name).alias("null_count"),
-        _percent(null_count(field.name)).alias("null_pct"),
-        _percent(F.count(value)).alias("non_null_pct"),
-        F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed)), F.count(value)).alias("distinct_count"),
+        F.lit(field.name).alias("name"),
+        F.lit(type_name(field.dataType)).alias("type"),
+        F.count("*").alias("rows"),
+        F.count(value).alias("filled"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed)).alias("distinct"),
     )
 
 
-def _percent(part: Column) -> Column:
-    return F.bround(part * 100.0 / F.greatest(F.count("*"), F.lit(1)), 2)
+def _column_profile(tally: Column) -> Column:
+    rows, filled = tally["rows"], tally["filled"]
+
+    def percent(part: Column) -> Column:
+        return F.bround(part * 100.0 / F.greatest(rows, F.lit(1)), 2)
+
+    return F.struct(
+        tally["name"].alias("column_name"),
+        tally["type"].alias("data_type"),
+        rows.alias("row_count"),
+        (rows - filled).alias("null_count"),
+        percent(rows - filled).alias("null_pct"),
+        percent(filled).alias("non_null_pct"),
+        F.least(tally["distinct"], filled).alias("distinct_count"),
+    )

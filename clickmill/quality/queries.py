@@ -41,6 +41,16 @@ FOREIGN_KEYS = {
     "product_category": ("gold_products", "gold_categories", "category_id"),
 }
 
+# What the Gold model assumes: in this table, these columns fix the value of that one.
+DEPENDENCIES = (
+    ("silver_events", ("category_id",), "category_code"),
+    ("silver_events", ("product_id", "event_time"), "price"),
+    ("silver_events", ("user_session",), "user_id"),
+    ("gold_categories", ("category_code",), "category_l1"),
+    ("gold_categories", ("category_code",), "category_l2"),
+    ("gold_facts", ("event_id",), "product_sk"),
+)
+
 
 def dq_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, extra and wrongly typed columns of each event table, against the typed event schema."""
@@ -91,6 +101,24 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dq_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the functional dependencies hold on which the normalised Gold model rests."""
+    return stack(
+        _labelled(
+            measures.dependency_counts(load(spark, data_dir, name), determinant, dependent),
+            table_name=name,
+            determinant=",".join(determinant),
+            dependent=dependent,
+        )
+        for name, determinant, dependent in DEPENDENCIES
+    )
+
+
+def dq_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the Silver events whose values are well typed but make no sense, such as a price of zero."""
+    return measures.rule_violations(load(spark, data_dir, "silver_events"), audits.event_rules(), per=["event_date"])
+
+
 def dq_scd2_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose stored history has gaps, overlaps, empty intervals or wrong current flags."""
     return audits.history_violations(load(spark, data_dir, "gold_products"))

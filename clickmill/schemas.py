@@ -36,6 +36,7 @@ RAW = table(**dict.fromkeys(EVENT_COLUMNS, TEXT))
 BRONZE = table(**dict.fromkeys(EVENT_COLUMNS, TEXT), ingestion_date=DATE)
 QUARANTINE = table(**dict.fromkeys(EVENT_COLUMNS, TEXT), ingestion_date=DATE, reasons=TEXT)
 SILVER = table(**EVENT_TYPES, event_date=DATE)
+SIGHTINGS = table(user_id=ID, event_time=TIME)
 USERS = table(user_id=ID, first_event_date=DATE, first_event_ts=TIME)
 CATEGORIES = table(category_id=ID, category_code=TEXT, category_l1=TEXT, category_l2=TEXT)
 PRODUCTS = table(

@@ -1,8 +1,8 @@
 """A Spark session tuned for the warehouse. Every job also runs on a session that the caller made."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings that Spark only reads while it starts.
@@ -24,13 +24,24 @@ DEFAULT_SETTINGS = {
 
 def create_session(app_name: str = "clickmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the cluster or to `settings`."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config(map={**STARTUP_SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
-    chosen: SparkConf = spark.sparkContext.getConf()
+    settings = settings or {}
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **settings}).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
-        if not chosen.contains(name) and name not in (settings or {}):
+        if not submitted.contains(name) and name not in settings:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a SQL setting of the session for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

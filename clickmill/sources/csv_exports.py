@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickmill.functions.projection import computed_once
+
 # A field is quoted, with its own quotes doubled; or it starts with no quote and runs to the next comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _PARSER_OPTIONS = {"escape": '"', "lineSep": "\n"}
@@ -22,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, line_break: str | None = None) ->
 def records(lines: DataFrame, schema: StructType) -> DataFrame:
     """One row of text columns per sound line. Empty fields are null; nothing else is changed."""
     sound = lines.where(_is_content(schema) & _is_well_formed(schema))
-    return sound.select(F.inline(F.array(F.from_csv("line", schema.simpleString(), _PARSER_OPTIONS))))
+    return sound.select(computed_once(F.from_csv("line", schema.simpleString(), _PARSER_OPTIONS)))
 
 
 def broken_lines(lines: DataFrame, schema: StructType) -> DataFrame:

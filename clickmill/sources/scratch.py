@@ -1,8 +1,9 @@
 """Scratch space in the shared folder that `spark.checkpoint.dir` names. It outlives any lost executor."""
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from clickmill.sources.files import Files
 
@@ -39,6 +40,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialise`, and also the values of some aggregates, which are gathered during the write."""
+    observation = Observation()
+    stored = materialise(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, observation.get
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a reliable checkpoint: cheaper than a table where all columns are read again."""
     shared_folder(rows.sparkSession)

@@ -1,11 +1,10 @@
-"""Tables as folders of zstd Parquet, and the ways in which jobs change them.
+"""Tables as folders of zstd Parquet: reading them whole or by day, and writing them.
 
 Spark makes a write's files visible only when the whole write has succeeded, so a failed job or a lost
 executor leaves no partial rows. A table must have one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import Any
 
@@ -14,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill import schemas
+from clickmill.session import setting
 from clickmill.sources.files import Files
 
+# What a write reports: `rows`, the number written, and the value of each measure that was asked for.
+Figures = dict[str, Any]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -45,9 +48,12 @@ def read_as_stored(spark: SparkSession, path: str, if_empty: StructType) -> Data
     return spark.read.parquet(path) if has_data(spark, path) else read_table(spark, path, if_empty)
 
 
-def read_days(
-    spark: SparkSession, path: str, schema: StructType, column: str, days: Collection[date]
-) -> DataFrame:
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that a job maintains. Before the job's first run it counts as empty."""
+    return read_table(spark, path, schema) if has_data(spark, path) else empty_table(spark, schema)
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType, column: str, days: Collection[date]) -> DataFrame:
     """Read some days of a table partitioned by `column`, without listing the files of its other days."""
     return _read_folders(spark, path, schema, {f"{column}={day}" for day in days}.__contains__)
 
@@ -58,7 +64,8 @@ def read_since(spark: SparkSession, path: str, schema: StructType, column: str,
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
@@ -71,103 +78,49 @@ def first_day(rows: DataFrame, time: str) -> date:
     return rows.agg(F.min(time).cast("date")).first()[0] or date.max
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column) -> dict:
-    """Replace a table. Returns `rows`, the number written, and the aggregates named in `measures`.
+def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring the rows of a partition together, so that it gets a few large files and not one per task.
 
-    The figures are gathered while the rows are written, so checking a table costs no second scan.
+    Unlike `repartition`, a rebalance lets Spark split an oversized day over several tasks.
     """
-    return _save(clustered(rows, partition_by), path, "overwrite", partition_by, measures)
+    return rows.hint("rebalance", partition_by)
+
 
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, *, cluster: bool = True, **measures: Column
+) -> Figures:
+    """Replace a table. Turn `cluster` off for rows that are `clustered` already.
 
-def append_rows(rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column) -> dict:
-    """Add files to a table and touch none that it has. Returns the same figures as `write_table`."""
-    return _save(clustered(rows, partition_by), path, "append", partition_by, measures)
+    The `measures` are aggregates that are gathered while the rows are written, so a check costs no second scan.
+    """
+    return _save(rows, path, "overwrite", partition_by, cluster, measures)
 
 
-def replace_day(rows: DataFrame, path: str, column: str, day: date, **measures: Column) -> dict:
+def append_rows(rows: DataFrame, path: str, partition_by: str, *, cluster: bool = True, **measures: Column) -> Figures:
+    """Like `write_table`, but adds files to the table and touches none that it has."""
+    return _save(rows, path, "append", partition_by, cluster, measures)
+
+
+def replace_day(rows: DataFrame, path: str, column: str, day: date, **measures: Column) -> Figures:
     """Store rows, without a shuffle, as one day of a partitioned table; its other days stay."""
     dated = rows.withColumn(column, F.lit(day))
-    return _save(dated, path, "overwrite", column, measures, overwritten="dynamic")
+    return _save(dated, path, "overwrite", column, False, measures, overwritten="dynamic")
 
 
-def replace_days(rows: DataFrame, path: str, column: str, days: Collection[date]) -> int:
+def replace_days(
+    rows: DataFrame, path: str, column: str, days: Collection[date], *, cluster: bool = True, **measures: Column
+) -> Figures:
     """Make `rows` the whole content of `days`; other days stay. `rows` may be read from the same table."""
-    measures = {"days": F.collect_set(column)}
-    written = _save(clustered(rows, column), path, "overwrite", column, measures, overwritten="dynamic")
+    measures["days"] = F.collect_set(column)
+    written = _save(rows, path, "overwrite", column, cluster, measures, overwritten="dynamic")
     files = Files(rows.sparkSession, path)
     # A dynamic overwrite passes over the days that got no rows, which would keep their old ones.
     for day in set(days) - set(written["days"]):
         if files.exists(folder := f"{path}/{column}={day}"):
-            write_table(empty_table(rows.sparkSession, rows.drop(column).schema), folder)
-    return written["rows"]
-
-
-def append_once(
-    rows: DataFrame, path: str, token: str, partition_by: str, cluster: bool = True, **measures: Column
-) -> dict | None:
-    """Append rows at most once per `token`, however often and wherever an attempt is cut short.
-
-    The rows are first written to a hidden folder of the table and then moved in. That folder's success mark
-    stays as a receipt: a repeat only moves what is left to move, and returns None in place of the figures.
-    """
-    files = Files(rows.sparkSession, path)
-    staged = f"{path}/_appends/{token}"
-    written = None
-    if not files.exists(f"{staged}/_SUCCESS"):
-        arranged = clustered(rows, partition_by) if cluster else rows
-        written = _save(arranged, staged, "overwrite", partition_by, measures)
-        _mark_complete(files, staged)
-    present = set(files.names(path))
-    for folder in files.names(staged):
-        if folder not in present:
-            files.move(f"{staged}/{folder}", f"{path}/{folder}")
-            continue
-        for name in files.names(f"{staged}/{folder}"):
-            files.move(f"{staged}/{folder}/{name}", f"{path}/{folder}/{name}")
+            empty_table(rows.sparkSession, rows.drop(column).schema).write.parquet(folder, mode="overwrite")
     return written
 
 
-@contextmanager
-def rewriting(rows: DataFrame, path: str, schema: StructType) -> Iterator[DataFrame]:
-    """Replace an unpartitioned table by rows computed from it: write, audit, publish.
-
-    The block gets the rows as staged beside the table. If it raises, the table stays as it was. If the
-    application dies while the table is being replaced, `open_for_update` finishes the replacement.
-    """
-    spark = rows.sparkSession
-    files = Files(spark, path)
-    staged = files.new_folder(_staging_area(path), "version")
-    try:
-        write_table(rows, f"{staged.path}/rows")
-        yield read_table(spark, f"{staged.path}/rows", rows.schema)
-    except BaseException:
-        staged.remove()
-        raise
-    _mark_complete(files, staged.path)
-    write_table(read_table(spark, f"{staged.path}/rows", schema), path)
-    staged.remove()
-
-
-def open_for_update(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that `rewriting` maintains: empty if it is new, restored if its last rewrite was cut."""
-    files = Files(spark, path)
-    area = _staging_area(path)
-    for staged in (f"{area}/{name}" for name in reversed(files.names(area))):
-        if files.exists(f"{staged}/_SUCCESS") and not files.exists(f"{staged}/_SETTLED"):
-            if not files.exists(f"{path}/_SUCCESS"):
-                write_table(read_table(spark, f"{staged}/rows", schema), path)
-            files.create_text(f"{staged}/_SETTLED", "")
-    return read_table(spark, path, schema) if files.exists(path) else empty_table(spark, schema)
-
-
-def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Bring the rows of a partition together, so that it gets a few large files and not one per task.
-
-    Unlike `repartition`, a rebalance lets Spark split an oversized day over several tasks.
-    """
-    return rows.hint("rebalance", partition_by) if partition_by else rows
-
-
 def _read_folders(spark: SparkSession, path: str, schema: StructType, is_wanted: Callable[[str], bool]) -> DataFrame:
     folders = [f"{path}/{name}" for name in Files(spark, path).names(path) if is_wanted(name)]
     reader = spark.read.schema(schema).option("basePath", path)
@@ -179,21 +132,16 @@ def _save(
     path: str,
     mode: str,
     partition_by: str | None,
+    cluster: bool,
     measures: dict[str, Column],
     overwritten: str = "static",
-) -> dict[str, Any]:
+) -> Figures:
+    arranged = clustered(rows, partition_by) if partition_by and cluster else rows
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    writer = rows.observe(observation, *named).write.option("partitionOverwriteMode", overwritten)
-    writer.parquet(path, mode=mode, partitionBy=partition_by, compression="zstd")
+    writer = arranged.observe(observation, *named).write.option("partitionOverwriteMode", overwritten)
+    # Opening a file takes longer than writing a thin day, so many thin days must not be merged into one task.
+    smallest_task = "8k" if partition_by else "1m"
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
+        writer.parquet(path, mode=mode, partitionBy=partition_by, compression="zstd")
     return observation.get
-
-
-def _staging_area(path: str) -> str:
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_staged/{name}"
-
-
-def _mark_complete(files: Files, folder: str) -> None:
-    if not files.exists(f"{folder}/_SUCCESS"):
-        files.create_text(f"{folder}/_SUCCESS", "")

@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill import schemas
 from clickmill.functions.times import day_of
 from clickmill.incremental.dimensions import store_dimension
-from clickmill.incremental.events import add_missing_events
+from clickmill.incremental.events import merge_raw_rows
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators.dimensions import upserted_users
 from clickmill.operators.facts import make_facts
-from clickmill.operators.history import PRODUCT, rebuild_history_since
+from clickmill.operators.history import PRODUCT, earliest_times, rebuild_history_since
 from clickmill.operators.temporal import effective_history
 from clickmill.plans.gold import fact_measures, record_facts
 from clickmill.sources import tables
-from clickmill.sources.scratch import materialise
+from clickmill.sources.updates import append_once, open_for_update
 from clickmill.streaming.feed import Feed
 
 
@@ -28,7 +28,7 @@ def stream_bronze(
 
     def handle(raw: DataFrame, batch_name: str, run: StageRun) -> None:
         dated = raw.withColumn("ingestion_date", F.lit(load_date or datetime.now(UTC).date()))
-        if written := tables.append_once(dated, bronze, batch_name, "ingestion_date", cluster=False):
+        if written := append_once(dated, bronze, batch_name, "ingestion_date", cluster=False):
             run.rows = written["rows"]
 
     return feed.start(feed.read(spark, schemas.RAW), journal, "stream_bronze", handle)
@@ -38,7 +38,7 @@ def stream_silver(spark: SparkSession, journal: Journal, feed: Feed, silver: str
     """Clean arriving Bronze rows into Silver, keeping each event once however far apart its copies come."""
 
     def handle(raw: DataFrame, batch_name: str, run: StageRun) -> None:
-        run.rows = add_missing_events(raw, silver)
+        run.rows = merge_raw_rows(raw, silver)
 
     return feed.start(feed.read(spark, schemas.BRONZE), journal, "stream_silver", handle)
 
@@ -47,10 +47,10 @@ def stream_users(spark: SparkSession, journal: Journal, feed: Feed, users: str)
     """Upsert the user dimension from arriving clean events. A late, earlier event corrects a first sighting."""
 
     def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
-        stored = tables.open_for_update(events.sparkSession, users, schemas.USERS)
+        stored = open_for_update(events.sparkSession, users, schemas.USERS)
         store_dimension(run, "dim_users", upserted_users(stored, events), users)
 
-    return feed.start(feed.read(spark, schemas.SILVER), journal, "stream_users", handle)
+    return feed.start(feed.read(spark, schemas.SIGHTINGS), journal, "stream_users", handle)
 
 
 def stream_products(spark: SparkSession, journal: Journal, feed: Feed, products: str) -> StreamingQuery:
@@ -60,17 +60,17 @@ def stream_products(spark: SparkSession, journal: Journal, feed: Feed, products:
     in a batch is rebuilt from the time of its earliest new event; its versions before that stay.
     """
 
-    def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
-        session = events.sparkSession
-        day = day_of(F.col(PRODUCT.time)).alias("day")
-        observed = events.select(PRODUCT.key, PRODUCT.time, *PRODUCT.attributes, day)
-        tables.append_once(observed, feed.ledger, batch_name, "day")
-        since = materialise(events.groupBy(PRODUCT.key).agg(F.min(PRODUCT.time).alias("since")))
-        recent = tables.read_since(session, feed.ledger, observed.schema, "day", tables.first_day(since, "since"))
-        stored = tables.open_for_update(session, products, schemas.PRODUCTS)
+    def handle(states: DataFrame, batch_name: str, run: StageRun) -> None:
+        session = states.sparkSession
+        append_once(states, feed.ledger, batch_name, "day")
+        since = earliest_times(states)
+        recent = tables.read_since(session, feed.ledger, states.schema, "day", tables.first_day(since, "since"))
+        stored = open_for_update(session, products, schemas.PRODUCTS)
         store_dimension(run, "dim_products_scd2", rebuild_history_since(stored, recent, since), products)
 
-    return feed.start(feed.read(spark, schemas.SILVER), journal, "stream_products", handle)
+    day = day_of(F.col(PRODUCT.time)).alias("day")
+    observed = feed.read(spark, schemas.SILVER).select(PRODUCT.key, PRODUCT.time, *PRODUCT.attributes, day)
+    return feed.start(observed, journal, "stream_products", handle)
 
 
 def stream_facts(spark: SparkSession, journal: Journal, feed: Feed, products: str, facts: str) -> StreamingQuery:
@@ -79,7 +79,8 @@ def stream_facts(spark: SparkSession, journal: Journal, feed: Feed, products: st
 
     def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
         made = make_facts(events, history)
-        if written := tables.append_once(made, facts, batch_name, "event_date", **fact_measures()):
+        if written := append_once(made, facts, batch_name, "event_date", cluster=False, **fact_measures()):
             record_facts(run, written)
 
-    return feed.start(feed.read(spark, schemas.SILVER), journal, "stream_facts", handle)
+    arriving = feed.read(spark, schemas.SILVER).drop("category_id", "category_code", "brand")
+    return feed.start(arriving, journal, "stream_facts", handle)

@@ -3,25 +3,18 @@
 The replay has about three batches, and the job is stopped and resumed from its checkpoint before the last.
 """
 
-from collections.abc import Callable
-from dataclasses import replace
 from datetime import date
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from clickmill import schemas
 from clickmill.monitoring.journal import Journal
-from clickmill.plans.layout import scratch_warehouse
 from clickmill.plans.queries import LOAD_DATE
-from clickmill.sources.files import Files
-from clickmill.sources.tables import load, read_table, table_path
+from clickmill.sources.tables import load, table_path
 from clickmill.streaming import layers, reports
 from clickmill.streaming.feed import Feed
-
-StreamJob = Callable[[SparkSession, Journal, Feed, str], StreamingQuery]
+from clickmill.streaming.replay import replay
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
@@ -70,22 +63,3 @@ def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart and whether it was bought within a day, as matched in a stream of Silver's events."""
     return replay(load(spark, data_dir, "silver_events"), reports.stream_carts, reports.CART_OUTCOMES).drop("day")
-
-
-def replay(rows: DataFrame, job: StreamJob, schema: StructType, batches: int = 3) -> DataFrame:
-    """Feed stored rows, unchanged and in their stored order, through a streaming job into a scratch table."""
-    spark = rows.sparkSession
-    warehouse, journal = scratch_warehouse(spark)
-    waiting, inbox, target = (f"{warehouse.root}/{name}" for name in ("waiting", "inbox", "table"))
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(waiting, compression="snappy")
-    files = Files(spark, warehouse.root)
-    files.make_folder(inbox)
-    files.make_folder(target)
-    names = files.names(waiting)
-    feed = Feed(inbox, f"{warehouse.root}/checkpoint", files_per_batch=max(len(names) // batches, 1))
-    before_stop = feed.files_per_batch * (batches - 1)
-    for delivery, run in ((names[:before_stop], feed), (names[before_stop:], replace(feed, files_per_batch=len(names)))):
-        for name in delivery:
-            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        job(spark, journal, run, target).awaitTermination()
-    return read_table(spark, target, schema)

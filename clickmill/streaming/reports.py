@@ -15,8 +15,10 @@ from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators.joins import not_in, stack
 from clickmill.operators.visits import MAX_PAUSE, join_pieces, visit_pieces
 from clickmill.schemas import AMOUNT, COUNT, DATE, FLAG, ID, SILVER, TEXT, TIME, table
+from clickmill.session import setting
 from clickmill.sources import tables
-from clickmill.sources.scratch import materialise
+from clickmill.sources.scratch import materialise, materialise_measured
+from clickmill.sources.updates import append_once, write_once
 from clickmill.streaming.feed import Feed
 
 HOURLY_SALES = table(
@@ -34,6 +36,9 @@ CART_OUTCOMES = table(user_id=ID, product_id=ID, carted_at=TIME, purchased_at=TI
 
 CART_PATIENCE = timedelta(hours=24)
 
+# Every batch writes a file for each partition of the state, and hourly totals are too few to fill many.
+SALES_STATE_PARTITIONS = 8
+
 
 def stream_sales(spark: SparkSession, journal: Journal, feed: Feed, sales: str) -> StreamingQuery:
     """Keep traffic and revenue per hour and department current. A late event corrects its own hour.
@@ -42,13 +47,13 @@ def stream_sales(spark: SparkSession, journal: Journal, feed: Feed, sales: str)
     """
 
     def handle(totals: DataFrame, batch_name: str, run: StageRun) -> None:
-        changed = materialise(_with_day(totals, "hour_start"))
-        days = tables.distinct_days(changed, "day")
-        stored = tables.read_days(totals.sparkSession, sales, HOURLY_SALES, "day", days)
+        changed, seen = materialise_measured(_with_day(totals, "hour_start"), days=F.collect_set("day"))
+        stored = tables.read_days(totals.sparkSession, sales, HOURLY_SALES, "day", seen["days"])
         unchanged = not_in(stored, changed, ["hour_start", "category_l1"])
-        run.rows = tables.replace_days(stack([unchanged, changed]), sales, "day", days)
+        run.rows = tables.replace_days(stack([unchanged, changed]), sales, "day", seen["days"])["rows"]
 
-    return feed.start(hourly_sales(feed.read(spark, SILVER)), journal, "stream_sales", handle, output_mode="update")
+    with setting(spark, "spark.sql.shuffle.partitions", SALES_STATE_PARTITIONS):
+        return feed.start(hourly_sales(feed.read(spark, SILVER)), journal, "stream_sales", handle, "update")
 
 
 def stream_user_visits(spark: SparkSession, journal: Journal, feed: Feed, visits: str) -> StreamingQuery:
@@ -58,41 +63,47 @@ def stream_user_visits(spark: SparkSession, journal: Journal, feed: Feed, visits
     """
 
     def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
-        session = events.sparkSession
-        pieces = _with_day(visit_pieces(events), "started_at")
-        tables.append_once(pieces, feed.ledger, batch_name, "day")
-        reach = materialise(events.groupBy("user_id").agg((F.min("event_time") - F.lit(MAX_PAUSE)).alias("reach")))
+        session, started, since = events.sparkSession, F.col("started_at"), F.col("since")
+        pieces = materialise(_with_day(visit_pieces(events), "started_at"))
+        append_once(pieces, feed.ledger, batch_name, "day")
+        reach = pieces.select("user_id", (started - F.lit(MAX_PAUSE)).alias("since"))
         # Visits are filed under the day on which they end, so those that are within reach lie on these days.
-        stored = tables.read_since(session, visits, VISITS, "day", tables.first_day(reach, "reach"))
-        stored = stored.join(reach, "user_id", "left").withColumn("redone", F.col("ended_at") >= F.col("reach"))
-        outdated = materialise(stored.where("redone").select("user_id", "started_at", "day"))
-        starts = stack([outdated, reach.withColumnRenamed("reach", "started_at")])
-        since = starts.groupBy("user_id").agg(F.min("started_at").alias("since"))
-        recent = tables.read_since(session, feed.ledger, pieces.schema, "day", tables.first_day(starts, "started_at"))
-        affected = recent.join(since, "user_id").where(F.col("started_at") >= F.col("since"))
-        redone = materialise(_with_day(join_pieces(affected), "ended_at"))
-        days = tables.distinct_days(stack([outdated, redone]), "day")
-        kept = stored.where(F.col("day").isin(days) & ~F.col("redone").eqNullSafe(True)).select(*VISITS.names)
-        run.rows = tables.replace_days(stack([kept, redone]), visits, "day", days)
+        stored = tables.read_since(session, visits, VISITS, "day", tables.first_day(reach, "since"))
+        # Kept for a replay, which could not tell from a half-rewritten table where to begin.
+        starts = write_once(_first_times_to_redo(stored, reach), f"{feed.checkpoint}/redo", batch_name)
+        recent = tables.read_since(session, feed.ledger, pieces.schema, "day", tables.first_day(starts, "since"))
+        redone = materialise(_with_day(join_pieces(recent.join(starts, "user_id").where(started >= since)), "ended_at"))
+        judged = stored.join(starts, "user_id", "left")
+        days = tables.distinct_days(stack([judged.where(started >= since), redone]), "day")
+        kept = judged.where(F.col("day").isin(days) & (since.isNull() | (started < since))).drop("since")
+        run.rows = tables.replace_days(stack([kept, redone]), visits, "day", days)["rows"]
 
-    return feed.start(feed.read(spark, SILVER), journal, "stream_visits", handle)
+    arriving = feed.read(spark, SILVER).select("user_id", "event_time", "event_type", "price")
+    return feed.start(arriving, journal, "stream_visits", handle)
 
 
 def stream_carts(spark: SparkSession, journal: Journal, feed: Feed, outcomes: str) -> StreamingQuery:
     """Match carts with the purchases that follow within a day, whichever of the two arrives first."""
     offsets = [timedelta(days=days) for days in range(ceil(CART_PATIENCE / timedelta(days=1)) + 1)]
 
-    def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
-        steps = events.where(is_a("cart", "purchase")).select("user_id", "product_id", "event_time", "event_type")
-        steps = _with_day(steps, "event_time")
-        tables.append_once(steps, feed.ledger, batch_name, "day")
+    def handle(steps: DataFrame, batch_name: str, run: StageRun) -> None:
+        append_once(steps, feed.ledger, batch_name, "day")
         cart_days = {day - offset for day in tables.distinct_days(steps, "day") for offset in offsets}
         needed_days = {day + offset for day in cart_days for offset in offsets}
-        known = tables.read_days(events.sparkSession, feed.ledger, steps.schema, "day", needed_days)
+        known = tables.read_days(steps.sparkSession, feed.ledger, steps.schema, "day", needed_days)
         redone = _with_day(cart_outcomes(known, CART_PATIENCE), "carted_at").where(F.col("day").isin(cart_days))
-        run.rows = tables.replace_days(redone, outcomes, "day", cart_days)
+        run.rows = tables.replace_days(redone, outcomes, "day", cart_days)["rows"]
+
+    arriving = feed.read(spark, SILVER).where(is_a("cart", "purchase"))
+    narrow = arriving.select("user_id", "product_id", "event_time", "event_type")
+    return feed.start(_with_day(narrow, "event_time"), journal, "stream_carts", handle)
+
 
-    return feed.start(feed.read(spark, SILVER), journal, "stream_carts", handle)
+def _first_times_to_redo(visits: DataFrame, reach: DataFrame) -> DataFrame:
+    """Per user, the earliest time `since` in `reach`, moved back to the start of a visit that lasts until then."""
+    earliest = reach.groupBy("user_id").agg(F.min("since").alias("since"))
+    moved_back = F.least("since", F.when(F.col("ended_at") >= F.col("since"), F.col("started_at")))
+    return earliest.join(visits, "user_id", "left").groupBy("user_id").agg(F.min(moved_back).alias("since"))
 
 
 def _with_day(rows: DataFrame, time: str) -> DataFrame:
