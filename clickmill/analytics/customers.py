@@ -13,7 +13,7 @@ from clickmill.functions.shop import in_session, is_a, revenue, total
 from clickmill.functions.times import week_start
 from clickmill.operators.calendar import every_day
 from clickmill.operators.graphs import connected_components
-from clickmill.operators.joins import look_up, stack
+from clickmill.operators.joins import look_up
 from clickmill.operators.ordered import KeyOrder, running_total
 from clickmill.sources.scratch import checkpoint, materialise
 
@@ -97,8 +97,8 @@ def active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFr
         .groupBy(F.date_add("event_date", "age").alias("event_date"))
         .agg(*(F.sum(F.when(F.col("age") < days, F.col("count"))).alias(f"users_{days}d") for days in spans))
     )
-    stickiness = F.try_divide(f"users_{min(spans)}d", f"users_{longest}d")
-    return every_day(absences, "event_date").join(counts, "event_date", "left").fillna(0).withColumn("stickiness", stickiness)
+    days = every_day(absences, "event_date").join(counts, "event_date", "left").fillna(0)
+    return days.withColumn("stickiness", F.try_divide(f"users_{min(spans)}d", f"users_{longest}d"))
 
 
 def rfm_scores(events: DataFrame, grades: int = 5) -> DataFrame:

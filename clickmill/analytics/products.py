@@ -91,12 +91,13 @@ def activity_around_price_changes(
     def growth(name: str, side: int) -> Column:
         return F.sum(F.when(F.col("side") == side, F.col(name)).when(F.col("side") == side - 1, -F.col(name)))
 
-    periods = {"before": 0, "after": 1}
-    return (
-        counted.where(F.col("side").isNotNull())
-        .groupBy("product_id", "changed_at", "old_price", "new_price")
-        .agg(*(growth(name, side).alias(f"{name}_{period}") for period, side in periods.items() for name in ("views", "purchases")))
-    )
+    figures = [
+        growth(name, side).alias(f"{name}_{period}")
+        for side, period in enumerate(["before", "after"])
+        for name in ("views", "purchases")
+    ]
+    changes = counted.where(F.col("side").isNotNull()).groupBy("product_id", "changed_at", "old_price", "new_price")
+    return changes.agg(*figures)
 
 
 def price_response(events: DataFrame) -> DataFrame:

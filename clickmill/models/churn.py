@@ -38,7 +38,11 @@ def _standing(events: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFr
     days = (
         events.where(F.col("event_time") < moment(cutoff + horizon))
         .groupBy("user_id", F.when(day < 0, -day).alias("age"))
-        .agg(F.max("event_time").alias("last"), F.count("*").alias("events"), F.count_if(is_a("purchase")).alias("bought"))
+        .agg(
+            F.max("event_time").alias("last"),
+            F.count("*").alias("events"),
+            F.count_if(is_a("purchase")).alias("bought"),
+        )
     )
     age = F.col("age")
     is_past = age.isNotNull()

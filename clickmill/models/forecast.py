@@ -19,12 +19,14 @@ def forecast_purchases(events: DataFrame, first_day: date, days: int = 7, histor
     history_days = 7 * history_weeks
     day, count = F.col("event_date"), F.col("count")
     is_recent = day.between(first_day - timedelta(history_days), first_day - timedelta(1))
+    weeks = F.count("*")
+    trimmed_mean = F.when(weeks > 2, (F.sum(count) - F.max(count) - F.min(count)) / (weeks - 2)).otherwise(F.avg(count))
     weekdays = (
         daily.where(is_recent)
         .groupBy(day)
         .agg(F.sum(count).alias("count"))
         .groupBy(F.weekday(day).alias("weekday"))
-        .agg(F.when(F.count("*") > 2, (F.sum(count) - F.max(count) - F.min(count)) / (F.count("*") - 2)).otherwise(F.avg(count)).alias("shop"))
+        .agg(trimmed_mean.alias("shop"))
     )
     share = F.try_divide("recent", daily.agg(total(F.when(is_recent, count))).scalar())
     return (

@@ -79,5 +79,6 @@ def _with_track_record(sessions: DataFrame, events: DataFrame) -> DataFrame:
     )
     totals = {total: running_total(name) for total, name in milestones.items()}
     records = KeyOrder(events, ["user_id"], ["event_time"]).scan(reached, **totals)
-    at_starts = records.where(F.col("started_at") > 0).select("user_id", F.col("event_time").alias("started_at"), *totals)
+    start = F.col("event_time").alias("started_at")
+    at_starts = records.where(F.col("started_at") > 0).select("user_id", start, *totals)
     return look_up(sessions, at_starts, ["user_id", "started_at"])

@@ -26,7 +26,9 @@ _PAIR = ["user_id", "product_id"]
 def recommend(events: DataFrame, length: int = 10) -> DataFrame:
     """For every user, the best `length` products that they have not met; fewer only if no others exist."""
     strength = F.when(is_a("purchase"), 4).when(is_a("cart"), 2).otherwise(1)
-    met = materialise(events.groupBy(*_PAIR).agg(F.max(strength).alias("interest"), F.max("event_time").alias("met_at")))
+    met = materialise(
+        events.groupBy(*_PAIR).agg(F.max(strength).alias("interest"), F.max("event_time").alias("met_at"))
+    )
     catalog = materialise(_catalog(events, met))
     proposals = stack(
         [
@@ -44,9 +46,11 @@ def recommend(events: DataFrame, length: int = 10) -> DataFrame:
 def _catalog(events: DataFrame, met: DataFrame) -> DataFrame:
     """Each product with its usual department, its share of all meetings, and its `rank` by that share from 1."""
     listed = events.groupBy("product_id", department().alias("category_l1")).count()
-    usual = listed.groupBy("product_id").agg(F.max(F.struct("count", "category_l1"))["category_l1"].alias("category_l1"))
+    commonest = F.max(F.struct("count", "category_l1"))["category_l1"]
+    usual = listed.groupBy("product_id").agg(commonest.alias("category_l1"))
     audiences = met.groupBy("product_id").agg((F.count("*") / max(met.count(), 1)).alias("popularity"))
-    products = materialise(audiences.join(usual, "product_id").withColumns({"shop": F.lit(0), "obscurity": -F.col("popularity")}))
+    in_one_ranking = {"shop": F.lit(0), "obscurity": -F.col("popularity")}
+    products = materialise(audiences.join(usual, "product_id").withColumns(in_one_ranking))
     return KeyOrder(products, ["shop"], ["obscurity", "product_id"]).scan(products, rank=running_total(F.lit(1)))
 
 

@@ -14,7 +14,7 @@ def learn_chance(examples: DataFrame, features: Mapping[str, Column], outcome: C
     Examples that all went the same way, or none, teach nothing about the features and give a constant chance.
     """
     values = [feature.cast("double") for feature in features.values()]
-    training = examples.select(outcome.cast("double").alias("label"), array_to_vector(F.array(*values)).alias("features"))
+    training = examples.select(outcome.cast("double"), array_to_vector(F.array(*values))).toDF("label", "features")
     count, positive = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positive in (0, count):
         return F.lit((positive + 1) / (count + 2))

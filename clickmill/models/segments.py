@@ -23,13 +23,17 @@ def behaviour_segments(events: DataFrame, segments: int = 6, seed: int = 1) -> D
     distinct = materialise(users.groupBy(*TRAITS).count())
     if distinct.count() < 2:
         return users.withColumn("segment", F.lit(0))
-    means = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.005, seed=seed)
-    centres = sorted(means.fit(distinct.withColumn("features", array_to_vector(F.array(*point)))).clusterCenters(), key=sum)
-    distances = [
-        F.struct(sum((x - float(c)) ** 2 for x, c in zip(point, centre)).alias("distance"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(centres)
+    k_means = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.005, seed=seed)
+    model = k_means.fit(distinct.withColumn("features", array_to_vector(F.array(*point))))
+    choices = [
+        F.struct(_squared_distance(point, centre.tolist()).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in enumerate(sorted(model.clusterCenters(), key=sum))
     ]
-    return users.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    return users.withColumn("segment", F.array_min(F.array(*choices))["segment"])
+
+
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True))
 
 
 def _standardised_logs(users: DataFrame) -> list[Column]:

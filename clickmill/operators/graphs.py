@@ -4,12 +4,12 @@ Every iteration is written to shared storage, which keeps the plan short and mak
 the current iteration.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.shop import total
 from clickmill.operators.joins import look_up, stack
-from clickmill.sources.scratch import checkpoint, materialise
+from clickmill.sources.scratch import checkpoint, materialise, materialise_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,21 +30,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     A node without edges spreads its score over all nodes. That share and the random jump are the same for all,
     so they are kept as one number, and an iteration only stores what flows along edges.
     """
-    nodes = materialise(nodes)
-    node_count = max(nodes.count(), 1)
+    nodes, seen = materialise_measured(nodes, count=F.count("*"))
+    node_count = max(seen["count"], 1)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialise(
-        look_up(edges, outgoing, "source").select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-    )
+    share = (F.col("weight") / F.col("outgoing")).alias("share")
+    shares = materialise(look_up(edges, outgoing, "source").select("source", "target", share))
     inflow = nodes.limit(0).select(F.col("node").alias("source"), F.lit(0.0).alias("inflow"))
     common = 1 / node_count
     for _ in range(iterations):
         score = F.coalesce("inflow", F.lit(0.0)) + common
         flows = shares.join(inflow, "source", "left").groupBy(F.col("target").alias("source"))
-        passed_on = Observation()
-        inflow = flows.agg(F.sum(damping * score * F.col("share")).alias("inflow"))
-        inflow = materialise(inflow.observe(passed_on, total("inflow").alias("inflow")))
-        common = (1 - passed_on.get["inflow"]) / node_count
+        arrived = flows.agg(F.sum(damping * score * F.col("share")).alias("inflow"))
+        inflow, seen = materialise_measured(arrived, passed_on=total("inflow"))
+        common = (1 - seen["passed_on"]) / node_count
     scored = nodes.join(inflow.withColumnRenamed("source", "node"), "node", "left")
     return scored.select("node", (F.coalesce("inflow", F.lit(0.0)) + common).alias("score"))
 

@@ -24,9 +24,8 @@ def frequent_sets(contents: DataFrame, max_size: int, min_baskets: int, min_supp
     basket_total = contents.select("basket").distinct().count()
     is_frequent = F.col("basket_count") >= max(min_baskets, ceil(basket_total * min_support))
     singles = materialise(contents.groupBy("item").agg(F.count("*").alias("basket_count")).where(is_frequent))
-    baskets = (
-        contents.join(singles, "item", "left_semi").groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
-    )
+    common_contents = contents.join(singles, "item", "left_semi")
+    baskets = common_contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
     alike = baskets.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("baskets"))
     holders = _extended(alike, [], "item_1")
     levels = []
@@ -35,7 +34,8 @@ def frequent_sets(contents: DataFrame, max_size: int, min_baskets: int, min_supp
         # The shuffle spreads the rows that one large basket has turned into before they multiply again.
         spread = materialise(holders.where(F.size("rest") > 0).hint("rebalance"))
         candidates = _extended(spread, items[:-1], items[-1])
-        frequent = materialise(candidates.groupBy(*items).agg(F.sum("baskets").alias("basket_count")).where(is_frequent))
+        counted = candidates.groupBy(*items).agg(F.sum("baskets").alias("basket_count"))
+        frequent = materialise(counted.where(is_frequent))
         levels.append(frequent.select(F.array(*items).alias("items"), "basket_count"))
         holders = candidates.join(frequent, items, "left_semi")
     return stack(levels).withColumn("support", F.col("basket_count") / basket_total)

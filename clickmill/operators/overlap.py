@@ -22,13 +22,11 @@ _BLOCK_SIZE = 256
 _PAIR = ["set_a", "set_b", "size_a", "size_b"]
 
 
-def overlapping_pairs(
-    memberships: DataFrame, min_shared: int, min_jaccard: Fraction = Fraction(0)
-) -> DataFrame:
-    """All pairs `set_a` < `set_b` with at least `min_shared` common members and a Jaccard similarity of
-    at least `min_jaccard`, with their sizes `size_a` and `size_b` and the exact number `shared`.
+def overlapping_pairs(memberships: DataFrame, min_shared: int, min_jaccard: Fraction = Fraction(0)) -> DataFrame:
+    """All pairs of sets with at least `min_shared` common members and a Jaccard similarity of `min_jaccard`.
 
-    `memberships` has the columns `set` and `member`; repeated rows do not matter.
+    `memberships` has the columns `set` and `member`; repeated rows do not matter. A pair comes as `set_a` <
+    `set_b`, with the sizes `size_a` and `size_b` and the exact number `shared`.
     """
     part, whole = min_jaccard.numerator, min_jaccard.denominator
 
@@ -40,8 +38,8 @@ def overlapping_pairs(
     ranked = _ranked_members(memberships, min_shared).withColumn("tail", needed - 1)
     ranked = materialise(ranked.withColumn("proposes", F.col("place") <= F.col("size") - F.col("tail")))
     candidates = _proposed_pairs(ranked.where("proposes"), is_enough)
-    counted = stack([candidates, _shared_in_tails(candidates, ranked)]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    return counted.where(is_enough(F.col("shared")))
+    evidence = stack([candidates, _shared_in_tails(candidates, ranked)])
+    return evidence.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")).where(is_enough(F.col("shared")))
 
 
 def _ranked_members(memberships: DataFrame, min_size: int) -> DataFrame:

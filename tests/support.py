@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import hashlib
 import math
 import os
 from collections.abc import Iterable
@@ -9,11 +10,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmill import schemas
+from clickmill.sources.tables import read_table
 
 START = datetime(2024, 3, 10)
 
@@ -65,6 +68,25 @@ def version(key: int, start: float, end: float | None, **values) -> dict:
     return row | values
 
 
+def time_text(time: datetime) -> str:
+    return f"{time:%Y-%m-%d %H:%M:%S.%f}".rstrip("0").rstrip(".")
+
+
+def event_id(row: dict) -> str:
+    return hashlib.sha256(f"{row['user_id']}|{row['product_id']}|{time_text(row['event_time'])}".encode()).hexdigest()
+
+
+def version_key(product_id: int, valid_from: datetime) -> int:
+    digest = xxhash.xxh64(time_text(valid_from), seed=xxhash.xxh64_intdigest(str(product_id), seed=42)).digest()
+    return int.from_bytes(digest, signed=True)
+
+
+def fact(minutes: float, product_sk: int | None, **values) -> dict:
+    """The fact of an ordinary event."""
+    row = event(minutes, **values)
+    return row | {"event_id": event_id(row), "product_sk": product_sk, "price_at_event": row["price"]}
+
+
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -97,6 +119,10 @@ def order(row: tuple) -> list[tuple]:
     return [place(value) for value in row]
 
 
+def stored_rows(spark: SparkSession, path: str, schema: StructType, *columns: str) -> list[tuple]:
+    return rows_of(read_table(spark, path, schema), *columns)
+
+
 def data_files(path: str | Path) -> set[str]:
     """The Parquet files of a table, as paths below it."""
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
