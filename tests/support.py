@@ -20,6 +20,9 @@ from clickmill.sources.tables import read_table
 
 START = datetime(2024, 3, 10)
 
+# The tests give times in minutes from the start.
+DAY = 24 * 60
+
 
 def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
