@@ -10,7 +10,7 @@ from clickmill.functions.parsing import finite
 from clickmill.functions.shop import SESSION, department, funnel_counts, in_session, is_a, revenue, time_of
 from clickmill.functions.times import day_of, seconds_between
 from clickmill.operators.joins import look_up, stack
-from clickmill.operators.ordered import KeyOrder, Running, following, latest, previous, running_total, upcoming
+from clickmill.operators.ordered import KeyOrder, Running, Scan, following, latest, previous, running_total, upcoming
 from clickmill.sources.scratch import checkpoint
 
 _INTEREST = ["user_id", "product_id"]
@@ -114,14 +114,15 @@ def abandoned_carts(events: DataFrame, patience: timedelta = timedelta(hours=24)
 
 def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(hours=24)) -> DataFrame:
     """Each distinct cart event with the same user's first purchase of the product within `patience`, if any."""
+
+    def with_next_purchase(part: DataFrame, scan: Scan) -> DataFrame:
+        moments = part.groupBy(*_INTEREST, "event_time").agg(
+            F.bool_or(is_a("cart")).alias("carted"), F.max(time_of("purchase")).alias("bought_at")
+        )
+        return scan(moments, next_purchase=upcoming("bought_at"))
+
     steps = events.where(is_a("cart", "purchase"))
-    order = KeyOrder(steps, _INTEREST, ["event_time"])
-    moments = (
-        order.for_grouping(steps)
-        .groupBy(*_INTEREST, "event_time")
-        .agg(F.bool_or(is_a("cart")).alias("carted"), F.max(time_of("purchase")).alias("bought_at"))
-    )
-    followed = order.scan(moments, next_purchase=upcoming("bought_at"))
+    followed = KeyOrder(steps, _INTEREST, ["event_time"]).per_key(steps, with_next_purchase)
     in_time = F.when(F.col("next_purchase") <= F.col("event_time") + F.lit(patience), F.col("next_purchase"))
     return followed.where("carted").select(
         *_INTEREST,
@@ -207,6 +208,6 @@ def product_neighbours(events: DataFrame) -> DataFrame:
 
 
 def _along_sessions(steps: DataFrame, place: str, **columns: Running) -> DataFrame:
-    """Scan each session's steps by time and `place`. Copies of a step make no move, and may be left out."""
+    """Scan each session's steps by time and `place`. Copies of a step make no move, and are left out."""
     order = KeyOrder(steps, SESSION, ["event_time", place])
-    return order.scan(steps.distinct() if order.has_piles else steps, **columns)
+    return order.per_key(steps, lambda part, scan: scan(part.distinct(), **columns))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.shop import is_a
 from clickmill.functions.times import day_of, hour_start, slot_number, span
 from clickmill.operators.calendar import every_hour
-from clickmill.operators.ordered import KeyOrder, running_total
+from clickmill.operators.ordered import KeyOrder, Scan, running_total
 from clickmill.sources.scratch import checkpoint, materialise
 
 
@@ -40,27 +40,28 @@ def fast_clickers(events: DataFrame, min_events: int = 20, seconds: int = 60) ->
     busy_slots = events.groupBy("user_id", slot_number(F.col("event_time"), seconds)).count()
     suspects = materialise(busy_slots.where(F.col("count") * 2 >= min_events).select("user_id").distinct())
     clicks = events.join(suspects, "user_id", "left_semi")
-
-    # An event is in the spans that start after `seconds` before it and up to its own time.
     count, enters = F.col("count"), F.col("enters")
-    edges = (
-        clicks.groupBy("user_id", "event_time")
-        .count()
-        .withColumn("enters", F.explode(F.lit([False, True])))
-        .withColumn("event_time", F.col("event_time") - span(seconds=seconds) * enters.cast("int"))
-    )
-    swept = KeyOrder(events, ["user_id"], ["event_time"]).scan(
-        edges, ties=["enters"], ahead=running_total(F.when(enters, count).otherwise(-count))
-    )
     in_span = F.col("ahead") + count
-    peaks = (
-        swept.where(~enters & (in_span >= min_events))
-        .groupBy("user_id")
-        .agg(
-            F.max(in_span).alias("peak_events"),
-            F.min_by("event_time", F.struct(-in_span, "event_time")).alias("peak_start"),
+
+    def find_peaks(part: DataFrame, scan: Scan) -> DataFrame:
+        # An event is in the spans that start after `seconds` before it and up to its own time.
+        edges = (
+            part.groupBy("user_id", "event_time")
+            .count()
+            .withColumn("enters", F.explode(F.lit([False, True])))
+            .withColumn("event_time", F.col("event_time") - span(seconds=seconds) * enters.cast("int"))
         )
-    )
+        return (
+            scan(edges, ties=["enters"], ahead=running_total(F.when(enters, count).otherwise(-count)))
+            .where(~enters & (in_span >= min_events))
+            .groupBy("user_id")
+            .agg(
+                F.max(in_span).alias("peak_events"),
+                F.min_by("event_time", F.struct(-in_span, "event_time")).alias("peak_start"),
+            )
+        )
+
+    peaks = KeyOrder(events, ["user_id"], ["event_time"]).per_key(clicks, find_peaks)
     totals = clicks.groupBy("user_id").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("product_id").alias("product_count"),

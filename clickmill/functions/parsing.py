@@ -51,6 +51,6 @@ def finite(number: Column) -> Column:
 def _utc(text: Column, pattern: str, offset: Column) -> Column:
     """The local time in the pattern's first group, less the `offset` (as `+hh:mm`) if the text has one."""
     local = F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
-    # Most times have neither a plus nor a third hyphen, and are spared the search for an offset.
-    has_offset = text.contains("+") | (F.substring_index(text, "-", 3) != text)
+    # Most times are in UTC already. They have no third hyphen and no plus but that of a zero offset.
+    has_offset = (text.contains("+") & ~text.endswith("+00:00")) | (F.substring_index(text, "-", 3) != text)
     return local - F.when(has_offset, offset.try_cast("interval hour to minute")).otherwise(span(hours=0))

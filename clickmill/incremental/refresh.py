@@ -51,8 +51,9 @@ def refresh_warehouse(
 def _refresh_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> StageRun:
     with journal.stage("refresh_silver") as run:
         load = tables.read_as_stored(spark, paths.bronze, schemas.BRONZE).where(F.col("ingestion_date") == load_date)
-        days = tables.write_table(complete_events(load), paths.last_load, days=F.collect_set("event_date"))["days"]
-        run.rows = add_missing_events(tables.read_table(spark, paths.last_load, schemas.SILVER), days, paths.silver)
+        tables.write_table(complete_events(load), paths.last_load)
+        events = tables.read_table(spark, paths.last_load, schemas.SILVER)
+        run.rows = add_missing_events(events, paths.silver, slack_days=0)
     return run
 
 

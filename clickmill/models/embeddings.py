@@ -4,7 +4,7 @@ This is a random projection of where short walks through the shop lead (Chen et
 same corner of the shop end up close. Unlike Word2Vec it keeps no table of all products on any one machine.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.analytics.journeys import product_neighbours
@@ -16,7 +16,7 @@ from clickmill.sources.scratch import materialise
 _RETAINED = 0.3
 
 
-def product_vectors(events: DataFrame, size: int = 32, min_sessions: int = 5, passes: int = 5) -> DataFrame:
+def product_vectors(events: DataFrame, size: int = 32, min_sessions: int = 5, passes: int = 4) -> DataFrame:
     """A unit-length `embedding` for each product that is in at least `min_sessions` sessions."""
     axes = [f"x{axis}" for axis in range(size)]
     products = materialise(
@@ -53,5 +53,5 @@ def _mixture(events: DataFrame, products: DataFrame) -> DataFrame:
     return stack([others, itself])
 
 
-def _scaled(vector: str, length: str):
+def _scaled(vector: str, length: str) -> Column:
     return F.when(F.col(length) > 0, F.transform(vector, lambda x: x / F.col(length)))

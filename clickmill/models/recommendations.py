@@ -1,105 +1,79 @@
-"""Products to show a user next, from a mixture of three ways in which shoppers come to a product.
+"""Products to show a user next: the popular ones of the categories that the user cares for.
 
-They follow the crowd, they return to departments that they like, or they go on from a product that they know.
-Each way proposes a bounded number of products per user, so the work grows with users plus products and not
-with their product.
+The model has a user first pick a category, by their own interest so far blended with that of the crowd, and then
+a product in it, by its popularity. A user's best products under this model are found exactly, without scoring
+all. Each product stands on two shelves, its category's and the whole shop's, both sorted by popularity. For a
+list of ten, it is enough to look ten places further along a shelf than the user has met products on it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.analytics.journeys import product_steps
-from clickmill.functions.shop import department, is_a
-from clickmill.operators.joins import look_up, stack
+from clickmill.functions.shop import is_a
+from clickmill.operators.joins import look_up
 from clickmill.operators.ordered import KeyOrder, running_total
 from clickmill.sources.scratch import materialise
 
-# The share of each way in the mixture.
-CROWD, DEPARTMENTS, NEIGHBOURS = 0.3, 0.55, 0.15
+# The interest in a product that a purchase or a cart shows. Any other event shows 1.
+PURCHASE_INTEREST, CART_INTEREST = 4, 2
+
+# The crowd's taste counts as much as this much interest of the user's own.
+CROWD_INTEREST = 20
 
-_FAVOURITE_DEPARTMENTS = 3
-_FAVOURITE_PRODUCTS = 5
-_PRIOR_STEPS = 20
 _PAIR = ["user_id", "product_id"]
+_PLACES_PER_PAGE = 1024
 
 
 def recommend(events: DataFrame, length: int = 10) -> DataFrame:
     """For every user, the best `length` products that they have not met; fewer only if no others exist."""
-    strength = F.when(is_a("purchase"), 4).when(is_a("cart"), 2).otherwise(1)
-    met = materialise(
-        events.groupBy(*_PAIR).agg(F.max(strength).alias("interest"), F.max("event_time").alias("met_at"))
-    )
-    catalog = materialise(_catalog(events, met))
-    proposals = stack(
-        [
-            _popular_unmet(met, catalog, length),
-            _from_departments(met, catalog, length),
-            _from_neighbours(met, product_steps(events), length),
-        ]
+    interest = F.when(is_a("purchase"), PURCHASE_INTEREST).when(is_a("cart"), CART_INTEREST).otherwise(1)
+    met = materialise(events.groupBy(*_PAIR).agg(F.max(interest).alias("interest")))
+    shelves = materialise(_shelves(events, met))
+    own_pull = F.when(F.col("shelf.category").isNotNull(), F.col("interest") / F.col("shelf_audience")).otherwise(0)
+    score = F.col("audience") * (own_pull + CROWD_INTEREST / max(met.count(), 1))
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (
+        _places_to_look(met, shelves, length)
+        .join(shelves, ["shelf", "place"])
+        .groupBy(*_PAIR)
+        .agg(F.max(score).alias("score"))
+        .join(met, _PAIR, "left_anti")
+        .select("user_id", F.row_number().over(best_first).alias("list_rank"), "product_id")
+        .where(F.col("list_rank") <= length)
     )
-    unmet = proposals.groupBy(*_PAIR).agg(F.sum("chance").alias("chance")).join(met, _PAIR, "left_anti")
-    chance = F.coalesce("chance", F.lit(0.0)) + CROWD * F.col("popularity")
-    best = _top(unmet.join(catalog, "product_id"), "user_id", length, chance.desc(), F.col("product_id"))
-    return best.select("user_id", F.col("place").alias("list_rank"), "product_id")
 
 
-def _catalog(events: DataFrame, met: DataFrame) -> DataFrame:
-    """Each product with its usual department, its share of all meetings, and its `rank` by that share from 1."""
-    listed = events.groupBy("product_id", department().alias("category_l1")).count()
-    commonest = F.max(F.struct("count", "category_l1"))["category_l1"]
-    usual = listed.groupBy("product_id").agg(commonest.alias("category_l1"))
-    audiences = met.groupBy("product_id").agg((F.count("*") / max(met.count(), 1)).alias("popularity"))
-    in_one_ranking = {"shop": F.lit(0), "obscurity": -F.col("popularity")}
-    products = materialise(audiences.join(usual, "product_id").withColumns(in_one_ranking))
-    return KeyOrder(products, ["shop"], ["obscurity", "product_id"]).scan(products, rank=running_total(F.lit(1)))
+def _shelves(events: DataFrame, met: DataFrame) -> DataFrame:
+    """Each product's `place` on the `shelf` of its usual category, and on the shop's, whose category is null."""
+    listings = events.groupBy("product_id", "category_code").count()
+    usual = listings.groupBy("product_id").agg(F.max(F.struct("count", "category_code")).alias("listing"))
+    both_shelves = F.array(_shelf(F.col("listing.category_code")), _shelf(F.lit(None)))
+    stocked = materialise(
+        met.groupBy("product_id")
+        .agg(F.count("*").alias("audience"))
+        .join(usual, "product_id")
+        .select("product_id", "audience", F.explode(both_shelves).alias("shelf"))
+        .withColumn("rarity", -F.col("audience"))
+    )
+    placed = KeyOrder(stocked, ["shelf"], ["rarity", "product_id"]).scan(stocked, place=running_total(F.lit(1)))
+    return look_up(placed, stocked.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience")), "shelf")
 
 
-def _popular_unmet(met: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
-    """Proposals that include each user's `length` most popular unmet products, which guarantees a full list.
+def _places_to_look(met: DataFrame, shelves: DataFrame, length: int) -> DataFrame:
+    """One row per user, `shelf` and `place` worth a look, with the user's `interest` in that shelf.
 
-    For a user who met n products these have ranks up to n + `length`. Ranks are handed out in pages, so that
-    those of a crawler are spread over many tasks.
+    Places are handed out in pages, so that those of a crawler are spread over many tasks.
     """
-    page_size = 1024
     first, depth = F.col("first"), F.col("depth")
-    ranks = (
-        met.groupBy("user_id")
-        .agg((F.count("*") + length).alias("depth"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(page_size))))
-        .hint("rebalance")
-        .select("user_id", F.explode(F.sequence(first, F.least(first + page_size - 1, depth))).alias("rank"))
+    return (
+        met.join(shelves, "product_id")
+        .groupBy("user_id", "shelf")
+        .agg(F.sum("interest").alias("interest"), (F.count("*") + length).alias("depth"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))))
+        .repartition("user_id", first)
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_PAGE - 1, depth))))
     )
-    return ranks.join(catalog, "rank").select(*_PAIR)
-
-
-def _from_departments(met: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
-    """The leaders of each user's favourite departments."""
-    tastes = met.join(catalog, "product_id").groupBy("user_id", "category_l1").agg(F.sum("interest").alias("interest"))
-    favourites = _top(tastes, "user_id", _FAVOURITE_DEPARTMENTS, F.desc("interest"), F.col("category_l1"))
-    sizes = catalog.groupBy("category_l1").agg(F.sum("popularity").alias("department_popularity"))
-    leaders = _top(catalog, "category_l1", length, F.col("rank")).join(sizes, "category_l1")
-    share = (F.col("popularity") / F.col("department_popularity")).alias("share")
-    offered = look_up(_with_liking(favourites), leaders.select("category_l1", "product_id", share), "category_l1")
-    return offered.select(*_PAIR, (DEPARTMENTS * F.col("liking") * F.col("share")).alias("chance"))
-
-
-def _from_neighbours(met: DataFrame, steps: DataFrame, length: int) -> DataFrame:
-    """The products to which sessions most often went on from each user's favourite products."""
-    steps = materialise(steps)
-    departures = steps.groupBy("source").agg(F.sum("weight").alias("departures"))
-    onward = _top(steps, "source", length, F.desc("weight"), F.col("target")).join(departures, "source")
-    share = (F.col("weight") / (F.col("departures") + _PRIOR_STEPS)).alias("share")
-    favourites = _top(met, "user_id", _FAVOURITE_PRODUCTS, F.desc("interest"), F.desc("met_at"), F.col("product_id"))
-    known = _with_liking(favourites).withColumnRenamed("product_id", "source")
-    offered = look_up(known, onward.select("source", F.col("target").alias("product_id"), share), "source")
-    return offered.select(*_PAIR, (NEIGHBOURS * F.col("liking") * F.col("share")).alias("chance"))
-
-
-def _top(rows: DataFrame, key: str, count: int, *order: Column) -> DataFrame:
-    """The first `count` rows per key with their `place`. Spark also applies the limit before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _with_liking(favourites: DataFrame) -> DataFrame:
-    return favourites.withColumn("liking", F.col("interest") / F.sum("interest").over(Window.partitionBy("user_id")))
+def _shelf(category: Column) -> Column:
+    return F.struct(category.cast("string").alias("category"))

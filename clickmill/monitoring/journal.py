@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.parsing import iso_time
 from clickmill.quality.checks import Check
 from clickmill.sources.files import Files, unique_stamp
+from clickmill.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -69,11 +70,15 @@ class Journal:
 
     @contextmanager
     def stage(self, job_name: str, report_as: str | None = None) -> Iterator[StageRun]:
-        """Track the block as a run of `job_name`. It is recorded however it ends; errors pass through."""
+        """Track the block as a run of `job_name`. It is recorded however it ends; errors pass through.
+
+        A stage leaves its results in tables, so the scratch space that it used is given back when it ends.
+        """
         run = StageRun(job_name, self.enforce)
         started, clock = datetime.now(UTC), time.perf_counter()
         try:
-            yield run
+            with scratch_scope():
+                yield run
             if run.status == "running":
                 run.status = "success"
         except BaseException as error:

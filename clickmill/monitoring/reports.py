@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.json_fields import flag, integer, member, objects, text
 from clickmill.functions.parsing import iso_time
+from clickmill.functions.projection import computed_once
 from clickmill.schemas import CHECK_RESULTS
 
 _REPORT_FIELDS = "stage: variant, generated_at: variant, overall_passed: variant, checks: array<variant>"
@@ -25,14 +26,14 @@ def check_results(reports: DataFrame) -> DataFrame:
     parsed = reports.select("file_name", F.inline(objects(F.col("body"), _REPORT_FIELDS)))
     checks = F.filter(F.transform("checks", _entry), lambda entry: entry["check_name"].isNotNull())
     fields = parsed.withColumns({"checks": checks, "generated_at": text(F.col("generated_at"))})
-    judged = fields.select(
-        "file_name",
+    report = F.struct(
         text(F.col("stage")).alias("stage"),
         iso_time(F.col("generated_at"), offset_required=False).alias("generated_at"),
         flag(F.col("overall_passed")).alias("stored_verdict"),
         F.array_min("checks.passed").alias("verdict"),
         "checks",
     )
+    judged = fields.select("file_name", computed_once(report))
     return judged.select("*", F.inline("checks")).select(*CHECK_RESULTS.names)
 
 

@@ -1,16 +1,18 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Every iteration is written to shared storage, which keeps the plan short and makes a lost executor cost at most
-the current iteration.
+The state is written to shared storage as the iterations go, which keeps the plan short and makes a lost executor
+cost only the work since then.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.shop import total
 from clickmill.operators.joins import look_up, stack
 from clickmill.sources.scratch import checkpoint, materialise, materialise_measured
 
+# The iterations of one job share a single shuffle of the edges.
+_ITERATIONS_PER_JOB = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node connected to it, for every node that is not its own root.
@@ -27,24 +29,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `node` with its PageRank `score`, over `edges` with the columns `source`, `target` and `weight`.
 
-    A node without edges spreads its score over all nodes. That share and the random jump are the same for all,
-    so they are kept as one number, and an iteration only stores what flows along edges.
+    Random jumps, and the whole score of a node without edges, are spread evenly over all nodes. They pass through
+    one added node, the hub, whose id is null. So an iteration is just a join and a sum, and several fit one job.
     """
-    nodes, seen = materialise_measured(nodes, count=F.count("*"))
-    node_count = max(seen["count"], 1)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialise(look_up(edges, outgoing, "source").select("source", "target", share))
-    inflow = nodes.limit(0).select(F.col("node").alias("source"), F.lit(0.0).alias("inflow"))
-    common = 1 / node_count
-    for _ in range(iterations):
-        score = F.coalesce("inflow", F.lit(0.0)) + common
-        flows = shares.join(inflow, "source", "left").groupBy(F.col("target").alias("source"))
-        arrived = flows.agg(F.sum(damping * score * F.col("share")).alias("inflow"))
-        inflow, seen = materialise_measured(arrived, passed_on=total("inflow"))
-        common = (1 - seen["passed_on"]) / node_count
-    scored = nodes.join(inflow.withColumnRenamed("source", "node"), "node", "left")
-    return scored.select("node", (F.coalesce("inflow", F.lit(0.0)) + common).alias("score"))
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    jumping = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
+    nodes, seen = materialise_measured(nodes.join(outgoing, "node", "left").withColumn("jump", jumping), n=F.count("*"))
+    even_share = F.lit(1 / max(seen["n"], 1))
+    flows = materialise(_flows(nodes, edges, damping, even_share))
+    at_hub = nodes.agg(F.avg("jump").alias("score"))
+    scores = stack([nodes.select("node", even_share.alias("score")), at_hub])
+    for iteration in range(1, iterations + 1):
+        arriving = flows.join(scores, F.col("source").eqNullSafe(F.col("node"))).groupBy(F.col("target").alias("node"))
+        scores = arriving.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        if iteration % _ITERATIONS_PER_JOB == 0:
+            scores = materialise(scores)
+    return scores.where(F.col("node").isNotNull())
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float, even_share: Column) -> DataFrame:
+    """The `share` of its score that a `source` gives to a `target` in one iteration, the hub included."""
+    along_edges = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    to_nodes = stack([along_edges, nodes.select(F.col("node").alias("target"), even_share.alias("share"))])
+    # The hub is told at once how much of what arrives at a node will jump on in the next iteration.
+    onward = to_nodes.join(nodes.withColumnRenamed("node", "target"), "target")
+    return stack([to_nodes, onward.groupBy("source").agg(F.sum(F.col("share") * F.col("jump")).alias("share"))])
 
 
 def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.keys import version_key
 from clickmill.functions.times import moment
 from clickmill.operators.joins import look_up, stack
-from clickmill.operators.ordered import KeyOrder, Running, following, previous, running_total
+from clickmill.operators.ordered import KeyOrder, Running, Scan, following, previous, running_total
 from clickmill.sources.scratch import materialise, materialise_measured
 
 
@@ -39,7 +39,13 @@ PRODUCT = Entity(key="product_id", attributes=("price", "category_id", "brand"),
 
 def build_history(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
     """All versions that the events show. An entity's versions have no gaps, and the last one is current."""
-    versions = _versions(_observations(events, entity), KeyOrder(events, [entity.key], [entity.time]), entity)
+
+    def chain(part: DataFrame, scan: Scan) -> DataFrame:
+        winners = part.groupBy(entity.key, entity.time).agg(F.max(entity.state).alias("state"))
+        openings = scan(winners, before=previous("state")).where(_opens_version(entity)).drop("before")
+        return _as_versions(scan(openings, valid_to=following(entity.time)), _new_key(entity), entity)
+
+    versions = KeyOrder(events, [entity.key], [entity.time]).per_key(events, chain)
     attributes = [name for name in events.columns if name in entity.attributes]
     return versions.select(entity.surrogate, entity.key, *attributes, "valid_from", "valid_to", "is_current")
 
@@ -52,26 +58,22 @@ def current_states(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
 
 def timeline(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
     """Each entity's changes, numbered from 1, with the values before and the events until the next change."""
-    order = KeyOrder(events, [entity.key], [entity.time])
-    moments = (
-        order.for_grouping(events)
-        .groupBy(entity.key, entity.time)
-        .agg(F.max(entity.state).alias("state"), F.count("*").alias("event_count"))
-    )
-    compared = order.scan(moments, before=previous("state"))
-    changes = compared.select(
-        entity.key,
-        entity.time,
-        "event_count",
-        F.when(_opens_version(entity), F.struct("state", "before")).alias("change"),
-    )
-    numbered = order.scan(changes, version_no=running_total(F.when(F.col("change").isNotNull(), 1)))
-    versions = numbered.groupBy(entity.key, "version_no").agg(
-        F.min(entity.time).alias("first_seen"),
-        F.max(entity.time).alias("last_seen"),
-        F.max("change").alias("change"),
-        F.sum("event_count").alias("event_count"),
-    )
+
+    def number_changes(part: DataFrame, scan: Scan) -> DataFrame:
+        moments = part.groupBy(entity.key, entity.time).agg(
+            F.max(entity.state).alias("state"), F.count("*").alias("event_count")
+        )
+        change = F.when(_opens_version(entity), F.struct("state", "before")).alias("change")
+        changes = scan(moments, before=previous("state")).select(entity.key, entity.time, "event_count", change)
+        numbered = scan(changes, version_no=running_total(F.when(F.col("change").isNotNull(), 1)))
+        return numbered.groupBy(entity.key, "version_no").agg(
+            F.min(entity.time).alias("first_seen"),
+            F.max(entity.time).alias("last_seen"),
+            F.max("change").alias("change"),
+            F.sum("event_count").alias("event_count"),
+        )
+
+    versions = KeyOrder(events, [entity.key], [entity.time]).per_key(events, number_changes)
     return versions.select(
         entity.key,
         "version_no",
@@ -155,12 +157,6 @@ def with_neighbours(history: DataFrame, entity: Entity = PRODUCT, **columns: Run
     return KeyOrder(history, [entity.key], ["valid_from", entity.surrogate]).scan(history, **columns)
 
 
-def _observations(events: DataFrame, entity: Entity) -> DataFrame:
-    """Events in the shape of stored versions: each with a `state`, but without a surrogate key."""
-    no_key = F.lit(None).cast("bigint").alias(entity.surrogate)
-    return events.select(entity.key, entity.time, no_key, entity.state.alias("state"))
-
-
 def _joint_order(history: DataFrame, events: DataFrame, entity: Entity) -> KeyOrder:
     starts = history.select(entity.key, F.col("valid_from").alias(entity.time))
     return KeyOrder(stack([events.select(*starts.columns), starts]), [entity.key], [entity.time])
@@ -168,27 +164,27 @@ def _joint_order(history: DataFrame, events: DataFrame, entity: Entity) -> KeyOr
 
 def _restated(history: DataFrame, events: DataFrame, order: KeyOrder, entity: Entity) -> DataFrame:
     """Weave the events into the versions that are marked as `affected`, and pass the other versions through."""
+    stored_key = entity.surrogate
+
+    def chain(part: DataFrame, scan: Scan) -> DataFrame:
+        winners = part.groupBy(entity.key, entity.time, stored_key).agg(F.max(entity.state).alias("state"))
+        # An event's state has no key, so it sorts just before a stored version of the same moment.
+        compared = scan(winners, ties=[stored_key], before=previous("state"), next_time=following(entity.time))
+        overruled = F.col("next_time").eqNullSafe(F.col(entity.time))
+        openings = compared.where(F.col(stored_key).isNotNull() | (_opens_version(entity) & ~overruled))
+        ended = scan(openings.drop("before", "next_time"), ties=[stored_key], valid_to=following(entity.time))
+        return _as_versions(ended, F.coalesce(stored_key, _new_key(entity)), entity)
+
     is_affected = F.col("affected").eqNullSafe(True)
-    start = F.col("valid_from").alias(entity.time)
-    stored = history.where(is_affected).select(entity.key, start, entity.surrogate, entity.state.alias("state"))
-    woven = _versions(stack([stored, _observations(events, entity)]), order, entity)
+    stored = history.where(is_affected).withColumnRenamed("valid_from", entity.time)
+    observed = [entity.key, entity.time, *entity.attributes]
+    woven = order.per_key(stack([stored.select(*observed, stored_key), events.select(*observed)]), chain)
     return stack([history.where(~is_affected).drop("affected"), woven])
 
 
-def _versions(observations: DataFrame, order: KeyOrder, entity: Entity) -> DataFrame:
-    """The versions that observations open. Those with a surrogate key are stored versions and always open one."""
-    # An event's state has no key, so it sorts just before a stored version of the same moment.
-    compared = order.scan(
-        _winners(_without_repeats(observations, order, entity), entity),
-        ties=[entity.surrogate],
-        before=previous("state"),
-        next_time=following(entity.time),
-    )
-    overruled = F.col("next_time").eqNullSafe(F.col(entity.time))
-    openings = compared.where(F.col(entity.surrogate).isNotNull() | (_opens_version(entity) & ~overruled))
-    ended = order.scan(openings.drop("before", "next_time"), ties=[entity.surrogate], valid_to=following(entity.time))
-    return ended.select(
-        F.coalesce(entity.surrogate, version_key(F.col(entity.key), F.col(entity.time))).alias(entity.surrogate),
+def _as_versions(openings: DataFrame, surrogate: Column, entity: Entity) -> DataFrame:
+    return openings.select(
+        surrogate.alias(entity.surrogate),
         entity.key,
         "state.*",
         F.col(entity.time).alias("valid_from"),
@@ -197,19 +193,8 @@ def _versions(observations: DataFrame, order: KeyOrder, entity: Entity) -> DataF
     )
 
 
-def _without_repeats(observations: DataFrame, order: KeyOrder, entity: Entity) -> DataFrame:
-    """Drop the bulk of the events: those that repeat the state just before them, which changes no version.
-
-    This is the only step that shuffles all events. What is left of hot keys is stored, as its scans read it twice.
-    """
-    rows = _winners(observations, entity) if order.has_piles else observations
-    compared = order.scan_slices(rows, ties=[entity.surrogate, "state"], before=previous("state"))
-    kept = compared.where(F.col(entity.surrogate).isNotNull() | _opens_version(entity)).drop("before")
-    return materialise(kept) if order.is_sliced else kept
-
-
-def _winners(observations: DataFrame, entity: Entity) -> DataFrame:
-    return observations.groupBy(entity.key, entity.time, entity.surrogate).agg(F.max("state").alias("state"))
+def _new_key(entity: Entity) -> Column:
+    return version_key(F.col(entity.key), F.col(entity.time))
 
 
 def _opens_version(entity: Entity) -> Column:

@@ -7,13 +7,15 @@ is carried over in a table of one row per slice. Other keys, and tables without
 The sample decides only how the work is divided, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A key is hot if it has more rows than this setting and than an average shuffle partition.
+from clickmill.sources.scratch import materialise
+
+# The setting for the size up to which a key never counts as hot.
 HOT_KEY_ROWS = "spark.clickmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
@@ -24,6 +26,9 @@ _SAMPLES_PER_SLICE = 20
 
 _SLICE = ["_hot_key", "_slice"]
 
+# A function with the parameters of `KeyOrder.scan`.
+Scan = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -105,15 +110,6 @@ def running_total(value: Column | str) -> Running:
     return _Total(_column(value))
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Where the hot keys are cut: a row per key with `_key`, its number `_hot_key` and its sorted `_cuts`."""
-
-    table: DataFrame
-    longest: int
-    has_piles: bool
-
-
 class KeyOrder:
     """The rows of each key in the order of some columns, with hot keys cut into slices.
 
@@ -123,51 +119,57 @@ class KeyOrder:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self._cuts = _find_cuts(like, self.keys, self.order)
+        self._cuts, self._most_cuts = _find_cuts(like, self.keys, self.order)
 
     @property
     def is_sliced(self) -> bool:
         return self._cuts is not None
 
-    @property
-    def has_piles(self) -> bool:
-        """Whether more rows than fit a slice are equal in key and order. No cut parts them: aggregate them first."""
-        return self.is_sliced and self._cuts.has_piles
-
-    def for_grouping(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows that are grouped by the keys and more before they are scanned.
+    def scan(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
+        """Add running columns to `rows`; the columns in `ties` order rows that the order leaves equal.
 
-        Without hot keys, one shuffle by key serves both steps. With them, the grouping keeps its own even shuffle.
+        With hot keys, `rows` is read twice. Rows equal in key and order stay in one slice, so piles of copies
+        must be aggregated first: see `per_key`.
         """
-        return rows if self.is_sliced else rows.repartition(*self.keys)
-
-    def scan(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
-        """Add running columns to `rows`; the columns in `ties` order rows that the order leaves equal."""
         if not self.is_sliced:
-            return self.scan_slices(rows, ties, **columns)
-        order, sliced = [*self.order, *ties], self._with_slice(rows)
+            return self._scan_whole_keys(rows, ties, **columns)
+        order, sliced = [*self.order, *ties], self.with_slice(rows)
         within = {name: each.within([*self.keys, "_slice"], order) for name, each in columns.items()}
         results = [each.result(F.col(name), F.col("_carry")[name]).alias(name) for name, each in columns.items()]
         carries = F.broadcast(self._carries(sliced, order, columns))
         return sliced.withColumns(within).join(carries, _SLICE, "left").select(*rows.columns, *results)
 
-    def scan_slices(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
-        """Like `scan`, but each slice starts afresh. This is cheaper, and enough to thin rows out for a `scan`."""
-        sliced, group = (self._with_slice(rows), [*self.keys, "_slice"]) if self.is_sliced else (rows, self.keys)
-        order, nothing = [*self.order, *ties], F.lit(None)
-        results = [each.result(each.within(group, order), nothing).alias(name) for name, each in columns.items()]
-        return sliced.select(*rows.columns, *results)
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search in its key's cuts. Other keys are all in slice 0."""
-        same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
-        rows = rows.join(F.broadcast(self._cuts.table), same_key, "left").withColumn("_slice", F.lit(0))
-        for bit in reversed(range(self._cuts.longest.bit_length())):
+    def per_key(self, rows: DataFrame, work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+        """Run `work(rows, scan)`, a chain of groupings and scans that treats each key by itself.
+
+        Ordinary keys are shuffled just once, by key, for the whole chain. Hot keys are run apart from them, so
+        that a grouping shrinks their rows before its shuffle, and a scan slices what is left.
+        """
+        if not self.is_sliced:
+            return work(rows.repartition(*self.keys), self._scan_whole_keys)
+        hot_keys = F.broadcast(self._cuts.select("_key"))
+        hot, ordinary = (rows.join(hot_keys, self._same_key(), how) for how in ("left_semi", "left_anti"))
+        of_ordinary = work(ordinary.repartition(*self.keys), self._scan_whole_keys)
+        return of_ordinary.unionByName(work(hot, lambda part, **options: self.scan(materialise(part), **options)))
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row's `_slice` by a binary search in its key's cuts. Other keys are all in slice 0."""
+        rows = rows.join(F.broadcast(self._cuts), self._same_key(), "left").withColumn("_slice", F.lit(0))
+        for bit in reversed(range(self._most_cuts.bit_length())):
             step = 1 << bit
             reached = F.get("_cuts", F.col("_slice") + (step - 1)) <= F.struct(*self.order)
             rows = rows.withColumn("_slice", F.col("_slice") + F.when(reached, step).otherwise(0))
         return rows.drop("_key", "_cuts")
 
+    def _same_key(self) -> list[Column]:
+        return [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
+
+    def _scan_whole_keys(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
+        order, no_carry = [*self.order, *ties], F.lit(None)
+        return rows.withColumns(
+            {name: each.result(each.within(self.keys, order), no_carry) for name, each in columns.items()}
+        )
+
     def _carries(self, sliced: DataFrame, order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
         """One row for every slice, also an empty one, with what it receives from the others."""
         has_value = F.greatest(F.lit(False), *(each.value.isNotNull() for each in columns.values()))
@@ -176,18 +178,18 @@ class KeyOrder:
             .groupBy(*_SLICE)
             .agg(*(each.summary(order).alias(name) for name, each in columns.items()))
         )
-        slices = self._cuts.table.select("_hot_key", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+        slices = self._cuts.select("_hot_key", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
         carry = F.struct(*(each.carry(F.col(name)).alias(name) for name, each in columns.items()))
         return slices.join(F.broadcast(summaries), _SLICE, "left").select(*_SLICE, carry.alias("_carry"))
 
 
-def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
-    """Evenly spaced rows of each hot key in a sample; None if there are no hot keys."""
+def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame | None, int]:
+    """The sorted cut points of each hot key and the length of the longest such list; None without hot keys."""
     spark = rows.sparkSession
     row_count = rows.count()
-    hot_rows = max(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), row_count / _width(spark))
+    hot_rows = _hot_rows(spark, row_count)
     if row_count <= hot_rows:
-        return None
+        return None, 0
     slice_rows = hot_rows / _SLICES_PER_PARTITION
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     stride = max(1, round(slice_rows * fraction))
@@ -200,21 +202,23 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | No
         .groupBy("_key")
         .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"), F.count("*").alias("picked"))
         .where(F.col("picked") * stride > hot_rows * fraction)
-        .withColumn("_hot_key", F.monotonically_increasing_id())
+        .select("_key", "_cuts", F.monotonically_increasing_id().alias("_hot_key"))
     )
     # Fixed here, so that every use of the cuts, and every retry of a task, sees the same ones.
     found = cuts.toArrow()
     if found.num_rows == 0:
-        return None
-    lengths = [len(points) for points in found["_cuts"]]
-    table = spark.createDataFrame(found, cuts.schema).drop("picked")
-    return _Cuts(table, longest=max(lengths), has_piles=lengths != found["picked"].to_pylist())
+        return None, 0
+    return spark.createDataFrame(found, cuts.schema), max(len(points) for points in found["_cuts"])
 
 
-def _width(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts with."""
+def _hot_rows(spark: SparkSession, row_count: int) -> float:
+    """The size from which a key is hot. Slicing has its price, so a key that holds no core up is left whole."""
+    least = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return min(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
+    partitions = min(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
+    # A cluster that is still starting up reports too few cores, so their share is trusted only so far.
+    share_of_a_core = min(row_count / spark.sparkContext.defaultParallelism, 20 * least)
+    return max(least, row_count / partitions, share_of_a_core)
 
 
 def _column(value: Column | str) -> Column:

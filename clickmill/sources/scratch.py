@@ -1,11 +1,16 @@
 """Scratch space in the shared folder that `spark.checkpoint.dir` names. It outlives any lost executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from clickmill.sources.files import Files
+from clickmill.sources.files import Files, OwnFolder
+
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -13,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clickmill-")
     if context.getCheckpointDir() is None:
@@ -22,13 +27,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+    """A new, empty shared folder. It lasts until the enclosing `scratch_scope` ends, or else the application."""
     root = shared_folder(spark)
     folder = Files(spark, root).new_folder(root, purpose)
-    folder.remove_at_exit()
+    if (scope := _made_in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that a long-running job does not pile them up."""
+    folders: list[OwnFolder] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, for results that are used several times or in a loop.
 

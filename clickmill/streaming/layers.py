@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill import schemas
 from clickmill.functions.times import day_of
 from clickmill.incremental.dimensions import store_dimension
-from clickmill.incremental.events import merge_raw_rows
+from clickmill.incremental.events import add_missing_events
 from clickmill.monitoring.journal import Journal, StageRun
+from clickmill.operators.cleaning import complete_events
 from clickmill.operators.dimensions import upserted_users
 from clickmill.operators.facts import make_facts
 from clickmill.operators.history import PRODUCT, earliest_times, rebuild_history_since
 from clickmill.operators.temporal import effective_history
 from clickmill.plans.gold import fact_measures, record_facts
 from clickmill.sources import tables
+from clickmill.sources.scratch import materialise
 from clickmill.sources.updates import append_once, open_for_update
 from clickmill.streaming.feed import Feed
 
@@ -38,7 +40,7 @@ def stream_silver(spark: SparkSession, journal: Journal, feed: Feed, silver: str
     """Clean arriving Bronze rows into Silver, keeping each event once however far apart its copies come."""
 
     def handle(raw: DataFrame, batch_name: str, run: StageRun) -> None:
-        run.rows = merge_raw_rows(raw, silver)
+        run.rows = add_missing_events(materialise(complete_events(raw)), silver, slack_days=0)
 
     return feed.start(feed.read(spark, schemas.BRONZE), journal, "stream_silver", handle)
 

@@ -69,6 +69,13 @@ def test_merging_loads_touches_only_days_with_new_events(spark, journal, warehou
     assert data_files(f"{warehouse.silver}/{FIRST_DAY}") == first_day
 
 
+@pytest.mark.parametrize("slack_days", [None, 1])
+def test_merging_loads_finds_a_stored_event_under_a_wrong_day(spark, journal, warehouse, tmp_path, slack_days):
+    write_table(frame(spark, [event(DAY, event_date=at(0).date())]), warehouse.silver, "event_date")
+    bronze = save(tmp_path / "bronze.parquet", [raw_event(DAY, ingestion_date=date(2024, 5, 1))], schemas.BRONZE)
+    assert events.merge_loads(spark, journal, bronze, warehouse.silver, slack_days=slack_days).rows == 0
+
+
 @pytest.mark.parametrize("slack_days", [None, 1])
 def test_merging_facts_finds_a_stored_one_under_a_wrong_day(spark, journal, warehouse, tmp_path, slack_days):
     write_table(frame(spark, [fact(DAY, 1, event_date=at(0).date())], schemas.FACTS), warehouse.facts, "event_date")

@@ -14,7 +14,7 @@ from clickmill.models.embeddings import product_vectors
 from clickmill.models.forecast import forecast_purchases
 from clickmill.models.imputation import predict_departments
 from clickmill.models.propensity import purchase_chances
-from clickmill.models.recommendations import recommend
+from clickmill.models.recommendations import CART_INTEREST, CROWD_INTEREST, PURCHASE_INTEREST, recommend
 from clickmill.models.segments import behaviour_segments
 from clickmill.sources.tables import load, table_path
 from tests import accuracy
@@ -126,13 +126,22 @@ def test_predictions_ignore_the_categories_of_held_out_products(odd_events):
     assert_same_table(*(predict_departments(events).select("product_id", "predicted_l1") for events in variants))
 
 
-def test_lists_are_full_unless_a_user_has_met_nearly_everything(sliced, odd_events):
-    met = accuracy.products_by_user(odd_events.toArrow().to_pandas())
-    catalog = set().union(*met.values())
-    lists = lists_of(recommend(odd_events, length=3).toArrow().to_pandas())
-    for user, known in met.items():
-        assert set(lists[user]) <= catalog - known
-        assert len(set(lists[user])) == len(lists[user]) == min(3, len(catalog - known))
+def test_lists_equal_those_from_scoring_every_product(spark, sliced):
+    # A crawler, made up for the test, has met all products but three.
+    sample_events = load(spark, sample_folder("sf0.001"), "silver_events")
+    crawled = [row.product_id for row in sample_events.select("product_id").distinct().collect()][3:]
+    events = sample_events.union(frame(spark, [event(0, user_id=-1, product_id=product) for product in crawled]))
+    rows = events.toArrow().to_pandas()
+    rows["interest"] = rows.event_type.map({"purchase": PURCHASE_INTEREST, "cart": CART_INTEREST}).fillna(1)
+    interest = rows.pivot_table("interest", "product_id", "user_id", "max")
+    category = rows.groupby("product_id").category_code.agg(lambda codes: codes.mode().max())
+    audience = interest.count(axis=1)
+    own_pull = interest.groupby(category).transform("sum").div(audience.groupby(category).transform("sum"), axis=0)
+    scores = (own_pull + CROWD_INTEREST / audience.sum()).mul(audience, axis=0).where(interest.isna())
+    expected = {user: list((-scores[user].dropna()).sort_values(kind="stable").index[:10]) for user in scores}
+
+    assert lists_of(recommend(events).toArrow().to_pandas()) == expected
+    assert len(expected[-1]) == 3
 
 
 def test_vectors_have_unit_length_also_for_a_product_without_neighbours(odd_events):

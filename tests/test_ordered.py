@@ -23,9 +23,8 @@ def scan_by_loop(rows: list[dict]) -> list[tuple]:
     return sorted(result, key=order)
 
 
-def scan_all(by: KeyOrder, rows):
-    kinds = (previous, following, latest, upcoming, running_total)
-    return by.scan(rows, **{kind.__name__: kind("value") for kind in kinds})
+def all_columns() -> dict:
+    return {kind.__name__: kind("value") for kind in (previous, following, latest, upcoming, running_total)}
 
 
 def skewed_rows() -> list[dict]:
@@ -43,27 +42,27 @@ def skewed_rows() -> list[dict]:
 
 def test_running_columns_equal_a_loop(spark, either_way):
     table = frame(spark, skewed_rows(), SCHEMA)
-    assert rows_of(scan_all(KeyOrder(table, ["key"], ["place"]), table)) == scan_by_loop(skewed_rows())
+    assert rows_of(KeyOrder(table, ["key"], ["place"]).scan(table, **all_columns())) == scan_by_loop(skewed_rows())
 
 
 def test_a_misleading_sample_changes_no_result(spark, sliced):
     by = KeyOrder(frame(spark, skewed_rows(), SCHEMA), ["key"], ["place"])
     few = skewed_rows()[::97] + [{"key": "hot", "place": 10**6, "value": 1}, {"key": "new", "place": 1, "value": 2}]
     assert by.is_sliced
-    assert rows_of(scan_all(by, frame(spark, few, SCHEMA))) == scan_by_loop(few)
+    assert rows_of(by.scan(frame(spark, few, SCHEMA), **all_columns())) == scan_by_loop(few)
 
 
 def test_a_key_with_half_the_rows_is_cut_into_even_slices(spark, sliced):
     table = spark.range(200_000).select(F.greatest(F.col("id") % 1000, F.lit(500)).alias("key"), "id")
-    by = KeyOrder(table, ["key"], ["id"])
-    longest_slice = by.scan_slices(table, place=running_total(F.lit(1))).agg(F.max("place")).first()[0]
-    assert not by.has_piles
-    assert longest_slice < 200_000 / 10
+    slices = KeyOrder(table, ["key"], ["id"]).with_slice(table).groupBy("key", "_slice").count()
+    assert slices.agg(F.max("count")).first()[0] < 200_000 / 10
 
 
-def test_a_pile_of_copies_is_noticed(spark, sliced):
-    table = spark.range(10_000).select(F.lit(0).alias("key"), F.greatest("id", F.lit(3000)).alias("place"))
-    assert KeyOrder(table, ["key"], ["place"]).has_piles
+def test_a_chain_over_hot_and_ordinary_keys_equals_a_loop(spark, either_way):
+    table = frame(spark, skewed_rows() + skewed_rows()[:1] * 500, SCHEMA)
+    by = KeyOrder(table, ["key"], ["place"])
+    scanned = by.per_key(table, lambda part, scan: scan(part.distinct(), **all_columns()))
+    assert rows_of(scanned) == scan_by_loop(skewed_rows())
 
 
 def test_evenly_spread_keys_are_not_sliced(spark, sliced):

@@ -85,6 +85,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_stage_gives_back_its_own_scratch_space_only(spark, journal):
+    outside = scratch.scratch_folder(spark, "kept")
+    with journal.stage("job"):
+        inside = scratch.scratch_folder(spark, "used")
+    assert Path(outside).exists() and not Path(inside).exists()
+
+
 def test_a_changed_setting_is_put_back(spark):
     with setting(spark, "spark.sql.shuffle.partitions", 9), setting(spark, "spark.clickmill.other", "x"):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
