@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.parsing import finite
 from clickmill.functions.shop import SESSION, department, funnel_counts, in_session, is_a, revenue, time_of
 from clickmill.functions.times import day_of, seconds_between
-from clickmill.operators.joins import look_up, stack
+from clickmill.operators.joins import look_up, regrouped, stack
 from clickmill.operators.ordered import KeyOrder, Running, Scan, following, latest, previous, running_total, upcoming
 from clickmill.sources.scratch import checkpoint
 
@@ -58,12 +58,9 @@ def funnel(events: DataFrame) -> DataFrame:
     )
     is_carted = F.col("last_cart") >= F.col("viewed_at")
     # Only the few journeys with a cart and a purchase need a second look, for a cart between view and purchase.
-    completed = (
-        look_up(steps.where(is_a("cart")), journeys.where(is_carted & F.col("last_purchase").isNotNull()), journey)
-        .where(F.col("event_time").between(F.col("viewed_at"), F.col("last_purchase")))
-        .select(*journey, "viewed_at", "category_l1", F.lit(True).alias("completed"))
-        .distinct()
-    )
+    carts = look_up(steps.where(is_a("cart")), journeys.where(is_carted & F.col("last_purchase").isNotNull()), journey)
+    in_between = carts.where(F.col("event_time").between(F.col("viewed_at"), F.col("last_purchase")))
+    completed = regrouped(in_between, [*journey, "viewed_at", "category_l1"], F.lit(True).alias("completed"))
     viewed, carted, purchased = F.count_if(F.col("completed").isNull()), F.count_if(is_carted), F.count("completed")
     return (
         stack([journeys, completed])
@@ -94,12 +91,8 @@ def abandoned_carts(events: DataFrame, patience: timedelta = timedelta(hours=24)
         .where(F.col("settled_at").isNull() | (F.col("settled_at") < F.col("carted_at")))
         .where(F.col("carted_at") + F.lit(patience) <= data_end)
     )
-    later_views = (
-        look_up(events.where(is_a("view")), carts, _INTEREST)
-        .where(F.col("event_time") > F.col("carted_at"))
-        .groupBy(*_INTEREST)
-        .count()
-    )
+    views = look_up(events.where(is_a("view")), carts, _INTEREST).where(F.col("event_time") > F.col("carted_at"))
+    later_views = regrouped(views, _INTEREST, F.count("*").alias("count"))
     latest_prices = (
         events.where(price.isNotNull())
         .groupBy("product_id", "price")
@@ -138,12 +131,12 @@ def views_before_purchases(events: DataFrame, lookback: timedelta = timedelta(da
     Purchases are not joined to views. Each reads the running state of the views at both ends of its span.
     """
     purchases = events.where(is_a("purchase")).select(*_INTEREST, F.col("event_time").alias("purchased_at")).distinct()
-    views = (
-        look_up(events.where(is_a("view")), purchases.select(*_INTEREST).distinct(), _INTEREST, "left_semi")
-        .groupBy(*_INTEREST, "event_time")
-        .agg(F.count("*").alias("views"), F.max(finite(F.col("price"))).alias("price"))
-        .select(*_INTEREST, "event_time", "views", F.struct("event_time", "price").alias("view"))
-        .withColumn("side", F.lit(0))
+    views = regrouped(
+        look_up(events.where(is_a("view")), purchases.select(*_INTEREST).distinct(), _INTEREST, "left_semi"),
+        [*_INTEREST, "event_time"],
+        F.count("*").alias("views"),
+        F.struct(F.max("event_time").alias("event_time"), F.max(finite(F.col("price"))).alias("price")).alias("view"),
+        F.lit(0).alias("side"),
     )
     at_start = F.col("side") < 0
     ends = purchases.withColumn("side", F.explode(F.lit([-1, 1]))).withColumn(
@@ -208,6 +201,6 @@ def product_neighbours(events: DataFrame) -> DataFrame:
 
 
 def _along_sessions(steps: DataFrame, place: str, **columns: Running) -> DataFrame:
-    """Scan each session's steps by time and `place`. Copies of a step make no move, and are left out."""
+    """Scan each session's steps by time and `place`. Copies of a step make no move, so a hot pile can be thinned."""
     order = KeyOrder(steps, SESSION, ["event_time", place])
-    return order.per_key(steps, lambda part, scan: scan(part.distinct(), **columns))
+    return order.per_key(steps, lambda part, scan: scan(part.distinct() if order.is_sliced else part, **columns))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.shop import is_a
 from clickmill.functions.times import day_of, hour_start, slot_number, span
 from clickmill.operators.calendar import every_hour
+from clickmill.operators.joins import regrouped
 from clickmill.operators.ordered import KeyOrder, Scan, running_total
 from clickmill.sources.scratch import checkpoint, materialise
 
@@ -62,7 +63,9 @@ def fast_clickers(events: DataFrame, min_events: int = 20, seconds: int = 60) ->
         )
 
     peaks = KeyOrder(events, ["user_id"], ["event_time"]).per_key(clicks, find_peaks)
-    totals = clicks.groupBy("user_id").agg(
+    totals = regrouped(
+        clicks,
+        ["user_id"],
         F.count("*").alias("event_count"),
         F.count_distinct("product_id").alias("product_count"),
         F.count_if(is_a("purchase")).alias("purchases"),

@@ -60,12 +60,41 @@ JOBS: dict[str, Callable] = {
     "stream-carts": report_streams.stream_carts,
 }
 
-# The job parameters that are not paths.
+# What the jobs' path parameters point at.
+_PATHS = {
+    "exports": "the folder of CSV exports",
+    "raw": "the raw drop",
+    "broken": "the table for CSV lines that cannot be read",
+    "warehouse": "the folder that holds bronze/, silver/ and gold/",
+    "bronze": "the Bronze table",
+    "silver": "the Silver table",
+    "quarantine": "the table for rejected rows",
+    "events": "a batch of clean events, in the Silver schema",
+    "gold": "the folder of the four Gold tables",
+    "users": "the user dimension",
+    "categories": "the category dimension",
+    "products": "the product history",
+    "facts": "the fact table",
+    "actions": "a table for what happened to each row; default: none is kept",
+    "late": "the table to which late events are added",
+    "corrections": "the table for the list of changed keys",
+    "table": "a date-partitioned table",
+    "logs": "a table of log lines, or with --site a folder of log files",
+    "runs": "the run table",
+    "unusable": "the table for torn or incomplete lines",
+    "saved": "a table of quality reports, or with --from-files a folder of them",
+    "results": "the table of check results",
+    "sales": "the table of hourly sales",
+    "visits": "the table of visits",
+    "outcomes": "the table of cart outcomes",
+}
+
+# The other job parameters.
 _OPTIONS = {
-    "load_date": {"type": date.fromisoformat, "metavar": "DATE", "help": "default: today, in UTC"},
+    "load_date": {"type": date.fromisoformat, "metavar": "DATE", "help": "the day to file the load under"},
     "load_dates": {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+", "help": "default: all loads"},
     "dataset": {"type": dataset_at, "help": "a folder, or catalog:DATABASE; without it nothing is published"},
-    "slack_days": {"type": int, "metavar": "N", "help": "default: look for stored facts under all days"},
+    "slack_days": {"type": int, "metavar": "N", "help": "read only stored days this near to the batch; default: all"},
     "day_column": {"metavar": "NAME", "help": "default: %(default)s"},
     "line_break": {"help": "default: any of LF, CRLF and CR"},
     "site": {"help": "the name to file a folder of log files under"},
@@ -115,8 +144,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--every", metavar="INTERVAL", help="keep polling, as in '1 minute'")
             continue
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, **presence, **_OPTIONS.get(parameter.name, {"metavar": "PATH"}))
+        kind = _OPTIONS.get(parameter.name) or {"metavar": "PATH", "help": _PATHS[parameter.name]}
+        command.add_argument("--" + parameter.name.replace("_", "-"), **presence, **kind)
     command.add_argument("--metadata", required=True, metavar="PATH", help="where run logs and quality reports go")
     command.add_argument("--build-id", help="names the run in the log; a build given an earlier id resumes")
     command.add_argument("--report-only", action="store_true", help="let no failed check stop the job")

@@ -108,5 +108,5 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, load_date: date = LOAD
     write_table(load(spark, data_dir, "bronze_events"), warehouse.bronze, partition_by="ingestion_date")
     build_warehouse(spark, lenient, f"{warehouse.root}/no_raw_drop", warehouse.root)
     raw = table_path(data_dir, "landed_events")
-    refresh_warehouse(spark, Journal(spark, warehouse.metadata), raw, warehouse.root, load_date=load_date)
+    refresh_warehouse(spark, Journal(spark, warehouse.metadata), raw, warehouse.root, load_date)
     return read_table(spark, warehouse.facts, schemas.FACTS)

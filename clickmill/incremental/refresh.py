@@ -4,7 +4,7 @@ Silver, the users, the product history and the facts end up as a full build woul
 from the whole load and not from what was new in it, so any step can be repeated after a failure.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +21,23 @@ from clickmill.plans.gold import fact_measures, record_facts
 from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import Warehouse
 from clickmill.plans.publish import publish
+from clickmill.quality.checks import check_row_count
 from clickmill.sources import tables
 from clickmill.sources.datasets import Dataset
 from clickmill.sources.updates import open_for_update
 
 
 def refresh_warehouse(
-    spark: SparkSession,
-    journal: Journal,
-    raw: str,
-    warehouse: str,
-    dataset: Dataset | None = None,
-    load_date: date | None = None,
+    spark: SparkSession, journal: Journal, raw: str, warehouse: str, load_date: date, dataset: Dataset | None = None
 ) -> None:
-    """Add a raw drop to the warehouse, late and resent events included, and publish the result."""
-    paths, day = Warehouse(warehouse), load_date or datetime.now(UTC).date()
+    """Add a raw drop to the warehouse, late and resent events included, and publish the result.
+
+    A refresh only ever adds events. To take those of a faulty load back, redo that load and run a full build.
+    """
+    paths = Warehouse(warehouse)
     steps = {
-        "ingestion": lambda: ingest_bronze(spark, journal, raw, paths.bronze, day),
-        "refresh_silver": lambda: _refresh_silver(spark, journal, paths, day),
+        "ingestion": lambda: ingest_bronze(spark, journal, raw, paths.bronze, load_date),
+        "refresh_silver": lambda: _refresh_silver(spark, journal, paths, load_date),
         "upsert_users": lambda: upsert_users(spark, journal, paths.last_load, paths.users),
         "upsert_categories": lambda: upsert_categories(spark, journal, paths.last_load, paths.categories),
         "refresh_products": lambda: _refresh_products(spark, journal, paths),
@@ -51,7 +50,7 @@ def refresh_warehouse(
 def _refresh_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> StageRun:
     with journal.stage("refresh_silver") as run:
         load = tables.read_as_stored(spark, paths.bronze, schemas.BRONZE).where(F.col("ingestion_date") == load_date)
-        tables.write_table(complete_events(load), paths.last_load)
+        run.gate(check_row_count(tables.write_table(complete_events(load), paths.last_load)["rows"]))
         events = tables.read_table(spark, paths.last_load, schemas.SILVER)
         run.rows = add_missing_events(events, paths.silver, slack_days=0)
     return run

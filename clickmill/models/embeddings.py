@@ -23,21 +23,19 @@ def product_vectors(events: DataFrame, size: int = 32, min_sessions: int = 5, pa
         events.where(in_session()).groupBy("product_id").agg(F.count_distinct(*SESSION).alias("session_count"))
     )
     mixture = materialise(_mixture(events, products))
-    noise = (F.xxhash64("product_id", F.lit(axis)) / 2.0**63 for axis in axes)
-    vectors = products.select("product_id", *noise).toDF("product_id", *axes)
+    noise = (f"xxhash64(product_id, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
+    vectors = products.selectExpr("product_id", *noise)
+    blended = [F.expr(f"float(sum({axis} * share)) AS {axis}") for axis in axes]
     for _ in range(passes):
-        vectors = materialise(
-            mixture.join(vectors.withColumnRenamed("product_id", "neighbour"), "neighbour")
-            .groupBy("product_id")
-            .agg(*(F.sum(F.col(axis) * F.col("share")).cast("float").alias(axis) for axis in axes))
-        )
+        of_neighbours = mixture.join(vectors.withColumnRenamed("product_id", "neighbour"), "neighbour")
+        vectors = materialise(of_neighbours.groupBy("product_id").agg(*blended))
     # What all vectors have in common says nothing. One product is added to the count so a lone one stays nonzero.
-    common = vectors.agg(*(F.sum(axis) / (F.count("*") + 1) for axis in axes)).first()
-    centred = F.array(*(F.col(axis) - F.lit(mean) for axis, mean in zip(axes, common, strict=True)))
+    common = vectors.selectExpr(*(f"sum({axis}) / (count(*) + 1)" for axis in axes)).first()
+    centred = F.zip_with(F.array(*axes), F.lit(list(common)).cast("array<double>"), lambda x, mean: x - mean)
     return (
         products.where(F.col("session_count") >= min_sessions)
         .join(vectors, "product_id")
-        .withColumn("vector", centred.cast("array<double>"))
+        .withColumn("vector", centred)
         .withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, x: squares + x * x)))
         .select("product_id", "session_count", _scaled("vector", "length").alias("embedding"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from clickmill import schemas
 from clickmill.monitoring import reports, run_logs
 from clickmill.monitoring.journal import Journal, StageRun
+from clickmill.sources.scratch import materialise
 from clickmill.sources.tables import read_table, write_table
 
 
@@ -17,7 +18,7 @@ def load_run_logs(
     """
     with journal.stage("load_run_logs") as run:
         lines = run_logs.read_log_files(spark, logs, site) if site else read_table(spark, logs, schemas.LOG_LINES)
-        parsed = run_logs.parse_lines(lines)
+        parsed = materialise(run_logs.parse_lines(lines))
         run.rows = write_table(run_logs.runs(parsed), runs)["rows"]
         set_aside = parsed.where(~parsed.usable).select(*lines.columns)
         run.figures["unusable_lines"] = write_table(set_aside, unusable)["rows"]

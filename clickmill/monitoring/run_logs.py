@@ -10,7 +10,7 @@ from clickmill.functions import json_fields
 from clickmill.functions.parsing import iso_time
 from clickmill.functions.projection import computed_once
 from clickmill.functions.times import day_of, seconds_between, week_start
-from clickmill.operators.joins import look_up
+from clickmill.operators.joins import look_up, regrouped
 from clickmill.operators.ordered import KeyOrder, running_total, upcoming
 from clickmill.sources.scratch import checkpoint
 
@@ -76,17 +76,15 @@ def weekly_health(run_table: DataFrame) -> DataFrame:
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("place") * 100 >= F.col("all_timed") * percent, F.col("seconds")))
 
-    return (
-        look_up(ranked, totals, group)
-        .groupBy(*group)
-        .agg(
-            F.sum("runs").alias("run_count"),
-            F.sum("failed").alias("failures"),
-            (F.sum("failed") / F.sum("runs")).alias("failure_rate"),
-            percentile(50).alias("median_seconds"),
-            percentile(95).alias("p95_seconds"),
-            (F.sum("rows") / F.sum(F.col("seconds") * F.col("timed"))).alias("rows_per_second"),
-        )
+    return regrouped(
+        look_up(ranked, totals, group),
+        group,
+        F.sum("runs").alias("run_count"),
+        F.sum("failed").alias("failures"),
+        (F.sum("failed") / F.sum("runs")).alias("failure_rate"),
+        percentile(50).alias("median_seconds"),
+        percentile(95).alias("p95_seconds"),
+        (F.sum("rows") / F.sum(F.col("seconds") * F.col("timed"))).alias("rows_per_second"),
     )
 
 

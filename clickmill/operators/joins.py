@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,13 +17,24 @@ def look_up(rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str], how:
     return rows.join(aggregate.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def regrouped(joined: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(*keys).agg(*aggregates)`, for rows that come from a join on some of these keys.
+
+    By default Spark does not split a skewed join if a grouping then relies on its partitioning. Grouping by a
+    struct relies on nothing: it has a shuffle of its own, which carries only partial aggregates.
+    """
+    return joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates).select("_keys.*", "*").drop("_keys")
+
+
 def not_in(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that no stored row equals in `columns`, with null equal to null.
 
     An anti join cannot split its right side, so piles of stored copies are reduced before the shuffle.
     """
-    known = stored.select(F.struct(*columns).alias("_stored")).distinct()
-    return rows.join(known, F.struct(*columns) == F.col("_stored"), "left_anti")
+    # Leading with a hash lets the join sort on a number, and compare the values themselves only where it ties.
+    digest, values = F.xxhash64(*columns), F.struct(*columns)
+    known = stored.select(digest.alias("_digest"), values.alias("_values")).distinct()
+    return rows.join(known, [digest == F.col("_digest"), values == F.col("_values")], "left_anti")
 
 
 def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

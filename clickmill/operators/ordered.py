@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clickmill.session import setting
 from clickmill.sources.scratch import materialise
 
 # The setting for the size up to which a key never counts as hot.
@@ -150,7 +151,7 @@ class KeyOrder:
         hot_keys = F.broadcast(self._cuts.select("_key"))
         hot, ordinary = (rows.join(hot_keys, self._same_key(), how) for how in ("left_semi", "left_anti"))
         of_ordinary = work(ordinary.repartition(*self.keys), self._scan_whole_keys)
-        return of_ordinary.unionByName(work(hot, lambda part, **options: self.scan(materialise(part), **options)))
+        return of_ordinary.unionByName(work(hot, self._scan_stored))
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's `_slice` by a binary search in its key's cuts. Other keys are all in slice 0."""
@@ -170,6 +171,11 @@ class KeyOrder:
             {name: each.result(each.within(self.keys, order), no_carry) for name, each in columns.items()}
         )
 
+    def _scan_stored(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
+        """Store rows before they are read twice. If they come from a join on the keys, that must be split too."""
+        with setting(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
+            return self.scan(materialise(rows), ties, **columns)
+
     def _carries(self, sliced: DataFrame, order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
         """One row for every slice, also an empty one, with what it receives from the others."""
         has_value = F.greatest(F.lit(False), *(each.value.isNotNull() for each in columns.values()))

@@ -4,7 +4,8 @@ Spark makes a write's files visible only when the whole write has succeeded, so
 executor leaves no partial rows. A table must have one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from contextlib import nullcontext
 from datetime import date
 from typing import Any
 
@@ -73,6 +74,12 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect())
 
 
+def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
+    """The days and their neighbours, as far as the calendar goes."""
+    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
 def first_day(rows: DataFrame, time: str) -> date:
     """The day of the earliest time in a column; the end of the calendar if there are no rows."""
     return rows.agg(F.min(time).cast("date")).first()[0] or date.max
@@ -141,7 +148,7 @@ def _save(
     named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
     writer = arranged.observe(observation, *named).write.option("partitionOverwriteMode", overwritten)
     # Opening a file takes longer than writing a thin day, so many thin days must not be merged into one task.
-    smallest_task = "8k" if partition_by else "1m"
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
+    fine_tasks = setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+    with fine_tasks if partition_by else nullcontext():
         writer.parquet(path, mode=mode, partitionBy=partition_by, compression="zstd")
     return observation.get

@@ -74,7 +74,8 @@ def open_for_update(spark: SparkSession, path: str, schema: StructType) -> DataF
     area = _staging_area(path)
     for staged in (f"{area}/{name}" for name in reversed(files.names(area))):
         if files.exists(f"{staged}/{_COMPLETE}") and not files.exists(f"{staged}/{_SETTLED}"):
-            if not files.exists(f"{path}/{_COMPLETE}"):
+            # An older mark proves nothing: the table may have been cleared in part since it was set.
+            if files.modified(f"{path}/{_COMPLETE}") <= files.modified(f"{staged}/{_COMPLETE}"):
                 _put_in_place(spark, staged, path, schema)
             _mark(files, staged, _SETTLED)
     return read_if_present(spark, path, schema)

@@ -84,12 +84,12 @@ def stream_user_visits(spark: SparkSession, journal: Journal, feed: Feed, visits
 
 def stream_carts(spark: SparkSession, journal: Journal, feed: Feed, outcomes: str) -> StreamingQuery:
     """Match carts with the purchases that follow within a day, whichever of the two arrives first."""
-    offsets = [timedelta(days=days) for days in range(ceil(CART_PATIENCE / timedelta(days=1)) + 1)]
+    reach = ceil(CART_PATIENCE / timedelta(days=1))
 
     def handle(steps: DataFrame, batch_name: str, run: StageRun) -> None:
         append_once(steps, feed.ledger, batch_name, "day")
-        cart_days = {day - offset for day in tables.distinct_days(steps, "day") for offset in offsets}
-        needed_days = {day + offset for day in cart_days for offset in offsets}
+        cart_days = tables.days_around(tables.distinct_days(steps, "day"), before=reach, after=0)
+        needed_days = tables.days_around(cart_days, before=0, after=reach)
         known = tables.read_days(steps.sparkSession, feed.ledger, steps.schema, "day", needed_days)
         redone = _with_day(cart_outcomes(known, CART_PATIENCE), "carted_at").where(F.col("day").isin(cart_days))
         run.rows = tables.replace_days(redone, outcomes, "day", cart_days)["rows"]

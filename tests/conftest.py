@@ -1,15 +1,16 @@
 """Fixtures: one Spark session, and the two ways in which ordered work can be divided."""
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from clickmill.monitoring.journal import Journal
-from clickmill.operators.ordered import HOT_KEY_ROWS
 from clickmill.plans.layout import Warehouse
 from clickmill.session import create_session, setting
 from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -33,12 +34,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def sliced(spark) -> Iterator[None]:
-    """Treat small tables as a cluster treats huge ones: hot keys are sliced, and no side of a join is small."""
-    with (
-        setting(spark, HOT_KEY_ROWS, 1),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 10),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-    ):
+    with ExitStack() as settings:
+        for name, value in AS_IF_HUGE.items():
+            settings.enter_context(setting(spark, name, value))
         yield
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmill import schemas
+from clickmill.operators.ordered import HOT_KEY_ROWS
 from clickmill.sources.tables import read_table
 
 START = datetime(2024, 3, 10)
@@ -23,6 +24,13 @@ START = datetime(2024, 3, 10)
 # The tests give times in minutes from the start.
 DAY = 24 * 60
 
+# Settings that treat small tables as a cluster treats huge ones: hot keys are sliced, and no side of a join is small.
+AS_IF_HUGE = {
+    HOT_KEY_ROWS: 1,
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 10,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

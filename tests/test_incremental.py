@@ -114,7 +114,7 @@ def test_daily_refreshes_end_where_one_full_build_does(spark, warehouse, tmp_pat
     for number, rows in enumerate([first, second], 1):
         out_of_reach = data_files(f"{warehouse.facts}/event_date=2024-03-09")
         raw = save(tmp_path / f"{number}.parquet", rows, schemas.RAW)
-        refresh_warehouse(spark, Journal(spark, warehouse.metadata), raw, warehouse.root, None, date(2024, 5, number))
+        refresh_warehouse(spark, Journal(spark, warehouse.metadata), raw, warehouse.root, date(2024, 5, number))
     rebuilt = Warehouse(str(tmp_path / "rebuilt"))
     raw = save(tmp_path / "all.parquet", first + second, schemas.RAW)
     build_warehouse(spark, Journal(spark, rebuilt.metadata), raw, rebuilt.root)

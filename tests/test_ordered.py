@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.operators.ordered import KeyOrder, following, latest, previous, running_total, upcoming
+from clickmill.session import setting
 from tests.support import frame, order, rows_of
 
 SCHEMA = schemas.table(key=schemas.TEXT, place=schemas.COUNT, value=schemas.COUNT)
@@ -58,6 +59,15 @@ def test_a_key_with_half_the_rows_is_cut_into_even_slices(spark, sliced):
     assert slices.agg(F.max("count")).first()[0] < 200_000 / 10
 
 
+def test_thousands_of_slices_are_numbered_in_order(spark, sliced):
+    table = spark.range(100_000).select(F.lit("hot").alias("key"), "id")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 5000):
+        by = KeyOrder(table, ["key"], ["id"])
+    numbers = [number for _, number in rows_of(by.with_slice(table), "id", "_slice")]
+    assert numbers == sorted(numbers)
+    assert len(set(numbers)) > 15_000
+
+
 def test_a_chain_over_hot_and_ordinary_keys_equals_a_loop(spark, either_way):
     table = frame(spark, skewed_rows() + skewed_rows()[:1] * 500, SCHEMA)
     by = KeyOrder(table, ["key"], ["place"])

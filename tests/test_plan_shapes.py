@@ -4,13 +4,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.analytics import sales
 from clickmill.operators.cleaning import clean_events
 from clickmill.operators.facts import make_facts
 from clickmill.operators.history import build_history, timeline
+from clickmill.operators.joins import look_up, regrouped
 from clickmill.quality.profiles import profile
+from clickmill.session import setting
 from clickmill.sources.tables import load, read_table, write_table
 
 
@@ -57,3 +60,16 @@ def test_a_date_range_prunes_partitions(spark, odd_folder, warehouse, plan_of):
     write_table(load(spark, odd_folder, "gold_facts"), warehouse.facts, "event_date")
     report = sales.daily_sales(read_table(spark, warehouse.facts, schemas.FACTS), date(2024, 1, 15), date(2024, 1, 22))
     assert re.search(r"PartitionFilters: .*>= 2024-01-15.*<= 2024-01-22", plan_of(report, "formatted"))
+
+
+def test_a_hot_key_is_split_in_a_look_up_even_under_default_settings(spark, sliced, plan_of):
+    rows = spark.range(100_000, numPartitions=8).select(F.greatest(F.col("id") % 100, F.lit(80)).alias("key"), "id")
+    smallest = rows.groupBy("key").agg(F.min("id").alias("smallest"))
+    spreads = regrouped(look_up(rows, smallest, "key"), ["key"], F.max(F.col("id") - F.col("smallest")))
+    with (
+        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k"),
+    ):
+        assert len(spreads.collect()) == 20
+    assert "skew=true" in plan_of(spreads)

@@ -1,37 +1,54 @@
-"""Every query whose result SQL can state is held to that SQL, as run by DuckDB."""
+"""Every query whose result SQL can state is held to that SQL, as run by DuckDB.
 
+All are compared on the sample, and on odd rows with hot keys sliced. The reports are also compared on empty tables.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from clickmill import schemas
 from clickmill.catalog import all_queries, equivalent_sql
-from tests.support import assert_same_table, run_sql, sample_folder, save
+from tests.support import AS_IF_HUGE, assert_same_table, run_sql, sample_folder, save
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(name)}
-REPORTS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("analytics", "quality")]
+AREAS = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
+CASES = [
+    *((name, data) for data in ("sample", "odd") for name in QUERIES),
+    *((name, "empty") for name in QUERIES if AREAS[name] in ("analytics", "quality", "monitoring")),
+]
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
+def folders(tmp_path_factory, odd_folder) -> dict[str, str]:
+    empty = tmp_path_factory.mktemp("empty")
     for name, schema in schemas.DATA_FOLDER.items():
-        save(folder / f"{name}.parquet", [], schema)
-    return str(folder)
-
-
-def assert_matches_its_sql(spark, name: str, data_dir: str) -> None:
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(equivalent_sql(name), data_dir))
-
+        save(empty / f"{name}.parquet", [], schema)
+    return {"sample": sample_folder("sf0.01"), "odd": odd_folder, "empty": str(empty)}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample(spark, name):
-    assert_matches_its_sql(spark, name, sample_folder("sf0.01"))
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_with_hot_keys(spark, sliced, odd_folder, name):
-    assert_matches_its_sql(spark, name, odd_folder)
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_its_sql(spark, name, empty_folder)
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[str, Future]]:
+    """Runs the selected cases ahead of their tests, several at a time, as one small query leaves most cores idle."""
+
+    def run(name: str, data: str) -> pa.Table:
+        session = spark.newSession()
+        for key, value in (AS_IF_HUGE if data == "odd" else {}).items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folders[data]).toArrow()
+
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    cases = {item.nodeid: item.callspec.params for item in request.session.items if item.module is request.module}
+    yield {
+        test: (streams if AREAS[case["name"]] == "streaming" else batches).submit(run, **case)
+        for test, case in cases.items()
+    }
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_equals_its_sql(request, results, folders, name, data):
+    assert_same_table(results[request.node.nodeid].result(), run_sql(equivalent_sql(name), folders[data]))

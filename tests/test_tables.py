@@ -66,10 +66,13 @@ def test_a_rewrite_that_fails_its_audit_leaves_the_table(spark, path):
     assert rows_of(updates.open_for_update(spark, path, NUMBERS)) == [(0,), (1,)]
 
 
-def test_a_rewrite_that_died_after_clearing_the_table_is_finished_on_opening(spark, path, monkeypatch):
-    def clear_and_die(session, staged, table, schema):
-        unmarked = session.range(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        unmarked.parquet(table, mode="overwrite")
+@pytest.fixture
+def half_rewritten(spark, path, monkeypatch) -> str:
+    """A table of two rows whose rewrite to three rows died when it had removed the old data files."""
+
+    def clear_and_die(*_arguments):
+        for file in Path(path).glob("*.parquet"):
+            file.unlink()
         raise InterruptedError
 
     tables.write_table(spark.range(2), path)
@@ -77,7 +80,16 @@ def test_a_rewrite_that_died_after_clearing_the_table_is_finished_on_opening(spa
         patch.setattr(updates, "_put_in_place", clear_and_die)
         with updates.rewriting(spark.range(3), path, NUMBERS):
             pass
-    assert rows_of(updates.open_for_update(spark, path, NUMBERS)) == [(0,), (1,), (2,)]
+    return path
+
+
+def test_a_rewrite_that_died_is_finished_on_opening(spark, half_rewritten):
+    assert updates.open_for_update(spark, half_rewritten, NUMBERS).count() == 3
+
+
+def test_a_rewrite_that_died_does_not_undo_a_later_rebuild(spark, half_rewritten):
+    tables.write_table(spark.range(9), half_rewritten)
+    assert updates.open_for_update(spark, half_rewritten, NUMBERS).count() == 9
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
