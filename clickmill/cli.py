@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,7 +104,7 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if data failed a quality gate."""
+    """Run one command. The exit code is 1 if data failed a quality gate, and 2 if an argument or a table is amiss."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickmill").setLevel(logging.INFO)
@@ -112,6 +113,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except DataQualityError as error:
         log.error("%s", error)
         return 1
+    except AnalysisException as error:
+        log.error("%s", error)
+        return 2
     return 0
 
 
@@ -119,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmill", description="Build, check and query a clickstream warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     with_spark = argparse.ArgumentParser(add_help=False)
-    with_spark.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    with_spark.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
 
     for name, job in JOBS.items():
         command = commands.add_parser(name, parents=[with_spark], help=_summary(job), description=inspect.getdoc(job))
@@ -175,7 +179,14 @@ def _list_queries(arguments: argparse.Namespace) -> None:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    return create_session(f"clickmill {arguments.command}", dict(pair.split("=", 1) for pair in arguments.conf))
+    return create_session(f"clickmill {arguments.command}", dict(arguments.conf or ()))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
 
 
 def _job_parameters(job: Callable) -> list[inspect.Parameter]:

@@ -142,4 +142,4 @@ class Journal:
             "figures": run.figures,
         }
         self._files.create_text(f"{self.run_log_path}/{unique_stamp()}.jsonl", json.dumps(record) + "\n")
-        log.info("%s: %s after %.1f s, %s rows %s", run.job_name, run.status, seconds, run.rows, run.figures or "")
+        log.info("%s: %s after %.1f s, %d rows %s", run.job_name, run.status, seconds, run.rows or 0, run.figures or "")

@@ -41,3 +41,11 @@ def join_pieces(pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFram
         )
         .drop("visit_no")
     )
+
+
+def first_times_to_redo(visits: DataFrame, pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """Each user of some new pieces with `since`, the time before which none of their visits can change."""
+    earliest = pieces.groupBy("user_id").agg(F.min("started_at").alias("since"))
+    is_reached = F.col("ended_at") + F.lit(max_pause) >= F.col("since")
+    moved_back = F.least("since", F.when(is_reached, F.col("started_at")))
+    return earliest.join(visits, "user_id", "left").groupBy("user_id").agg(F.min(moved_back).alias("since"))

@@ -4,10 +4,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.sources.files import Files
-from clickmill.sources.tables import Figures, read_if_present, read_table, write_table
+from clickmill.sources.tables import Figures, distinct_days, read_if_present, read_table, replace_days, write_table
 
 # Marks left in a folder: its write is complete; its rows need not be restored any more.
 _COMPLETE = "_SUCCESS"
@@ -38,13 +39,24 @@ def append_once(
     return written
 
 
-def write_once(rows: DataFrame, path: str, token: str) -> DataFrame:
-    """The rows as the first attempt under `token` stored them. The next token replaces them."""
-    files = Files(rows.sparkSession, path)
-    if not files.exists(f"{path}/_{token}"):
-        write_table(rows, path)
-        _mark(files, path, f"_{token}")
-    return read_table(rows.sparkSession, path, rows.schema)
+def swap_rows_once(
+    stored: DataFrame, is_outdated: Column, fresh: DataFrame, path: str, token: str, partition_by: str
+) -> Figures:
+    """Swap the outdated rows of a date-partitioned table for fresh ones, rewriting only the days of either.
+
+    `stored` must hold at least these days in full. Their new content is first written to a hidden folder of the
+    table, which a repeat under the same `token` goes by: it could not rely on a half-rewritten table.
+    """
+    files, staged, fate = Files(fresh.sparkSession, path), f"{path}/_swap/rows", F.col("_fate")
+    judged = stored.select(*fresh.columns, F.when(is_outdated, "removed").otherwise("kept").alias("_fate"))
+    planned = judged.unionByName(fresh.withColumn("_fate", F.lit("added")))
+    if not files.exists(f"{staged}/_{token}"):
+        write_table(planned, staged)
+        _mark(files, staged, f"_{token}")
+    plan = read_table(fresh.sparkSession, staged, planned.schema)
+    days = distinct_days(plan.where(fate != "kept"), partition_by)
+    content = plan.where((fate != "removed") & F.col(partition_by).isin(days)).drop("_fate")
+    return replace_days(content, path, partition_by, days)
 
 
 @contextmanager

@@ -1,9 +1,9 @@
 """Streams that keep report tables current. Each table is partitioned by `day`; a batch rewrites only its days."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,13 +12,12 @@ from clickmill.analytics.sales import hourly_sales
 from clickmill.functions.shop import is_a
 from clickmill.functions.times import day_of
 from clickmill.monitoring.journal import Journal, StageRun
-from clickmill.operators.joins import not_in, stack
-from clickmill.operators.visits import MAX_PAUSE, join_pieces, visit_pieces
+from clickmill.operators.visits import MAX_PAUSE, first_times_to_redo, join_pieces, visit_pieces
 from clickmill.schemas import AMOUNT, COUNT, DATE, FLAG, ID, SILVER, TEXT, TIME, table
 from clickmill.session import setting
 from clickmill.sources import tables
-from clickmill.sources.scratch import materialise, materialise_measured
-from clickmill.sources.updates import append_once, write_once
+from clickmill.sources.scratch import materialise_measured
+from clickmill.sources.updates import append_once, swap_rows_once
 from clickmill.streaming.feed import Feed
 
 HOURLY_SALES = table(
@@ -49,8 +48,9 @@ def stream_sales(spark: SparkSession, journal: Journal, feed: Feed, sales: str)
     def handle(totals: DataFrame, batch_name: str, run: StageRun) -> None:
         changed, seen = materialise_measured(_with_day(totals, "hour_start"), days=F.collect_set("day"))
         stored = tables.read_days(totals.sparkSession, sales, HOURLY_SALES, "day", seen["days"])
-        unchanged = not_in(stored, changed, ["hour_start", "category_l1"])
-        run.rows = tables.replace_days(stack([unchanged, changed]), sales, "day", seen["days"])["rows"]
+        key = ["hour_start", "category_l1"]
+        judged = stored.join(changed.select(*key, F.lit(True).alias("outdated")), key, "left")
+        run.rows = swap_rows_once(judged, F.col("outdated"), changed, sales, batch_name, "day")["rows"]
 
     with setting(spark, "spark.sql.shuffle.partitions", SALES_STATE_PARTITIONS):
         return feed.start(hourly_sales(feed.read(spark, SILVER)), journal, "stream_sales", handle, "update")
@@ -64,19 +64,16 @@ def stream_user_visits(spark: SparkSession, journal: Journal, feed: Feed, visits
 
     def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
         session, started, since = events.sparkSession, F.col("started_at"), F.col("since")
-        pieces = materialise(_with_day(visit_pieces(events), "started_at"))
+        pieces = _with_day(visit_pieces(events), "started_at")
+        pieces, reach = materialise_measured(pieces, day=_first_day(started - F.lit(MAX_PAUSE)))
         append_once(pieces, feed.ledger, batch_name, "day")
-        reach = pieces.select("user_id", (started - F.lit(MAX_PAUSE)).alias("since"))
         # Visits are filed under the day on which they end, so those that are within reach lie on these days.
-        stored = tables.read_since(session, visits, VISITS, "day", tables.first_day(reach, "since"))
-        # Kept for a replay, which could not tell from a half-rewritten table where to begin.
-        starts = write_once(_first_times_to_redo(stored, reach), f"{feed.checkpoint}/redo", batch_name)
-        recent = tables.read_since(session, feed.ledger, pieces.schema, "day", tables.first_day(starts, "since"))
-        redone = materialise(_with_day(join_pieces(recent.join(starts, "user_id").where(started >= since)), "ended_at"))
+        stored = tables.read_since(session, visits, VISITS, "day", reach["day"])
+        starts, reach = materialise_measured(first_times_to_redo(stored, pieces), day=_first_day(since))
+        recent = tables.read_since(session, feed.ledger, pieces.schema, "day", reach["day"])
+        redone = _with_day(join_pieces(recent.join(starts, "user_id").where(started >= since)), "ended_at")
         judged = stored.join(starts, "user_id", "left")
-        days = tables.distinct_days(stack([judged.where(started >= since), redone]), "day")
-        kept = judged.where(F.col("day").isin(days) & (since.isNull() | (started < since))).drop("since")
-        run.rows = tables.replace_days(stack([kept, redone]), visits, "day", days)["rows"]
+        run.rows = swap_rows_once(judged, started >= since, redone, visits, batch_name, "day")["rows"]
 
     arriving = feed.read(spark, SILVER).select("user_id", "event_time", "event_type", "price")
     return feed.start(arriving, journal, "stream_visits", handle)
@@ -99,11 +96,9 @@ def stream_carts(spark: SparkSession, journal: Journal, feed: Feed, outcomes: st
     return feed.start(_with_day(narrow, "event_time"), journal, "stream_carts", handle)
 
 
-def _first_times_to_redo(visits: DataFrame, reach: DataFrame) -> DataFrame:
-    """Per user, the earliest time `since` in `reach`, moved back to the start of a visit that lasts until then."""
-    earliest = reach.groupBy("user_id").agg(F.min("since").alias("since"))
-    moved_back = F.least("since", F.when(F.col("ended_at") >= F.col("since"), F.col("started_at")))
-    return earliest.join(visits, "user_id", "left").groupBy("user_id").agg(F.min(moved_back).alias("since"))
+def _first_day(time: Column) -> Column:
+    """The aggregate of the earliest day; the end of the calendar for an empty batch."""
+    return F.coalesce(F.min(day_of(time)), F.lit(date.max))
 
 
 def _with_day(rows: DataFrame, time: str) -> DataFrame:

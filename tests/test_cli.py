@@ -36,6 +36,13 @@ def test_a_failed_gate_gives_exit_code_one_and_the_build_can_be_resumed(warehous
     assert [file.partition("/")[0] for file in data_files(warehouse.bronze)] == ["ingestion_date=2024-05-01"]
 
 
+def test_a_missing_table_or_a_malformed_setting_gives_exit_code_two(warehouse):
+    options = {"silver": warehouse.silver, "users": warehouse.users, "metadata": warehouse.metadata}
+    assert run("build-users", **options) == 2
+    with pytest.raises(SystemExit, match="2"):
+        run("build-users", conf="no value", **options)
+
+
 def test_a_stream_works_off_its_inbox_and_ends(spark, warehouse, tmp_path):
     save(tmp_path / "inbox" / "1.parquet", [event(5)])
     feed = {"inbox": tmp_path / "inbox", "checkpoint": tmp_path / "checkpoint"}

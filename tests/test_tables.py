@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill import schemas
+from clickmill.functions.times import moment
 from clickmill.session import setting
 from clickmill.sources import scratch, tables, updates
 from clickmill.sources.files import Files
@@ -54,9 +55,20 @@ def test_an_append_that_was_cut_between_two_moves_is_completed_once(spark, three
     assert stored_rows(spark, path, schemas.SILVER) == rows_of(three_days.union(three_days))
 
 
-def test_a_token_keeps_its_first_rows_until_the_next_token(spark, path):
-    attempts = [(1, "a"), (2, "a"), (3, "b")]
-    assert [updates.write_once(spark.range(size), path, token).count() for size, token in attempts] == [1, 1, 3]
+def test_a_repeated_swap_restores_a_day_that_the_first_attempt_lost(spark, three_days, path):
+    def swap() -> list[tuple]:
+        stored, is_outdated = tables.read_table(spark, path, schemas.SILVER), F.col("event_time") == moment(at(0))
+        updates.swap_rows_once(stored, is_outdated, frame(spark, [event(DAY + 9)]), path, "batch", "event_date")
+        return stored_rows(spark, path, schemas.SILVER, "event_time")
+
+    tables.write_table(three_days, path, "event_date")
+    untouched = data_files(f"{path}/event_date=2024-03-12")
+    expected = sorted([*rows_of(three_days, "event_time")[1:], (at(DAY + 9),)])
+    assert swap() == expected
+    for file in Path(path, "event_date=2024-03-10").glob("*.parquet"):
+        file.unlink()
+    assert swap() == expected
+    assert data_files(f"{path}/event_date=2024-03-12") == untouched
 
 
 def test_a_rewrite_that_fails_its_audit_leaves_the_table(spark, path):
