@@ -19,6 +19,7 @@ from clickmill.monitoring import jobs as monitoring
 from clickmill.monitoring.journal import Journal
 from clickmill.plans import build, gold, layers, publish
 from clickmill.quality.checks import DataQualityError
+from clickmill.quality.jobs import check_gold, check_table
 from clickmill.session import create_session
 from clickmill.sources.datasets import dataset_at
 from clickmill.sources.tables import write_table
@@ -49,6 +50,8 @@ JOBS: dict[str, Callable] = {
     "merge-facts": events.merge_facts,
     "rekey-facts": events.rekey_facts,
     "compact": compaction.compact_table,
+    "check-table": check_table,
+    "check-gold": check_gold,
     "load-run-logs": monitoring.load_run_logs,
     "load-reports": monitoring.load_reports,
     "stream-bronze": layer_streams.stream_bronze,
@@ -79,7 +82,7 @@ _PATHS = {
     "actions": "a table for what happened to each row; default: none is kept",
     "late": "the table to which late events are added",
     "corrections": "the table for the list of changed keys",
-    "table": "a date-partitioned table",
+    "table": "a Parquet table",
     "logs": "a table of log lines, or with --site a folder of log files",
     "runs": "the run table",
     "unusable": "the table for torn or incomplete lines",
@@ -97,6 +100,8 @@ _OPTIONS = {
     "dataset": {"type": dataset_at, "help": "a folder, or catalog:DATABASE; without it nothing is published"},
     "slack_days": {"type": int, "metavar": "N", "help": "read only stored days this near to the batch; default: all"},
     "day_column": {"metavar": "NAME", "help": "default: %(default)s"},
+    "not_null": {"metavar": "COLUMN", "nargs": "+"},
+    "unique": {"metavar": "COLUMN", "nargs": "+", "help": "columns that together must not repeat"},
     "line_break": {"help": "default: any of LF, CRLF and CR"},
     "site": {"help": "the name to file a folder of log files under"},
     "from_files": {"action": "store_true"},

@@ -1,6 +1,6 @@
 """The incremental jobs as queries: each updates a scratch copy of a data folder's table and returns the outcome."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,6 @@ from clickmill import schemas
 from clickmill.incremental import dimensions, events
 from clickmill.incremental.refresh import refresh_warehouse
 from clickmill.monitoring.journal import Journal
-from clickmill.plans.build import build_warehouse
 from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import scratch_warehouse
 from clickmill.plans.queries import LOAD_DATE
@@ -103,10 +102,8 @@ def fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
-    """The facts after the raw drop was added, by the daily run, to a warehouse built from the Bronze loads."""
-    warehouse, lenient = scratch_warehouse(spark, enforce=False)
-    write_table(load(spark, data_dir, "bronze_events"), warehouse.bronze, partition_by="ingestion_date")
-    build_warehouse(spark, lenient, f"{warehouse.root}/no_raw_drop", warehouse.root)
-    raw = table_path(data_dir, "landed_events")
-    refresh_warehouse(spark, Journal(spark, warehouse.metadata), raw, warehouse.root, load_date)
+    """The facts after two daily runs: one with all of Bronze's rows, and one with the raw drop that followed."""
+    warehouse, _ = scratch_warehouse(spark)
+    for name, day in {"bronze_events": load_date - timedelta(days=1), "landed_events": load_date}.items():
+        refresh_warehouse(spark, Journal(spark, warehouse.metadata), table_path(data_dir, name), warehouse.root, day)
     return read_table(spark, warehouse.facts, schemas.FACTS)

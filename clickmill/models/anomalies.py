@@ -9,10 +9,10 @@ from clickmill.functions.shop import SESSION
 from clickmill.sources.scratch import materialise
 
 # Added to every variance, so that a trait that hardly varies cannot make a small difference look huge.
-_VARIANCE_FLOOR = 0.01
+VARIANCE_FLOOR = 0.01
 
 # Sessions farther out than this are left out of the second fit, so that a swarm of bots cannot pass as normal.
-_OUTLIER_DISTANCE = 5.0
+OUTLIER_DISTANCE = 5.0
 
 
 def score_sessions(events: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def score_sessions(events: DataFrame) -> DataFrame:
     }
     values = list(traits.values())
     first_distance, _ = _deviations(sessions, values)
-    distance, alone = _deviations(sessions.where(first_distance <= _OUTLIER_DISTANCE), values)
+    distance, alone = _deviations(sessions.where(first_distance <= OUTLIER_DISTANCE), values)
     reasons = (F.struct(F.abs(size).alias("size"), F.lit(name).alias("name")) for name, size in zip(traits, alone))
     return sessions.select(
         *SESSION,
@@ -53,7 +53,7 @@ def _deviations(sessions: DataFrame, values: list[Column]) -> tuple[Column, list
     places = range(len(values))
     pairs = (F.covar_pop(values[row], values[column]) for row in places for column in range(row + 1))
     means, lower = sessions.agg(F.array(*map(F.avg, values)), F.array(*pairs)).first()
-    covariance = _VARIANCE_FLOOR * np.eye(len(values))
+    covariance = VARIANCE_FLOOR * np.eye(len(values))
     covariance[np.tril_indices(len(values))] += [entry or 0.0 for entry in lower]
     whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
     centred = [value - (mean or 0.0) for value, mean in zip(values, means)]

@@ -21,9 +21,12 @@ def behaviour_segments(events: DataFrame, segments: int = 6, seed: int = 1) -> D
     )
     point = _standardised_logs(users)
     distinct = materialise(users.groupBy(*TRAITS).count())
-    if distinct.count() < 2:
+    kinds = distinct.count()
+    if kinds < 2:
         return users.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.005, seed=seed)
+    # Among few points, the better start may come up with less than k centres, which MLlib fails on.
+    start = "k-means||" if kinds > 10 * segments else "random"
+    k_means = KMeans(k=min(segments, kinds), initMode=start, weightCol="count", maxIter=60, tol=0.005, seed=seed)
     model = k_means.fit(distinct.withColumn("features", array_to_vector(F.array(*point))))
     choices = [
         F.struct(_squared_distance(point, centre.tolist()).alias("distance"), F.lit(number).alias("segment"))

@@ -11,6 +11,7 @@ from clickmill.operators.cleaning import clean_events, rejected_rows
 from clickmill.quality import checks
 from clickmill.quality.profiles import profile_measure
 from clickmill.sources import csv_exports
+from clickmill.sources.files import Files
 from clickmill.sources.tables import has_data, read_as_stored, replace_day, write_table
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def ingest_bronze(
     Without a raw drop the job is skipped if Bronze exists, so that a warehouse can be rebuilt from Bronze.
     """
     with journal.stage("ingestion", report_as="bronze") as run:
-        if not has_data(spark, raw) and has_data(spark, bronze):
+        if not has_data(spark, raw) and Files(spark, bronze).exists(bronze):
             log.info("no raw drop at %s; keeping Bronze as it is", raw)
             run.status = "skipped"
             return run

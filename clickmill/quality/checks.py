@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from clickmill.functions.shop import total
+from clickmill.operators.history import PRODUCT, Entity
 from clickmill.quality import measures
+from clickmill.quality.audits import history_violations
 
 
 class DataQualityError(Exception):
@@ -108,3 +110,9 @@ def check_dependency(rows: DataFrame, determinant: Sequence[str], dependent: str
     figures = measures.dependency_counts(rows, determinant, dependent).first().asDict()
     figures |= {"determinant": list(determinant), "dependent": dependent}
     return Check("dependency_validation", figures.pop("passed"), figures["rows_to_change"], figures)
+
+
+def check_history(history: DataFrame, entity: Entity = PRODUCT) -> Check:
+    """A Type 2 history has one current version per entity, truthful flags, and neither gaps nor overlaps."""
+    violations = dict(history_violations(history, entity).groupBy("rule").sum("violations").collect())
+    return Check("history_validation", not violations, sum(violations.values()), {"violations": violations})

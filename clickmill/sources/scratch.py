@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +21,10 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="clickmill-")
+        local_root = Path(tempfile.gettempdir()).as_uri()
+        temporary = Files(spark, local_root).new_folder(local_root, "clickmill")
+        temporary.remove_at_exit()
+        folder = temporary.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

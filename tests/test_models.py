@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill import schemas
+from clickmill.analytics.journeys import session_summaries
+from clickmill.functions.shop import SESSION
 from clickmill.functions.times import moment
 from clickmill.models import queries
-from clickmill.models.anomalies import score_sessions
+from clickmill.models.anomalies import OUTLIER_DISTANCE, VARIANCE_FLOOR, score_sessions
 from clickmill.models.churn import churn_chances
 from clickmill.models.embeddings import product_vectors
 from clickmill.models.forecast import forecast_purchases
@@ -18,7 +20,7 @@ from clickmill.models.recommendations import CART_INTEREST, CROWD_INTEREST, PURC
 from clickmill.models.segments import behaviour_segments
 from clickmill.sources.tables import load, table_path
 from tests import accuracy
-from tests.support import DAY, assert_same_table, at, event, frame, sample_folder
+from tests.support import DAY, assert_same_table, at, event, frame, sample_folder, save
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +97,28 @@ def test_a_scraper_and_a_card_tester_stand_out_among_sessions(spark):
     assert sessions.main_reason["tester"] == "purchases"
 
 
+def test_session_scores_equal_the_distances_that_numpy_finds(odd_events):
+    sessions = session_summaries(odd_events).join(score_sessions(odd_events).select(*SESSION, "score"), list(SESSION))
+    rows = sessions.toArrow().to_pandas()
+    pace = rows.event_count * 60 / (rows.duration_seconds + 60)
+    traits = np.log([rows.event_count, 1 + pace, rows.product_count, 1 + rows.carts, 1 + rows.purchases])
+    traits = np.vstack([traits, np.log1p(rows.revenue.abs())]).T
+
+    def distances(fitted: np.ndarray) -> np.ndarray:
+        centred, covariance = traits - fitted.mean(axis=0), np.cov(fitted.T, ddof=0) + VARIANCE_FLOOR * np.eye(6)
+        return np.sqrt((centred @ np.linalg.inv(covariance) * centred).sum(axis=1))
+
+    assert rows.score.to_numpy() == pytest.approx(distances(traits[distances(traits) <= OUTLIER_DISTANCE]))
+
+
+def test_fewer_kinds_of_user_than_segments_get_one_each(spark):
+    kinds = {0: [None], 1: ["view", "view"], 2: ["view", "cart", "purchase", "purchase"]}
+    events = [event(0, user_id=user, event_type=event_type) for user in range(30) for event_type in kinds[user % 3]]
+    assert {(row.user_id % 3, row.segment) for row in behaviour_segments(frame(spark, events)).collect()} == {
+        (kind, kind) for kind in kinds
+    }
+
+
 def test_a_purchase_chance_ignores_what_follows_the_session_start(odd_events):
     cutoff, start = at(DAY), at(2 * DAY)
     openings = frame(odd_events.sparkSession, [event(2 * DAY, user_id=user, user_session="new") for user in (7, 8)])
@@ -156,3 +180,18 @@ def test_vectors_have_unit_length_also_for_a_product_without_neighbours(odd_even
 @pytest.mark.parametrize("model", [behaviour_segments, score_sessions, predict_departments])
 def test_models_cope_with_next_to_no_data(spark, model, event_count):
     assert len(model(frame(spark, [event(0)] * event_count, schemas.SILVER)).collect()) == event_count
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.purchase_propensity,
+        queries.user_churn,
+        queries.product_recommendations,
+        queries.demand_forecast,
+        queries.product_embeddings,
+    ],
+)
+def test_no_events_give_no_predictions(spark, tmp_path, query):
+    save(tmp_path / "silver_events.parquet", [])
+    assert query(spark, str(tmp_path)).collect() == []

@@ -1,13 +1,13 @@
-"""Checks and profiles, on tables that have nothing to do with the shop."""
+"""Checks and profiles. They work on any table, so most are tried on one that has nothing to do with the shop."""
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clickmill import schemas
-from clickmill.quality import checks, profiles, queries
+from clickmill.quality import checks, jobs, profiles, queries
 from clickmill.quality.checks import DataQualityError
-from clickmill.sources.tables import table_path
+from clickmill.sources.tables import load, table_path, write_table
 from tests.support import rows_of, sample_folder
 
 
@@ -72,6 +72,25 @@ def test_a_dependency_counts_the_fewest_rows_to_change(towns):
     assert checks.check_dependency(towns, ["name"], "iso.code").observed == 1
 
 
+def test_the_table_check_reports_every_finding_before_it_stops(spark, journal, towns, tmp_path):
+    write_table(towns, str(tmp_path / "towns"))
+    with pytest.raises(DataQualityError, match="null_validation"):
+        jobs.check_table(spark, journal, str(tmp_path / "towns"), not_null=["id", "name"], unique=["name"])
+    assert rows_of(journal.check_results().where("not passed"), "check_name", "observed") == [
+        ("duplicate_validation", 2),
+        ("null_validation", 1),
+    ]
+
+
+def test_the_gold_check_finds_the_faults_of_the_odd_tables(spark, journal, warehouse, odd_folder):
+    for name, stored in schemas.STORED_GOLD.items():
+        write_table(load(spark, odd_folder, stored), warehouse.gold[name])
+    with pytest.raises(DataQualityError, match="dim_categories"):
+        jobs.check_gold(spark, journal, f"{warehouse.root}/gold")
+    failed = {row.check_name for row in journal.check_results().where("not passed").collect()}
+    assert failed == {"primary_key_validation", "null_validation", "foreign_key_validation", "history_validation"}
+
+
 def test_a_profile_takes_any_column_and_rounds_halves_to_even(spark):
     table = spark.range(800).selectExpr(
         "nullif(id, 0) % 7 as `a.b`", "'' as blank", "double('nan') as nan", "map(id % 2, 0) as nested"

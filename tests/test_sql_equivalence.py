@@ -1,6 +1,6 @@
 """Every query whose result SQL can state is held to that SQL, as run by DuckDB.
 
-All are compared on the sample, and on odd rows with hot keys sliced. The reports are also compared on empty tables.
+They are compared on the sample, on odd rows with hot keys sliced, and on empty tables.
 """
 
 from collections.abc import Iterator
@@ -11,14 +11,21 @@ import pytest
 
 from clickmill import schemas
 from clickmill.catalog import all_queries, equivalent_sql
+from clickmill.quality.checks import DataQualityError
 from tests.support import AS_IF_HUGE, assert_same_table, run_sql, sample_folder, save
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(name)}
-AREAS = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
-CASES = [
-    *((name, data) for data in ("sample", "odd") for name in QUERIES),
-    *((name, "empty") for name in QUERIES if AREAS[name] in ("analytics", "quality", "monitoring")),
-]
+
+# These run a job whose gate refuses an empty table.
+NEED_ROWS = {
+    "bronze_ingest",
+    "bronze_add_load",
+    "silver_clean",
+    "dim_users",
+    "dim_products_scd2",
+    "fact_events",
+    "warehouse_refresh",
+}
 
 
 @pytest.fixture(scope="module")
@@ -42,13 +49,18 @@ def results(request, spark, folders) -> Iterator[dict[str, Future]]:
     batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
     cases = {item.nodeid: item.callspec.params for item in request.session.items if item.module is request.module}
     yield {
-        test: (streams if AREAS[case["name"]] == "streaming" else batches).submit(run, **case)
+        test: (streams if case["name"].startswith("stream_") else batches).submit(run, **case)
         for test, case in cases.items()
     }
     for pool in (batches, streams):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("name", "data"), CASES)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_query_equals_its_sql(request, results, folders, name, data):
-    assert_same_table(results[request.node.nodeid].result(), run_sql(equivalent_sql(name), folders[data]))
+    outcome = results[request.node.nodeid]
+    if data == "empty" and name in NEED_ROWS:
+        assert isinstance(outcome.exception(), DataQualityError)
+    else:
+        assert_same_table(outcome.result(), run_sql(equivalent_sql(name), folders[data]))
