@@ -1,13 +1,13 @@
 """The command line: `python -m clickmill COMMAND --help`.
 
-Every job is a command, and the job function's parameters are its options.
+Every job and every query is a command, and the parameters of its function are its options.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -93,7 +93,7 @@ _PATHS = {
     "outcomes": "the table of cart outcomes",
 }
 
-# The other job parameters.
+# The other parameters of jobs and queries.
 _OPTIONS = {
     "load_date": {"type": date.fromisoformat, "metavar": "DATE", "help": "the day to file the load under"},
     "load_dates": {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+", "help": "default: all loads"},
@@ -105,6 +105,11 @@ _OPTIONS = {
     "line_break": {"help": "default: any of LF, CRLF and CR"},
     "site": {"help": "the name to file a folder of log files under"},
     "from_files": {"action": "store_true"},
+    "first_day": {"type": date.fromisoformat, "metavar": "DATE", "help": "default: %(default)s"},
+    "last_day": {"type": date.fromisoformat, "metavar": "DATE", "help": "default: %(default)s"},
+    "days": {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+"},
+    "cutoff": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "in UTC; default: %(default)s"},
+    "report_time": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "in UTC; default: %(default)s"},
 }
 
 
@@ -127,51 +132,57 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmill", description="Build, check and query a clickstream warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    with_spark = argparse.ArgumentParser(add_help=False)
-    with_spark.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
-
     for name, job in JOBS.items():
-        command = commands.add_parser(name, parents=[with_spark], help=_summary(job), description=inspect.getdoc(job))
-        _add_job_options(command, job)
-        command.set_defaults(run=_run_job)
-
-    query = commands.add_parser("query", parents=[with_spark], help="Run a query on a data folder.")
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, metavar="PATH", help="the folder that holds <table>.parquet")
-    query.add_argument("--output", metavar="PATH", help="a table to replace by the result; default: show some rows")
-    query.set_defaults(run=_run_query)
+        command = _add_command(commands, name, job, _run_job)
+        command.add_argument("--metadata", required=True, metavar="PATH", help="where run logs and quality reports go")
+        command.add_argument("--build-id", help="names the run in the log; a build given an earlier id resumes")
+        command.add_argument("--report-only", action="store_true", help="let no failed check stop the job")
+
+    queries = commands.add_parser("query", help="Run a query on a data folder.")
+    names = queries.add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        command = _add_command(names, name, query, _run_query)
+        command.add_argument("--data", required=True, metavar="PATH", help="the folder that holds <table>.parquet")
+        command.add_argument("--output", metavar="PATH", help="a table to replace by the result; default: show rows")
     commands.add_parser("queries", help="List the queries.").set_defaults(run=_list_queries)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for parameter in _job_parameters(job):
+def _add_command(commands, name: str, function: Callable, run: Callable) -> argparse.ArgumentParser:
+    """A command that has `run` call the function, with an option for each of the function's own parameters."""
+    summary = _summary(function).replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=inspect.getdoc(function))
+    command.set_defaults(run=run, function=function)
+    for parameter in _own_parameters(function):
         if parameter.annotation is Feed:
-            command.add_argument("--inbox", required=True, metavar="PATH", help="where Parquet files arrive")
-            command.add_argument("--checkpoint", required=True, metavar="PATH", help="where the job keeps its place")
-            command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch, metavar="N")
-            command.add_argument("--every", metavar="INTERVAL", help="keep polling, as in '1 minute'")
+            _add_feed_options(command)
             continue
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         kind = _OPTIONS.get(parameter.name) or {"metavar": "PATH", "help": _PATHS[parameter.name]}
         command.add_argument("--" + parameter.name.replace("_", "-"), **presence, **kind)
-    command.add_argument("--metadata", required=True, metavar="PATH", help="where run logs and quality reports go")
-    command.add_argument("--build-id", help="names the run in the log; a build given an earlier id resumes")
-    command.add_argument("--report-only", action="store_true", help="let no failed check stop the job")
+    command.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
+    return command
+
+
+def _add_feed_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--inbox", required=True, metavar="PATH", help="where Parquet files arrive")
+    command.add_argument("--checkpoint", required=True, metavar="PATH", help="where the job keeps its place")
+    command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch, metavar="N")
+    command.add_argument("--every", metavar="INTERVAL", help="keep polling, as in '1 minute'")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job, spark = JOBS[arguments.command], _session(arguments)
+    spark = _session(arguments)
     journal = Journal(spark, arguments.metadata, arguments.build_id, enforce=not arguments.report_only)
     if "inbox" in arguments:
         arguments.feed = Feed(arguments.inbox, arguments.checkpoint, arguments.files_per_batch, arguments.every)
-    outcome = job(spark, journal, *(getattr(arguments, parameter.name) for parameter in _job_parameters(job)))
+    outcome = arguments.function(spark, journal, **_own_values(arguments))
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
 
 
 def _run_query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](_session(arguments), arguments.data)
+    result = arguments.function(_session(arguments), arguments.data, **_own_values(arguments))
     if arguments.output:
         log.info("wrote %d rows to %s", write_table(result, arguments.output)["rows"], arguments.output)
     else:
@@ -194,9 +205,13 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _job_parameters(job: Callable) -> list[inspect.Parameter]:
-    """The parameters after the session and the journal."""
-    return list(inspect.signature(job).parameters.values())[2:]
+def _own_parameters(function: Callable) -> list[inspect.Parameter]:
+    """The parameters after the session and the journal or data folder, which all jobs and queries have."""
+    return list(inspect.signature(function).parameters.values())[2:]
+
+
+def _own_values(arguments: argparse.Namespace) -> dict:
+    return {parameter.name: getattr(arguments, parameter.name) for parameter in _own_parameters(arguments.function)}
 
 
 def _summary(function: Callable) -> str:

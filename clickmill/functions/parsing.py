@@ -22,15 +22,12 @@ DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 def event_time(text: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss` with a space or `T`, an optional fraction and an optional zone, as UTC."""
-    return _utc(text, EVENT_TIME, offset=F.regexp_extract(text, r"[+-]\d\d:\d\d", 0))
+    return _utc(text, EVENT_TIME)
 
 
 def iso_time(text: Column, offset_required: bool = True) -> Column:
     """An ISO 8601 date and time as UTC. Where the offset may be left out, UTC is assumed."""
-    pattern = rf"\A({ISO_LOCAL_TIME}){ISO_OFFSET}{'' if offset_required else '?'}\z"
-    # The two added zeros are the minutes of an offset that has none.
-    offset = F.regexp_replace(F.concat(text, F.lit("00")), r"\A.*([+-]\d\d):?(\d\d).*", "$1:$2")
-    return _utc(text, pattern, offset)
+    return _utc(text, rf"\A({ISO_LOCAL_TIME}){ISO_OFFSET}{'' if offset_required else '?'}\z")
 
 
 def whole_number(text: Column) -> Column:
@@ -48,9 +45,16 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _utc(text: Column, pattern: str, offset: Column) -> Column:
-    """The local time in the pattern's first group, less the `offset` (as `+hh:mm`) if the text has one."""
+def _utc(text: Column, pattern: str) -> Column:
+    """The local time in the pattern's first group, less the offset that follows it."""
     local = F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
-    # Most times are in UTC already. They have no third hyphen and no plus but that of a zero offset.
-    has_offset = (text.contains("+") & ~text.endswith("+00:00")) | (F.substring_index(text, "-", 3) != text)
-    return local - F.when(has_offset, offset.try_cast("interval hour to minute")).otherwise(span(hours=0))
+    # Most times say that they are in UTC, and are spared the search for a plus or a third hyphen.
+    says_utc = text.endswith(" UTC") | text.endswith("+00:00")
+    has_offset = ~says_utc & (text.contains("+") | (F.substring_index(text, "-", 3) != text))
+    return local - F.when(has_offset, _offset(text)).otherwise(span(hours=0))
+
+
+def _offset(text: Column) -> Column:
+    """The `+hh:mm`, `+hhmm` or `+hh` that ends a time. The added zeros are the minutes of the last form."""
+    hhmm = F.regexp_replace(F.concat(text, F.lit("00")), r"(?s)\A.*([+-]\d\d):?(\d\d).*", "$1$2").try_cast("int")
+    return F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)

@@ -1,10 +1,12 @@
 """The daily run: add one raw drop to a warehouse, for the cost of the days that its events touch.
 
 Silver, the users, the product history and the facts end up as a full build would make them. Every step works
-from the whole load and not from what was new in it, so any step can be repeated after a failure.
+from the whole load and not from what was new in it, so any step can be repeated after a failure. If a failed run
+is not resumed, the next one takes its load along.
 """
 
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,11 @@ from clickmill.plans.publish import publish
 from clickmill.quality.checks import check_row_count
 from clickmill.sources import tables
 from clickmill.sources.datasets import Dataset
+from clickmill.sources.files import Files, unique_stamp
 from clickmill.sources.updates import open_for_update
 
+_FINISHED = "finished"
+
 
 def refresh_warehouse(
     spark: SparkSession, journal: Journal, raw: str, warehouse: str, load_date: date, dataset: Dataset | None = None
@@ -49,7 +54,9 @@ def refresh_warehouse(
 
 def _refresh_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> StageRun:
     with journal.stage("refresh_silver") as run:
-        load = tables.read_as_stored(spark, paths.bronze, schemas.BRONZE).where(F.col("ingestion_date") == load_date)
+        _leave_note(spark, paths, load_date.isoformat())
+        bronze = tables.read_as_stored(spark, paths.bronze, schemas.BRONZE)
+        load = bronze.where(F.col("ingestion_date").isin(_unfinished_loads(spark, paths)))
         run.gate(check_row_count(tables.write_table(complete_events(load), paths.last_load)["rows"]))
         events = tables.read_table(spark, paths.last_load, schemas.SILVER)
         run.rows = add_missing_events(events, paths.silver, slack_days=0)
@@ -73,6 +80,7 @@ def _refresh_facts(spark: SparkSession, journal: Journal, paths: Warehouse) -> S
         facts = make_facts(recent.where(F.col("event_date").isin(days)), history)
         record_facts(run, tables.replace_days(facts, paths.facts, "event_date", days, cluster=False, **fact_measures()))
         run.figures["rewritten_days"] = len(days)
+        _leave_note(spark, paths, _FINISHED)
     return run
 
 
@@ -81,3 +89,13 @@ def _reach_of_load(spark: SparkSession, paths: Warehouse) -> tuple[DataFrame, Da
     since = earliest_times(tables.read_table(spark, paths.last_load, schemas.SILVER))
     first_day = tables.first_day(since, "since")
     return tables.read_since(spark, paths.silver, schemas.SILVER, "event_date", first_day), since
+
+
+def _leave_note(spark: SparkSession, paths: Warehouse, note: str) -> None:
+    """Note that the load of a date was begun, or that all loads begun so far are finished."""
+    Files(spark, paths.root).create_text(f"{paths.refresh_notes}/{unique_stamp()}.{note}", "")
+
+
+def _unfinished_loads(spark: SparkSession, paths: Warehouse) -> set[date]:
+    notes = (name.partition(".")[2] for name in reversed(Files(spark, paths.root).names(paths.refresh_notes)))
+    return {date.fromisoformat(note) for note in takewhile(lambda note: note != _FINISHED, notes)}

@@ -1,6 +1,7 @@
 """The record of what the jobs did: a run-log line for every run of a stage, and its quality report.
 
-Each record is a file of its own, because object stores cannot append and several jobs may log at once.
+Each record is a file of its own, because object stores cannot append and several jobs may log at once. The records
+of a build share a folder, so resuming it does not read the log of all builds before.
 """
 
 import json
@@ -11,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +66,9 @@ class Journal:
         self.enforce = enforce
         self.run_log_path = f"{folder}/run_log"
         self.reports_path = f"{folder}/quality_reports"
+        self._own_log_path = f"{self.run_log_path}/build-{quote(self.build_id, safe='')}"
         self._files = Files(spark, folder)
-        self._files.make_folder(self.run_log_path)
+        self._files.make_folder(self._own_log_path)
         self._files.make_folder(self.reports_path)
 
     @contextmanager
@@ -113,12 +116,11 @@ class Journal:
 
     def runs(self) -> DataFrame:
         """The run log of all builds, as a table."""
-        records = self.spark.read.schema(_RUN_RECORD).json(self.run_log_path)
-        return records.withColumns({name: iso_time(F.col(name)) for name in ("start_time", "end_time")})
+        return self._read_runs(self.run_log_path)
 
     def latest_runs(self) -> DataFrame:
         """`job_name`, `status` and `rows_processed` of this build's latest attempt at each stage."""
-        attempts = self.runs().where(F.col("build_id") == self.build_id)
+        attempts = self._read_runs(self._own_log_path)
         last = F.max_by(F.struct("status", "rows_processed"), "start_time").alias("last")
         return attempts.groupBy("job_name").agg(last).select("job_name", "last.*")
 
@@ -129,6 +131,10 @@ class Journal:
         checks = entries.where(F.col("check").isNotNull()).withColumnRenamed("check", "check_name")
         return checks.withColumn("generated_at", iso_time(F.col("generated_at")))
 
+    def _read_runs(self, path: str) -> DataFrame:
+        records = self.spark.read.schema(_RUN_RECORD).json(path, recursiveFileLookup=True)
+        return records.withColumns({name: iso_time(F.col(name)) for name in ("start_time", "end_time")})
+
     def _log_run(self, run: StageRun, started: datetime, seconds: float) -> None:
         record = {
             "job_name": run.job_name,
@@ -141,5 +147,5 @@ class Journal:
             "build_id": self.build_id,
             "figures": run.figures,
         }
-        self._files.create_text(f"{self.run_log_path}/{unique_stamp()}.jsonl", json.dumps(record) + "\n")
+        self._files.create_text(f"{self._own_log_path}/{unique_stamp()}.jsonl", json.dumps(record) + "\n")
         log.info("%s: %s after %.1f s, %d rows %s", run.job_name, run.status, seconds, run.rows or 0, run.figures or "")

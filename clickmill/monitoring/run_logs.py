@@ -31,7 +31,7 @@ _TIME_FIELDS = ("start_time", "end_time")
 
 def read_log_files(spark: SparkSession, path: str, site: str) -> DataFrame:
     """The lines of a journal's run-log folder. It logs each run once, so they need no numbers."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, recursiveFileLookup=True)
     return lines.select(F.lit(site).alias("site"), F.lit(1).cast("bigint").alias("line_no"), lines.value.alias("line"))
 
 

@@ -44,6 +44,11 @@ class Warehouse:
         """The clean events of the load that the latest refresh added."""
         return f"{self.root}/silver/last_load"
 
+    @property
+    def refresh_notes(self) -> str:
+        """Where refreshes note which loads they have begun and finished."""
+        return f"{self.root}/silver/refresh_notes"
+
     @property
     def gold(self) -> dict[str, str]:
         return {name: f"{self.root}/gold/{name}" for name in GOLD_TABLES}

@@ -1,7 +1,8 @@
 """Tables as folders of zstd Parquet: reading them whole or by day, and writing them.
 
 Spark makes a write's files visible only when the whole write has succeeded, so a failed job or a lost
-executor leaves no partial rows. A table must have one writer at a time.
+executor leaves no partial rows; a table that was being replaced is empty until the job is run again. A table must
+have one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Iterable

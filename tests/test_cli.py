@@ -1,11 +1,14 @@
 """The command line, on the tests' running session."""
 
+from datetime import date
+
 import pytest
 
 from clickmill import schemas
 from clickmill.catalog import all_queries
 from clickmill.cli import JOBS, main
-from tests.support import at, data_files, event, raw_event, save, stored_rows
+from clickmill.sources.tables import distinct_days, load
+from tests.support import at, data_files, event, raw_event, rows_of, save, stored_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -21,6 +24,13 @@ def test_every_job_explains_itself(command, capsys):
     assert "--metadata" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("names", [(), ("dq_profile_sampled",)])
+def test_a_percent_sign_does_not_upset_the_help(names, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        run("query", *names, "--help")
+    assert "5%" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert run("queries") == 0
     assert list(dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())) == list(all_queries())
@@ -28,7 +38,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_a_failed_gate_gives_exit_code_one_and_the_build_can_be_resumed(warehouse, tmp_path):
     raw = save(tmp_path / "raw.parquet", [raw_event(category_id=None)], schemas.RAW)
-    options = {"raw": raw, "warehouse": warehouse.root, "metadata": warehouse.metadata, "build_id": "night"}
+    options = {"raw": raw, "warehouse": warehouse.root, "metadata": warehouse.metadata, "build_id": "May/1 02:00"}
     assert run("build", dataset=tmp_path / "published", load_date="2024-05-01", **options) == 1
     assert not data_files(tmp_path / "published")
     assert run("build", "--report-only", dataset=tmp_path / "published", **options) == 0
@@ -50,6 +60,8 @@ def test_a_stream_works_off_its_inbox_and_ends(spark, warehouse, tmp_path):
     assert stored_rows(spark, warehouse.users, schemas.USERS, "first_event_ts") == [(at(5),)]
 
 
-def test_a_query_can_be_written_to_a_table(spark, odd_folder, tmp_path):
-    assert run("query", "dq_nulls", data=odd_folder, output=tmp_path / "result") == 0
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 12
+def test_a_query_takes_its_parameters_and_can_be_written_to_a_table(spark, odd_folder, tmp_path):
+    first, last, result = date(2024, 1, 16), date(2024, 1, 22), str(tmp_path / "result")
+    assert run("query", "fact_by_date", data=odd_folder, output=result, first_day=first, last_day=last) == 0
+    stored_days = distinct_days(load(spark, odd_folder, "gold_facts"), "event_date")
+    assert rows_of(spark.read.parquet(result), "event_date") == [(day,) for day in stored_days if first <= day <= last]

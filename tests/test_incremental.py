@@ -1,6 +1,7 @@
 """The incremental jobs write only what they must, and running one again changes nothing."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -125,6 +126,22 @@ def test_daily_refreshes_end_where_one_full_build_does(spark, warehouse, tmp_pat
     assert data_files(f"{warehouse.facts}/event_date=2024-03-09") == out_of_reach
 
 
+def test_a_refresh_takes_along_the_load_of_one_that_was_abandoned(spark, warehouse, tmp_path, monkeypatch):
+    def refresh_with_user(number: int) -> None:
+        raw = save(tmp_path / f"{number}.parquet", [raw_event(number * DAY, user_id=str(number))], schemas.RAW)
+        refresh_warehouse(spark, Journal(spark, warehouse.metadata), raw, warehouse.root, date(2024, 5, number))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("clickmill.incremental.refresh.upsert_users", Mock(side_effect=InterruptedError))
+        refresh_with_user(1)
+    refresh_with_user(2)
+    assert stored_rows(spark, warehouse.users, schemas.USERS, "user_id") == [(1,), (2,)]
+    assert stored_rows(spark, warehouse.facts, schemas.FACTS, "user_id") == [(1,), (2,)]
+
+    refresh_with_user(3)
+    assert stored_rows(spark, warehouse.last_load, schemas.SILVER, "user_id") == [(3,)]
+
+
 def test_compaction_merges_the_files_of_fragmented_days_only(spark, journal, warehouse):
     for minutes in (0, *[DAY] * MIN_SMALL_FILES):
         append_rows(frame(spark, [event(minutes)]), warehouse.silver, "event_date")
