@@ -1,6 +1,9 @@
 """Small file operations through Hadoop, so that they work wherever Spark reads: disks, HDFS, object stores."""
 
+import json
+from contextlib import closing
 from datetime import UTC, datetime
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,13 +37,36 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """The qualified path with special characters escaped, for libraries other than Hadoop."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def read_bytes(self, path: str) -> bytes:
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
+        """Write a new file; an existing one is an error."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(content)
+
     def create_text(self, path: str, text: str) -> None:
-        """Write a new UTF-8 file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.create_bytes(path, text.encode())
+
+    def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
+    def commit_json(self, path: str, content: Any) -> None:
+        """Write a new JSON file that readers see whole or not at all; an existing one is an error."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        draft = f"{path.rpartition('/')[0]}/.draft-{unique_stamp()}"
+        self.create_text(draft, json.dumps(content, indent=2))
+        self.move(draft, path)
 
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
         """Make a folder with a name that no other run has; names sort by the time they were made."""
