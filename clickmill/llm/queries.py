@@ -6,19 +6,27 @@ The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, tox
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.llm.decontamination import find_contamination
+from clickmill.llm.extraction import extract_main_text
 from clickmill.llm.line_dedup import dedup_lines
+from clickmill.llm.markov import starter_samples, train_randomness_model
+from clickmill.llm.mixing import describe, sampling_plan
 from clickmill.llm.quality import judge_quality
+from clickmill.llm.secrets import PATTERN_KINDS, find_secrets
 from clickmill.llm.simhash import near_duplicate_groups
 from clickmill.llm.token_store import TokenStore
+from clickmill.llm.toxicity import train_toxicity_model
+from clickmill.llm.url_filter import judge_urls
+from clickmill.llm.urls import ALLOW, BLOCK
 from clickmill.sources.scratch import scratch_folder
 from clickmill.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+URL_RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,7 +76,51 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", F.round("distance", 3).alias("distance"))
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, taken from the container that its host's pages agree on."""
+    pages = extract_main_text(load(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "content_path")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles, and its group of fingerprints within two bits."""
     groups = near_duplicate_groups(load(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets: counts and a digest for the fixed patterns, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    documents = load(spark, data_dir, "documents")
+    return find_secrets(documents, train_randomness_model(starter_samples(documents))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest rule, or else by trees trained on the ruled URLs."""
+    judged = judge_urls(load(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance, and its draw, in a sample with flattened shares of sources, languages and topics."""
+    return sampling_plan(describe(load(spark, data_dir, "documents"))).drop("row_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the ids are held out, so that accuracy can be measured."""
+    documents = load(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = train_toxicity_model(documents, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
