@@ -63,7 +63,7 @@ def judge_quality(
 
     `base_failed` marks texts of under `min_words` words or with over `max_repeat_percent` of them repeated. All
     others shape the estimates and get a `distance`. They are `kept` unless its square exceeds the chi-square
-    quantile at `level`. A source with fewer than `min_group` distinct vectors in a language is judged by the
+    quantile at `level`. A source with fewer than `min_group` distinct texts in a language is judged by the
     whole language, and so small a language by the whole corpus.
 
     A null text has no words and fails. A null language or source is a value like any other. Copies count once in
@@ -124,7 +124,7 @@ def _estimates(rows: DataFrame, min_group: int) -> DataFrame:
     """For each `origin` the `centre` and `precision` of the narrowest group around it that is large enough."""
     lang, source = F.col("origin.lang"), F.col("origin.source")
     group = F.explode(F.array(F.array(), F.array(lang), F.array(lang, source))).alias("group")
-    distinct = materialise(rows.select("origin", "vector").distinct())
+    distinct = materialise(rows.select("origin", "vector", "row_key.digest").distinct())
     estimates = fit_mcd(distinct.select(group, "vector"), list(_COORDINATES.values()))
     usable = estimates.where((F.col("size") >= min_group) | (F.size("group") == 0))
     choices = distinct.select("origin").distinct().select("origin", group).join(usable, "group")
