@@ -1,6 +1,6 @@
 """Turning texts into packed token ids with the `tokenizers` library."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,9 +11,10 @@ from tokenizers import Tokenizer
 _CLOSING_MARKS = '.,!?;:)"#$%&*'
 _PROBE = "It's  a\tprobe: Word, word... 12.5% (a\u0301 \u0301b)\n\nİs ΟΔΟΣ 語 don't <|endoftext|>end!! "
 
-_REMEMBERED_WORDS = 750_000
-_BYTES_AT_ONCE = 4 << 20
-_WORDS_PER_CALL = 200
+# The pieces that were met first are remembered, as the frequent ones are among them.
+_REMEMBERED_PIECES = 800_000
+_BYTES_AT_ONCE = 10 << 20
+_PIECES_PER_CALL = 200
 
 
 class Encoder:
@@ -30,7 +31,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self._end = self._packed([end_id])
-        self._known: dict[str, bytes] = {}
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -52,24 +53,42 @@ class Encoder:
 
     def _from_words(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_pylist()
-        stems = [stem if (stem := word.rstrip(_CLOSING_MARKS)).isalpha() else word for word in distinct]
-        marks = [word[len(stem) :] for word, stem in zip(distinct, stems, strict=True)]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        known = self._known
-        self._learn({piece for piece in (*stems, *set(marks)) if piece not in known})
-        ids = pa.array([known[stem] + known[mark] for stem, mark in zip(stems, marks, strict=True)], pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices)), b"").to_pylist()
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        """Encode new pieces. Those made of letters share a call, and are told apart again by their word ends."""
+        numbered = words.flatten().cast(pa.string()).dictionary_encode()
+        piece_ids = self._look_up(_stems_and_marks(numbered.dictionary))
+        word_ids = _joined(piece_ids, np.arange(0, len(piece_ids) + 1, 2))
+        return _joined(word_ids.take(numbered.indices), words.offsets).to_pylist()
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. What is remembered lies in Arrow arrays, so Python meets only the new pieces."""
+        known, ids = self._pieces[:_REMEMBERED_PIECES], self._ids[:_REMEMBERED_PIECES]
+        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
+        new = numbered.dictionary[len(known) :]
+        lots = (new[first : first + _PIECES_PER_CALL].to_pylist() for first in range(0, len(new), _PIECES_PER_CALL))
+        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([ids, *map(self._encode_pieces, lots)])
+        return self._ids.take(numbered.indices[len(known) :])
+
+    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
+        """Pieces made of letters share a call, and are told apart again by their word ends."""
         letters = [piece for piece in pieces if piece.isalpha()]
-        for first in range(0, len(letters), _WORDS_PER_CALL):
-            some = letters[first : first + _WORDS_PER_CALL]
-            ids = self._whole(" ".join(some))
-            ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, self.id_type)]) + 1) * self.id_type.itemsize
-            if len(ends) == len(some):
-                self._known.update(zip(some, (ids[a:b] for a, b in pairwise([0, *ends.tolist()])), strict=True))
-        self._known.update({piece: self._whole(piece) for piece in pieces if piece not in self._known})
+        ids = self._whole(" ".join(letters))
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, self.id_type)]) + 1) * self.id_type.itemsize
+        parts = [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        shared = dict(zip(letters, parts, strict=True)) if len(parts) == len(letters) else {}
+        return pa.array([shared.get(piece) or self._whole(piece) for piece in pieces], pa.binary())
+
+
+def _stems_and_marks(words: pa.StringArray) -> pa.StringArray:
+    """Two pieces for each word: its letters and the punctuation that closes it, or else the whole and nothing.
+
+    The last letter must be ASCII. Normalising others can leave a combining mark, which joins the punctuation.
+    """
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    is_cut = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+    _, offsets, content = words.buffers()
+    cuts = np.frombuffer(offsets, np.int32, len(words) + 1).repeat(2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(is_cut, stems, words)).to_numpy()
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), content)
+
+
+def _joined(parts: pa.Array, offsets: pa.Array | np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
