@@ -105,8 +105,12 @@ def rfm_scores(events: DataFrame, grades: int = 5) -> DataFrame:
     """Each buyer's recency, frequency and spend, graded from 1 by the share of buyers who are strictly worse.
 
     Buyers are not ranked. The grades come from a running count over each measure's distinct values.
+    No finite price is left out: a buyer whose cents do not fit 64 bits is an error.
     """
-    cents = F.round(finite(F.col("price")) * 100).try_cast("bigint")
+    amount = F.round(finite(F.col("price")) * 100)
+    cents = F.coalesce(amount.try_cast("bigint").cast("decimal(38,0)"), amount.try_cast("decimal(38,0)"))
+    spend = F.when(F.count(amount) == 0, 0).when(F.count(cents) == F.count(amount), F.try_sum(cents).try_cast("bigint"))
+    too_much = F.raise_error(F.format_string("the spend of user %d does not fit 64 bits in cents", "user_id"))
     data_end = events.agg(F.max("event_date")).scalar()
     buyers = materialise(
         events.where(is_a("purchase"))
@@ -114,7 +118,7 @@ def rfm_scores(events: DataFrame, grades: int = 5) -> DataFrame:
         .agg(
             F.max("event_date").alias("last_purchase"),
             F.count_distinct("event_date").alias("frequency"),
-            total(cents).alias("spend_cents"),
+            F.coalesce(spend, too_much).alias("spend_cents"),
         )
         .select("user_id", F.datediff(data_end, "last_purchase").alias("recency_days"), "frequency", "spend_cents")
     )

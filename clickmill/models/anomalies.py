@@ -1,10 +1,13 @@
 """Unusual sessions: those far from the bulk in pace, breadth and buying taken together."""
 
+import sys
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.analytics.journeys import session_summaries
+from clickmill.functions.parsing import finite
 from clickmill.functions.shop import SESSION
 from clickmill.sources.scratch import materialise
 
@@ -29,7 +32,8 @@ def score_sessions(events: DataFrame) -> DataFrame:
         "breadth": F.ln("product_count"),
         "carts": F.log1p("carts"),
         "purchases": F.log1p("purchases"),
-        "spend": F.log1p(F.least(F.abs("revenue"), F.lit(1e15))),
+        # Finite prices can add up to more than a double holds; such a sum counts as the largest that does.
+        "spend": F.log1p(F.coalesce(finite(F.abs("revenue")), F.lit(sys.float_info.max))),
     }
     values = list(traits.values())
     first_distance, _ = _deviations(sessions, values)

@@ -9,6 +9,7 @@ from clickmill.functions.shop import funnel_counts
 from clickmill.sources.scratch import materialise
 
 TRAITS = ("views", "carts", "purchases", "active_days")
+RESTARTS = 4
 
 
 def behaviour_segments(events: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
@@ -24,10 +25,11 @@ def behaviour_segments(events: DataFrame, segments: int = 6, seed: int = 1) -> D
     kinds = distinct.count()
     if kinds < 2:
         return users.withColumn("segment", F.lit(0))
-    # Among few points, the better start may come up with less than k centres, which MLlib fails on.
-    start = "k-means||" if kinds > 10 * segments else "random"
-    k_means = KMeans(k=min(segments, kinds), initMode=start, weightCol="count", maxIter=60, tol=0.005, seed=seed)
-    model = k_means.fit(distinct.withColumn("features", array_to_vector(F.array(*point))))
+    points = distinct.withColumn("features", array_to_vector(F.array(*point)))
+    # MLlib's other start can come up with fewer than k centres, and then fails. Restarts make up for chance.
+    k_means = KMeans(k=min(segments, kinds), initMode="random", weightCol="count", maxIter=60, tol=0.005)
+    fits = (k_means.setSeed(seed + restart).fit(points) for restart in range(RESTARTS))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     choices = [
         F.struct(_squared_distance(point, centre.tolist()).alias("distance"), F.lit(number).alias("segment"))
         for number, centre in enumerate(sorted(model.clusterCenters(), key=sum))

@@ -111,6 +111,13 @@ def test_session_scores_equal_the_distances_that_numpy_finds(odd_events):
     assert rows.score.to_numpy() == pytest.approx(distances(traits[distances(traits) <= OUTLIER_DISTANCE]))
 
 
+def test_a_greater_spend_scores_higher_up_to_a_sum_that_overflows(spark):
+    ordinary = [event(0, user_id=user) for user in range(200)]
+    lavish = [event(0, user_session=f"{price}", event_type="purchase", price=price) for price in (1e16, 1e100, 1e308)]
+    scores = dict(score_sessions(frame(spark, ordinary + lavish * 2)).select("user_session", "score").collect())
+    assert scores["s"] < scores["1e+16"] < scores["1e+100"] < scores["1e+308"] < float("inf")
+
+
 def test_fewer_kinds_of_user_than_segments_get_one_each(spark):
     kinds = {0: [None], 1: ["view", "view"], 2: ["view", "cart", "purchase", "purchase"]}
     events = [event(0, user_id=user, event_type=event_type) for user in range(30) for event_type in kinds[user % 3]]
