@@ -4,6 +4,8 @@ Fields are declared as `variant`, which keeps each value's JSON kind: the text `
 ill-typed field does not cost the rest of the record.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ def objects(text: Column, fields: str) -> Column:
     """An array with the text's record if it is exactly one JSON object, else an empty array or null.
 
     Spark stops reading after the first value and would accept a record with debris behind it. The text is
-    therefore wrapped, and counts only if the reader gets to the mark that follows it. Take the record out
-    with `explode` or `inline`, so that the text is parsed once however many fields are used.
+    therefore wrapped in an array, and counts only if the next element is a closing mark. No text can know the name
+    of either. Take the record out with `explode` or `inline`, so that it is parsed once however many fields are used.
     """
-    wrapped = F.concat(F.lit('{"values": ['), text, F.lit('], "complete": true}'))
-    parsed = F.from_json(wrapped, f"`values` array<struct<{fields}>>, complete boolean", _STANDARD_JSON)
-    whole = F.filter(F.array(parsed), lambda read: read["complete"] & (F.size(read["values"]) == 1))
-    return F.array_compact(F.flatten(whole["values"]))
+    mark = f"m{uuid4().hex[:16]}"
+    wrapped = F.concat(F.lit(f'{{"{mark}": ['), text, F.lit(f', {{"{mark}": true}}]}}'))
+    values = F.from_json(wrapped, f"{mark} array<struct<{fields}, {mark} boolean>>", _STANDARD_JSON)[mark]
+    whole = F.filter(F.array(values), lambda read: F.get(read, 1)[mark])
+    return F.array_compact(F.transform(whole, lambda read: read[0].dropFields(mark)))
 
 
 def text(value: Column) -> Column:

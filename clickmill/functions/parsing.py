@@ -7,6 +7,7 @@ reader matches a pattern first. ASCII white space around a value is ignored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmill.functions.projection import let
 from clickmill.functions.times import span
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -16,6 +17,7 @@ _CLOCK = rf"{_HOUR}:[0-5]\d:[0-5]\d(?:\.\d++)?"
 EVENT_TIME = rf"\A\s*+({_DAY}[ T]{_CLOCK})(?: UTC|Z|[+-]{_HOUR}:[0-5]\d)?\s*+\z"
 ISO_OFFSET = rf"(?:Z|[+-]{_HOUR}(?::?[0-5]\d)?)"
 ISO_LOCAL_TIME = rf"{_DAY}[T ]{_HOUR}:[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
+ISO_BASIC_FORMAT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
 DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
@@ -26,8 +28,14 @@ def event_time(text: Column) -> Column:
 
 
 def iso_time(text: Column, offset_required: bool = True) -> Column:
-    """An ISO 8601 date and time as UTC. Where the offset may be left out, UTC is assumed."""
-    return _utc(text, rf"\A({ISO_LOCAL_TIME}){ISO_OFFSET}{'' if offset_required else '?'}\z")
+    """An ISO 8601 calendar date and time as UTC. Where the offset may be left out, UTC is assumed.
+
+    The basic format, as in `20240101T120000Z`, and a comma before the fraction are first spelt the usual way.
+    """
+    extended = F.regexp_replace(text, rf"{ISO_BASIC_FORMAT}(\d\d)", "$1-$2-$3T$4:$5:$6")
+    usual = F.replace(F.regexp_replace(extended, ISO_BASIC_FORMAT, "$1-$2-$3T$4:$5"), F.lit(","), F.lit("."))
+    pattern = rf"\A({ISO_LOCAL_TIME}){ISO_OFFSET}{'' if offset_required else '?'}\z"
+    return let(usual, lambda spelt: _utc(spelt, pattern))
 
 
 def whole_number(text: Column) -> Column:
