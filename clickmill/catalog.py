@@ -27,14 +27,19 @@ def all_queries() -> dict[str, Query]:
 
 
 def equivalent_sql(name: str) -> str | None:
-    """The SQL of this name, over views named like the data folder's tables. `{{other}}` includes another file."""
+    """The SQL of this name, over views named like the data folder's tables."""
     for area in AREAS:
         file = resources.files(f"clickmill.{area}") / "sql" / f"{name}.sql"
         if file.is_file():
-            return re.sub(r"\{\{(\w+)}}", lambda match: equivalent_sql(match[1]), file.read_text("utf-8"))
+            return with_includes(file.read_text("utf-8"))
     return None
 
 
+def with_includes(sql: str) -> str:
+    """The SQL with each `{{name}}` replaced by the file of that name."""
+    return re.sub(r"\{\{(\w+)}}", lambda match: equivalent_sql(match[1]), sql)
+
+
 def _is_query(name: str, member: object) -> bool:
     if name.startswith("_") or not inspect.isfunction(member):
         return False

@@ -14,10 +14,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.catalog import all_queries
-from clickmill.incremental import compaction, dimensions, events, refresh
+from clickmill.incremental import compaction, dimensions, erasure, events, refresh
 from clickmill.monitoring import jobs as monitoring
 from clickmill.monitoring.journal import Journal
-from clickmill.plans import build, gold, layers, publish
+from clickmill.plans import build, gold, layers, publish, release
 from clickmill.quality.checks import DataQualityError
 from clickmill.quality.jobs import check_gold, check_table
 from clickmill.session import create_session
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 JOBS: dict[str, Callable] = {
     "build": build.build_warehouse,
     "refresh": refresh.refresh_warehouse,
+    "roll-back": refresh.roll_back_load,
     "land-exports": layers.land_exports,
     "ingest-bronze": layers.ingest_bronze,
     "build-silver": layers.build_silver,
@@ -41,6 +42,7 @@ JOBS: dict[str, Callable] = {
     "build-products": gold.build_products,
     "build-facts": gold.build_facts,
     "publish": publish.publish_folder,
+    "release": release.release_gold,
     "merge-loads": events.merge_loads,
     "upsert-users": dimensions.upsert_users,
     "upsert-categories": dimensions.upsert_categories,
@@ -50,6 +52,7 @@ JOBS: dict[str, Callable] = {
     "merge-facts": events.merge_facts,
     "rekey-facts": events.rekey_facts,
     "compact": compaction.compact_table,
+    "erase-users": erasure.erase_users,
     "check-table": check_table,
     "check-gold": check_gold,
     "load-run-logs": monitoring.load_run_logs,
@@ -83,6 +86,8 @@ _PATHS = {
     "late": "the table to which late events are added",
     "corrections": "the table for the list of changed keys",
     "table": "a Parquet table",
+    "listed": "a table whose user_id column lists the users",
+    "account": "the table for what was removed where",
     "logs": "a table of log lines, or with --site a folder of log files",
     "runs": "the run table",
     "unusable": "the table for torn or incomplete lines",
@@ -95,11 +100,14 @@ _PATHS = {
 
 # The other parameters of jobs and queries.
 _OPTIONS = {
-    "load_date": {"type": date.fromisoformat, "metavar": "DATE", "help": "the day to file the load under"},
+    "load_date": {"type": date.fromisoformat, "metavar": "DATE", "help": "the day that the load is filed under"},
     "load_dates": {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+", "help": "default: all loads"},
-    "dataset": {"type": dataset_at, "help": "a folder, or catalog:DATABASE; without it nothing is published"},
+    "dataset": {"help": "a folder, or catalog:DATABASE; without it nothing is published"},
     "slack_days": {"type": int, "metavar": "N", "help": "read only stored days this near to the batch; default: all"},
     "day_column": {"metavar": "NAME", "help": "default: %(default)s"},
+    "target_mb": {"type": float, "metavar": "N", "help": "the size of a full file; default: %(default)s"},
+    "state_partitions": {"type": int, "metavar": "N", "help": "default: %(default)s"},
+    "tables": {"metavar": "PATH", "nargs": "+", "help": "Parquet tables with a user_id, from the raw drop onwards"},
     "not_null": {"metavar": "COLUMN", "nargs": "+"},
     "unique": {"metavar": "COLUMN", "nargs": "+", "help": "columns that together must not repeat"},
     "line_break": {"help": "default: any of LF, CRLF and CR"},
@@ -160,10 +168,17 @@ def _add_command(commands, name: str, function: Callable, run: Callable) -> argp
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         kind = _OPTIONS.get(parameter.name) or {"metavar": "PATH", "help": _PATHS[parameter.name]}
         command.add_argument("--" + parameter.name.replace("_", "-"), **presence, **kind)
+        if parameter.name == "dataset":
+            _add_dataset_options(command)
     command.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
     return command
 
 
+def _add_dataset_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--dataset-format", default="parquet", metavar="NAME", help="default: %(default)s")
+    command.add_argument("--dataset-option", action="append", type=_setting, metavar="NAME=VALUE", help="for its writer")
+
+
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--inbox", required=True, metavar="PATH", help="where Parquet files arrive")
     command.add_argument("--checkpoint", required=True, metavar="PATH", help="where the job keeps its place")
@@ -176,6 +191,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     journal = Journal(spark, arguments.metadata, arguments.build_id, enforce=not arguments.report_only)
     if "inbox" in arguments:
         arguments.feed = Feed(arguments.inbox, arguments.checkpoint, arguments.files_per_batch, arguments.every)
+    if getattr(arguments, "dataset", None):
+        arguments.dataset = dataset_at(arguments.dataset, arguments.dataset_format, dict(arguments.dataset_option or ()))
     outcome = arguments.function(spark, journal, **_own_values(arguments))
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
@@ -206,8 +223,9 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _own_parameters(function: Callable) -> list[inspect.Parameter]:
-    """The parameters after the session and the journal or data folder, which all jobs and queries have."""
-    return list(inspect.signature(function).parameters.values())[2:]
+    """The parameters after the session and the journal or data folder. Keyword-only ones are for Python callers."""
+    parameters = list(inspect.signature(function).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
 
 
 def _own_values(arguments: argparse.Namespace) -> dict:

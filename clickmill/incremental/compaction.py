@@ -1,34 +1,58 @@
 """Merging the small files that streams and late events leave in a date-partitioned table."""
 
-from datetime import date
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.monitoring.journal import Journal, StageRun
-from clickmill.sources import tables
+from clickmill.quality.checks import Check
+from clickmill.sources.tables import part_files, part_name
+from clickmill.sources.updates import replace_parts, settle
 
-# A day is compacted if it has at least this many files below this size.
-MIN_SMALL_FILES = 4
-SMALL_FILE_BYTES = 8 * 2**20
 
+def compact_table(
+    spark: SparkSession, journal: Journal, table: str, day_column: str = "event_date", target_mb: float = 128
+) -> StageRun:
+    """Rewrite the days that have more files than their size calls for, with the same rows.
 
-def compact_table(spark: SparkSession, journal: Journal, table: str, day_column: str = "event_date") -> StageRun:
-    """Rewrite the days that have many small files, with the same rows. No other job may write the table meanwhile."""
+    The new files replace the old ones only if each day's count and checksum agree. No other job may write the table
+    meanwhile.
+    """
     with journal.stage("compaction") as run:
-        days = fragmented_days(spark, table, day_column)
-        run.rows, run.figures["rewritten_days"] = 0, len(days)
-        if days:
-            folders = (f"{table}/{day_column}={day}" for day in days)
-            rows = spark.read.option("basePath", table).parquet(*folders, mergeSchema=True)
-            run.rows = tables.replace_days(rows, table, day_column, days)["rows"]
+        run.enforce = True
+        settle(spark, table)
+        sizes = file_counts(spark, table, day_column).withColumn("wanted", F.ceil(F.col("bytes") / (target_mb * 2**20)))
+        fragmented = sizes.where(F.col("files") > F.col("wanted")).collect()
+        wanted = {day.part: day.wanted for day in fragmented}
+        run.rows = 0
+        run.figures |= {"rewritten_days": len(wanted), "replaced_files": sum(day.files for day in fragmented)}
+        if not wanted:
+            return run
+        rows = spark.read.option("basePath", table).parquet(*(f"{table}/{part}" for part in wanted), mergeSchema=True)
+
+        def audit(staged: DataFrame) -> None:
+            before, after = _checksums(rows, day_column), _checksums(staged, day_column)
+            altered = sorted({part for part, _ in before.items() ^ after.items()})
+            run.gate(Check("same_rows", not altered, len(altered), {"altered_days": altered}))
+
+        merged = _in_files(rows, day_column, wanted)
+        run.rows = replace_parts(merged, table, wanted, cluster=False, audit=audit)["rows"]
     return run
 
 
-def fragmented_days(spark: SparkSession, table: str, day_column: str) -> list[date]:
-    """The days that are worth compacting, judged from the file listing alone."""
-    files = spark.read.format("binaryFile").load(table)
-    if day_column not in files.columns:
-        return []
-    small = files.where(F.col("length") < SMALL_FILE_BYTES).groupBy(day_column).count()
-    return tables.distinct_days(small.where(F.col("count") >= MIN_SMALL_FILES), day_column)
+def file_counts(spark: SparkSession, table: str, day_column: str) -> DataFrame:
+    """Each `part` of a table with its number of `files` and their `bytes`, from the file listing alone."""
+    listed = part_files(spark, table, day_column).groupBy("part")
+    return listed.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def _in_files(rows: DataFrame, day_column: str, wanted: dict[str, int]) -> DataFrame:
+    """Deal each day's rows out to as many tasks as it should have files. Their places spread even piles of copies."""
+    files = F.create_map(*(F.lit(value) for entry in wanted.items() for value in entry))[part_name(day_column)]
+    slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files)
+    return rows.repartition(sum(wanted.values()), F.col(day_column), slot)
+
+
+def _checksums(rows: DataFrame, day_column: str) -> dict[str, tuple]:
+    digest = F.xxhash64(F.struct(*(rows[place] for place in range(len(rows.columns)))).cast("string"))
+    days = rows.groupBy(part_name(day_column)).agg(F.struct(F.count("*"), F.sum(digest.cast("decimal(38,0)"))))
+    return dict(days.collect())

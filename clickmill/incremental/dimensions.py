@@ -1,20 +1,24 @@
 """Updates of the stored dimensions from a batch of clean events.
 
-A new version of a dimension is staged and must pass its key check before it replaces the stored one.
+A new version of a dimension is staged and must pass its key check before it replaces the stored one. The
+frequent updates, those of a refresh or a stream, rewrite only the buckets in which a row changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schemas
+from clickmill.incremental.changes import swap_keyed_rows
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators import history
 from clickmill.operators.dimensions import upserted_categories, upserted_users
+from clickmill.operators.joins import maybe_among
 from clickmill.plans.layout import GOLD_TABLES
 from clickmill.quality.checks import check_primary_key
-from clickmill.sources.scratch import scratch_folder
-from clickmill.sources.tables import read_table, write_table
-from clickmill.sources.updates import append_once, open_for_update, rewriting
+from clickmill.sources.buckets import Buckets
+from clickmill.sources.scratch import materialise, scratch_folder
+from clickmill.sources.tables import read_if_present, read_table
+from clickmill.sources.updates import Audit, append_once, open_for_update, replace_table
 
 ACTIONS = ("inserted", "updated", "unchanged")
 
@@ -27,9 +31,7 @@ def upsert_users(
     `events` may also be the fact table, which restores the users that its foreign keys miss.
     """
     with journal.stage("upsert_users") as run:
-        stored = open_for_update(spark, users, schemas.USERS)
-        sightings = read_table(spark, events, schemas.SIGHTINGS)
-        _store_upsert(run, "dim_users", upserted_users(stored, sightings), users, actions)
+        add_sightings(run, read_table(spark, events, schemas.SIGHTINGS), users, actions)
     return run
 
 
@@ -40,7 +42,8 @@ def upsert_categories(
     with journal.stage("upsert_categories") as run:
         stored = open_for_update(spark, categories, schemas.CATEGORIES)
         batch = read_table(spark, events, schemas.SILVER)
-        _store_upsert(run, "dim_categories", upserted_categories(stored, batch), categories, actions)
+        upserted = _record_actions(run, upserted_categories(stored, batch), actions)
+        store_dimension(run, "dim_categories", upserted, categories)
     return run
 
 
@@ -76,22 +79,43 @@ def repair_products(spark: SparkSession, journal: Journal, products: str) -> Sta
     return run
 
 
+def add_sightings(run: StageRun, sightings: DataFrame, path: str, actions: str | None = None) -> None:
+    """The work of `upsert_users`. Only the stored users near the batch are read, unless all `actions` are wanted."""
+    table = Buckets.open(sightings.sparkSession, path, "user_id")
+    if actions:
+        stored = read_if_present(table.spark, path, schemas.USERS)
+    else:
+        stored = maybe_among(table.read(schemas.USERS, table.parts_for(sightings)), sightings, ["user_id"])
+    update_dimension(run, "dim_users", table, stored, _record_actions(run, upserted_users(stored, sightings), actions))
+
+
+def redo_products(table: Buckets, events: DataFrame, since: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored versions of the products in `since`, with a few others, and what their `events` make of these."""
+    stored = materialise(maybe_among(table.read(schemas.PRODUCTS, table.parts_for(since)), since, ["product_id"]))
+    return stored, history.rebuild_history_since(stored, events, since)
+
+
 def store_dimension(run: StageRun, name: str, rows: DataFrame, path: str) -> None:
-    """Replace the stored dimension `name` by rows computed from it, if their key holds."""
-    table = GOLD_TABLES[name]
-    with rewriting(rows, path, table.schema) as staged:
-        key_check = check_primary_key(staged, table.key)
-        run.gate(key_check)
-    run.rows = key_check.figures["total_rows"]
+    """Replace the whole stored dimension `name` by rows computed from it, if their key holds."""
+    run.rows = replace_table(rows.select(*GOLD_TABLES[name].schema.names), path, audit=_key_gate(run, name))["rows"]
+
+
+def update_dimension(run: StageRun, name: str, table: Buckets, outdated: DataFrame, fresh: DataFrame) -> None:
+    """Swap some rows of the stored dimension `name` for fresh ones, if the key holds in their buckets."""
+    run.rows = swap_keyed_rows(outdated, fresh, table, _key_gate(run, name))
+
+
+def _key_gate(run: StageRun, name: str) -> Audit:
+    return lambda staged: run.gate(check_primary_key(staged, GOLD_TABLES[name].key))
 
 
-def _store_upsert(run: StageRun, name: str, rows: DataFrame, path: str, actions: str | None) -> None:
-    """Store a dimension whose rows carry an `action`, and count the actions into the run's figures."""
+def _record_actions(run: StageRun, rows: DataFrame, actions: str | None) -> DataFrame:
+    """Store rows that carry an `action`, count the actions into the run's figures, and return the rows without."""
     spark = rows.sparkSession
-    actions = actions or scratch_folder(spark, "actions")
-    counts = write_table(rows, actions, **{each: F.count_if(F.col("action") == each) for each in ACTIONS})
+    actions = actions or f"{scratch_folder(spark, 'upsert')}/actions"
+    counts = replace_table(rows, actions, **{each: F.count_if(F.col("action") == each) for each in ACTIONS})
     run.figures.update({each: counts[each] for each in ACTIONS})
-    store_dimension(run, name, read_table(spark, actions, GOLD_TABLES[name].schema), path)
+    return read_table(spark, actions, rows.drop("action").schema)
 
 
 def _fingerprint(batch: DataFrame) -> str:

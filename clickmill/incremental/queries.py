@@ -3,15 +3,22 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.incremental import dimensions, events
-from clickmill.incremental.refresh import refresh_warehouse
+from clickmill.incremental.erasure import ACCOUNT, erase_users
+from clickmill.incremental.refresh import refresh_warehouse, roll_back_load
 from clickmill.monitoring.journal import Journal
+from clickmill.plans.build import build_warehouse
 from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import scratch_warehouse
-from clickmill.plans.queries import LOAD_DATE
-from clickmill.sources.tables import load, read_table, table_path, write_table
+from clickmill.plans.queries import LOAD_DATE, published_star
+from clickmill.sources.datasets import FolderDataset
+from clickmill.sources.tables import load, read_if_present, read_table, table_path, write_table
+
+FAULTY_LOAD = date(2024, 4, 28)
+FIRST_ERASED_DAY, LAST_ERASED_DAY = date(2024, 1, 8), date(2024, 1, 14)
 
 
 def bronze_add_load(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
@@ -102,8 +109,46 @@ def fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
-    """The facts after two daily runs: one with all of Bronze's rows, and one with the raw drop that followed."""
+    """The facts after two daily runs: one with all of Bronze's rows, and one with the raw drop that followed.
+
+    Failed checks are reported but stop nothing.
+    """
     warehouse, _ = scratch_warehouse(spark)
     for name, day in {"bronze_events": load_date - timedelta(days=1), "landed_events": load_date}.items():
-        refresh_warehouse(spark, Journal(spark, warehouse.metadata), table_path(data_dir, name), warehouse.root, day)
-    return read_table(spark, warehouse.facts, schemas.FACTS)
+        journal = Journal(spark, warehouse.metadata, enforce=False)
+        refresh_warehouse(spark, journal, table_path(data_dir, name), warehouse.root, day)
+    return read_if_present(spark, warehouse.facts, schemas.FACTS)
+
+
+def load_rollback(spark: SparkSession, data_dir: str, load_date: date = FAULTY_LOAD) -> DataFrame:
+    """The published facts with their dimensions, after one load was withdrawn from a warehouse built on Bronze.
+
+    Failed checks are reported but stop nothing.
+    """
+    warehouse, journal = scratch_warehouse(spark, enforce=False)
+    dataset = FolderDataset(f"{warehouse.root}/published")
+    write_table(load(spark, data_dir, "bronze_events"), warehouse.bronze, partition_by="ingestion_date")
+    build_warehouse(spark, journal, f"{warehouse.root}/raw", warehouse.root, dataset)
+    roll_back_load(spark, Journal(spark, warehouse.metadata, enforce=False), warehouse.root, load_date, dataset)
+    return published_star(spark, dataset, "valid_to", "is_current")
+
+
+def user_erasure(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_ERASED_DAY, last_day: date = LAST_ERASED_DAY
+) -> DataFrame:
+    """The account, per table and date, of erasing from every layer the users who were first seen on some days."""
+    warehouse, journal = scratch_warehouse(spark)
+    listed, account = f"{warehouse.root}/listed", f"{warehouse.root}/account"
+    layers = {
+        "landed_events": None,
+        "bronze_events": "ingestion_date",
+        "silver_events": "event_date",
+        "gold_facts": "event_date",
+        "gold_users": None,
+    }
+    for name, day_column in layers.items():
+        write_table(load(spark, data_dir, name), f"{warehouse.root}/{name}", day_column)
+    write_table(load(spark, data_dir, "gold_users").where(F.col("first_event_date").between(first_day, last_day)), listed)
+    erase_users(spark, journal, listed, [f"{warehouse.root}/{name}" for name in layers], account)
+    name = F.substring_index("table_path", "/", -1).alias("table_name")
+    return read_table(spark, account, ACCOUNT).select(name, "*").drop("table_path")

@@ -1,101 +1,217 @@
-"""The daily run: add one raw drop to a warehouse, for the cost of the days that its events touch.
+"""The daily run, which adds one raw drop to a warehouse, and its reverse, which withdraws one.
 
-Silver, the users, the product history and the facts end up as a full build would make them. Every step works
-from the whole load and not from what was new in it, so any step can be repeated after a failure. If a failed run
-is not resumed, the next one takes its load along.
+Both end with the tables that a full build would make, behind the same gates. Both first store the backlog: the events
+that Silver really gains or loses. Gold is then redone only as far as those reach, and only days whose facts change
+are rewritten and published. Every step can be repeated after a failure.
+
+A refresh takes along the backlog of an abandoned one. If some other job left Gold behind Silver, nothing tells how
+far, and so the warehouse is rebuilt from Bronze.
 """
 
+import logging
 from datetime import date
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schemas
-from clickmill.incremental.dimensions import store_dimension, upsert_categories, upsert_users
-from clickmill.incremental.events import add_missing_events
+from clickmill.incremental.dimensions import redo_products, store_dimension, update_dimension, upsert_users
+from clickmill.incremental.events import missing_events
 from clickmill.monitoring.journal import Journal, StageRun
+from clickmill.operators import dimensions
 from clickmill.operators.cleaning import complete_events
 from clickmill.operators.facts import make_facts
-from clickmill.operators.history import earliest_times, events_since, rebuild_history_since
-from clickmill.plans.build import run_steps
+from clickmill.operators.history import earliest_times, events_since, gained_spans
+from clickmill.operators.joins import among, maybe_among, missing_rows, not_in
+from clickmill.operators.temporal import version_at
+from clickmill.plans.build import Steps, rebuild_steps, run_steps
 from clickmill.plans.gold import fact_measures, record_facts
 from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import Warehouse
+from clickmill.plans.notes import BUILD, Notes
 from clickmill.plans.publish import publish
 from clickmill.quality.checks import check_row_count
+from clickmill.quality.jobs import check_gold
 from clickmill.sources import tables
+from clickmill.sources.buckets import Buckets
 from clickmill.sources.datasets import Dataset
-from clickmill.sources.files import Files, unique_stamp
-from clickmill.sources.updates import open_for_update
+from clickmill.sources.days import day_parts, distinct_days, first_day, read_days, read_since
+from clickmill.sources.scratch import materialise, materialise_measured
+from clickmill.sources.updates import open_for_update, replace_parts, replace_table, settle
+
+log = logging.getLogger(__name__)
 
-_FINISHED = "finished"
+# Kinds of notes: a load is being added, or withdrawn; the stored backlog belongs to that; days have stale facts.
+_LOAD, _WITHDRAWAL, _BACKLOG, _STALE_DAYS = "load", "withdrawal", "backlog", "stale_days"
 
 
 def refresh_warehouse(
     spark: SparkSession, journal: Journal, raw: str, warehouse: str, load_date: date, dataset: Dataset | None = None
 ) -> None:
-    """Add a raw drop to the warehouse, late and resent events included, and publish the result.
+    """Add a raw drop to the warehouse, late and resent events included, check the result and publish it.
+
+    A refresh only ever adds events. To redo a faulty load, roll it back first.
+    """
+    paths = Warehouse(warehouse)
+    notes = Notes(spark, paths.notes)
+    steps = {
+        "refresh_silver": lambda: _add_to_silver(spark, journal, paths, load_date),
+        "upsert_users": lambda: upsert_users(spark, journal, paths.backlog, paths.users),
+        "refresh_categories": lambda: _add_categories(spark, journal, paths),
+        **_history_and_fact_steps(spark, journal, paths),
+    }
+    if _is_in_doubt(spark, paths) or notes.unfinished(_WITHDRAWAL):
+        steps = _rebuild(spark, journal, paths)
+    ingestion = {"ingestion": lambda: ingest_bronze(spark, journal, raw, paths.bronze, load_date)}
+    run_steps(journal, {**ingestion, **steps, **_closing_steps(spark, journal, paths, dataset)})
+
+
+def roll_back_load(
+    spark: SparkSession, journal: Journal, warehouse: str, load_date: date, dataset: Dataset | None = None
+) -> None:
+    """Withdraw the load of a date from every layer, as if it had never arrived, and publish the result.
 
-    A refresh only ever adds events. To take those of a faulty load back, redo that load and run a full build.
+    Its events stay only where another load holds them too. Withdrawing an absent load changes nothing.
     """
     paths = Warehouse(warehouse)
+    notes = Notes(spark, paths.notes)
     steps = {
-        "ingestion": lambda: ingest_bronze(spark, journal, raw, paths.bronze, load_date),
-        "refresh_silver": lambda: _refresh_silver(spark, journal, paths, load_date),
-        "upsert_users": lambda: upsert_users(spark, journal, paths.last_load, paths.users),
-        "upsert_categories": lambda: upsert_categories(spark, journal, paths.last_load, paths.categories),
+        "withdraw_events": lambda: _take_from_silver(spark, journal, paths),
+        "withdraw_users": lambda: _withdraw_users(spark, journal, paths),
+        "withdraw_categories": lambda: _withdraw_categories(spark, journal, paths),
+        **_history_and_fact_steps(spark, journal, paths),
+    }
+    if _is_in_doubt(spark, paths) or notes.unfinished(_LOAD) or set(notes.unfinished(_WITHDRAWAL)) - {str(load_date)}:
+        steps = _rebuild(spark, journal, paths)
+    withdrawal = {"withdraw_load": lambda: _take_from_bronze(spark, journal, paths, load_date)}
+    run_steps(journal, {**withdrawal, **steps, **_closing_steps(spark, journal, paths, dataset)})
+
+
+def _is_in_doubt(spark: SparkSession, paths: Warehouse) -> bool:
+    """Whether a build stopped midway, or Silver was made by jobs that leave no notes."""
+    notes = Notes(spark, paths.notes)
+    return bool(notes.unfinished(BUILD)) if notes.exist() else tables.has_data(spark, paths.silver)
+
+
+def _rebuild(spark: SparkSession, journal: Journal, paths: Warehouse) -> Steps:
+    log.warning("Gold may lag behind Silver in %s, so both are rebuilt from Bronze", paths.root)
+    Notes(spark, paths.notes).leave(BUILD)
+    return rebuild_steps(spark, journal, paths)
+
+
+def _history_and_fact_steps(spark: SparkSession, journal: Journal, paths: Warehouse) -> Steps:
+    return {
         "refresh_products": lambda: _refresh_products(spark, journal, paths),
         "refresh_facts": lambda: _refresh_facts(spark, journal, paths),
+    }
+
+
+def _closing_steps(spark: SparkSession, journal: Journal, paths: Warehouse, dataset: Dataset | None) -> Steps:
+    return {
+        "check_gold": lambda: check_gold(spark, journal, paths.gold_folder, paths.silver),
         "publish": lambda: publish(spark, journal, paths.gold, dataset),
     }
-    run_steps(journal, steps)
 
 
-def _refresh_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> StageRun:
+def _add_to_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> StageRun:
     with journal.stage("refresh_silver") as run:
-        _leave_note(spark, paths, load_date.isoformat())
-        bronze = tables.read_as_stored(spark, paths.bronze, schemas.BRONZE)
-        load = bronze.where(F.col("ingestion_date").isin(_unfinished_loads(spark, paths)))
-        run.gate(check_row_count(tables.write_table(complete_events(load), paths.last_load)["rows"]))
-        events = tables.read_table(spark, paths.last_load, schemas.SILVER)
-        run.rows = add_missing_events(events, paths.silver, slack_days=0)
+        notes = Notes(spark, paths.notes)
+        notes.leave(_LOAD, str(load_date))
+        loads = {f"ingestion_date={day}" for day in notes.unfinished(_LOAD)}
+        raw = tables.read_parts(spark, paths.bronze, schemas.BRONZE, loads)
+        events, seen = materialise_measured(complete_events(raw), count=F.count("*"))
+        run.gate(check_row_count(seen["count"]))
+        new = materialise(missing_events(events, paths.silver, slack_days=0))
+        replace_table(new.union(_backlog(spark, paths)).distinct() if notes.unfinished(_BACKLOG) else new, paths.backlog)
+        notes.leave(_BACKLOG)
+        run.rows = tables.append_rows(new, paths.silver, "event_date")["rows"]
     return run
 
 
-def _refresh_products(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
-    with journal.stage("refresh_products") as run:
-        recent, since = _reach_of_load(spark, paths)
-        rebuilt = rebuild_history_since(open_for_update(spark, paths.products, schemas.PRODUCTS), recent, since)
-        store_dimension(run, "dim_products_scd2", rebuilt, paths.products)
+def _add_categories(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+    """As in a build, an id that is null or has several codes fails the gate."""
+    with journal.stage("refresh_categories") as run:
+        pair = "category_id", "category_code"
+        stored = open_for_update(spark, paths.categories, schemas.CATEGORIES)
+        pairs = stored.select(*pair).union(_backlog(spark, paths).select(*pair))
+        store_dimension(run, "dim_categories", dimensions.categories(pairs), paths.categories)
     return run
 
 
-def _refresh_facts(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
-    """Redo the days that have new events, or events whose product version a late event may have changed."""
-    with journal.stage("refresh_facts") as run:
-        recent, since = _reach_of_load(spark, paths)
-        days = tables.distinct_days(events_since(recent, since), "event_date")
-        history = tables.read_table(spark, paths.products, schemas.PRODUCTS)
-        facts = make_facts(recent.where(F.col("event_date").isin(days)), history)
-        record_facts(run, tables.replace_days(facts, paths.facts, "event_date", days, cluster=False, **fact_measures()))
-        run.figures["rewritten_days"] = len(days)
-        _leave_note(spark, paths, _FINISHED)
+def _take_from_bronze(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> StageRun:
+    """The events that no other load holds are stored as the backlog before the load goes."""
+    with journal.stage("withdraw_load") as run:
+        notes, part = Notes(spark, paths.notes), f"ingestion_date={load_date}"
+        notes.leave(_WITHDRAWAL, str(load_date))
+        bronze, in_load = open_for_update(spark, paths.bronze, schemas.BRONZE), F.col("ingestion_date") == load_date
+        run.rows = bronze.where(in_load).count()
+        if not notes.unfinished(_BACKLOG):
+            events = materialise(complete_events(bronze.where(in_load)))
+            elsewhere = maybe_among(complete_events(bronze.where(~in_load)), events, schemas.CRITICAL_EVENT_COLUMNS)
+            replace_table(missing_rows(events, elsewhere), paths.backlog)
+            notes.leave(_BACKLOG)
+        if part in tables.parts_of(spark, paths.bronze):
+            replace_parts(tables.empty_table(spark, schemas.BRONZE), paths.bronze, [part])
+    return run
+
+
+def _take_from_silver(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+    with journal.stage("withdraw_events") as run:
+        settle(spark, paths.silver)
+        lost = _backlog(spark, paths)
+        if parts := day_parts("event_date", distinct_days(lost, "event_date")):
+            stored = tables.read_parts(spark, paths.silver, schemas.SILVER, parts)
+            replace_parts(not_in(stored, lost, schemas.EVENT_COLUMNS), paths.silver, parts)
+        run.rows, run.figures["rewritten_days"] = lost.count(), len(parts)
     return run
 
 
-def _reach_of_load(spark: SparkSession, paths: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Silver from the first day in the last load on, and the time of each product's first event in that load."""
-    since = earliest_times(tables.read_table(spark, paths.last_load, schemas.SILVER))
-    first_day = tables.first_day(since, "since")
-    return tables.read_since(spark, paths.silver, schemas.SILVER, "event_date", first_day), since
+def _withdraw_users(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+    """Users who were first seen in a withdrawn event get their next sighting, or go."""
+    with journal.stage("withdraw_users") as run:
+        table = Buckets.open(spark, paths.users, "user_id")
+        lost = _backlog(spark, paths).select("user_id", F.col("event_time").alias("first_event_ts"))
+        outdated = materialise(among(table.read(schemas.USERS, table.parts_for(lost)), lost, lost.columns))
+        later = read_since(spark, paths.silver, schemas.SILVER, first_day(outdated, "first_event_ts"))
+        update_dimension(run, "dim_users", table, outdated, dimensions.users(among(later, outdated, ["user_id"])))
+    return run
 
 
-def _leave_note(spark: SparkSession, paths: Warehouse, note: str) -> None:
-    """Note that the load of a date was begun, or that all loads begun so far are finished."""
-    Files(spark, paths.root).create_text(f"{paths.refresh_notes}/{unique_stamp()}.{note}", "")
+def _withdraw_categories(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+    """Any event of any day can keep a category alive, so two columns of all of Silver are read."""
+    with journal.stage("withdraw_categories") as run:
+        remaining = dimensions.categories(tables.read_table(spark, paths.silver, schemas.SILVER))
+        store_dimension(run, "dim_categories", remaining, paths.categories)
+    return run
+
+
+def _refresh_products(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+    """Before the history changes, the days on which events pass to another version are noted."""
+    with journal.stage("refresh_products") as run:
+        table, since = Buckets.open(spark, paths.products, "product_id"), earliest_times(_backlog(spark, paths))
+        recent = read_since(spark, paths.silver, schemas.SILVER, first_day(since, "since"))
+        reached = materialise(events_since(recent.drop("user_id", "user_session", "event_type", "category_code"), since))
+        outdated, fresh = map(materialise, redo_products(table, reached, since))
+        moved = version_at(reached, gained_spans(outdated, fresh), "product_sk").dropna(subset="product_sk")
+        Notes(spark, paths.notes).leave(_STALE_DAYS, distinct_days(moved, "event_date"))
+        update_dimension(run, "dim_products_scd2", table, outdated, fresh)
+    return run
+
+
+def _refresh_facts(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+    """Redo the days that gained or lost events, or on which an event's product version changed."""
+    with journal.stage("refresh_facts") as run:
+        notes = Notes(spark, paths.notes)
+        days = set(distinct_days(_backlog(spark, paths), "event_date")).union(*notes.unfinished(_STALE_DAYS))
+        run.rows, run.figures["rewritten_days"] = 0, len(days)
+        if days:
+            events = read_days(spark, paths.silver, schemas.SILVER, "event_date", days)
+            history = maybe_among(tables.read_table(spark, paths.products, schemas.PRODUCTS), events, ["product_id"])
+            facts, parts = make_facts(events, history), day_parts("event_date", days)
+            record_facts(run, replace_parts(facts, paths.facts, parts, cluster=False, **fact_measures()))
+        notes.finish()
+    return run
 
 
-def _unfinished_loads(spark: SparkSession, paths: Warehouse) -> set[date]:
-    notes = (name.partition(".")[2] for name in reversed(Files(spark, paths.root).names(paths.refresh_notes)))
-    return {date.fromisoformat(note) for note in takewhile(lambda note: note != _FINISHED, notes)}
+def _backlog(spark: SparkSession, paths: Warehouse) -> DataFrame:
+    return open_for_update(spark, paths.backlog, schemas.SILVER)

@@ -6,7 +6,8 @@ from clickmill import schemas
 from clickmill.monitoring import reports, run_logs
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.sources.scratch import materialise
-from clickmill.sources.tables import read_table, write_table
+from clickmill.sources.tables import read_table
+from clickmill.sources.updates import replace_table
 
 
 def load_run_logs(
@@ -19,9 +20,9 @@ def load_run_logs(
     with journal.stage("load_run_logs") as run:
         lines = run_logs.read_log_files(spark, logs, site) if site else read_table(spark, logs, schemas.LOG_LINES)
         parsed = materialise(run_logs.parse_lines(lines))
-        run.rows = write_table(run_logs.runs(parsed), runs)["rows"]
+        run.rows = replace_table(run_logs.runs(parsed), runs)["rows"]
         set_aside = parsed.where(~parsed.usable).select(*lines.columns)
-        run.figures["unusable_lines"] = write_table(set_aside, unusable)["rows"]
+        run.figures["unusable_lines"] = replace_table(set_aside, unusable)["rows"]
     return run
 
 
@@ -34,5 +35,5 @@ def load_reports(
     """
     with journal.stage("load_reports") as run:
         bodies = reports.read_report_files(spark, saved) if from_files else read_table(spark, saved, schemas.REPORTS)
-        run.rows = write_table(reports.check_results(bodies), results)["rows"]
+        run.rows = replace_table(reports.check_results(bodies), results)["rows"]
     return run

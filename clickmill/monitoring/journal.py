@@ -106,7 +106,7 @@ class Journal:
             "stage": stage,
             "build_id": self.build_id,
             "generated_at": datetime.now(UTC).isoformat(),
-            "overall_passed": all(check.passed for check in checks),
+            "overall_passed": all(check.passed or check.advisory for check in checks),
             "figures": figures or {},
             "checks": entries,
         }

@@ -9,6 +9,7 @@ from clickmill.functions import parsing
 from clickmill.functions.projection import computed_once
 from clickmill.functions.shop import UNKNOWN
 from clickmill.functions.times import as_utc, day_of
+from clickmill.sources.tables import clustered
 
 READERS = {
     "event_time": parsing.event_time,
@@ -21,6 +22,17 @@ READERS = {
 # Events often lack these, and are too valuable to drop for it.
 FILLED_COLUMNS = ("brand", "category_code")
 
+_SAMPLES_PER_TASK = 50
+
+
+def as_text(raw: DataFrame) -> DataFrame:
+    """Raw rows with their event columns as text, from which cleaning reads every digit and microsecond back."""
+
+    def zoneless(name: str) -> Column:
+        return as_utc(F.col(name)) if isinstance(raw.schema[name].dataType, TimestampType) else F.col(name)
+
+    return raw.withColumns({name: zoneless(name).cast("string") for name in schemas.EVENT_COLUMNS if name in raw.columns})
+
 
 def typed_value(raw: DataFrame, name: str) -> Column:
     """A raw column read as its proper type; null where it is unreadable. It may be stored as text or typed."""
@@ -63,6 +75,26 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return complete_events(raw).distinct()
 
 
+def clean_events_by_day(raw: DataFrame, task_rows: int = 2_000_000) -> DataFrame:
+    """`clean_events`, clustered for a write by day in the same shuffle that removes the repeats.
+
+    The shuffle is on the day and a hash of the event, in as many slots as a sample says the day needs for tasks of
+    `task_rows`. Copies cannot be thinned before such a shuffle, so if the sample finds a pile of them that would fill
+    a task, they are removed in a shuffle of their own. The sample decides only the plan.
+    """
+    identity, slots = F.xxhash64(*schemas.CRITICAL_EVENT_COLUMNS), F.lit(1)
+    if raw.count() > task_rows:
+        sample = complete_events(raw.sample(min(_SAMPLES_PER_TASK / task_rows, 1.0), seed=0))
+        copies = sample.groupBy(F.unix_date("event_date").alias("day"), identity).count()
+        days = copies.groupBy("day").agg(F.ceil(F.sum("count") / _SAMPLES_PER_TASK), F.max("count")).collect()
+        if any(most_copies >= _SAMPLES_PER_TASK for _, _, most_copies in days):
+            return clustered(clean_events(raw), "event_date")
+        by_day = F.create_map(*(F.lit(number) for day, tasks, _ in days for number in (day, tasks)))
+        slots = F.coalesce(by_day.cast("map<int, int>")[F.unix_date("event_date")], slots)
+    dealt = complete_events(raw).withColumn("_slot", F.pmod(identity, slots)).repartition("event_date", "_slot")
+    return dealt.distinct().drop("_slot")
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, untouched, with `reasons` such as `user_id:null`."""
     faults = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.keys import version_key
 from clickmill.functions.times import moment
-from clickmill.operators.joins import look_up, stack
+from clickmill.operators.joins import look_up, maybe_among, stack
 from clickmill.operators.ordered import KeyOrder, Running, Scan, following, previous, running_total
 from clickmill.sources.scratch import materialise, materialise_measured
 
@@ -103,7 +103,8 @@ def earliest_times(events: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
 
 def events_since(events: DataFrame, since: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
     """The events of the entities in `since`, from each one's time on."""
-    return events.join(since, entity.key).where(F.col(entity.time) >= F.col("since")).select(*events.columns)
+    timed = maybe_among(events, since, [entity.key]).join(since, entity.key)
+    return timed.where(F.col(entity.time) >= F.col("since")).select(*events.columns)
 
 
 def rebuild_history_since(
@@ -111,12 +112,20 @@ def rebuild_history_since(
 ) -> DataFrame:
     """The history with some entities built anew from a time on; their earlier versions keep their starts.
 
-    `since` gives that time per entity, as `earliest_times` does. `events` must hold all their events from then.
+    `since` gives that time per entity, as `earliest_times` does. `events` must be exactly their `events_since`.
     """
     is_settled = F.col("since").isNull() | (F.col("valid_from") < F.col("since"))
     settled = history.join(since, entity.key, "left").where(is_settled)
     marked = settled.select(*history.columns, F.col("since").isNotNull().alias("affected"))
-    return _restated(marked, events_since(events, since, entity), _joint_order(history, events, entity), entity)
+    return _restated(marked, events, _joint_order(history, events, entity), entity)
+
+
+def gained_spans(before: DataFrame, after: DataFrame, entity: Entity = PRODUCT) -> DataFrame:
+    """The stretches of time that versions cover `after` a change but not `before`: there events change their key."""
+    old_end, end = F.col("old.valid_to"), F.col("valid_to")
+    compared = after.join(before.select(entity.surrogate, F.struct(end).alias("old")), entity.surrogate, "left")
+    has_gained = F.col("old").isNull() | (end > old_end) | (end.isNull() & old_end.isNotNull())
+    return compared.where(has_gained).withColumn("valid_from", F.coalesce(old_end, "valid_from")).drop("old")
 
 
 def rechain_history(history: DataFrame, entity: Entity = PRODUCT) -> DataFrame:

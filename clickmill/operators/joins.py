@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The Bloom filter of `maybe_among` has at most this many words of 64 bits, which bounds its broadcast. Three bits a
+# key let about one stranger in a hundred pass at ten million keys, and more beyond that.
+_FILTER_WORDS = 1 << 21
+
 
 def look_up(rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, in which a key may be hot, to an aggregate that has one row per key.
@@ -26,6 +30,26 @@ def regrouped(joined: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     return joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates).select("_keys.*", "*").drop("_keys")
 
 
+def maybe_among(rows: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal a row of a batch in `columns`, and a few others. `rows` is not shuffled.
+
+    Use it to thin a large stored table before an exact join with the batch. The columns' types must agree.
+    """
+    digest = F.xxhash64(*columns)
+    word = F.pmod(digest, _FILTER_WORDS)
+    places = (F.shiftrightunsigned(digest, skip).bitwiseAND(63).cast("int") for skip in (40, 46, 52))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def among(rows: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exactly the rows that equal a row of a batch in `columns`, none of them null. Few others enter a shuffle."""
+    keys = batch.select(*columns).distinct()
+    return look_up(maybe_among(rows, batch, columns), keys, columns, "left_semi").select(*rows.columns)
+
+
 def not_in(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that no stored row equals in `columns`, with null equal to null.
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickmill.session import setting
+from clickmill.functions.projection import computed_once
 from clickmill.sources.scratch import materialise
 
 # The setting for the size up to which a key never counts as hot.
@@ -150,6 +150,8 @@ class KeyOrder:
             return work(rows.repartition(*self.keys), self._scan_whole_keys)
         hot_keys = F.broadcast(self._cuts.select("_key"))
         hot, ordinary = (rows.join(hot_keys, self._same_key(), how) for how in ("left_semi", "left_anti"))
+        # Spark will not split a skewed join that a grouping relies on. Keys made anew hide where they came from.
+        hot = hot.select(computed_once(F.struct(*self.keys)), *(name for name in rows.columns if name not in self.keys))
         of_ordinary = work(ordinary.repartition(*self.keys), self._scan_whole_keys)
         return of_ordinary.unionByName(work(hot, self._scan_stored))
 
@@ -172,9 +174,8 @@ class KeyOrder:
         )
 
     def _scan_stored(self, rows: DataFrame, ties: Sequence[str] = (), **columns: Running) -> DataFrame:
-        """Store rows before they are read twice. If they come from a join on the keys, that must be split too."""
-        with setting(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
-            return self.scan(materialise(rows), ties, **columns)
+        """Store rows before they are read twice."""
+        return self.scan(materialise(rows), ties, **columns)
 
     def _carries(self, sliced: DataFrame, order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
         """One row for every slice, also an empty one, with what it receives from the others."""

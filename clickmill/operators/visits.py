@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.shop import is_a, revenue
 from clickmill.functions.times import slot_number
+from clickmill.operators.joins import look_up, maybe_among
 
 MAX_PAUSE = timedelta(minutes=30)
 
@@ -24,7 +25,7 @@ def visit_pieces(events: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFra
 
 
 def join_pieces(pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """One row per visit, from the pieces of any number of batches.
+    """One row per visit, from the pieces of a batch and any earlier visits, which join like pieces.
 
     A batch gives even the busiest crawler only one piece per slot, so a plain window per user is safe.
     """
@@ -43,9 +44,9 @@ def join_pieces(pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFram
     )
 
 
-def first_times_to_redo(visits: DataFrame, pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """Each user of some new pieces with `since`, the time before which none of their visits can change."""
-    earliest = pieces.groupBy("user_id").agg(F.min("started_at").alias("since"))
-    is_reached = F.col("ended_at") + F.lit(max_pause) >= F.col("since")
-    moved_back = F.least("since", F.when(is_reached, F.col("started_at")))
-    return earliest.join(visits, "user_id", "left").groupBy("user_id").agg(F.min(moved_back).alias("since"))
+def within_reach(visits: DataFrame, pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """The visits that lie within a pause of the span of their user's new pieces: all that these can change."""
+    pause = F.lit(max_pause)
+    spans = pieces.groupBy("user_id").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
+    is_reached = (F.col("ended_at") + pause >= F.col("since")) & (F.col("started_at") - pause <= F.col("until"))
+    return look_up(maybe_among(visits, pieces, ["user_id"]), spans, "user_id").where(is_reached).select(*visits.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.plans import gold, layers
 from clickmill.plans.layout import Warehouse
+from clickmill.plans.notes import BUILD, Notes
 from clickmill.plans.publish import publish
 from clickmill.sources.datasets import Dataset
 
@@ -40,15 +41,32 @@ def build_steps(
     load_date: date | None = None,
 ) -> Steps:
     """The build's jobs by name, in the order in which they depend on each other."""
-    silver = warehouse.silver
     return {
         "ingestion": lambda: layers.ingest_bronze(spark, journal, raw, warehouse.bronze, load_date),
-        "cleaning": lambda: layers.build_silver(spark, journal, warehouse.bronze, silver),
+        **rebuild_steps(spark, journal, warehouse),
+        "publish": lambda: publish(spark, journal, warehouse.gold, dataset),
+    }
+
+
+def rebuild_steps(spark: SparkSession, journal: Journal, warehouse: Warehouse) -> Steps:
+    """The jobs from Bronze to Gold. From the first until the last has ended, a note says that Gold lags behind."""
+    silver, notes = warehouse.silver, Notes(spark, warehouse.notes)
+
+    def begin_with_silver() -> StageRun:
+        notes.leave(BUILD)
+        return layers.build_silver(spark, journal, warehouse.bronze, silver)
+
+    def end_with_facts() -> StageRun:
+        run = gold.build_facts(spark, journal, silver, warehouse.products, warehouse.facts)
+        notes.finish()
+        return run
+
+    return {
+        "cleaning": begin_with_silver,
         "dim_users": lambda: gold.build_users(spark, journal, silver, warehouse.users),
         "dim_categories": lambda: gold.build_categories(spark, journal, silver, warehouse.categories),
         "dim_products_scd2": lambda: gold.build_products(spark, journal, silver, warehouse.products),
-        "fact_events": lambda: gold.build_facts(spark, journal, silver, warehouse.products, warehouse.facts),
-        "publish": lambda: publish(spark, journal, warehouse.gold, dataset),
+        "fact_events": end_with_facts,
     }
 
 

@@ -1,37 +1,32 @@
 """A restart drill: stop a build in the middle of a write, as a lost cluster would, and run it again."""
 
-from contextlib import suppress
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill import schemas
-from clickmill.functions.shop import is_a
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators.facts import make_facts
 from clickmill.plans.build import Steps, run_steps
+from clickmill.plans.gold import build_facts
 from clickmill.plans.layout import Warehouse
-from clickmill.sources.tables import read_table, write_table
 
 STOP_MESSAGE = "stopped for a restart drill"
 
 
 def stop_inside_fact_stage(journal: Journal, steps: Steps, warehouse: Warehouse) -> None:
-    """Run a build up to the fact stage and abort that. `run_steps` with the same journal then finishes it."""
-    with suppress(InterruptedError):
-        run_steps(journal, {**steps, "fact_events": lambda: _abort_fact_stage(journal, warehouse)})
-
-
-def _abort_fact_stage(journal: Journal, warehouse: Warehouse) -> StageRun:
-    """Start writing the facts and have the writing tasks fail at their first purchase."""
-    with journal.stage("fact_events"):
-        history = read_table(journal.spark, warehouse.products, schemas.PRODUCTS)
-        facts = make_facts(read_table(journal.spark, warehouse.silver, schemas.SILVER), history)
-        trap = F.when(is_a("purchase"), F.raise_error(STOP_MESSAGE)).otherwise(F.col("event_id"))
-        try:
-            write_table(facts.withColumn("event_id", trap), warehouse.facts, "event_date", cluster=False)
-        except (PySparkException, Py4JJavaError) as error:
-            if STOP_MESSAGE not in str(error):
-                raise
-        raise InterruptedError(STOP_MESSAGE)
+    """Run a build whose fact stage fails in its writing tasks. `run_steps` with the same journal then finishes it."""
+
+    def stopped_stage() -> StageRun:
+        return build_facts(journal.spark, journal, warehouse.silver, warehouse.products, warehouse.facts, derive=_doomed)
+
+    try:
+        run_steps(journal, {**steps, "fact_events": stopped_stage})
+    except (PySparkException, Py4JJavaError) as error:
+        if STOP_MESSAGE not in str(error):
+            raise
+
+
+def _doomed(events: DataFrame, history: DataFrame) -> DataFrame:
+    trap = F.when(F.col("event_id").isNotNull(), F.raise_error(STOP_MESSAGE)).otherwise(F.col("event_id"))
+    return make_facts(events, history).withColumn("event_id", trap)

@@ -4,15 +4,17 @@ import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.monitoring.journal import Journal, StageRun
-from clickmill.operators.cleaning import clean_events, rejected_rows
+from clickmill.operators.cleaning import as_text, clean_events_by_day, rejected_rows
 from clickmill.quality import checks
 from clickmill.quality.profiles import profile_measure
 from clickmill.sources import csv_exports
 from clickmill.sources.files import Files
-from clickmill.sources.tables import has_data, read_as_stored, replace_day, write_table
+from clickmill.sources.tables import has_data, read_as_stored
+from clickmill.sources.updates import replace_parts, replace_table, settle
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +25,8 @@ def land_exports(
     """Replace the raw drop by the records of CSV exports, all as text, and set broken lines aside."""
     with journal.stage("landing") as run:
         lines = csv_exports.read_lines(spark, exports, line_break)
-        run.rows = write_table(csv_exports.records(lines, schemas.RAW), raw)["rows"]
-        run.figures["broken_lines"] = write_table(csv_exports.broken_lines(lines, schemas.RAW), broken)["rows"]
+        run.rows = replace_table(csv_exports.records(lines, schemas.RAW), raw)["rows"]
+        run.figures["broken_lines"] = replace_table(csv_exports.broken_lines(lines, schemas.RAW), broken)["rows"]
     return run
 
 
@@ -33,6 +35,8 @@ def ingest_bronze(
 ) -> StageRun:
     """Store the raw drop, unchanged, as the Bronze load of a date (today by default); other loads stay.
 
+    The event columns are stored as text, so that text and typed drops make one table. A drop with a column whose
+    type cannot hold its values exactly, such as an id as a double, is refused even where checks are only reported.
     Without a raw drop the job is skipped if Bronze exists, so that a warehouse can be rebuilt from Bronze.
     """
     with journal.stage("ingestion", report_as="bronze") as run:
@@ -42,9 +46,12 @@ def ingest_bronze(
             return run
         run.rows = 0
         drop = read_as_stored(spark, raw, schemas.RAW)
-        run.gate(checks.check_columns(drop, schemas.EVENT_COLUMNS), checks.check_row_count(drop))
+        types = checks.check_types(drop, schemas.RAW_KINDS)
+        run.gate(checks.check_columns(drop, schemas.EVENT_COLUMNS), checks.check_row_count(drop), types)
+        types.enforce()
         day = load_date or datetime.now(UTC).date()
-        written = replace_day(drop, bronze, "ingestion_date", day, profile=profile_measure(drop.schema))
+        load, part = as_text(drop).withColumn("ingestion_date", F.lit(day)), f"ingestion_date={day}"
+        written = replace_parts(load, bronze, [part], cluster=False, profile=profile_measure(as_text(drop).schema))
         run.rows, run.profile = written["rows"], written["profile"]
     return run
 
@@ -52,10 +59,12 @@ def ingest_bronze(
 def build_silver(spark: SparkSession, journal: Journal, bronze: str, silver: str) -> StageRun:
     """Replace Silver by the typed, normalised, distinct events of all Bronze loads, partitioned by day."""
     with journal.stage("cleaning", report_as="silver") as run:
-        written = write_table(
-            clean_events(read_as_stored(spark, bronze, schemas.BRONZE)),
+        settle(spark, bronze)
+        written = replace_table(
+            clean_events_by_day(read_as_stored(spark, bronze, schemas.BRONZE)),
             silver,
             partition_by="event_date",
+            cluster=False,
             nulls=checks.nulls_measure(schemas.CRITICAL_EVENT_COLUMNS),
             profile=profile_measure(schemas.SILVER),
         )
@@ -68,5 +77,5 @@ def quarantine_rejects(spark: SparkSession, journal: Journal, bronze: str, quara
     """Replace the quarantine table by the Bronze rows that cleaning drops, with the reasons."""
     with journal.stage("quarantine") as run:
         rejects = rejected_rows(read_as_stored(spark, bronze, schemas.BRONZE))
-        run.rows = write_table(rejects, quarantine, partition_by="ingestion_date")["rows"]
+        run.rows = replace_table(rejects, quarantine, partition_by="ingestion_date")["rows"]
     return run

@@ -25,6 +25,10 @@ GOLD_TABLES = {
 }
 
 
+def gold_paths(folder: str) -> dict[str, str]:
+    return {name: f"{folder}/{name}" for name in GOLD_TABLES}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The layers of one warehouse, below a root folder on any file system that Spark can reach."""
@@ -40,18 +44,22 @@ class Warehouse:
         return f"{self.root}/silver/events"
 
     @property
-    def last_load(self) -> str:
-        """The clean events of the load that the latest refresh added."""
-        return f"{self.root}/silver/last_load"
+    def backlog(self) -> str:
+        """The events that the latest refresh added to Silver, or that the latest rollback took from it."""
+        return f"{self.root}/silver/backlog"
+
+    @property
+    def notes(self) -> str:
+        """Where jobs note what they have begun and finished."""
+        return f"{self.root}/silver/notes"
 
     @property
-    def refresh_notes(self) -> str:
-        """Where refreshes note which loads they have begun and finished."""
-        return f"{self.root}/silver/refresh_notes"
+    def gold_folder(self) -> str:
+        return f"{self.root}/gold"
 
     @property
     def gold(self) -> dict[str, str]:
-        return {name: f"{self.root}/gold/{name}" for name in GOLD_TABLES}
+        return gold_paths(self.gold_folder)
 
     @property
     def users(self) -> str:

@@ -10,15 +10,19 @@ from pyspark.sql.types import IntegerType
 from clickmill import schemas
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators.joins import stack
-from clickmill.plans.layout import GOLD_TABLES
+from clickmill.plans.layout import GOLD_TABLES, gold_paths
 from clickmill.quality.checks import Check
 from clickmill.quality.measures import null_count
-from clickmill.sources.datasets import Dataset
+from clickmill.sources.buckets import BUCKET_PREFIX
+from clickmill.sources.datasets import Dataset, Staged
 from clickmill.sources.files import Files
-from clickmill.sources.tables import empty_table, read_as_stored
+from clickmill.sources.tables import empty_table, part_files, read_as_stored
+from clickmill.sources.updates import Standby
 
 log = logging.getLogger(__name__)
 
+PUBLISHING_CHECKS = ("sources_finished", "published_row_count")
+
 _INVENTORY = schemas.table(
     table_name=schemas.TEXT, row_count=schemas.COUNT, column_count=IntegerType(), null_cells=schemas.COUNT
 )
@@ -27,30 +31,40 @@ _INVENTORY = schemas.table(
 def publish(spark: SparkSession, journal: Journal, gold: Mapping[str, str], dataset: Dataset | None) -> StageRun:
     """Replace the dataset's tables by the Gold tables; `gold` gives the path for each name.
 
-    A table keeps its partitioning, so the copy needs no shuffle. An absent table is passed over with a warning,
-    and without a dataset nothing is published. The run's figures hold the rows of each published table.
+    All tables are staged and verified before any goes live. A table keeps its partitioning, so the copy needs no
+    shuffle. An absent table is passed over with a warning, one whose last job did not finish is refused, and without
+    a dataset nothing is published. The run's figures hold the rows of each published table.
     """
     with journal.stage("publish") as run:
         if dataset is None:
             log.warning("no dataset is configured; nothing is published")
             run.status = "skipped"
-            return run
-        dataset.create(spark)
-        run.rows = 0
-        for name, path in gold.items():
-            if not Files(spark, path).exists(path):
-                log.warning("%s is not published: there is nothing at %s", name, path)
-                continue
-            sent, arrived = _copy(spark, name, path, dataset)
-            run.rows, run.figures[name] = run.rows + arrived, arrived
-            figures = {"table": name, "actual_count": arrived, "source_count": sent}
-            run.gate(Check("published_row_count", arrived == sent, arrived, figures))
+        else:
+            send_tables(spark, run, gold, dataset)
     return run
 
 
+def send_tables(spark: SparkSession, run: StageRun, gold: Mapping[str, str], dataset: Dataset) -> None:
+    """The work of `publish`. Its gates guard the readers' data, so they hold even where checks are only reported."""
+    run.enforce = True
+    unfinished = [name for name, path in gold.items() if Standby(spark, path).is_unfinished]
+    run.gate(Check("sources_finished", not unfinished, len(unfinished), {"unfinished_tables": unfinished}))
+    dataset.create(spark)
+    ready = {}
+    for name, path in gold.items():
+        if Files(spark, path).exists(path):
+            ready[name] = _stage(spark, run, name, path, dataset)
+        else:
+            log.warning("%s is not published: there is nothing at %s", name, path)
+    for name, (staged, row_count) in ready.items():
+        staged.go_live()
+        run.figures[name] = row_count
+    run.rows = sum(run.figures.values())
+
+
 def publish_folder(spark: SparkSession, journal: Journal, gold: str, dataset: Dataset | None = None) -> StageRun:
     """Publish the four tables of a Gold folder to a dataset, replacing its content, and verify the row counts."""
-    return publish(spark, journal, {name: f"{gold}/{name}" for name in GOLD_TABLES}, dataset)
+    return publish(spark, journal, gold_paths(gold), dataset)
 
 
 def inventory(spark: SparkSession, dataset: Dataset, names: Iterable[str]) -> DataFrame:
@@ -63,10 +77,18 @@ def inventory(spark: SparkSession, dataset: Dataset, names: Iterable[str]) -> Da
     return stack(parts)
 
 
-def _copy(spark: SparkSession, name: str, path: str, dataset: Dataset) -> tuple[int, int]:
-    """Publish one table; returns its rows at the source and as read back."""
-    table = GOLD_TABLES[name]
+def _stage(spark: SparkSession, run: StageRun, name: str, path: str, dataset: Dataset) -> tuple[Staged, int]:
+    """Stage one table and verify its rows and columns as read back. Also returns the rows of the whole table."""
+    table, versions = GOLD_TABLES[name], {}
     rows = read_as_stored(spark, path, table.schema)
-    is_partitioned = any(entry.startswith(f"{table.partition_by}=") for entry in Files(spark, path).names(path))
-    dataset.replace(name, rows, table.partition_by if is_partitioned else None)
-    return rows.count(), dataset.read(spark, name, table.schema).count()
+    rows = rows.drop(*(column for column in rows.columns if column.startswith(BUCKET_PREFIX)))
+    if table.partition_by:
+        # Spark never uses a file name twice, so the names tell whether a part has changed.
+        listed = part_files(spark, path, table.partition_by).groupBy("part")
+        versions = dict(listed.agg(F.bit_xor(F.xxhash64("path", "length"))).collect())
+    staged = dataset.stage(name, rows, table.partition_by if versions else None, versions)
+    sent, arrived = staged.sent.count(), staged.arrived.count()
+    lost_columns = [column for column in rows.columns if column not in staged.arrived.columns]
+    figures = {"table": name, "actual_count": arrived, "source_count": sent, "missing_columns": lost_columns}
+    run.gate(Check("published_row_count", arrived == sent and not lost_columns, arrived, figures))
+    return staged, sent if staged.sent is rows else rows.count()

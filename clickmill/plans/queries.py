@@ -12,7 +12,8 @@ from clickmill.plans import gold, layers
 from clickmill.plans.build import build_status, build_steps, run_steps
 from clickmill.plans.drills import stop_inside_fact_stage
 from clickmill.plans.layout import GOLD_TABLES, Warehouse, scratch_warehouse
-from clickmill.plans.publish import inventory, publish
+from clickmill.plans.publish import PUBLISHING_CHECKS, inventory, publish
+from clickmill.plans.release import release
 from clickmill.quality.checks import DataQualityError
 from clickmill.sources.datasets import FolderDataset
 from clickmill.sources.tables import load, read_table, table_path, write_table
@@ -86,8 +87,31 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and nulls that arrived when the stored Gold tables were published."""
     warehouse, journal = scratch_warehouse(spark)
     dataset = _dataset_in(warehouse)
-    sources = {name: table_path(data_dir, stored) for name, stored in schemas.STORED_GOLD.items()}
-    return inventory(spark, dataset, publish(spark, journal, sources, dataset).figures)
+    return inventory(spark, dataset, publish(spark, journal, _stored_gold(data_dir), dataset).figures)
+
+
+def check_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks of two releases to one ORC dataset, a fresh build and then the stored Gold, and what went live."""
+    warehouse, journal = scratch_warehouse(spark, enforce=False)
+    run_steps(journal, build_steps(spark, journal, table_path(data_dir, "landed_events"), warehouse, None, LOAD_DATE))
+    dataset = FolderDataset(f"{warehouse.root}/published", "orc", {"compression": "zlib"})
+
+    def offer(candidate: str, tables: dict[str, str]) -> DataFrame:
+        own_journal, published = Journal(spark, f"{warehouse.metadata}/{candidate}"), False
+        with suppress(DataQualityError):
+            published = release(spark, own_journal, tables, dataset).status == "success"
+        live_facts = dataset.read(spark, "fact_events", schemas.FACTS).count() if dataset.has(spark, "fact_events") else 0
+        checks = own_journal.check_results().where(~F.col("check_name").isin(*PUBLISHING_CHECKS))
+        return checks.select(
+            F.lit(candidate).alias("candidate"),
+            "check_name",
+            F.col("observed").alias("violations"),
+            "passed",
+            F.lit(published).alias("published"),
+            F.lit(live_facts).cast("long").alias("live_facts"),
+        )
+
+    return offer("fresh", warehouse.gold).union(offer("stored", _stored_gold(data_dir)))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +137,18 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = build_steps(spark, journal, table_path(data_dir, "landed_events"), warehouse, dataset, LOAD_DATE)
     stop_inside_fact_stage(journal, steps, warehouse)
     run_steps(journal, steps)
+    return published_star(spark, dataset)
 
+
+def published_star(spark: SparkSession, dataset: FolderDataset, *more: str) -> DataFrame:
+    """The published facts with their user's first sighting, and the attributes and `more` of their version."""
     published = {name: dataset.read(spark, name, table.schema) for name, table in GOLD_TABLES.items()}
     version = ["product_id", "category_id", "brand", F.col("price").alias("version_price"), "valid_from"]
     return (
         published["fact_events"]
         .join(published["dim_users"], "user_id", "left")
         .join(published["dim_products_scd2"], "product_sk", "left")
-        .select(*schemas.FACTS.names, "first_event_ts", *version)
+        .select(*schemas.FACTS.names, "first_event_ts", *version, *more)
     )
 
 
@@ -133,3 +161,7 @@ def _status_after_build(spark: SparkSession, journal: Journal, raw: str, warehou
 
 def _dataset_in(warehouse: Warehouse) -> FolderDataset:
     return FolderDataset(f"{warehouse.root}/published")
+
+
+def _stored_gold(data_dir: str) -> dict[str, str]:
+    return {name: table_path(data_dir, stored) for name, stored in schemas.STORED_GOLD.items()}

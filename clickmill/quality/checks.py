@@ -25,15 +25,16 @@ class DataQualityError(Exception):
 
 @dataclass(frozen=True)
 class Check:
-    """`observed` is the figure that decides the check; `figures` explain it."""
+    """`observed` is the figure that decides the check; `figures` explain it. An advisory check stops nothing."""
 
     name: str
     passed: bool
     observed: int
     figures: dict[str, Any]
+    advisory: bool = False
 
     def enforce(self) -> "Check":
-        if not self.passed:
+        if not (self.passed or self.advisory):
             raise DataQualityError(f"{self.name} failed: {self.figures}")
         return self
 
@@ -51,12 +52,18 @@ def check_columns(rows: DataFrame, required: Sequence[str]) -> Check:
     return Check("schema_validation", not missing, len(missing), {"missing_columns": missing, "extra_columns": extra})
 
 
-def check_types(rows: DataFrame, expected: Mapping[str, DataType]) -> Check:
-    """Those of the expected columns that are present have their expected type. Reads no rows."""
+def check_types(rows: DataFrame, expected: Mapping[str, DataType | tuple[type, ...]]) -> Check:
+    """Those of the expected columns that are present have their type, or one of several kinds. Reads no rows."""
+
+    def fits(actual: DataType, wanted: DataType | tuple[type, ...]) -> bool:
+        if isinstance(wanted, tuple):
+            return isinstance(actual, wanted)
+        return measures.type_name(actual) == measures.type_name(wanted)
+
     wrong = {
         field.name: measures.type_name(field.dataType)
         for field in rows.schema
-        if measures.type_name(expected.get(field.name, field.dataType)) != measures.type_name(field.dataType)
+        if not fits(field.dataType, expected.get(field.name, field.dataType))
     }
     return Check("type_validation", not wrong, len(wrong), {"wrong_types": wrong})
 

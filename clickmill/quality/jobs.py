@@ -10,7 +10,7 @@ from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.plans.layout import GOLD_TABLES
 from clickmill.quality import checks
 from clickmill.quality.profiles import profile
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import read_if_present
 
 
 def check_table(
@@ -28,11 +28,14 @@ def check_table(
     return run
 
 
-def check_gold(spark: SparkSession, journal: Journal, gold: str) -> StageRun:
-    """Check the four Gold tables as a whole: their keys, the links between them, and the product history."""
+def check_gold(spark: SparkSession, journal: Journal, gold: str, silver: str | None = None) -> StageRun:
+    """Check the four Gold tables as a whole: their keys, the links between them, and the product history.
+
+    With `silver`, there must also be as many facts as events.
+    """
     with journal.stage("check_gold") as run:
         users, categories, products, facts = (
-            read_table(spark, f"{gold}/{name}", table.schema) for name, table in GOLD_TABLES.items()
+            read_if_present(spark, f"{gold}/{name}", table.schema) for name, table in GOLD_TABLES.items()
         )
         findings = {
             "dim_users": [checks.check_primary_key(users, "user_id")],
@@ -46,11 +49,16 @@ def check_gold(spark: SparkSession, journal: Journal, gold: str) -> StageRun:
                 checks.check_history(products),
             ],
             "fact_events": [
+                checks.check_row_count(facts),
                 checks.check_nulls(facts, schemas.CRITICAL_FACT_COLUMNS),
                 checks.check_foreign_key(facts, users, "user_id"),
                 checks.check_foreign_key(facts, products, "product_sk"),
             ],
         }
+        if silver:
+            counts = {"facts": facts.count(), "events": read_if_present(spark, silver, schemas.SILVER).count()}
+            gap = abs(counts["facts"] - counts["events"])
+            findings["fact_events"].append(checks.Check("one_fact_per_event", gap == 0, gap, counts))
         run.gate(*(_about(name, check) for name, found in findings.items() for check in found))
     return run
 

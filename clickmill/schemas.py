@@ -28,6 +28,10 @@ EVENT_TYPES = {
 }
 EVENT_COLUMNS = tuple(EVENT_TYPES)
 
+# The kinds of type that a raw drop's columns may have: text, or one that holds their values exactly.
+_EXACT_KINDS = {TEXT: (), ID: (T.IntegralType,), AMOUNT: (T.NumericType,), TIME: (T.TimestampType, T.TimestampNTZType)}
+RAW_KINDS = {name: (T.StringType, *_EXACT_KINDS[kind]) for name, kind in EVENT_TYPES.items()}
+
 # An event or a fact without one of these values is of no use downstream.
 CRITICAL_EVENT_COLUMNS = ("event_time", "user_id", "product_id")
 CRITICAL_FACT_COLUMNS = ("event_id", "user_id", "event_time")

@@ -34,9 +34,17 @@ def create_session(app_name: str = "clickmill", settings: Mapping[str, str] | No
     return spark
 
 
+def session_with(spark: SparkSession, name: str, value: str | int) -> SparkSession:
+    """A twin of a session with one setting changed. Jobs never change the settings of the session they are given."""
+    twin = spark.newSession()
+    for key, own in {**spark.conf.getAll, name: str(value)}.items() - twin.conf.getAll.items():
+        twin.conf.set(key, own)
+    return twin
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a SQL setting of the session for the length of the block."""
+    """Change a SQL setting for the length of the block. Meant for callers who have the session to themselves."""
     before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:

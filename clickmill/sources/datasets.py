@@ -1,53 +1,135 @@
-"""Where Gold is published for its readers: a folder of tables, or a database of a Spark catalog."""
+"""Where Gold is published for its readers: a folder of tables, or a database of a Spark catalog.
 
-from dataclasses import dataclass
+Both take a table in two steps. `stage` writes it beside the published one, where it can be read back, and only
+`go_live` lets readers see it. The format and its writer's options are parameters, as in ORC with zlib compression.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickmill.sources.files import Files
-from clickmill.sources.tables import read_as_stored
+from clickmill.sources.files import Files, unique_stamp
+from clickmill.sources.tables import has_data, part_name, parts_of
+from clickmill.sources.updates import Standby
+
+
+@dataclass(frozen=True)
+class Staged:
+    """The source's rows that were sent, the same as read back, and the step that publishes them."""
+
+    sent: DataFrame
+    arrived: DataFrame
+    go_live: Callable[[], None]
 
 
 @dataclass(frozen=True)
 class FolderDataset:
-    """One Parquet table per sub-folder of `path`."""
+    """One table per sub-folder of `path`. Of a partitioned table, only the parts that changed are sent again."""
 
     path: str
+    table_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def create(self, spark: SparkSession) -> None:
         Files(spark, self.path).make_folder(self.path)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{name}", partitionBy=partition_by, compression="zstd")
+    def has(self, spark: SparkSession, name: str) -> bool:
+        return Files(spark, self.path).exists(f"{self.path}/{name}")
+
+    def stage(self, name: str, rows: DataFrame, partition_by: str | None, versions: Mapping[str, int]) -> Staged:
+        """`versions` has a number for each part of the source, which changes whenever the part does."""
+        spark, layout = rows.sparkSession, [self.table_format, dict(self.options), rows.schema.simpleString()]
+        files, standby, records = Files(spark, self.path), Standby(spark, f"{self.path}/{name}"), self._records(name)
+        standby.settle()
+        earlier = [files.read_json(f"{records}/{last}") for last in files.names(records)[-1:]]
+        known = earlier[0]["versions"] if earlier and earlier[0]["layout"] == layout else {}
+        live = set(parts_of(spark, standby.table))
+        unchanged = {part: version for part, version in versions.items() if part in live and known.get(part) == version}
+        sent = rows.where(~part_name(partition_by).isin(list(unchanged))) if unchanged else rows
+        _writer(sent, self, partition_by).save(standby.path)
+
+        def go_live() -> None:
+            # While the parts trade places, the record vouches only for those that stay.
+            if earlier:
+                files.commit_json(f"{records}/{unique_stamp()}.json", {"layout": layout, "versions": unchanged})
+            if unchanged:
+                standby.trade_parts((live | versions.keys()) - unchanged.keys())
+            else:
+                standby.trade_whole()
+            if versions:
+                files.commit_json(f"{records}/{unique_stamp()}.json", {"layout": layout, "versions": dict(versions)})
+
+        return Staged(sent, self._load(spark, standby.path, rows.schema), go_live)
 
     def read(self, spark: SparkSession, name: str, if_empty: StructType) -> DataFrame:
-        return read_as_stored(spark, f"{self.path}/{name}", if_empty)
+        return self._load(spark, f"{self.path}/{name}", if_empty)
+
+    def _load(self, spark: SparkSession, path: str, if_empty: StructType) -> DataFrame:
+        return spark.read.load(path, self.table_format, None if has_data(spark, path) else if_empty, **self.options)
+
+    def _records(self, name: str) -> str:
+        return f"{self.path}/_sources/{name}"
 
 
 @dataclass(frozen=True)
 class CatalogDataset:
-    """The tables of `database`, which may name its catalog as in `lake.shop`."""
+    """The tables of `database`, which may name its catalog as in `lake.shop`. Each has a twin, `<name>__standby`."""
 
     database: str
     table_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def create(self, spark: SparkSession) -> None:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
-        table = f"{self.database}.{name}"
-        rows.write.saveAsTable(table, self.table_format, "overwrite", partition_by, compression="zstd")
+    def has(self, spark: SparkSession, name: str) -> bool:
+        return spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def stage(self, name: str, rows: DataFrame, partition_by: str | None, versions: Mapping[str, int]) -> Staged:
+        spark, standby = rows.sparkSession, f"{self.database}.{name}__standby"
+        self._settle(spark, name)
+        _writer(rows, self, partition_by).saveAsTable(standby)
+        return Staged(rows, spark.table(standby), partial(self._trade, spark, name))
 
     def read(self, spark: SparkSession, name: str, if_empty: StructType) -> DataFrame:
         return spark.table(f"{self.database}.{name}")
 
+    def _trade(self, spark: SparkSession, name: str) -> None:
+        if self.has(spark, name):
+            self._rename(spark, name, f"{name}__outgoing")
+        self._rename(spark, f"{name}__standby", name)
+        self._settle(spark, name)
+
+    def _settle(self, spark: SparkSession, name: str) -> None:
+        if self.has(spark, f"{name}__outgoing"):
+            if not self.has(spark, name):
+                self._rename(spark, f"{name}__standby", name)
+            self._rename(spark, f"{name}__outgoing", f"{name}__standby")
+
+    def _rename(self, spark: SparkSession, old: str, new: str) -> None:
+        names = {"old": f"{self.database}.{old}", "new": f"{self.database.rpartition('.')[2]}.{new}"}
+        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", names)
+        table = f"{self.database}.{new}"
+        is_partitioned = any(column.isPartition for column in spark.catalog.listColumns(table))
+        # Spark's in-memory catalog moves a renamed table's files but keeps the old locations of its partitions.
+        is_in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if is_partitioned and is_in_memory and spark.catalog.getTable(table).catalog == "spark_catalog":
+            spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
+
 
 Dataset = FolderDataset | CatalogDataset
 
 
-def dataset_at(address: str) -> Dataset:
+def dataset_at(address: str, table_format: str = "parquet", options: Mapping[str, str] | None = None) -> Dataset:
     """The dataset that `catalog:DATABASE` or a folder's path names."""
-    database = address.removeprefix("catalog:")
-    return CatalogDataset(database) if database != address else FolderDataset(address)
+    kind = CatalogDataset if address.startswith("catalog:") else FolderDataset
+    return kind(address.removeprefix("catalog:"), table_format, options or {})
+
+
+def _writer(rows: DataFrame, dataset: Dataset, partition_by: str | None):
+    defaults = {"compression": "zstd"} if dataset.table_format == "parquet" else {}
+    writer = rows.write.format(dataset.table_format).options(**{**defaults, **dataset.options})
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*filter(None, [partition_by]))

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         local_root = Path(tempfile.gettempdir()).as_uri()
         temporary = Files(spark, local_root).new_folder(local_root, "clickmill")
@@ -73,6 +73,11 @@ def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a reliable checkpoint: cheaper than a table where all columns are read again."""
+    """Compute rows once, into a reliable checkpoint: cheaper than a table where all columns are read again.
+
+    Only Spark can remove a checkpoint, so inside a `scratch_scope` this writes a scratch table after all.
+    """
+    if _made_in_scope.get() is not None:
+        return materialise(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

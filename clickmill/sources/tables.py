@@ -1,13 +1,10 @@
-"""Tables as folders of zstd Parquet: reading them whole or by day, and writing them.
+"""Tables as folders of zstd Parquet: reading them whole or in parts, and writing them.
 
-Spark makes a write's files visible only when the whole write has succeeded, so a failed job or a lost
-executor leaves no partial rows; a table that was being replaced is empty until the job is run again. A table must
-have one writer at a time.
+A part is one partition, named like its folder: `event_date=2024-05-01`. Spark makes a write's files visible only
+when the whole write has succeeded, but clears its target first. Jobs therefore replace tables through `updates`.
 """
 
-from collections.abc import Callable, Collection, Iterable
-from contextlib import nullcontext
-from datetime import date
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill import schemas
-from clickmill.session import setting
 from clickmill.sources.files import Files
 
 # What a write reports: `rows`, the number written, and the value of each measure that was asked for.
 Figures = dict[str, Any]
 
+# How Spark spells a null in the name of a part.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -55,35 +54,32 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return read_table(spark, path, schema) if has_data(spark, path) else empty_table(spark, schema)
 
 
-def read_days(spark: SparkSession, path: str, schema: StructType, column: str, days: Collection[date]) -> DataFrame:
-    """Read some days of a table partitioned by `column`, without listing the files of its other days."""
-    return _read_folders(spark, path, schema, {f"{column}={day}" for day in days}.__contains__)
-
+def parts_of(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in Files(spark, path).names(path) if "=" in name]
 
-def read_since(spark: SparkSession, path: str, schema: StructType, column: str, day: date) -> DataFrame:
-    """Like `read_days`, for all days from `day` on."""
-    return _read_folders(spark, path, schema, lambda name: name >= f"{column}={day}")
 
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)
+def part_name(column: str) -> Column:
+    """The part that a row belongs to, in a table partitioned by a date or a number."""
+    return F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(NULL_PART)))
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
-    """The days that rows fall on. The calendar bounds the list, however many rows there are."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
+def read_parts(spark: SparkSession, path: str, schema: StructType, parts: Collection[str]) -> DataFrame:
+    """Read those of some parts that exist, without listing the files of the others."""
+    folders = [f"{path}/{part}" for part in sorted(set(parts).intersection(parts_of(spark, path)))]
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*folders).select(*schema.names) if folders else empty_table(spark, schema)
 
 
-def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
-    """The days and their neighbours, as far as the calendar goes."""
-    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+def part_files(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The `part`, `path` and `length` of each data file; none if the table is not partitioned by `column`."""
+    part = F.regexp_extract("path", f"/({column}=[^/]*)/[^/]*$", 1).alias("part")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select(part, "path", "length").where(F.col("part") != "")
 
 
-def first_day(rows: DataFrame, time: str) -> date:
-    """The day of the earliest time in a column; the end of the calendar if there are no rows."""
-    return rows.agg(F.min(time).cast("date")).first()[0] or date.max
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -97,7 +93,7 @@ def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
 def write_table(
     rows: DataFrame, path: str, partition_by: str | None = None, *, cluster: bool = True, **measures: Column
 ) -> Figures:
-    """Replace a table. Turn `cluster` off for rows that are `clustered` already.
+    """Write a table over whatever is at `path`. Turn `cluster` off for rows that are `clustered` already.
 
     The `measures` are aggregates that are gathered while the rows are written, so a check costs no second scan.
     """
@@ -109,30 +105,14 @@ def append_rows(rows: DataFrame, path: str, partition_by: str, *, cluster: bool
     return _save(rows, path, "append", partition_by, cluster, measures)
 
 
-def replace_day(rows: DataFrame, path: str, column: str, day: date, **measures: Column) -> Figures:
-    """Store rows, without a shuffle, as one day of a partitioned table; its other days stay."""
-    dated = rows.withColumn(column, F.lit(day))
-    return _save(dated, path, "overwrite", column, False, measures, overwritten="dynamic")
-
-
-def replace_days(
-    rows: DataFrame, path: str, column: str, days: Collection[date], *, cluster: bool = True, **measures: Column
-) -> Figures:
-    """Make `rows` the whole content of `days`; other days stay. `rows` may be read from the same table."""
-    measures["days"] = F.collect_set(column)
-    written = _save(rows, path, "overwrite", column, cluster, measures, overwritten="dynamic")
-    files = Files(rows.sparkSession, path)
-    # A dynamic overwrite passes over the days that got no rows, which would keep their old ones.
-    for day in set(days) - set(written["days"]):
-        if files.exists(folder := f"{path}/{column}={day}"):
-            empty_table(rows.sparkSession, rows.drop(column).schema).write.parquet(folder, mode="overwrite")
-    return written
-
-
-def _read_folders(spark: SparkSession, path: str, schema: StructType, is_wanted: Callable[[str], bool]) -> DataFrame:
-    folders = [f"{path}/{name}" for name in Files(spark, path).names(path) if is_wanted(name)]
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*folders).select(*schema.names) if folders else empty_table(spark, schema)
+def overwrite_parts(rows: DataFrame, path: str, parts: Collection[str]) -> None:
+    """Write rows over some parts of a table, in place; other parts stay."""
+    column = min(parts).partition("=")[0]
+    measures = {"parts": F.collect_set(part_name(column))}
+    written = _save(rows, path, "overwrite", column, False, measures, overwritten="dynamic")
+    # A dynamic overwrite passes over the parts that got no rows, which would keep their old ones.
+    for part in set(parts) - set(written["parts"]):
+        write_table(empty_table(rows.sparkSession, rows.drop(column).schema), f"{path}/{part}")
 
 
 def _save(
@@ -148,8 +128,5 @@ def _save(
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
     writer = arranged.observe(observation, *named).write.option("partitionOverwriteMode", overwritten)
-    # Opening a file takes longer than writing a thin day, so many thin days must not be merged into one task.
-    fine_tasks = setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
-    with fine_tasks if partition_by else nullcontext():
-        writer.parquet(path, mode=mode, partitionBy=partition_by, compression="zstd")
+    writer.parquet(path, mode=mode, partitionBy=partition_by, compression="zstd")
     return observation.get

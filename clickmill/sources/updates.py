@@ -1,20 +1,166 @@
-"""Changes to stored tables that are safe to repeat, wherever an earlier attempt was cut short."""
+"""Changes to stored tables that are safe to repeat, wherever an earlier attempt was cut short.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+New rows are first written to the table's standby folder, `_standby/<name>` beside it, where they can be audited.
+Then the whole table, or some of its parts, trade places with them by renaming folders. Until then readers see the old
+rows. These stay in the standby folder, as the last good version, until the next change is written over them.
+
+If the application dies between two renames, `settle` completes the trade; every job calls it before it reads a table
+that it will change. A table must have one writer at a time.
+"""
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.sources.files import Files
-from clickmill.sources.tables import Figures, distinct_days, read_if_present, read_table, replace_days, write_table
+from clickmill.sources.tables import Figures, has_data, overwrite_parts, read_if_present, read_table, write_table
 
-# Marks left in a folder: its write is complete; its rows need not be restored any more.
+# Gets the staged rows, and keeps them from going live by raising.
+Audit = Callable[[DataFrame], object]
+
+# Left in a folder: its write is complete; which parts are to trade places; nothing in it waits to go live.
 _COMPLETE = "_SUCCESS"
+_PLAN = "_plan.json"
 _SETTLED = "_SETTLED"
 
 
+@dataclass(frozen=True)
+class Standby:
+    """The standby folder of the table at `table`, and the ways in which what was written to it goes live."""
+
+    spark: SparkSession
+    table: str
+
+    @property
+    def path(self) -> str:
+        parent, slash, name = self.table.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_standby/{name}"
+
+    @property
+    def is_unfinished(self) -> bool:
+        """Whether a job began to change the table and did not come to an end."""
+        files = self._files
+        return files.exists(self._outgoing) or (files.exists(self.path) and not files.exists(self._settled))
+
+    def trade_whole(self) -> None:
+        if self._files.exists(self.table):
+            self._files.move(self.table, self._outgoing)
+            self.settle()
+        else:
+            self._files.move(self.path, self.table)
+
+    def trade_parts(self, parts: Collection[str], receipt: str | None = None) -> None:
+        """Parts without staged rows leave the table. A `receipt` file is made as part of the change."""
+        self._carry_out(parts=sorted(parts), staged=self._files.names(self.path), receipt=receipt)
+
+    def copy_over(self, parts: Collection[str] | None) -> None:
+        """Write the staged rows over the table or some parts. That costs a second write, but keeps no old rows."""
+        self._carry_out(parts=parts and sorted(parts), in_place=True)
+
+    def give_up(self) -> None:
+        """Note that the table is meant to stay as it is."""
+        if self._files.exists(self.path):
+            _mark(self._files, self._settled)
+
+    def settle(self) -> None:
+        """Complete a change that had begun to go live."""
+        files = self._files
+        if files.exists(self._outgoing):
+            if not files.exists(self.table):
+                files.move(self.path, self.table)
+            _mark(files, f"{self._outgoing}/{_SETTLED}")
+            files.move(self._outgoing, self.path)
+        elif files.exists(f"{self.path}/{_PLAN}") and not files.exists(self._settled):
+            plan = files.read_json(f"{self.path}/{_PLAN}")
+            if plan.get("in_place"):
+                self._overwrite(plan["parts"])
+            else:
+                self._move_parts(plan["parts"], plan["staged"])
+            if plan.get("receipt"):
+                _mark(Files(self.spark, plan["receipt"]), plan["receipt"])
+            _mark(files, self._settled)
+
+    def _carry_out(self, **plan) -> None:
+        self._files.commit_json(f"{self.path}/{_PLAN}", plan)
+        self.settle()
+
+    def _move_parts(self, parts: list[str], staged: list[str]) -> None:
+        files = self._files
+        for folder in (self.table, f"{self.path}/_previous"):
+            files.make_folder(folder)
+        live, waiting = set(files.names(self.table)), set(files.names(self.path))
+        for part in sorted(waiting | set(parts).difference(staged)):
+            if part in live:
+                files.move(f"{self.table}/{part}", f"{self.path}/_previous/{part}")
+            if part in waiting:
+                files.move(f"{self.path}/{part}", f"{self.table}/{part}")
+
+    def _overwrite(self, parts: list[str] | None) -> None:
+        if parts is None:
+            write_table(self.spark.read.parquet(self.path), self.table)
+        elif parts:
+            has_rows = has_data(self.spark, self.path)
+            rows = self.spark.read.parquet(self.path) if has_rows else self.spark.read.parquet(self.table).limit(0)
+            overwrite_parts(rows, self.table, parts)
+
+    @property
+    def _files(self) -> Files:
+        return Files(self.spark, self.table)
+
+    @property
+    def _outgoing(self) -> str:
+        return f"{self.path}.outgoing"
+
+    @property
+    def _settled(self) -> str:
+        return f"{self.path}/{_SETTLED}"
+
+
+def settle(spark: SparkSession, path: str) -> None:
+    Standby(spark, path).settle()
+
+
+def open_for_update(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table in order to change it: empty if it is new, and whole even if its last change was cut short."""
+    settle(spark, path)
+    return read_if_present(spark, path, schema)
+
+
+def replace_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    *,
+    cluster: bool = True,
+    audit: Audit | None = None,
+    **measures: Column,
+) -> Figures:
+    """Like `write_table`, but the old rows stay until the new ones are whole. `rows` may be read from the table."""
+    standby = Standby(rows.sparkSession, path)
+    written = _stage(rows, standby, partition_by, cluster, audit, measures)
+    standby.trade_whole()
+    return written
+
+
+def replace_parts(
+    rows: DataFrame,
+    path: str,
+    parts: Collection[str],
+    *,
+    cluster: bool = True,
+    audit: Audit | None = None,
+    receipt: str | None = None,
+    **measures: Column,
+) -> Figures:
+    """Make `rows` the whole content of one or more parts, such as `event_date=2024-05-01`; other parts stay."""
+    standby = Standby(rows.sparkSession, path)
+    written = _stage(rows, standby, min(parts).partition("=")[0], cluster, audit, measures)
+    standby.trade_parts(parts, receipt)
+    return written
+
+
 def append_once(
     rows: DataFrame, path: str, token: str, partition_by: str, *, cluster: bool = True, **measures: Column
 ) -> Figures | None:
@@ -23,12 +169,13 @@ def append_once(
     The rows are first written to a hidden folder of the table and then moved in. That folder's success mark
     stays as a receipt: a repeat only moves what is left to move, and returns None in place of the figures.
     """
+    settle(rows.sparkSession, path)
     files = Files(rows.sparkSession, path)
     staged = f"{path}/_appends/{token}"
     written = None
     if not files.exists(f"{staged}/{_COMPLETE}"):
         written = write_table(rows, staged, partition_by, cluster=cluster, **measures)
-        _mark(files, staged, _COMPLETE)
+        _mark(files, f"{staged}/{_COMPLETE}")
     present = set(files.names(path))
     for folder in files.names(staged):
         if folder not in present:
@@ -39,70 +186,20 @@ def append_once(
     return written
 
 
-def swap_rows_once(
-    stored: DataFrame, is_outdated: Column, fresh: DataFrame, path: str, token: str, partition_by: str
+def _stage(
+    rows: DataFrame, standby: Standby, partition_by: str | None, cluster: bool, audit: Audit | None, measures: dict
 ) -> Figures:
-    """Swap the outdated rows of a date-partitioned table for fresh ones, rewriting only the days of either.
-
-    `stored` must hold at least these days in full. Their new content is first written to a hidden folder of the
-    table, which a repeat under the same `token` goes by: it could not rely on a half-rewritten table.
-    """
-    files, staged, fate = Files(fresh.sparkSession, path), f"{path}/_swap/rows", F.col("_fate")
-    judged = stored.select(*fresh.columns, F.when(is_outdated, "removed").otherwise("kept").alias("_fate"))
-    planned = judged.unionByName(fresh.withColumn("_fate", F.lit("added")))
-    if not files.exists(f"{staged}/_{token}"):
-        write_table(planned, staged)
-        _mark(files, staged, f"_{token}")
-    plan = read_table(fresh.sparkSession, staged, planned.schema)
-    days = distinct_days(plan.where(fate != "kept"), partition_by)
-    content = plan.where((fate != "removed") & F.col(partition_by).isin(days)).drop("_fate")
-    return replace_days(content, path, partition_by, days)
-
-
-@contextmanager
-def rewriting(rows: DataFrame, path: str, schema: StructType) -> Iterator[DataFrame]:
-    """Replace an unpartitioned table by rows computed from it: write, audit, publish.
-
-    The block gets the rows as staged beside the table. If it raises, the table stays as it was. If the
-    application dies while the table is being replaced, `open_for_update` finishes the replacement.
-    """
-    spark = rows.sparkSession
-    files = Files(spark, path)
-    staged = files.new_folder(_staging_area(path), "version")
+    standby.settle()
+    written = write_table(rows, standby.path, partition_by, cluster=cluster, **measures)
     try:
-        write_table(rows, f"{staged.path}/rows")
-        yield read_table(spark, f"{staged.path}/rows", rows.schema)
-    except BaseException:
-        staged.remove()
+        if audit:
+            audit(read_table(standby.spark, standby.path, rows.schema))
+    except Exception:
+        standby.give_up()
         raise
-    _mark(files, staged.path, _COMPLETE)
-    _put_in_place(spark, staged.path, path, schema)
-    staged.remove()
-
-
-def open_for_update(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that `rewriting` maintains: empty if it is new, restored if its last rewrite was cut short."""
-    files = Files(spark, path)
-    area = _staging_area(path)
-    for staged in (f"{area}/{name}" for name in reversed(files.names(area))):
-        if files.exists(f"{staged}/{_COMPLETE}") and not files.exists(f"{staged}/{_SETTLED}"):
-            # An older mark proves nothing: the table may have been cleared in part since it was set.
-            if files.modified(f"{path}/{_COMPLETE}") <= files.modified(f"{staged}/{_COMPLETE}"):
-                _put_in_place(spark, staged, path, schema)
-            _mark(files, staged, _SETTLED)
-    return read_if_present(spark, path, schema)
-
-
-def _put_in_place(spark: SparkSession, staged: str, path: str, schema: StructType) -> None:
-    write_table(read_table(spark, f"{staged}/rows", schema), path)
-    _mark(Files(spark, path), path, _COMPLETE)
-
-
-def _staging_area(path: str) -> str:
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_staged/{name}"
+    return written
 
 
-def _mark(files: Files, folder: str, name: str) -> None:
-    if not files.exists(f"{folder}/{name}"):
-        files.create_text(f"{folder}/{name}", "")
+def _mark(files: Files, path: str) -> None:
+    if not files.exists(path):
+        files.create_text(path, "")

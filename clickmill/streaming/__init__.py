@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep the warehouse's tables current as files arrive.
 
 Events can be weeks late and must still count, so no job drops rows behind a watermark. What a job has to
-remember lives in date-partitioned tables, and a batch reads only the days that it touches. Every batch can be
+remember lives in partitioned tables, and a batch rewrites only the parts that it changes. Every batch can be
 replayed without effect, which with Spark's checkpoint gives exactly-once results across restarts.
 """

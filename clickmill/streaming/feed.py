@@ -49,3 +49,7 @@ class Feed:
     def ledger(self) -> str:
         """The table in which the job keeps what it needs of earlier batches."""
         return f"{self.checkpoint}/ledger"
+
+    def receipt(self, name: str) -> str:
+        """The file whose presence says that something has been done, such as a batch that must not count twice."""
+        return f"{self.checkpoint}/receipts/{name}"

@@ -8,18 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill import schemas
 from clickmill.functions.times import day_of
-from clickmill.incremental.dimensions import store_dimension
+from clickmill.incremental.dimensions import add_sightings, redo_products, update_dimension
 from clickmill.incremental.events import add_missing_events
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators.cleaning import complete_events
-from clickmill.operators.dimensions import upserted_users
 from clickmill.operators.facts import make_facts
-from clickmill.operators.history import PRODUCT, earliest_times, rebuild_history_since
+from clickmill.operators.history import PRODUCT, earliest_times, events_since
+from clickmill.operators.joins import maybe_among
 from clickmill.operators.temporal import effective_history
 from clickmill.plans.gold import fact_measures, record_facts
-from clickmill.sources import tables
+from clickmill.quality.checks import DataQualityError
+from clickmill.sources.buckets import Buckets
+from clickmill.sources.days import first_day, read_since
+from clickmill.sources.files import Files
 from clickmill.sources.scratch import materialise
-from clickmill.sources.updates import append_once, open_for_update
+from clickmill.sources.tables import has_data, read_table
+from clickmill.sources.updates import append_once
 from clickmill.streaming.feed import Feed
 
 
@@ -49,40 +53,56 @@ def stream_users(spark: SparkSession, journal: Journal, feed: Feed, users: str)
     """Upsert the user dimension from arriving clean events. A late, earlier event corrects a first sighting."""
 
     def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
-        stored = open_for_update(events.sparkSession, users, schemas.USERS)
-        store_dimension(run, "dim_users", upserted_users(stored, events), users)
+        add_sightings(run, materialise(events), users)
 
     return feed.start(feed.read(spark, schemas.SIGHTINGS), journal, "stream_users", handle)
 
 
-def stream_products(spark: SparkSession, journal: Journal, feed: Feed, products: str) -> StreamingQuery:
+def stream_products(
+    spark: SparkSession, journal: Journal, feed: Feed, products: str, silver: str | None = None
+) -> StreamingQuery:
     """Maintain the Type 2 product history from clean events that arrive in any order.
 
     A late event can turn an uneventful state into a change, so the states are kept in a ledger. Each product
-    in a batch is rebuilt from the time of its earliest new event; its versions before that stay.
+    in a batch is rebuilt from the time of its earliest new event; its versions before that stay. A history that this
+    stream did not begin is refused, unless `silver` names the events that it was built from.
     """
+    files, began_empty = Files(spark, feed.checkpoint), feed.receipt("began_empty")
+    if not (silver and has_data(spark, silver)) and not files.exists(began_empty):
+        if has_data(spark, products):
+            raise DataQualityError(f"{products} was built from events that this stream lacks; name them as `silver`")
+        files.create_text(began_empty, "")
 
     def handle(states: DataFrame, batch_name: str, run: StageRun) -> None:
         session = states.sparkSession
-        append_once(states, feed.ledger, batch_name, "day")
+        ledger, table = (Buckets.open(session, path, PRODUCT.key) for path in (feed.ledger, products))
+        append_once(ledger.placed(states), ledger.path, batch_name, ledger.column)
         since = earliest_times(states)
-        recent = tables.read_since(session, feed.ledger, states.schema, "day", tables.first_day(since, "since"))
-        stored = open_for_update(session, products, schemas.PRODUCTS)
-        store_dimension(run, "dim_products_scd2", rebuild_history_since(stored, recent, since), products)
+        day = first_day(since, "since")
+        known = ledger.read(states.schema, ledger.parts_for(since)).where(F.col("day") >= F.date_from_unix_date(F.lit(day)))
+        if silver:
+            known = known.union(_states(read_since(session, silver, schemas.SILVER, day)))
+        reached = materialise(events_since(known, since))
+        update_dimension(run, "dim_products_scd2", table, *redo_products(table, reached, since))
 
-    day = day_of(F.col(PRODUCT.time)).alias("day")
-    observed = feed.read(spark, schemas.SILVER).select(PRODUCT.key, PRODUCT.time, *PRODUCT.attributes, day)
-    return feed.start(observed, journal, "stream_products", handle)
+    return feed.start(_states(feed.read(spark, schemas.SILVER)), journal, "stream_products", handle)
 
 
 def stream_facts(spark: SparkSession, journal: Journal, feed: Feed, products: str, facts: str) -> StreamingQuery:
-    """Append a fact for every arriving clean event, against the product history as it is when the job starts."""
-    history = effective_history(tables.read_table(spark, products, schemas.PRODUCTS))
+    """Append a fact for every arriving clean event, against the product history as it is when its batch runs."""
+    schema = read_table(spark, products, schemas.PRODUCTS).schema
 
-    def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
-        made = make_facts(events, history)
+    def handle(arrived: DataFrame, batch_name: str, run: StageRun) -> None:
+        events, table = materialise(arrived), Buckets.open(arrived.sparkSession, products, PRODUCT.key, for_update=False)
+        history = materialise(maybe_among(table.read(schema, table.parts_for(events)), events, [PRODUCT.key]))
+        made = make_facts(events, effective_history(history))
         if written := append_once(made, facts, batch_name, "event_date", cluster=False, **fact_measures()):
             record_facts(run, written)
 
     arriving = feed.read(spark, schemas.SILVER).drop("category_id", "category_code", "brand")
     return feed.start(arriving, journal, "stream_facts", handle)
+
+
+def _states(events: DataFrame) -> DataFrame:
+    """What the product history needs of events. Parquet's statistics on the `day` let a scan skip older files."""
+    return events.select(PRODUCT.key, PRODUCT.time, *PRODUCT.attributes, day_of(F.col(PRODUCT.time)).alias("day"))

@@ -1,9 +1,9 @@
-"""Streams that keep report tables current. Each table is partitioned by `day`; a batch rewrites only its days."""
+"""Streams that keep report tables current. Each table is partitioned by `day`; only changed days are rewritten."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,13 +11,16 @@ from clickmill.analytics.journeys import cart_outcomes
 from clickmill.analytics.sales import hourly_sales
 from clickmill.functions.shop import is_a
 from clickmill.functions.times import day_of
+from clickmill.incremental.changes import swap_rows
 from clickmill.monitoring.journal import Journal, StageRun
-from clickmill.operators.visits import MAX_PAUSE, first_times_to_redo, join_pieces, visit_pieces
+from clickmill.operators.joins import among, stack
+from clickmill.operators.visits import MAX_PAUSE, join_pieces, visit_pieces, within_reach
 from clickmill.schemas import AMOUNT, COUNT, DATE, FLAG, ID, SILVER, TEXT, TIME, table
-from clickmill.session import setting
-from clickmill.sources import tables
-from clickmill.sources.scratch import materialise_measured
-from clickmill.sources.updates import append_once, swap_rows_once
+from clickmill.session import session_with
+from clickmill.sources.days import day_number, days_around, earliest_day, on_days, read_days, read_since
+from clickmill.sources.files import Files
+from clickmill.sources.scratch import materialise, materialise_measured
+from clickmill.sources.updates import append_once, settle
 from clickmill.streaming.feed import Feed
 
 HOURLY_SALES = table(
@@ -35,71 +38,70 @@ CART_OUTCOMES = table(user_id=ID, product_id=ID, carted_at=TIME, purchased_at=TI
 
 CART_PATIENCE = timedelta(hours=24)
 
-# Every batch writes a file for each partition of the state, and hourly totals are too few to fill many.
-SALES_STATE_PARTITIONS = 8
 
-
-def stream_sales(spark: SparkSession, journal: Journal, feed: Feed, sales: str) -> StreamingQuery:
+def stream_sales(
+    spark: SparkSession, journal: Journal, feed: Feed, sales: str, state_partitions: int = 8
+) -> StreamingQuery:
     """Keep traffic and revenue per hour and department current. A late event corrects its own hour.
 
-    The running totals are Spark's streaming state, which grows with the calendar and not with the traffic.
+    The running totals are Spark's streaming state, which grows with the calendar and not with the traffic. Every
+    batch writes a file for each of the `state_partitions`, whose number is fixed by the stream's first start.
     """
 
     def handle(totals: DataFrame, batch_name: str, run: StageRun) -> None:
-        changed, seen = materialise_measured(_with_day(totals, "hour_start"), days=F.collect_set("day"))
-        stored = tables.read_days(totals.sparkSession, sales, HOURLY_SALES, "day", seen["days"])
-        key = ["hour_start", "category_l1"]
-        judged = stored.join(changed.select(*key, F.lit(True).alias("outdated")), key, "left")
-        run.rows = swap_rows_once(judged, F.col("outdated"), changed, sales, batch_name, "day")["rows"]
+        settle(totals.sparkSession, sales)
+        changed, seen = materialise_measured(_with_day(totals, "hour_start"), days=F.collect_set(day_number("day")))
+        stored = read_days(totals.sparkSession, sales, HOURLY_SALES, "day", seen["days"])
+        run.rows = swap_rows(stored.join(changed, ["hour_start", "category_l1"], "left_semi"), changed, sales, "day")
 
-    with setting(spark, "spark.sql.shuffle.partitions", SALES_STATE_PARTITIONS):
-        return feed.start(hourly_sales(feed.read(spark, SILVER)), journal, "stream_sales", handle, "update")
+    session = session_with(spark, "spark.sql.shuffle.partitions", state_partitions)
+    return feed.start(hourly_sales(feed.read(session, SILVER)), journal, "stream_sales", handle, "update")
 
 
 def stream_user_visits(spark: SparkSession, journal: Journal, feed: Feed, visits: str) -> StreamingQuery:
     """Cut each user's events into visits at pauses of over 30 minutes. A late event may join two visits.
 
-    A user's visits are redone, from the ledger of pieces, from the first one that a new event can reach.
+    New events only ever extend and join visits, so the table itself is all that the job has to remember.
     """
 
     def handle(events: DataFrame, batch_name: str, run: StageRun) -> None:
-        session, started, since = events.sparkSession, F.col("started_at"), F.col("since")
-        pieces = _with_day(visit_pieces(events), "started_at")
-        pieces, reach = materialise_measured(pieces, day=_first_day(started - F.lit(MAX_PAUSE)))
-        append_once(pieces, feed.ledger, batch_name, "day")
+        session, receipt = events.sparkSession, feed.receipt(batch_name)
+        settle(session, visits)
+        if Files(session, receipt).exists(receipt):
+            return
+        reach = earliest_day(F.col("started_at") - F.lit(MAX_PAUSE))
+        pieces, seen = materialise_measured(visit_pieces(events), day=reach)
         # Visits are filed under the day on which they end, so those that are within reach lie on these days.
-        stored = tables.read_since(session, visits, VISITS, "day", reach["day"])
-        starts, reach = materialise_measured(first_times_to_redo(stored, pieces), day=_first_day(since))
-        recent = tables.read_since(session, feed.ledger, pieces.schema, "day", reach["day"])
-        redone = _with_day(join_pieces(recent.join(starts, "user_id").where(started >= since)), "ended_at")
-        judged = stored.join(starts, "user_id", "left")
-        run.rows = swap_rows_once(judged, started >= since, redone, visits, batch_name, "day")["rows"]
+        reached = materialise(within_reach(read_since(session, visits, VISITS, seen["day"]), pieces))
+        redone = _with_day(join_pieces(stack([pieces, reached])), "ended_at")
+        run.rows = swap_rows(reached, redone, visits, "day", receipt)
 
     arriving = feed.read(spark, SILVER).select("user_id", "event_time", "event_type", "price")
     return feed.start(arriving, journal, "stream_visits", handle)
 
 
 def stream_carts(spark: SparkSession, journal: Journal, feed: Feed, outcomes: str) -> StreamingQuery:
-    """Match carts with the purchases that follow within a day, whichever of the two arrives first."""
-    reach = ceil(CART_PATIENCE / timedelta(days=1))
+    """Match carts with the purchases that follow within a day, whichever of the two arrives first.
+
+    A batch redoes only the carts of its own pairs of user and product, from a ledger of carts and purchases.
+    """
+    reach, pair = ceil(CART_PATIENCE / timedelta(days=1)), ["user_id", "product_id"]
 
-    def handle(steps: DataFrame, batch_name: str, run: StageRun) -> None:
+    def handle(arrived: DataFrame, batch_name: str, run: StageRun) -> None:
+        session = arrived.sparkSession
+        settle(session, outcomes)
+        steps, seen = materialise_measured(arrived, days=F.collect_set(day_number("day")))
         append_once(steps, feed.ledger, batch_name, "day")
-        cart_days = tables.days_around(tables.distinct_days(steps, "day"), before=reach, after=0)
-        needed_days = tables.days_around(cart_days, before=0, after=reach)
-        known = tables.read_days(steps.sparkSession, feed.ledger, steps.schema, "day", needed_days)
-        redone = _with_day(cart_outcomes(known, CART_PATIENCE), "carted_at").where(F.col("day").isin(cart_days))
-        run.rows = tables.replace_days(redone, outcomes, "day", cart_days)["rows"]
+        cart_days = days_around(seen["days"], before=reach, after=0)
+        known = read_days(session, feed.ledger, steps.schema, "day", days_around(cart_days, before=0, after=reach))
+        redone = _with_day(cart_outcomes(materialise(among(known, steps, pair)), CART_PATIENCE), "carted_at")
+        outdated = among(read_days(session, outcomes, CART_OUTCOMES, "day", cart_days), steps, pair)
+        run.rows = swap_rows(outdated, redone.where(on_days("day", cart_days)), outcomes, "day")
 
     arriving = feed.read(spark, SILVER).where(is_a("cart", "purchase"))
-    narrow = arriving.select("user_id", "product_id", "event_time", "event_type")
+    narrow = arriving.select(*pair, "event_time", "event_type")
     return feed.start(_with_day(narrow, "event_time"), journal, "stream_carts", handle)
 
 
-def _first_day(time: Column) -> Column:
-    """The aggregate of the earliest day; the end of the calendar for an empty batch."""
-    return F.coalesce(F.min(day_of(time)), F.lit(date.max))
-
-
 def _with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("day", day_of(F.col(time)))

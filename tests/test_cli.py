@@ -7,8 +7,8 @@ import pytest
 from clickmill import schemas
 from clickmill.catalog import all_queries
 from clickmill.cli import JOBS, main
-from clickmill.sources.tables import distinct_days, load
-from tests.support import at, data_files, event, raw_event, rows_of, save, stored_rows
+from clickmill.sources.tables import load
+from tests.support import at, data_files, event, frame, raw_event, rows_of, save, stored_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,5 +63,18 @@ def test_a_stream_works_off_its_inbox_and_ends(spark, warehouse, tmp_path):
 def test_a_query_takes_its_parameters_and_can_be_written_to_a_table(spark, odd_folder, tmp_path):
     first, last, result = date(2024, 1, 16), date(2024, 1, 22), str(tmp_path / "result")
     assert run("query", "fact_by_date", data=odd_folder, output=result, first_day=first, last_day=last) == 0
-    stored_days = distinct_days(load(spark, odd_folder, "gold_facts"), "event_date")
+    stored_days = sorted({day for (day,) in rows_of(load(spark, odd_folder, "gold_facts"), "event_date")})
     assert rows_of(spark.read.parquet(result), "event_date") == [(day,) for day in stored_days if first <= day <= last]
+
+
+def test_a_release_takes_a_format_and_a_refused_one_leaves_the_last(spark, warehouse, tmp_path):
+    raw, published = save(tmp_path / "raw.parquet", [raw_event()], schemas.RAW), tmp_path / "published"
+    assert run("build", raw=raw, warehouse=warehouse.root, metadata=warehouse.metadata) == 0
+    options = {"gold": warehouse.gold_folder, "dataset": published, "metadata": warehouse.metadata}
+    assert run("release", dataset_format="orc", dataset_option="compression=zlib", **options) == 0
+    files = set(published.rglob("*.zlib.orc"))
+    assert len({file.relative_to(published).parts[0] for file in files}) == 4
+
+    frame(spark, [{"user_id": 5}], schemas.USERS).write.parquet(warehouse.users, mode="overwrite")
+    assert run("release", "--report-only", **options) == 1
+    assert set(published.rglob("part-*")) == files

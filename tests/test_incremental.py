@@ -1,13 +1,14 @@
 """The incremental jobs write only what they must, and running one again changes nothing."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from clickmill import schemas
 from clickmill.incremental import dimensions, events
-from clickmill.incremental.compaction import MIN_SMALL_FILES, compact_table
+from clickmill.incremental.compaction import compact_table
 from clickmill.incremental.refresh import refresh_warehouse
 from clickmill.monitoring.journal import Journal
 from clickmill.plans.build import build_warehouse
@@ -139,11 +140,11 @@ def test_a_refresh_takes_along_the_load_of_one_that_was_abandoned(spark, warehou
     assert stored_rows(spark, warehouse.facts, schemas.FACTS, "user_id") == [(1,), (2,)]
 
     refresh_with_user(3)
-    assert stored_rows(spark, warehouse.last_load, schemas.SILVER, "user_id") == [(3,)]
+    assert stored_rows(spark, warehouse.backlog, schemas.SILVER, "user_id") == [(3,)]
 
 
 def test_compaction_merges_the_files_of_fragmented_days_only(spark, journal, warehouse):
-    for minutes in (0, *[DAY] * MIN_SMALL_FILES):
+    for minutes in (0, *[DAY] * 4):
         append_rows(frame(spark, [event(minutes)]), warehouse.silver, "event_date")
     rows = stored_rows(spark, warehouse.silver, schemas.SILVER)
     first_day = data_files(f"{warehouse.silver}/{FIRST_DAY}")
@@ -153,3 +154,25 @@ def test_compaction_merges_the_files_of_fragmented_days_only(spark, journal, war
     assert stored_rows(spark, warehouse.silver, schemas.SILVER) == rows
     assert len(data_files(warehouse.silver)) == 2
     assert data_files(f"{warehouse.silver}/{FIRST_DAY}") == first_day
+
+
+def test_compaction_keeps_to_the_target_size_and_refuses_altered_rows(spark, journal, warehouse, monkeypatch):
+    for _file in range(8):
+        append_rows(frame(spark, [event(0)] * 5), warehouse.silver, "event_date")
+    files = data_files(warehouse.silver)
+    with monkeypatch.context() as patch, pytest.raises(DataQualityError, match="same_rows"):
+        patch.setattr("clickmill.incremental.compaction._in_files", lambda rows, *_: rows.replace("acme", "other"))
+        compact_table(spark, journal, warehouse.silver)
+    assert data_files(warehouse.silver) == files
+
+    size = sum(Path(warehouse.silver, file).stat().st_size for file in files)
+    assert compact_table(spark, journal, warehouse.silver, target_mb=size / 3.5 / 2**20).rows == 40
+    assert 1 < len(data_files(warehouse.silver)) <= 4
+
+
+def test_times_beyond_pythons_calendar_are_merged_once(spark, journal, warehouse, tmp_path):
+    times = "0001-01-01T00:00:00+02:00", "9999-12-31T23:00:00-02:00"
+    rows = [raw_event(event_time=time, ingestion_date=date(2024, 5, 1)) for time in times]
+    bronze = save(tmp_path / "bronze.parquet", rows, schemas.BRONZE)
+    added = [events.merge_loads(spark, journal, bronze, warehouse.silver, (), slack).rows for slack in (None, None, 0)]
+    assert added == [2, 0, 0]

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.analytics import sales
-from clickmill.operators.cleaning import clean_events
+from clickmill.operators.cleaning import clean_events, clean_events_by_day
 from clickmill.operators.facts import make_facts
 from clickmill.operators.history import build_history, timeline
 from clickmill.operators.joins import look_up, regrouped
+from clickmill.operators.temporal import covering_versions
 from clickmill.quality.profiles import profile
 from clickmill.session import setting
 from clickmill.sources.tables import load, read_table, write_table
+from tests.support import DAY, assert_same_table, frame, raw_event
 
 
 @pytest.fixture
@@ -32,11 +34,28 @@ def events(spark, odd_folder):
 
 
 def test_cleaning_parses_each_value_once_and_shuffles_once(spark, odd_folder, plan_of):
-    plan = plan_of(clean_events(load(spark, odd_folder, "bronze_events")))
+    plan = plan_of(clean_events_by_day(load(spark, odd_folder, "bronze_events")))
     assert plan.count("RLIKE(user_id") == 1
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (900, 2)])
+def test_cleaning_splits_a_large_day_and_thins_a_pile_of_copies_first(spark, plan_of, copies, shuffles):
+    raw = frame(spark, [raw_event(minute) for minute in range(DAY)] + [raw_event(DAY)] * copies, schemas.RAW)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        cleaned = clean_events_by_day(raw, task_rows=100)
+        assert plan_of(cleaned).count("Exchange") == shuffles
+        assert_same_table(cleaned, clean_events(raw))
+        if shuffles == 1:
+            assert cleaned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < DAY * 0.7
+
+
+def test_the_temporal_join_reads_and_shuffles_the_events_once(spark, odd_folder, events, plan_of):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(covering_versions(events, load(spark, odd_folder, "gold_products"), "product_sk"))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
 @pytest.mark.parametrize("operator", [build_history, timeline, profile])
 def test_one_scan_and_one_shuffle(events, plan_of, operator):
     plan = plan_of(operator(events))

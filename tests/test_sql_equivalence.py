@@ -24,7 +24,6 @@ NEED_ROWS = {
     "dim_users",
     "dim_products_scd2",
     "fact_events",
-    "warehouse_refresh",
 }
 
 

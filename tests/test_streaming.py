@@ -9,9 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from clickmill import schemas
 from clickmill.monitoring.journal import Journal
+from clickmill.operators.history import build_history
+from clickmill.plans.gold import build_products
+from clickmill.quality.checks import DataQualityError
+from clickmill.sources.updates import replace_table
 from clickmill.streaming import layers, reports
 from clickmill.streaming.feed import Feed
-from tests.support import DAY, at, event, raw_event, rows_of, save, stored_rows, version
+from tests.support import DAY, at, event, frame, raw_event, rows_of, save, stored_rows, version
 
 
 class DyingJournal(Journal):
@@ -73,6 +77,41 @@ def test_late_events_split_and_move_versions(spark, stream, table):
     ]
 
 
+def test_a_built_history_is_continued_from_silver_and_refused_without(spark, journal, warehouse, stream, table):
+    built = [event(day * DAY, price=float(day // 2)) for day in range(10)]
+    first, then = [event(-5, price=9.0)], [event(4 * DAY + 5, price=9.0)]
+    replace_table(frame(spark, built), warehouse.silver, "event_date")
+    build_products(spark, journal, warehouse.silver, table)
+    with pytest.raises(DataQualityError, match="silver"):
+        stream(layers.stream_products, table, first=first, then=then)
+
+    stream(layers.stream_products, table, warehouse.silver, first=first, then=then)
+    assert stored_rows(spark, table, schemas.PRODUCTS) == rows_of(build_history(frame(spark, built + first + then)))
+
+
+def test_a_polling_fact_stream_sees_new_versions(spark, journal, warehouse, table, tmp_path):
+    def deliver(key: int) -> None:
+        replace_table(frame(spark, [version(key, 0, None)], schemas.PRODUCTS), warehouse.products)
+        frame(spark, [event(key)]).coalesce(1).write.parquet(feed.inbox, mode="append")
+
+    feed = Feed(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"), every="100 milliseconds")
+    deliver(1)
+    running = layers.stream_facts(spark, journal, feed, warehouse.products, table)
+    try:
+        running.processAllAvailable()
+        deliver(2)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert stored_rows(spark, table, schemas.FACTS, "event_time", "product_sk") == [(at(1), 1), (at(2), 2)]
+
+
+def test_a_time_before_pythons_calendar_does_not_block_the_silver_stream(spark, stream, table):
+    row = raw_event(event_time="0001-01-01T00:00:00+02:00")
+    stream(layers.stream_silver, table, first=[row], then=[row, raw_event(0)], schema=schemas.BRONZE)
+    assert spark.read.parquet(table).count() == 2
+
+
 def test_facts_are_appended_once_and_unmatched_ones_counted(spark, journal, stream, table, tmp_path):
     products = save(tmp_path / "products.parquet", [version(1, 5, None), version(2, 8, 9)], schemas.PRODUCTS)
     stream(layers.stream_facts, products, table, first=[event(9)], then=[event(0), event(8), event(9)])

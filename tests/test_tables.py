@@ -1,18 +1,21 @@
 """Writing tables, and what is left when a write is cut short."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickmill import schemas
-from clickmill.functions.times import moment
-from clickmill.session import setting
-from clickmill.sources import scratch, tables, updates
+from clickmill.incremental.events import merge_facts
+from clickmill.session import create_session, session_with, setting
+from clickmill.sources import days, scratch, tables, updates
 from clickmill.sources.files import Files
+from tests.effort import dying_at_rename
 from tests.support import DAY, at, data_files, event, frame, rows_of, stored_rows
 
 NUMBERS = schemas.table(id=schemas.ID)
+FIRST_TWO_DAYS = ["event_date=2024-03-10", "event_date=2024-03-11"]
 
 
 @pytest.fixture
@@ -33,7 +36,7 @@ def test_a_write_reports_its_measures_and_gives_each_day_one_file(three_days, pa
 def test_replacing_days_leaves_other_days_and_empties_those_without_rows(spark, three_days, path):
     tables.write_table(three_days, path, "event_date")
     untouched = data_files(f"{path}/event_date=2024-03-12")
-    tables.replace_days(frame(spark, [event(9)]), path, "event_date", [at(0).date(), at(DAY).date()])
+    updates.replace_parts(frame(spark, [event(9)]), path, FIRST_TWO_DAYS)
     times = [at(9), *(at(2 * DAY + minute) for minute in range(4))]
     assert stored_rows(spark, path, schemas.SILVER, "event_time") == [(time,) for time in times]
     assert data_files(f"{path}/event_date=2024-03-12") == untouched
@@ -55,53 +58,70 @@ def test_an_append_that_was_cut_between_two_moves_is_completed_once(spark, three
     assert stored_rows(spark, path, schemas.SILVER) == rows_of(three_days.union(three_days))
 
 
-def test_a_repeated_swap_restores_a_day_that_the_first_attempt_lost(spark, three_days, path):
-    def swap() -> list[tuple]:
-        stored, is_outdated = tables.read_table(spark, path, schemas.SILVER), F.col("event_time") == moment(at(0))
-        updates.swap_rows_once(stored, is_outdated, frame(spark, [event(DAY + 9)]), path, "batch", "event_date")
-        return stored_rows(spark, path, schemas.SILVER, "event_time")
-
+@pytest.mark.parametrize("renames", range(4))
+def test_a_trade_of_days_that_died_is_undone_or_finished_on_opening(spark, three_days, path, tmp_path, renames):
     tables.write_table(three_days, path, "event_date")
-    untouched = data_files(f"{path}/event_date=2024-03-12")
-    expected = sorted([*rows_of(three_days, "event_time")[1:], (at(DAY + 9),)])
-    assert swap() == expected
-    for file in Path(path, "event_date=2024-03-10").glob("*.parquet"):
-        file.unlink()
-    assert swap() == expected
+    untouched, receipt = data_files(f"{path}/event_date=2024-03-12"), tmp_path / "receipt"
+    with dying_at_rename(renames), pytest.raises(InterruptedError):
+        updates.replace_parts(frame(spark, [event(9)]), path, FIRST_TWO_DAYS, receipt=str(receipt))
+    assert updates.Standby(spark, path).is_unfinished
+
+    before = rows_of(three_days, "event_time")
+    expected = [(at(9),), *before[8:]] if renames else before
+    assert rows_of(updates.open_for_update(spark, path, schemas.SILVER), "event_time") == expected
+    assert receipt.exists() == bool(renames)
     assert data_files(f"{path}/event_date=2024-03-12") == untouched
 
 
-def test_a_rewrite_that_fails_its_audit_leaves_the_table(spark, path):
+def test_a_replacement_that_fails_its_write_or_its_audit_leaves_the_table(spark, path):
     tables.write_table(spark.range(2), path)
-    with pytest.raises(ValueError), updates.rewriting(spark.range(5), path, NUMBERS):
-        raise ValueError
-    assert rows_of(updates.open_for_update(spark, path, NUMBERS)) == [(0,), (1,)]
+    with pytest.raises(ZeroDivisionError):
+        updates.replace_table(spark.range(5), path, audit=lambda staged: staged.count() / 0)
+    with pytest.raises(Exception, match="made-up"):
+        updates.replace_table(spark.range(5).select(F.raise_error("made-up").cast("long")), path)
+    assert stored_rows(spark, path, NUMBERS) == [(0,), (1,)]
 
 
-@pytest.fixture
-def half_rewritten(spark, path, monkeypatch) -> str:
-    """A table of two rows whose rewrite to three rows died when it had removed the old data files."""
-
-    def clear_and_die(*_arguments):
-        for file in Path(path).glob("*.parquet"):
-            file.unlink()
-        raise InterruptedError
-
+@pytest.fixture(params=[1, 2])
+def half_replaced(request, spark, path) -> str:
+    """A table of two rows whose replacement by three rows died between two renames."""
     tables.write_table(spark.range(2), path)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(updates, "_put_in_place", clear_and_die)
-        with updates.rewriting(spark.range(3), path, NUMBERS):
-            pass
+    with dying_at_rename(request.param), pytest.raises(InterruptedError):
+        updates.replace_table(spark.range(3), path)
     return path
 
 
-def test_a_rewrite_that_died_is_finished_on_opening(spark, half_rewritten):
-    assert updates.open_for_update(spark, half_rewritten, NUMBERS).count() == 3
+def test_a_replacement_that_died_is_finished_on_opening(spark, half_replaced):
+    assert updates.open_for_update(spark, half_replaced, NUMBERS).count() == 3
+
+
+def test_a_replacement_that_died_does_not_undo_a_later_rebuild(spark, half_replaced):
+    updates.replace_table(spark.range(9), half_replaced)
+    assert updates.open_for_update(spark, half_replaced, NUMBERS).count() == 9
 
 
-def test_a_rewrite_that_died_does_not_undo_a_later_rebuild(spark, half_rewritten):
-    tables.write_table(spark.range(9), half_rewritten)
-    assert updates.open_for_update(spark, half_rewritten, NUMBERS).count() == 9
+def test_days_beyond_pythons_calendar_can_be_read(spark, path):
+    schema = schemas.table(id=schemas.ID, day=schemas.DATE)
+    rows = spark.range(1).selectExpr("id", "explode(array(DATE'0000-12-31', DATE'1969-12-31', DATE'+10000-01-01')) day")
+    tables.write_table(rows, path, "day")
+    numbers = days.distinct_days(rows, "day")
+    assert [days.read_days(spark, path, schema, "day", [number]).count() for number in numbers] == [1, 1, 1]
+    assert [days.read_since(spark, path, schema, number).count() for number in numbers] == [3, 2, 1]
+
+
+def test_two_jobs_at_once_leave_no_scratch_files_and_no_changed_setting(spark, journal, odd_folder, tmp_path, sliced):
+    def state() -> tuple[set, dict]:
+        files = Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*")
+        return set(files), spark.conf.getAll
+
+    def merge(name: str) -> int:
+        batch, products = (tables.table_path(odd_folder, table) for table in ("silver_events", "gold_products"))
+        return merge_facts(spark, journal, batch, products, str(tmp_path / name)).rows
+
+    files, settings = state()
+    with ThreadPoolExecutor() as pool:
+        assert all(pool.map(merge, ["one", "other"]))
+    assert state()[0] <= files and state()[1] == settings
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
@@ -121,3 +141,18 @@ def test_a_changed_setting_is_put_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
     assert spark.conf.get("spark.clickmill.other", None) is None
+
+
+def test_a_twin_session_has_the_callers_settings_and_one_of_its_own(spark):
+    with setting(spark, "spark.clickmill.other", "x"):
+        twin = session_with(spark, "spark.sql.shuffle.partitions", 9)
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (twin, spark)] == ["9", "4"]
+    assert twin.conf.get("spark.clickmill.other") == "x"
+
+
+def test_given_and_submitted_settings_win_over_the_defaults(spark):
+    codec = "spark.sql.parquet.compression.codec"
+    with setting(spark, codec, "lz4"):
+        assert create_session(settings={codec: "gzip"}).conf.get(codec) == "gzip"
+        assert create_session().conf.get(codec) == "zstd"
+    assert create_session().conf.get("spark.sql.session.timeZone") == "America/New_York"
