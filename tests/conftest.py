@@ -1,16 +1,18 @@
 """Fixtures: one Spark session, and the two ways in which ordered work can be divided."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from clickmill import schemas
+from clickmill.catalog import all_queries
 from clickmill.monitoring.journal import Journal
 from clickmill.plans.layout import Warehouse
 from clickmill.session import create_session, setting
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_IF_HUGE
+from tests.support import AS_IF_HUGE, order, save
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +61,17 @@ def warehouse(tmp_path) -> Warehouse:
 @pytest.fixture
 def journal(spark, warehouse) -> Journal:
     return Journal(spark, warehouse.metadata)
+
+
+@pytest.fixture
+def ask(spark, tmp_path_factory) -> Callable[..., list[tuple]]:
+    """Runs a query on a data folder of the given rows, and returns its sorted rows with fractions rounded."""
+
+    def run(query: str, *options, **rows: list[dict]) -> list[tuple]:
+        folder = tmp_path_factory.mktemp("data")
+        for name, schema in schemas.DATA_FOLDER.items():
+            save(folder / f"{name}.parquet", rows.get(name, []), schema)
+        result = sorted(all_queries()[query](spark, str(folder), *options).collect(), key=order)
+        return [tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in result]
+
+    return run
