@@ -25,6 +25,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _VOID = set("area base br col embed hr img input link meta param source track wbr html head body".split())
 _CONTAINERS = set("article center div form main section td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_LEAD_IN = _HEADINGS | {"header", "figure", "p"}
 _BLOCKS = _CONTAINERS | _HEADINGS | set("p pre blockquote br hr ul ol li dl dt dd table caption tr th".split())
 _BLOCKS |= set("address aside details dialog fieldset figcaption figure footer header menu nav summary".split())
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
@@ -40,6 +41,10 @@ _FURNITURE_WORDS = set(
     navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing side
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Headings that open furniture whose class names say nothing.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\s]*+((reader )?comments?|replies|leave a (comment|reply)|related( \w+)?|advertisement)[\d\s():]*+", re.I
+)
 
 # The share of a container's score that passes to the container around it.
 _PASSED_ON = 0.5
@@ -47,6 +52,8 @@ _PASSED_ON = 0.5
 
 @dataclass(eq=False, slots=True)
 class Element:
+    """A `suspect` element is furniture unless it wraps the page, as a form or a `sidebar-layout` can."""
+
     tag: str
     parent: "Element | None" = None
     names: tuple[str, ...] = ()
@@ -54,6 +61,7 @@ class Element:
     in_link: bool = False
     furniture: bool = False
     suspect: bool = False
+    may_wrap: bool = False
     has_headline: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -93,7 +101,7 @@ class Outline:
             return article
         if len(chain) > 2 and best.parent.tag in _CONTAINERS:
             others = [e for e in self._elements if e.parent is best.parent and e is not best and e.score]
-            if others and all(e.tag not in _CONTAINERS or _are_parts(e, best) for e in others):
+            if others and all(e.tag in _LEAD_IN or e.tag not in _BLOCKS or _are_parts(e, best) for e in others):
                 return best.parent
         return best
 
@@ -156,6 +164,8 @@ class Outline:
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
         self._pieces.append((block, element, text))
+        if element.tag in _HEADINGS and self._elements[-2] is element.parent and _FURNITURE_HEADING.fullmatch(text):
+            element.parent.suspect = True
         size = len(text.strip())
         element.chars += size
         if element.in_link:
@@ -166,8 +176,7 @@ class Outline:
     def _score(self) -> None:
         total = sum(element.chars for element in self._elements)
         for element in reversed(self._elements[1:]):
-            # A name such as `sidebar-layout`, or a form, may also wrap the whole page.
-            wraps_page = (element.has_headline or element.tag == "form") and 2 * element.chars > total
+            wraps_page = (element.has_headline or element.may_wrap) and 2 * element.chars > total
             is_menu = element.links >= 3 and element.link_chars > 0.7 * element.chars and element.tag != "p"
             element.furniture |= (element.suspect and not wraps_page) or (is_menu and not element.has_headline)
             parent = element.parent
@@ -197,7 +206,7 @@ def _describe(element: Element, attributes: str, in_article: bool) -> None:
     tag = element.tag
     element.has_headline = tag in ("h1", "main")
     element.furniture = tag in _FURNITURE_TAGS or (tag == "header" and not in_article)
-    element.suspect = tag == "form"
+    element.suspect = element.may_wrap = tag == "form"
     if not attributes:
         return
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -208,5 +217,6 @@ def _describe(element: Element, attributes: str, in_article: bool) -> None:
     element.names = tuple(classes or ids)
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(classes + ids))}
     element.suspect |= bool((words - {"header"} if in_article else words) & _FURNITURE_WORDS)
+    element.may_wrap |= "layout" in words
     is_hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
     element.furniture |= is_hidden or given.get("role") in _FURNITURE_ROLES

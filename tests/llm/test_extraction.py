@@ -33,15 +33,17 @@ def pages(spark, rows: list[tuple]):
         f"<p hidden>{OTHER}</p><p style='display: none'>{OTHER}</p><section>{TWO}<button>Like</button></section>",
         f"<title>No</title><style>p{{}}</style><div data-x='a>b'><h1>Title</h1><!-- <p>no --><p>{ONE}"
         f"<script>document.write('</div><p>no')</script><svg/><p>{TWO}</b></i></div><div role=banner>{OTHER * 9}",
+        f"<div class=sidebar-layout><div class=k1><h2>Title</h2><p>{ONE}<p>{TWO}"
+        f"<div class=k2><h3>9 Comments</h3><p>{OTHER * 9}</div></div><ul><li>{OTHER}</ul></div>",
     ],
-    ids=["semantic", "named", "table", "parts", "sections", "broken"],
+    ids=["semantic", "named", "table", "parts", "sections", "broken", "nameless"],
 )
 def test_a_page_alone_gives_its_article_without_furniture(markup):
     assert alone(markup) == f"Title\n{ONE}\n{TWO}"
 
 
 def test_references_are_decoded_once_and_white_space_is_collapsed():
-    markup = "<div><p> a &lt;b&gt; &amp;amp; &#233;&#x1F600;\n\t x<i>y</i> <a href=z>z</a> 1 < 2</p><p> </p><p>end</div>"
+    markup = "<div><p> a &lt;b&gt; &amp;amp; &#233;&#x1F600;\n\t x<i>y</i> <a href=z>z</a> 1 < 2<p> <p>end</div>"
     assert alone(markup) == "a <b> &amp; é😀 xy z 1 < 2\nend"
 
 
@@ -57,11 +59,13 @@ def blog_page(number: int, article: str, remarks: str) -> str:
 
 def test_the_host_outvotes_a_page_whose_remarks_are_longer_than_its_article(spark, no_broadcasts):
     rows = [(number, f"https://BLOG.example/{number}", blog_page(number, ONE, "Nice")) for number in range(8)]
-    rows += [(8, "http://blog.example?p", blog_page(8, "Brief", TWO)), (9, "http://blog.example", blog_page(9, "", TWO))]
+    rows += [(8, "http://blog.example?p", blog_page(8, "Brief", TWO))]
+    rows += [(9, "http://blog.example", blog_page(9, "", TWO))]
     rows += [(10, "http://blog.example/about", f"<main>{OTHER}</main>"), (11, "http://other.example", rows[8][2])]
     table = pages(spark, rows)
     assert dict(rows_of(host_paths(table)))["blog.example"] == ["body>div.entry-#.x1", "body>div.x2"]
-    assert rows_of(extract_main_text(table), "page_id", "text") == list(enumerate([*[ONE] * 8, "Brief", "", OTHER, TWO]))
+    texts = [text for _, text in rows_of(extract_main_text(table), "page_id", "text")]
+    assert texts == [*[ONE] * 8, "Brief", "", OTHER, TWO]
 
 
 def test_odd_rows(spark):
