@@ -1,13 +1,15 @@
 """From raw documents to token files: quality rules, near-duplicates, decontamination, mixing and encoding.
 
 Each stage takes `(spark, docs, data_dir)`. Its result is written as Parquet and read again by the next, so a lost
-executor costs only part of one stage. All stages but the last return the columns of the documents. What each does
-with null, empty and repeated rows is stated by its operator.
+executor costs only part of one stage. All stages but the last return the documents' columns, extra ones included.
+Every stage reads whole texts, however long, and turns an empty table into an empty one.
 
     spark-submit corpus_pipeline.py DATA_FOLDER TOKEN_STORE
 """
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,33 +22,50 @@ from clickmill.llm.simhash import drop_near_duplicates
 from clickmill.session import create_session
 from clickmill.sources.scratch import scratch_folder, scratch_scope
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive or outliers of their language and source."""
+    """Drop the documents that are short, repetitive or outliers of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, and repeated rows share their verdict.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash fingerprints within two bits."""
+    """Keep the document with the smallest id of each group of SimHash fingerprints within two bits.
+
+    Texts without words form one group. Of repeated rows one stays, and a row without an id yields to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows share their verdict.
+    """
     return drop_contaminated(docs, load(spark, data_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample the documents towards flattened shares of sources, languages and topics."""
+    """Sample the documents towards flattened shares of sources, languages and topics.
+
+    Texts without words go. Null is a source or language like any other, and repeated rows share their draw.
+    """
     return mix(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str, store: str | None = None) -> DataFrame:
-    """Write the token store, to scratch space unless `store` is given, and describe each document read back."""
+    """Write the token store, to scratch space unless `store` is given, and describe each document read back.
+
+    A null or empty text is the end id alone. Repeated rows are all stored, and rows without an id come last.
+    """
     return store_and_verify(docs, store or scratch_folder(spark, "tokens"))
 
 
-STAGES = [
+STAGES: list[Stage] = [
     ("quality_rules", quality_rules),
     ("near_duplicates", near_duplicates),
     ("decontamination", decontamination),
@@ -55,16 +74,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder, and return the result of the last."""
+def run(spark: SparkSession, data_dir: str, stages: Sequence[Stage] | None = None) -> DataFrame:
+    """Apply the stages, by default all, to the `documents` of a data folder, and return the result of the last."""
     docs = load(spark, data_dir, "documents")
-    *filters, (_, encode) = STAGES
-    for name, stage in filters:
+    for name, stage in stages or STAGES:
         path = scratch_folder(spark, name)
         with scratch_scope():
-            stage(spark, docs, data_dir).write.parquet(path, mode="append", compression="zstd")
-        docs = spark.read.schema(docs.schema).parquet(path)
-    return encode(spark, docs, data_dir, store)
+            result = stage(spark, docs, data_dir)
+            result.write.parquet(path, mode="append", compression="zstd")
+        docs = spark.read.schema(result.schema).parquet(path)
+    return docs
 
 
 def main() -> None:
@@ -72,7 +91,8 @@ def main() -> None:
     parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("store", help="a new folder for the token store")
     arguments = parser.parse_args()
-    stored = run(create_session("corpus pipeline"), arguments.data, arguments.store)
+    stages = [*STAGES[:-1], ("token_ids", partial(token_ids, store=arguments.store))]
+    stored = run(create_session("corpus pipeline"), arguments.data, stages)
     documents, tokens = stored.agg(F.count("*"), F.sum("n_tokens")).first()
     print(f"{documents} documents and {tokens or 0} tokens are in {arguments.store}")
 
