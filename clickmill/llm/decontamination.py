@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.projection import computed_once
 from clickmill.llm.rows import row_key, without
-from clickmill.llm.text import per_text
+from clickmill.llm.udf import per_text
 from clickmill.operators.joins import look_up, stack
 from clickmill.sources.scratch import materialise
 
@@ -46,7 +46,7 @@ def find_contamination(
     - `spans`: the stretches of hit words, as `first_word` and `end_word` and as the code points `start` and `end` of
       the original text, ends exclusive.
 
-    An automaton takes some 400 bytes for each byte of benchmark text. A benchmark of over `automaton_bytes` is
+    An automaton takes some 300 bytes for each byte of benchmark text. A benchmark of over `automaton_bytes` is
     therefore dealt into parts of about that size, each of which costs one scan; the result is the same.
 
     Null and empty texts have no words, on either side. An item without an id counts but is not listed. Repeated

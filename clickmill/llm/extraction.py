@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.outline import Outline, path_of
 from clickmill.llm.rows import NARROW_ROW_BYTES, join_side, spare_name
-from clickmill.llm.text import per_text
+from clickmill.llm.udf import per_text
 from clickmill.llm.urls import host_of
 from clickmill.operators.joins import look_up, regrouped
 from clickmill.sources.scratch import materialise

@@ -10,9 +10,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.projection import let
 from clickmill.llm.rows import NARROW_ROW_BYTES, join_side, row_key, spare_name
 from clickmill.llm.sorted_runs import SortedRuns
-from clickmill.llm.text import ascii_lower, let, lines_of, stripped, text_or_empty
+from clickmill.llm.text import ascii_lower, lines_of, stripped, text_or_empty
 from clickmill.operators.joins import stack
 from clickmill.sources.scratch import materialise, scratch_folder, scratch_scope
 

@@ -9,8 +9,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.projection import let
 from clickmill.llm.rows import bounded_sample
-from clickmill.llm.text import let, text_or_empty
+from clickmill.llm.text import text_or_empty
 from clickmill.operators.joins import stack
 from clickmill.sources.scratch import materialise
 
@@ -75,7 +76,8 @@ def starter_samples(documents: DataFrame, size: int = 20_000, max_documents: int
     base64 = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
     plain = F.translate(base64, "+/", "")
     keys = digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), plain, F.upper(plain), F.lower(plain)
-    random = numbers.select(F.left(_one_of(keys, F.col("id")), F.lit(32)).alias("sample"), F.lit(True).alias("is_random"))
+    key = F.left(_one_of(keys, F.col("id")), F.lit(32))
+    random = numbers.select(key.alias("sample"), F.lit(True).alias("is_random"))
 
     vocabulary = F.split(F.lit(" ".join(_NAME_WORDS)), " ")
     picks = (vocabulary[F.pmod(F.xxhash64("id", F.lit(place)), len(_NAME_WORDS))] for place in range(3))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.projection import computed_once
 from clickmill.llm.raking import Target, rake
 from clickmill.llm.rows import NARROW_ROW_BYTES, join_side, row_key, spare_name, uniform, without
-from clickmill.llm.text import per_text
+from clickmill.llm.udf import per_text
 from clickmill.sources.scratch import materialise
 
 # Shares that follow the tokens to the power 0.7 damp the largest sources, languages and topics.
@@ -30,7 +30,8 @@ def describe(documents: DataFrame, topics: int = 8) -> DataFrame:
     """
     summary = pa.struct({"n_tokens": pa.int64(), "topic": pa.int32()})
     measured = computed_once(per_text(partial(_tokens_and_topic, topics=topics), summary, "text"))
-    return materialise(documents.select("doc_id", _key().alias("row_key"), "source", "lang", measured))
+    origin = (F.col(name).cast("string") for name in ("source", "lang"))
+    return materialise(documents.select("doc_id", _key().alias("row_key"), *origin, measured))
 
 
 def sampling_plan(

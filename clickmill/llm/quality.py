@@ -8,10 +8,10 @@ statistic has to be tuned for each language. Everything runs in Spark's own func
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.projection import computed_once
+from clickmill.functions.projection import computed_once, let
 from clickmill.llm.robust import chi_square_quantile, fit_mcd, squared_distance
 from clickmill.llm.rows import row_key, without
-from clickmill.llm.text import let, lines_of, stripped, text_or_empty, words_of
+from clickmill.llm.text import lines_of, stripped, text_or_empty, words_of
 from clickmill.sources.scratch import materialise
 
 # The coordinates, each with its least standard deviation: differences of that size are never suspicious. Shares

@@ -8,8 +8,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.projection import let
 from clickmill.llm.markov import ALPHABET, RandomnessModel
-from clickmill.llm.text import let, running_totals, text_or_empty
+from clickmill.llm.text import running_totals, text_or_empty
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")

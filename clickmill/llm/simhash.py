@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.rows import join_side, row_key, spare_name, without
-from clickmill.llm.text import per_text
+from clickmill.llm.udf import per_text
 from clickmill.operators.graphs import connected_components
 from clickmill.operators.joins import look_up, regrouped
 from clickmill.sources.scratch import materialise

@@ -1,13 +1,11 @@
-"""Column expressions over whole texts, and the one way in which Python is applied to each text."""
+"""Column expressions over whole texts."""
 
 import string
-from collections.abc import Callable
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+
+from clickmill.functions.projection import let
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -16,11 +14,6 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, also where the body uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
@@ -51,13 +44,3 @@ def running_totals(numbers: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
 
     return let(numbers, lambda values: F.aggregate(levels(values), values, widen))
-
-
-def per_text(function: Callable[..., Any], returns: pa.DataType, text: str, *others: Column | str) -> Column:
-    """`function(text, *others)` for each row, in Arrow batches. The text comes as UTF-8 bytes, empty if null."""
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        rows = zip(*columns, strict=True)
-        return pa.array([function(*(value.as_py() for value in row)) for row in rows], returns)
-
-    return F.arrow_udf(apply, from_arrow_type(returns))(text_or_empty(text).cast("binary"), *others)

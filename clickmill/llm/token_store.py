@@ -92,9 +92,7 @@ class TokenStore:
             files.make_folder(frames := f"{data.path}/frames")
             shared = {"definition": definition, "end_id": end_id, "dictionary": dictionary, "level": level}
             write_shard = partial(_write_shard, files.uri(frames), self.spark.sparkContext.broadcast(shared))
-            order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
-            ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-            ordered.mapInArrow(write_shard, from_arrow_schema(_INDEX)).write.parquet(f"{data.path}/index")
+            _in_order(texts).mapInArrow(write_shard, from_arrow_schema(_INDEX)).write.parquet(f"{data.path}/index")
             _shard_starts(self._offsets(data.path)).write.parquet(f"{data.path}/shards")
         except BaseException:
             data.remove()
@@ -152,6 +150,12 @@ def _train_dictionary(texts: DataFrame, encoder: Encoder, size: int, n_documents
         return b"".join(arrays)[:size]
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """Ranges of ascending ids. Ordering last by input split lets even a pile of equal rows be cut into ranges."""
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "split"
+    return texts.withColumn("split", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _shard_starts(index: DataFrame) -> DataFrame:
     """The running total is taken over one row for each file, not over the documents."""
     shards = index.groupBy("file").agg(F.sum("n_tokens").alias("file_tokens"))

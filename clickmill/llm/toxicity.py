@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickmill.llm.rows import bounded_sample, join_side
-from clickmill.llm.text import per_text, text_or_empty
+from clickmill.llm.text import text_or_empty
+from clickmill.llm.udf import per_text
 from clickmill.sources.scratch import materialise_measured
 
 # Terms for groups of people. Those in one line can take each other's place in a sentence.
@@ -92,7 +93,8 @@ def train_toxicity_model(
     terms = _telling_terms(examples, n_clean, n_toxic, vocabulary_size)
     groups = {term: (group, place) for group in identity_terms if len(group) > 1 for place, term in enumerate(group)}
     places = {term: place for place, term in enumerate(terms)}
-    vectors = F.udf(partial(_vectors, places=places, groups=groups, twins=twins), ArrayType(VectorUDT()), useArrow=False)
+    vectorise = partial(_vectors, places=places, groups=groups, twins=twins)
+    vectors = F.udf(vectorise, ArrayType(VectorUDT()), useArrow=False)
     rows = examples.select("label", F.posexplode(vectors(text_or_empty().cast("binary"))).alias("twin", "features"))
     balance = F.when(F.col("label") == 1, total / (2 * n_toxic)).otherwise(total / (2 * n_clean))
     is_text = F.col("twin") == 0
@@ -119,7 +121,8 @@ def _fit(rows: DataFrame, size: int, n_examples: int, shrinkage: float) -> list[
 def _telling_terms(examples: DataFrame, n_clean: int, n_toxic: int, size: int) -> list[str]:
     """The terms of at least two examples whose spread over the classes is least like that of all examples."""
     terms = F.explode(per_text(_distinct_terms, pa.list_(pa.string()), "text")).alias("term")
-    counts = examples.select("label", terms).groupBy("term").agg(F.count("*").alias("all"), F.sum("label").alias("toxic"))
+    holders = examples.select("label", terms).groupBy("term")
+    counts = holders.agg(F.count("*").alias("all"), F.sum("label").alias("toxic"))
 
     def surprise(count: Column, class_size: int) -> Column:
         expected = F.col("all") * (class_size / (n_clean + n_toxic))

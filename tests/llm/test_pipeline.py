@@ -39,9 +39,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
-def test_a_whole_run_ends_in_a_readable_store(spark, folder, rows):
+def test_a_whole_run_takes_odd_rows_and_none(spark, folder, rows):
     with_clashes(documents(spark, rows)).write.parquet(str(folder / "documents.parquet"))
-    result = rows_of(corpus_pipeline.run(spark, str(folder), str(folder / "store")), "start", "n_tokens")
+    result = rows_of(corpus_pipeline.run(spark, str(folder)), "start", "n_tokens")
     assert bool(result) == bool(rows)
     assert [start for start, _ in result] == [0, *accumulate(length for _, length in result)][:-1]
-    assert TokenStore(spark, str(folder / "store")).index().count() == len(result)
+
+
+def test_the_command_leaves_a_readable_store(spark, folder, monkeypatch, capsys):
+    save(folder / "documents.parquet", numbered(map(prose, range(20))), DOCUMENTS)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(folder), str(folder / "store")])
+    corpus_pipeline.main()
+    stored = TokenStore(spark, str(folder / "store")).read().count()
+    assert 0 < stored < 20 and capsys.readouterr().out.startswith(f"{stored} documents")

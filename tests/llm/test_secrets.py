@@ -42,7 +42,7 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_pattern_spans_of_random_and_odd_texts(spark, model, capsys):
     draw = Random(0)
-    pieces = ["token", "API_key", "Passwd", "ſecret", "=", ": ", " = ", '"', "'", "abc", "12345", "😀", "\n", " ", "AKIA"]
+    pieces = ["token", "API_key", "Passwd", "ſecret", ": ", " = ", "abc", "12345", "AKIA", *"=\"'😀\n "]
     pieces += ["0123456789ab", "ABCDEFGH", "token: token: abcdefg"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(300)]
     texts += ["a" * 23, "a" * 24, "AKIA" + "A" * 15, "AKIA" + "A" * 16, "é token=abcdef" * 20_000]

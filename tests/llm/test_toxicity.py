@@ -64,7 +64,8 @@ def test_odd_rows_and_odd_labels(spark, odd, model):
 def test_without_two_classes_the_score_is_a_constant(spark, odd, empty):
     untrained = train_toxicity_model(empty, labels(spark, []))
     assert untrained.score(empty).count() == 0 and scores(spark, untrained, ["any"]) == [pytest.approx(1 / 3)]
-    assert scores(spark, train_toxicity_model(odd, labels(spark, [(103, 0)])), ["one", None]) == [pytest.approx(0.2)] * 2
+    one_sided = train_toxicity_model(odd, labels(spark, [(103, 0)]))
+    assert scores(spark, one_sided, ["one", None]) == [pytest.approx(0.2)] * 2
 
 
 def test_held_out_documents_of_the_sample_are_judged_rightly_without_their_labels(spark, tmp_path):

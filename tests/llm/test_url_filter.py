@@ -53,11 +53,13 @@ def test_held_out_hosts_are_judged_by_their_shape_and_suffix(spark, no_broadcast
             (f"http://{draw.getrandbits(48):x}-win.test/{page}?a={draw.getrandbits(30)}&b=1&c=2", True),
         ]
         labelled.append(draw.choices(kinds, [3, 3, 1, 1, 1])[0])
-    seen, unseen = (spark.createDataFrame(part, "url string, blocked boolean") for part in (labelled[:900], labelled[900:]))
+    seen, unseen = (spark.createDataFrame(part, ["url", "blocked"]) for part in (labelled[:900], labelled[900:]))
     scored = rows_of(train_url_model(seen, max_examples=600, trees=5).score(unseen), "blocked", "block_chance")
     assert sum(blocked == (chance > 0.5) for blocked, chance in scored) >= 0.97 * 300
 
 
-@pytest.mark.parametrize(("urls", "verdicts"), [([], []), (["x://a.org/"], ["allow"]), (["x://net/fr/", ""], ["block"] * 2)])
+@pytest.mark.parametrize(
+    ("urls", "verdicts"), [([], []), (["x://a.org/"], ["allow"]), (["x://net/fr/", ""], ["block"] * 2)]
+)
 def test_no_labels_or_one_class(spark, urls, verdicts):
     assert [row.verdict for row in judge_urls(pages(spark, urls), URL_RULES).collect()] == verdicts
