@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.parsing import finite
-from clickmill.functions.shop import in_session, is_a, revenue, total
+from clickmill.functions.shop import in_session, is_a, revenue
 from clickmill.functions.times import week_start
 from clickmill.operators.calendar import every_day
 from clickmill.operators.graphs import connected_components

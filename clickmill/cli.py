@@ -176,7 +176,7 @@ def _add_command(commands, name: str, function: Callable, run: Callable) -> argp
 
 def _add_dataset_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--dataset-format", default="parquet", metavar="NAME", help="default: %(default)s")
-    command.add_argument("--dataset-option", action="append", type=_setting, metavar="NAME=VALUE", help="for its writer")
+    command.add_argument("--dataset-option", action="append", type=_setting, metavar="NAME=VALUE", help="of the writer")
 
 
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
@@ -192,7 +192,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     if "inbox" in arguments:
         arguments.feed = Feed(arguments.inbox, arguments.checkpoint, arguments.files_per_batch, arguments.every)
     if getattr(arguments, "dataset", None):
-        arguments.dataset = dataset_at(arguments.dataset, arguments.dataset_format, dict(arguments.dataset_option or ()))
+        options = dict(arguments.dataset_option or ())
+        arguments.dataset = dataset_at(arguments.dataset, arguments.dataset_format, options)
     outcome = arguments.function(spark, journal, **_own_values(arguments))
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

@@ -148,7 +148,8 @@ def user_erasure(
     }
     for name, day_column in layers.items():
         write_table(load(spark, data_dir, name), f"{warehouse.root}/{name}", day_column)
-    write_table(load(spark, data_dir, "gold_users").where(F.col("first_event_date").between(first_day, last_day)), listed)
+    is_listed = F.col("first_event_date").between(first_day, last_day)
+    write_table(load(spark, data_dir, "gold_users").where(is_listed), listed)
     erase_users(spark, journal, listed, [f"{warehouse.root}/{name}" for name in layers], account)
     name = F.substring_index("table_path", "/", -1).alias("table_name")
     return read_table(spark, account, ACCOUNT).select(name, "*").drop("table_path")

@@ -21,7 +21,7 @@ from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators import dimensions
 from clickmill.operators.cleaning import complete_events
 from clickmill.operators.facts import make_facts
-from clickmill.operators.history import earliest_times, events_since, gained_spans
+from clickmill.operators.history import PRODUCT, earliest_times, events_since, gained_spans
 from clickmill.operators.joins import among, maybe_among, missing_rows, not_in
 from clickmill.operators.temporal import version_at
 from clickmill.plans.build import Steps, rebuild_steps, run_steps
@@ -122,7 +122,8 @@ def _add_to_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load
         events, seen = materialise_measured(complete_events(raw), count=F.count("*"))
         run.gate(check_row_count(seen["count"]))
         new = materialise(missing_events(events, paths.silver, slack_days=0))
-        replace_table(new.union(_backlog(spark, paths)).distinct() if notes.unfinished(_BACKLOG) else new, paths.backlog)
+        backlog = new.union(_backlog(spark, paths)).distinct() if notes.unfinished(_BACKLOG) else new
+        replace_table(backlog, paths.backlog)
         notes.leave(_BACKLOG)
         run.rows = tables.append_rows(new, paths.silver, "event_date")["rows"]
     return run
@@ -190,7 +191,8 @@ def _refresh_products(spark: SparkSession, journal: Journal, paths: Warehouse) -
     with journal.stage("refresh_products") as run:
         table, since = Buckets.open(spark, paths.products, "product_id"), earliest_times(_backlog(spark, paths))
         recent = read_since(spark, paths.silver, schemas.SILVER, first_day(since, "since"))
-        reached = materialise(events_since(recent.drop("user_id", "user_session", "event_type", "category_code"), since))
+        states = recent.select(PRODUCT.key, PRODUCT.time, *PRODUCT.attributes, "event_date")
+        reached = materialise(events_since(states, since))
         outdated, fresh = map(materialise, redo_products(table, reached, since))
         moved = version_at(reached, gained_spans(outdated, fresh), "product_sk").dropna(subset="product_sk")
         Notes(spark, paths.notes).leave(_STALE_DAYS, distinct_days(moved, "event_date"))

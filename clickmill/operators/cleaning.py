@@ -31,7 +31,8 @@ def as_text(raw: DataFrame) -> DataFrame:
     def zoneless(name: str) -> Column:
         return as_utc(F.col(name)) if isinstance(raw.schema[name].dataType, TimestampType) else F.col(name)
 
-    return raw.withColumns({name: zoneless(name).cast("string") for name in schemas.EVENT_COLUMNS if name in raw.columns})
+    present = (name for name in schemas.EVENT_COLUMNS if name in raw.columns)
+    return raw.withColumns({name: zoneless(name).cast("string") for name in present})
 
 
 def typed_value(raw: DataFrame, name: str) -> Column:

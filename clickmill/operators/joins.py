@@ -38,7 +38,8 @@ def maybe_among(rows: DataFrame, batch: DataFrame, columns: Sequence[str]) -> Da
     digest = F.xxhash64(*columns)
     word = F.pmod(digest, _FILTER_WORDS)
     places = (F.shiftrightunsigned(digest, skip).bitwiseAND(63).cast("int") for skip in (40, 46, 52))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
     return rows.join(F.broadcast(bloom), passes, "left_semi")

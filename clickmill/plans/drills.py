@@ -18,7 +18,8 @@ def stop_inside_fact_stage(journal: Journal, steps: Steps, warehouse: Warehouse)
     """Run a build whose fact stage fails in its writing tasks. `run_steps` with the same journal then finishes it."""
 
     def stopped_stage() -> StageRun:
-        return build_facts(journal.spark, journal, warehouse.silver, warehouse.products, warehouse.facts, derive=_doomed)
+        paths = warehouse.silver, warehouse.products, warehouse.facts
+        return build_facts(journal.spark, journal, *paths, derive=_doomed)
 
     try:
         run_steps(journal, {**steps, "fact_events": stopped_stage})

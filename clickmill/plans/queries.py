@@ -100,7 +100,8 @@ def check_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         own_journal, published = Journal(spark, f"{warehouse.metadata}/{candidate}"), False
         with suppress(DataQualityError):
             published = release(spark, own_journal, tables, dataset).status == "success"
-        live_facts = dataset.read(spark, "fact_events", schemas.FACTS).count() if dataset.has(spark, "fact_events") else 0
+        has_facts = dataset.has(spark, "fact_events")
+        live_facts = dataset.read(spark, "fact_events", schemas.FACTS).count() if has_facts else 0
         checks = own_journal.check_results().where(~F.col("check_name").isin(*PUBLISHING_CHECKS))
         return checks.select(
             F.lit(candidate).alias("candidate"),

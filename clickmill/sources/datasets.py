@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from clickmill.sources.files import Files, unique_stamp
@@ -129,7 +129,8 @@ def dataset_at(address: str, table_format: str = "parquet", options: Mapping[str
     return kind(address.removeprefix("catalog:"), table_format, options or {})
 
 
-def _writer(rows: DataFrame, dataset: Dataset, partition_by: str | None):
+def _writer(rows: DataFrame, dataset: Dataset, partition_by: str | None) -> DataFrameWriter:
     defaults = {"compression": "zstd"} if dataset.table_format == "parquet" else {}
     writer = rows.write.format(dataset.table_format).options(**{**defaults, **dataset.options})
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*filter(None, [partition_by]))
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(partition_by) if partition_by else writer

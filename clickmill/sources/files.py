@@ -19,10 +19,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def modified(self, path: str) -> int:
-        """When a file was last written, in milliseconds since 1970; 0 if it does not exist."""
-        return self._system.getFileStatus(self._path(path)).getModificationTime() if self.exists(path) else 0
-
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, less those that Spark treats as hidden. A file lists itself."""
         if not self.exists(folder):

@@ -79,7 +79,8 @@ def stream_products(
         append_once(ledger.placed(states), ledger.path, batch_name, ledger.column)
         since = earliest_times(states)
         day = first_day(since, "since")
-        known = ledger.read(states.schema, ledger.parts_for(since)).where(F.col("day") >= F.date_from_unix_date(F.lit(day)))
+        is_recent = F.col("day") >= F.date_from_unix_date(F.lit(day))
+        known = ledger.read(states.schema, ledger.parts_for(since)).where(is_recent)
         if silver:
             known = known.union(_states(read_since(session, silver, schemas.SILVER, day)))
         reached = materialise(events_since(known, since))
@@ -93,7 +94,8 @@ def stream_facts(spark: SparkSession, journal: Journal, feed: Feed, products: st
     schema = read_table(spark, products, schemas.PRODUCTS).schema
 
     def handle(arrived: DataFrame, batch_name: str, run: StageRun) -> None:
-        events, table = materialise(arrived), Buckets.open(arrived.sparkSession, products, PRODUCT.key, for_update=False)
+        events = materialise(arrived)
+        table = Buckets.open(events.sparkSession, products, PRODUCT.key, for_update=False)
         history = materialise(maybe_among(table.read(schema, table.parts_for(events)), events, [PRODUCT.key]))
         made = make_facts(events, effective_history(history))
         if written := append_once(made, facts, batch_name, "event_date", cluster=False, **fact_measures()):

@@ -15,7 +15,7 @@ from clickmill.sources.files import Files
 
 @contextmanager
 def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block, the counter holds the rows that were `read`, `shuffled` and `written`."""
+    """Afterwards the counter holds the rows `read`, `shuffled` and `written`, and the plans with a `split_join`."""
     folder.mkdir()
     context, java, work = spark._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -31,6 +31,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         context.removeSparkListener(log)
         log.stop()
     for line in (folder / "log").read_text().splitlines():
+        work["split_join"] += "skew=true" in line
         if task := json.loads(line).get("Task Metrics"):
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]

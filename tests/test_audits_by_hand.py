@@ -35,7 +35,8 @@ def test_dq_schema_fails_a_table_only_for_a_missing_column(ask):
 
 def test_dq_type_conformance_stops_at_64_bits_and_takes_empty_text_as_unreadable(ask):
     ids = [" +9223372036854775807\t", "9223372036854775808", "", None]
-    counts = ask("dq_type_conformance", bronze_events=[raw_event(user_id=text, ingestion_date=MARCH_11) for text in ids])
+    rows = [raw_event(user_id=text, ingestion_date=MARCH_11) for text in ids]
+    counts = ask("dq_type_conformance", bronze_events=rows)
     assert counts[-2:] == [(MARCH_11, "product_id", 0, 4, 0, None), (MARCH_11, "user_id", 1, 1, 2, "")]
 
 
@@ -54,7 +55,8 @@ def test_dq_category_conflicts_name_the_first_problem(ask):
 
 
 def test_dq_value_rules_count_a_null_as_a_violation(ask):
-    events = [event(0, price=0.01), event(0, price=0.0, category_code="a."), event(DAY, price=math.nan, event_date=MARCH_10)]
+    events = [event(0, price=0.01), event(0, price=0.0, category_code="a.")]
+    events += [event(DAY, price=math.nan, event_date=MARCH_10)]
     events += [event(0, price=None, event_type=None, user_session=None, category_id=None), event(0, user_session="")]
     assert {rule: count for _, _, rule, count in ask("dq_value_rules", silver_events=events)} == {
         "filed_under_its_day": 1,
@@ -77,7 +79,8 @@ def test_silver_load_reconciliation_takes_a_delay_of_one_day_as_on_time(ask):
 
 def test_load_drift_needs_more_than_exactly_a_tenth(ask):
     missing = {MARCH_10: 7, MARCH_11: 8, date(2024, 5, 1): 6}
-    rows = [raw_event(brand=" " if n < k else "unknown", ingestion_date=day) for day, k in missing.items() for n in range(10)]
+    brands = {day: [" "] * count + ["unknown"] * (10 - count) for day, count in missing.items()}
+    rows = [raw_event(brand=brand, ingestion_date=day) for day in brands for brand in brands[day]]
     assert [row[2:] for row in ask("load_drift", bronze_events=rows) if row[1] == "brand"] == [
         (10, 7, 0.7, None, False),
         (10, 8, 0.8, 0.7, False),
@@ -86,7 +89,8 @@ def test_load_drift_needs_more_than_exactly_a_tenth(ask):
 
 
 def test_fact_audit_counts_each_fault(ask):
-    facts = [fact(5, 1), fact(5, 1, event_date=MARCH_11), fact(4, None), fact(9, 1), fact(6, 1, price=None, product_id=2)]
+    facts = [fact(5, 1), fact(5, 1, event_date=MARCH_11), fact(4, None), fact(9, 1)]
+    facts.append(fact(6, 1, price=None, product_id=2))
     users = [{"user_id": 100, "first_event_date": MARCH_10, "first_event_ts": at(5)}]
     assert ask("fact_audit", gold_facts=facts, gold_products=[version(1, 5, 9)], gold_users=users) == [
         (MARCH_10, 4, 0, 1, 1, 1, 1, 1, 1),
@@ -127,15 +131,18 @@ def test_run_log_outages_pass_over_other_statuses_and_may_be_open(ask):
 def test_records_with_debris_are_set_aside(ask):
     # Made-up corruption, some of it aimed at the frame that the reader puts around a record.
     debris = ['], "x": [1', '], "complete": true}', "]}", ", {}", ", {}]}", '], "values": [{}', ",", " x", ""]
-    report = json.dumps({"stage": "s", "generated_at": "2024-03-10T00:00:00", "checks": [{"check": "c", "passed": True}]})
-    lines = log(*(run(f"2024-03-10T0{n}:00:00Z") + tail for n, tail in enumerate(debris)), f'], "values": [{run("2024-03-11T00:00Z")}')
+    checks = [{"check": "c", "passed": True}]
+    report = json.dumps({"stage": "s", "generated_at": "2024-03-10T00:00:00", "checks": checks})
+    reframed = f'], "values": [{run("2024-03-11T00:00Z")}'
+    lines = log(*(run(f"2024-03-10T0{n}:00:00Z") + tail for n, tail in enumerate(debris)), reframed)
     reports = [{"file_name": tail, "body": report + tail} for tail in debris]
     assert [row[2] for row in ask("run_log_ingest", run_log_lines=lines)] == [at(8 * 60)]
     assert [row[0] for row in ask("quality_report_history", quality_reports=reports)] == [""]
 
 
 def test_both_formats_of_iso_times_and_a_decimal_comma_are_read(ask):
-    lines = log(*map(run, ["2024-01-01T00:00:00,5+01:00", "20240101T000000Z", "20240102T0304-0130", "20240230T000000Z"]))
+    times = ["2024-01-01T00:00:00,5+01:00", "20240101T000000Z", "20240102T0304-0130", "20240230T000000Z"]
+    lines = log(*map(run, times))
     assert [row[2] for row in ask("run_log_ingest", run_log_lines=lines)] == [
         datetime(2023, 12, 31, 23, 0, 0, 500_000),
         datetime(2024, 1, 1),

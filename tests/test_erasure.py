@@ -41,7 +41,8 @@ def erase(spark, journal, tables, tmp_path):
 
 def assert_erased(spark, warehouse, tables) -> None:
     files = Path(warehouse.root).rglob("*.parquet")
-    assert not {value for file in files for value in pq.ParquetFile(file).read()["user_id"].to_pylist()} & {7, *SPELLINGS[:2]}
+    held = {value for file in files for value in pq.ParquetFile(file).read()["user_id"].to_pylist()}
+    assert not held & {7, *SPELLINGS[:2]}
     assert {text for (text,) in stored_rows(spark, tables[0], schemas.RAW, "user_id")} == set(SPELLINGS[2:])
     assert stored_rows(spark, warehouse.silver, schemas.SILVER, "user_id") == [(100,)] * 3
     assert stored_rows(spark, warehouse.users, schemas.USERS, "user_id") == [(100,)]

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.analytics import sales
+from clickmill.models.recommendations import recommend
 from clickmill.operators.cleaning import clean_events, clean_events_by_day
 from clickmill.operators.facts import make_facts
+from clickmill.operators.graphs import page_rank
 from clickmill.operators.history import build_history, timeline
 from clickmill.operators.joins import look_up, regrouped
 from clickmill.operators.temporal import covering_versions
 from clickmill.quality.profiles import profile
-from clickmill.session import setting
+from clickmill.session import session_with, setting
 from clickmill.sources.tables import load, read_table, write_table
-from tests.support import DAY, assert_same_table, frame, raw_event
+from tests.effort import measured
+from tests.support import DAY, assert_same_table, event, frame, raw_event, version
 
 
 @pytest.fixture
@@ -92,3 +95,30 @@ def test_a_hot_key_is_split_in_a_look_up_even_under_default_settings(spark, slic
     ):
         assert len(spreads.collect()) == 20
     assert "skew=true" in plan_of(spreads)
+
+
+def hub_of_page_rank(spark):
+    nodes = spark.range(40_000, numPartitions=8).select(F.xxhash64("id").alias("node"))
+    return page_rank(nodes, nodes.limit(1).selectExpr("node AS source", "node AS target", "1 AS weight"), iterations=1)
+
+
+def top_of_the_shop_shelf(spark):
+    rows = [event(0, user_id=user, product_id=int(user == 0)) for user in range(20_000)]
+    return recommend(frame(spark, rows).repartition(8), length=1)
+
+
+def deep_pile_of_versions(spark):
+    events = frame(spark, [event(50, user_id=user) for user in range(20_000)]).repartition(8)
+    history = frame(spark, [version(start, start, None) for start in range(40)], schemas.PRODUCTS)
+    return covering_versions(events, history, "product_sk")
+
+
+@pytest.mark.parametrize("case", [hub_of_page_rank, top_of_the_shop_shelf, deep_pile_of_versions])
+def test_joins_that_make_their_own_hot_keys_are_split(spark, sliced, tmp_path, case):
+    session = session_with(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    with measured(spark, tmp_path / "log") as work:
+        case(session).write.save(format="noop", mode="overwrite")
+    assert work["split_join"]

@@ -126,7 +126,8 @@ def test_a_rollback_that_is_stopped_again_and_again_ends_as_if_the_load_had_neve
     files = shop.fact_files()
 
     for step in ("_take_from_silver", "_withdraw_categories", "make_facts", "publish"):
-        with patch(f"clickmill.incremental.refresh.{step}", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        stopped = patch(f"clickmill.incremental.refresh.{step}", side_effect=InterruptedError)
+        with stopped, pytest.raises(InterruptedError):
             shop.roll_back(2)
     shop.roll_back(2)
 

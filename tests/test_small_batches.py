@@ -36,7 +36,8 @@ def many(spark) -> DataFrame:
     own = {"event_time": time, "event_date": day_of(time), "price": number.cast("double")}
     own |= {"user_id": number % (ROWS // 2), "product_id": number % (ROWS // 2), "user_session": F.md5(F.bin(number))}
     template = frame(spark, [event(0, event_type="cart")])
-    return template.withColumn("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ROWS - 1)))).withColumns(own).drop("id")
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ROWS - 1)))
+    return template.withColumn("id", numbers).withColumns(own).drop("id")
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,14 @@ def products(many, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [layers.stream_users, layers.stream_products, layers.stream_facts, reports.stream_user_visits, reports.stream_carts]
+    "job",
+    [
+        layers.stream_users,
+        layers.stream_products,
+        layers.stream_facts,
+        reports.stream_user_visits,
+        reports.stream_carts,
+    ],
 )
 def test_a_late_row_in_a_stream(spark, journal, many, products, tmp_path, job):
     feed = Feed(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
@@ -62,8 +70,8 @@ def test_a_late_row_in_a_stream(spark, journal, many, products, tmp_path, job):
 def test_merging_one_fact_shuffles_hardly_any_stored_ones(spark, journal, warehouse, many, products, tmp_path):
     write_table(make_facts(many, spark.read.parquet(products)), warehouse.facts, "event_date", cluster=False)
     with measured(spark, tmp_path / "log") as work:
-        assert merge_facts(spark, journal, save(tmp_path / "batch.parquet", [LATE]), products, warehouse.facts).rows == 1
-    assert work["shuffled"] < 100
+        run = merge_facts(spark, journal, save(tmp_path / "batch.parquet", [LATE]), products, warehouse.facts)
+    assert run.rows == 1 and work["shuffled"] < 100
 
 
 def test_merging_one_event_reads_whole_rows_of_its_own_day_only(spark, journal, warehouse, many, tmp_path):
