@@ -83,16 +83,18 @@ def clean_events_by_day(raw: DataFrame, task_rows: int = 2_000_000) -> DataFrame
     `task_rows`. Copies cannot be thinned before such a shuffle, so if the sample finds a pile of them that would fill
     a task, they are removed in a shuffle of their own. The sample decides only the plan.
     """
-    identity, slots = F.xxhash64(*schemas.CRITICAL_EVENT_COLUMNS), F.lit(1)
+    identity, slots = F.xxhash64(*schemas.CRITICAL_EVENT_COLUMNS), {}
     if raw.count() > task_rows:
         sample = complete_events(raw.sample(min(_SAMPLES_PER_TASK / task_rows, 1.0), seed=0))
         copies = sample.groupBy(F.unix_date("event_date").alias("day"), identity).count()
         days = copies.groupBy("day").agg(F.ceil(F.sum("count") / _SAMPLES_PER_TASK), F.max("count")).collect()
         if any(most_copies >= _SAMPLES_PER_TASK for _, _, most_copies in days):
             return clustered(clean_events(raw), "event_date")
-        by_day = F.create_map(*(F.lit(number) for day, tasks, _ in days for number in (day, tasks)))
-        slots = F.coalesce(by_day.cast("map<int, int>")[F.unix_date("event_date")], slots)
-    dealt = complete_events(raw).withColumn("_slot", F.pmod(identity, slots)).repartition("event_date", "_slot")
+        slots = {day: needed for day, needed, _ in days}
+    by_day = F.create_map(*(F.lit(number) for entry in slots.items() for number in entry)).cast("map<int, int>")
+    slot = F.pmod(identity, F.coalesce(by_day[F.unix_date("event_date")], F.lit(1)))
+    tasks = max(sum(slots.values()), raw.sparkSession.sparkContext.defaultParallelism)
+    dealt = complete_events(raw).withColumn("_slot", slot).repartition(tasks, "event_date", "_slot")
     return dealt.distinct().drop("_slot")
 
 

@@ -53,10 +53,13 @@ def test_cleaning_splits_a_large_day_and_thins_a_pile_of_copies_first(spark, pla
             assert cleaned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < DAY * 0.7
 
 
-def test_the_temporal_join_reads_and_shuffles_the_events_once(spark, odd_folder, events, plan_of):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        plan = plan_of(covering_versions(events, load(spark, odd_folder, "gold_products"), "product_sk"))
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+def test_the_temporal_join_reads_and_shuffles_the_events_once(spark, odd_folder, events, plan_of, tmp_path):
+    many = events.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), measured(spark, tmp_path / "log") as work:
+        joined = covering_versions(many, load(spark, odd_folder, "gold_products"), "product_sk")
+        joined.write.save(format="noop", mode="overwrite")
+    assert (plan_of(joined).count("FileScan"), plan_of(joined).count("Join")) == (1, 0)
+    assert work["shuffled"] < 1.02 * many.count()
 
 
 @pytest.mark.parametrize("operator", [build_history, timeline, profile])
