@@ -107,7 +107,7 @@ _OPTIONS = {
     "day_column": {"metavar": "NAME", "help": "default: %(default)s"},
     "target_mb": {"type": float, "metavar": "N", "help": "the size of a full file; default: %(default)s"},
     "state_partitions": {"type": int, "metavar": "N", "help": "default: %(default)s"},
-    "tables": {"metavar": "PATH", "nargs": "+", "help": "Parquet tables with a user_id, from the raw drop onwards"},
+    "tables": {"metavar": "PATH", "nargs": "+", "help": "Parquet tables with a user_id, such as the raw drop"},
     "not_null": {"metavar": "COLUMN", "nargs": "+"},
     "unique": {"metavar": "COLUMN", "nargs": "+", "help": "columns that together must not repeat"},
     "line_break": {"help": "default: any of LF, CRLF and CR"},

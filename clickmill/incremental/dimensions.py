@@ -18,7 +18,7 @@ from clickmill.quality.checks import check_primary_key
 from clickmill.sources.buckets import Buckets
 from clickmill.sources.scratch import materialise, scratch_folder
 from clickmill.sources.tables import read_if_present, read_table
-from clickmill.sources.updates import Audit, append_once, open_for_update, replace_table
+from clickmill.sources.updates import Audit, append_once, open_for_update, read_whole, replace_table
 
 ACTIONS = ("inserted", "updated", "unchanged")
 
@@ -31,7 +31,7 @@ def upsert_users(
     `events` may also be the fact table, which restores the users that its foreign keys miss.
     """
     with journal.stage("upsert_users") as run:
-        add_sightings(run, read_table(spark, events, schemas.SIGHTINGS), users, actions)
+        add_sightings(run, read_whole(spark, events, schemas.SIGHTINGS), users, actions)
     return run
 
 
@@ -41,7 +41,7 @@ def upsert_categories(
     """Give each category id one row, with its latest real code. `actions` gets each id's outcome."""
     with journal.stage("upsert_categories") as run:
         stored = open_for_update(spark, categories, schemas.CATEGORIES)
-        batch = read_table(spark, events, schemas.SILVER)
+        batch = read_whole(spark, events, schemas.SILVER)
         upserted = _record_actions(run, upserted_categories(stored, batch), actions)
         store_dimension(run, "dim_categories", upserted, categories)
     return run
@@ -53,7 +53,7 @@ def merge_products(spark: SparkSession, journal: Journal, events: str, products:
     That table has the Silver schema, so `restate_products` can weave it in when the time is right.
     """
     with journal.stage("merge_products") as run:
-        batch = read_table(spark, events, schemas.SILVER)
+        batch = read_whole(spark, events, schemas.SILVER)
         merged, too_late = history.merge_history(open_for_update(spark, products, schemas.PRODUCTS), batch)
         # Against the merged history most of the batch would look late, so a retry must not judge it again.
         if set_aside := append_once(too_late, late, _fingerprint(batch), "event_date"):
@@ -66,7 +66,7 @@ def restate_products(spark: SparkSession, journal: Journal, events: str, product
     """Weave events of any age into the product history. Stored keys survive; run `rekey_facts` afterwards."""
     with journal.stage("restate_products") as run:
         stored = open_for_update(spark, products, schemas.PRODUCTS)
-        restated = history.restate_history(stored, read_table(spark, events, schemas.SILVER))
+        restated = history.restate_history(stored, read_whole(spark, events, schemas.SILVER))
         store_dimension(run, "dim_products_scd2", restated, products)
     return run
 

@@ -9,7 +9,9 @@ from clickmill import schemas
 from clickmill.functions.parsing import whole_number
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators.joins import maybe_among, stack
+from clickmill.plans.layout import Warehouse
 from clickmill.quality.checks import Check
+from clickmill.sources.files import Files
 from clickmill.sources.scratch import materialise
 from clickmill.sources.tables import empty_table, has_data, part_name, parts_of, write_table
 from clickmill.sources.updates import Standby, replace_table
@@ -23,16 +25,25 @@ ACCOUNT = schemas.table(
 )
 
 
-def erase_users(spark: SparkSession, journal: Journal, listed: str, tables: Sequence[str], account: str) -> StageRun:
-    """Remove all rows of the users in the table `listed` from some tables, and account for it per table and date.
+def erase_users(
+    spark: SparkSession,
+    journal: Journal,
+    listed: str,
+    account: str,
+    tables: Sequence[str] = (),
+    warehouse: str | None = None,
+) -> StageRun:
+    """Remove all rows of the users in the table `listed`, and account for it per table and date.
 
-    Any Parquet table with a `user_id` will do; an id stored as text is read as cleaning reads it. Name the tables
-    from the raw drop onwards, with the backlog, the quarantine, stream ledgers and published copies where they
-    exist. Parts without a listed user are not touched. The others are overwritten in place, as is the last version
+    They go from `tables`, such as the raw drop, the quarantine, stream ledgers and published copies, and then from
+    every layer of `warehouse`. Any Parquet table with a `user_id` will do; an id stored as text is read as cleaning
+    reads it. Parts without a listed user are not touched. The others are overwritten in place, as is the last version
     that the table's standby folder kept. A stopped run is finished by running it again.
     """
     with journal.stage("erasure") as run:
         run.enforce = True
+        if not (tables := [*tables, *_layers_with_users(spark, warehouse)]):
+            raise ValueError("there is no table to erase users from")
         ids = spark.read.parquet(listed).select(_user_id().alias("listed_id"))
         users = materialise(ids.dropna().distinct())
         entries = stack([empty_table(spark, ACCOUNT), *(_erase_from(spark, run, path, users) for path in tables)])
@@ -40,6 +51,14 @@ def erase_users(spark: SparkSession, journal: Journal, listed: str, tables: Sequ
     return run
 
 
+def _layers_with_users(spark: SparkSession, warehouse: str | None) -> list[str]:
+    if warehouse is None:
+        return []
+    paths = Warehouse(warehouse)
+    layers = paths.bronze, paths.silver, paths.backlog, paths.facts, paths.users
+    return [path for path in layers if Files(spark, path).exists(path) or Standby(spark, path).is_trading]
+
+
 def _erase_from(spark: SparkSession, run: StageRun, path: str, users: DataFrame) -> DataFrame:
     standby = Standby(spark, path)
     standby.settle()

@@ -150,6 +150,6 @@ def user_erasure(
         write_table(load(spark, data_dir, name), f"{warehouse.root}/{name}", day_column)
     is_listed = F.col("first_event_date").between(first_day, last_day)
     write_table(load(spark, data_dir, "gold_users").where(is_listed), listed)
-    erase_users(spark, journal, listed, [f"{warehouse.root}/{name}" for name in layers], account)
+    erase_users(spark, journal, listed, account, [f"{warehouse.root}/{name}" for name in layers])
     name = F.substring_index("table_path", "/", -1).alias("table_name")
     return read_table(spark, account, ACCOUNT).select(name, "*").drop("table_path")

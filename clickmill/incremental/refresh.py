@@ -9,6 +9,7 @@ far, and so the warehouse is rebuilt from Bronze.
 """
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import Warehouse
 from clickmill.plans.notes import BUILD, Notes
 from clickmill.plans.publish import publish
-from clickmill.quality.checks import check_row_count
+from clickmill.quality.audits import event_rules
+from clickmill.quality.checks import check_row_count, check_rules
 from clickmill.quality.jobs import check_gold
 from clickmill.sources import tables
 from clickmill.sources.buckets import Buckets
@@ -120,7 +122,7 @@ def _add_to_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load
         loads = {f"ingestion_date={day}" for day in notes.unfinished(_LOAD)}
         raw = tables.read_parts(spark, paths.bronze, schemas.BRONZE, loads)
         events, seen = materialise_measured(complete_events(raw), count=F.count("*"))
-        run.gate(check_row_count(seen["count"]))
+        run.gate(check_row_count(seen["count"]), replace(check_rules(events, event_rules()), advisory=True))
         new = materialise(missing_events(events, paths.silver, slack_days=0))
         backlog = new.union(_backlog(spark, paths)).distinct() if notes.unfinished(_BACKLOG) else new
         replace_table(backlog, paths.backlog)

@@ -24,7 +24,8 @@ class Notes:
 
     def leave(self, kind: str, content: Any = None) -> None:
         files = Files(self.spark, self.folder)
-        files.commit_json(f"{self.folder}/{len(files.names(self.folder)):08d}.{kind}", content)
+        last = max((int(name.partition(".")[0]) for name in files.names(self.folder)), default=0)
+        files.commit_json(f"{self.folder}/{last + 1:08d}.{kind}", content)
 
     def finish(self) -> None:
         self.leave(_FINISHED)

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from clickmill.quality.measures import null_count
 from clickmill.sources.buckets import BUCKET_PREFIX
 from clickmill.sources.datasets import Dataset, Staged
 from clickmill.sources.files import Files
-from clickmill.sources.tables import empty_table, part_files, read_as_stored
+from clickmill.sources.tables import empty_table, part_versions, read_as_stored
 from clickmill.sources.updates import Standby
 
 log = logging.getLogger(__name__)
@@ -50,13 +52,14 @@ def send_tables(spark: SparkSession, run: StageRun, gold: Mapping[str, str], dat
     unfinished = [name for name, path in gold.items() if Standby(spark, path).is_unfinished]
     run.gate(Check("sources_finished", not unfinished, len(unfinished), {"unfinished_tables": unfinished}))
     dataset.create(spark)
-    ready = {}
-    for name, path in gold.items():
-        if Files(spark, path).exists(path):
-            ready[name] = _stage(spark, run, name, path, dataset)
-        else:
-            log.warning("%s is not published: there is nothing at %s", name, path)
-    for name, (staged, row_count) in ready.items():
+    present = {name: path for name, path in gold.items() if Files(spark, path).exists(path)}
+    for name in gold.keys() - present.keys():
+        log.warning("%s is not published: there is nothing at %s", name, gold[name])
+    # The small tables are copied alongside the large one; by themselves they would leave the cluster idle.
+    with ThreadPoolExecutor() as pool:
+        copies = list(pool.map(partial(_stage, spark, dataset), present, present.values()))
+    run.gate(*(check for _, check, _ in copies))
+    for name, (staged, _, row_count) in zip(present, copies, strict=True):
         staged.go_live()
         run.figures[name] = row_count
     run.rows = sum(run.figures.values())
@@ -77,18 +80,15 @@ def inventory(spark: SparkSession, dataset: Dataset, names: Iterable[str]) -> Da
     return stack(parts)
 
 
-def _stage(spark: SparkSession, run: StageRun, name: str, path: str, dataset: Dataset) -> tuple[Staged, int]:
-    """Stage one table and verify its rows and columns as read back. Also returns the rows of the whole table."""
-    table, versions = GOLD_TABLES[name], {}
+def _stage(spark: SparkSession, dataset: Dataset, name: str, path: str) -> tuple[Staged, Check, int]:
+    """One table as staged, the check of its rows and columns as read back, and the rows of the whole table."""
+    table = GOLD_TABLES[name]
     rows = read_as_stored(spark, path, table.schema)
     rows = rows.drop(*(column for column in rows.columns if column.startswith(BUCKET_PREFIX)))
-    if table.partition_by:
-        # Spark never uses a file name twice, so the names tell whether a part has changed.
-        listed = part_files(spark, path, table.partition_by).groupBy("part")
-        versions = dict(listed.agg(F.bit_xor(F.xxhash64("path", "length"))).collect())
+    versions = part_versions(spark, path, table.partition_by) if table.partition_by else {}
     staged = dataset.stage(name, rows, table.partition_by if versions else None, versions)
     sent, arrived = staged.sent.count(), staged.arrived.count()
     lost_columns = [column for column in rows.columns if column not in staged.arrived.columns]
     figures = {"table": name, "actual_count": arrived, "source_count": sent, "missing_columns": lost_columns}
-    run.gate(Check("published_row_count", arrived == sent and not lost_columns, arrived, figures))
-    return staged, sent if staged.sent is rows else rows.count()
+    check = Check("published_row_count", arrived == sent and not lost_columns, arrived, figures)
+    return staged, check, sent if staged.sent is rows else rows.count()

@@ -42,6 +42,7 @@ def check_gold(spark: SparkSession, journal: Journal, gold: str, silver: str | N
             "dim_categories": [
                 checks.check_primary_key(categories, "category_id"),
                 checks.check_nulls(categories, ["category_l1", "category_l2"]),
+                checks.check_dependency(categories, ["category_code"], "category_l1"),
             ],
             "dim_products_scd2": [
                 checks.check_primary_key(products, "product_sk"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from clickmill.sources.files import Files, unique_stamp
-from clickmill.sources.tables import has_data, part_name, parts_of
+from clickmill.sources.tables import has_data, part_name, part_versions
 from clickmill.sources.updates import Standby
 
 
@@ -40,27 +40,28 @@ class FolderDataset:
         return Files(spark, self.path).exists(f"{self.path}/{name}")
 
     def stage(self, name: str, rows: DataFrame, partition_by: str | None, versions: Mapping[str, int]) -> Staged:
-        """`versions` has a number for each part of the source, which changes whenever the part does."""
+        """`versions` are the source's. A part stays if neither it nor its copy changed since it was last sent."""
         spark, layout = rows.sparkSession, [self.table_format, dict(self.options), rows.schema.simpleString()]
         files, standby, records = Files(spark, self.path), Standby(spark, f"{self.path}/{name}"), self._records(name)
         standby.settle()
+
+        def version_pairs() -> dict[str, list[int | None]]:
+            copies = part_versions(spark, standby.table, partition_by) if versions and self.has(spark, name) else {}
+            return {part: [versions.get(part), copy] for part, copy in copies.items()}
+
         earlier = [files.read_json(f"{records}/{last}") for last in files.names(records)[-1:]]
-        known = earlier[0]["versions"] if earlier and earlier[0]["layout"] == layout else {}
-        live = set(parts_of(spark, standby.table))
-        unchanged = {part: version for part, version in versions.items() if part in live and known.get(part) == version}
-        sent = rows.where(~part_name(partition_by).isin(list(unchanged))) if unchanged else rows
+        known, live = earlier[0]["versions"] if earlier and earlier[0]["layout"] == layout else {}, version_pairs()
+        unchanged = [part for part, pair in live.items() if known.get(part) == pair]
+        sent = rows.where(~part_name(partition_by).isin(unchanged)) if unchanged else rows
         _writer(sent, self, partition_by).save(standby.path)
 
         def go_live() -> None:
-            # While the parts trade places, the record vouches only for those that stay.
-            if earlier:
-                files.commit_json(f"{records}/{unique_stamp()}.json", {"layout": layout, "versions": unchanged})
             if unchanged:
-                standby.trade_parts((live | versions.keys()) - unchanged.keys())
+                standby.trade_parts((live.keys() | versions.keys()).difference(unchanged))
             else:
                 standby.trade_whole()
             if versions:
-                files.commit_json(f"{records}/{unique_stamp()}.json", {"layout": layout, "versions": dict(versions)})
+                files.commit_json(f"{records}/{unique_stamp()}.json", {"layout": layout, "versions": version_pairs()})
 
         return Staged(sent, self._load(spark, standby.path, rows.schema), go_live)
 

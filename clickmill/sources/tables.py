@@ -71,10 +71,16 @@ def read_parts(spark: SparkSession, path: str, schema: StructType, parts: Collec
 
 
 def part_files(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """The `part`, `path` and `length` of each data file; none if the table is not partitioned by `column`."""
+    """Each data file's `part`, `path`, `length` and `modificationTime`; none unless partitioned by `column`."""
     part = F.regexp_extract("path", f"/({column}=[^/]*)/[^/]*$", 1).alias("part")
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select(part, "path", "length").where(F.col("part") != "")
+    return files.select(part, "path", "length", "modificationTime").where(F.col("part") != "")
+
+
+def part_versions(spark: SparkSession, path: str, column: str) -> dict[str, int]:
+    """For each part a digest of its file listing, which changes whenever the part does."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return dict(part_files(spark, path, column).groupBy("part").agg(digest).collect())
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

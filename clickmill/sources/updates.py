@@ -8,8 +8,10 @@ If the application dies between two renames, `settle` completes the trade; every
 that it will change. A table must have one writer at a time.
 """
 
+import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,6 +46,11 @@ class Standby:
         files = self._files
         return files.exists(self._outgoing) or (files.exists(self.path) and not files.exists(self._settled))
 
+    @property
+    def is_trading(self) -> bool:
+        """Whether a change has begun to go live and is not through, so that the table may lack parts."""
+        return self._files.exists(self._outgoing) or self._files.exists(self._plan)
+
     def trade_whole(self) -> None:
         if self._files.exists(self.table):
             self._files.move(self.table, self._outgoing)
@@ -72,18 +79,18 @@ class Standby:
                 files.move(self.path, self.table)
             _mark(files, f"{self._outgoing}/{_SETTLED}")
             files.move(self._outgoing, self.path)
-        elif files.exists(f"{self.path}/{_PLAN}") and not files.exists(self._settled):
-            plan = files.read_json(f"{self.path}/{_PLAN}")
+        elif files.exists(self._plan):
+            plan = files.read_json(self._plan)
             if plan.get("in_place"):
                 self._overwrite(plan["parts"])
             else:
                 self._move_parts(plan["parts"], plan["staged"])
             if plan.get("receipt"):
                 _mark(Files(self.spark, plan["receipt"]), plan["receipt"])
-            _mark(files, self._settled)
+            files.move(self._plan, self._settled)
 
     def _carry_out(self, **plan) -> None:
-        self._files.commit_json(f"{self.path}/{_PLAN}", plan)
+        self._files.commit_json(self._plan, plan)
         self.settle()
 
     def _move_parts(self, parts: list[str], staged: list[str]) -> None:
@@ -105,7 +112,7 @@ class Standby:
             rows = self.spark.read.parquet(self.path) if has_rows else self.spark.read.parquet(self.table).limit(0)
             overwrite_parts(rows, self.table, parts)
 
-    @property
+    @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.table)
 
@@ -113,6 +120,10 @@ class Standby:
     def _outgoing(self) -> str:
         return f"{self.path}.outgoing"
 
+    @property
+    def _plan(self) -> str:
+        return f"{self.path}/{_PLAN}"
+
     @property
     def _settled(self) -> str:
         return f"{self.path}/{_SETTLED}"
@@ -122,6 +133,20 @@ def settle(spark: SparkSession, path: str) -> None:
     Standby(spark, path).settle()
 
 
+def await_trade(spark: SparkSession, path: str, patience_seconds: float = 60) -> None:
+    """Wait until a table that another job maintains is whole. That job may still be running, so it is not settled."""
+    deadline = time.monotonic() + patience_seconds
+    while Standby(spark, path).is_trading:
+        if time.monotonic() >= deadline:
+            raise TimeoutError(f"a change to {path} was cut short; run the job that made it again")
+        time.sleep(0.2)
+
+
+def read_whole(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    await_trade(spark, path)
+    return read_table(spark, path, schema)
+
+
 def open_for_update(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table in order to change it: empty if it is new, and whole even if its last change was cut short."""
     settle(spark, path)

@@ -23,7 +23,7 @@ from clickmill.sources.days import first_day, read_since
 from clickmill.sources.files import Files
 from clickmill.sources.scratch import materialise
 from clickmill.sources.tables import has_data, read_table
-from clickmill.sources.updates import append_once
+from clickmill.sources.updates import append_once, await_trade
 from clickmill.streaming.feed import Feed
 
 
@@ -68,14 +68,17 @@ def stream_products(
     stream did not begin is refused, unless `silver` names the events that it was built from.
     """
     files, began_empty = Files(spark, feed.checkpoint), feed.receipt("began_empty")
+    refusal = DataQualityError(f"{products} was built from events that this stream lacks; name them as `silver`")
     if not (silver and has_data(spark, silver)) and not files.exists(began_empty):
         if has_data(spark, products):
-            raise DataQualityError(f"{products} was built from events that this stream lacks; name them as `silver`")
+            raise refusal
         files.create_text(began_empty, "")
 
     def handle(states: DataFrame, batch_name: str, run: StageRun) -> None:
         session = states.sparkSession
         ledger, table = (Buckets.open(session, path, PRODUCT.key) for path in (feed.ledger, products))
+        if table.is_undivided and not silver:
+            raise refusal
         append_once(ledger.placed(states), ledger.path, batch_name, ledger.column)
         since = earliest_times(states)
         day = first_day(since, "since")
@@ -95,6 +98,7 @@ def stream_facts(spark: SparkSession, journal: Journal, feed: Feed, products: st
 
     def handle(arrived: DataFrame, batch_name: str, run: StageRun) -> None:
         events = materialise(arrived)
+        await_trade(events.sparkSession, products)
         table = Buckets.open(events.sparkSession, products, PRODUCT.key, for_update=False)
         history = materialise(maybe_among(table.read(schema, table.parts_for(events)), events, [PRODUCT.key]))
         made = make_facts(events, effective_history(history))

@@ -11,7 +11,7 @@ from clickmill import schemas
 from clickmill.incremental.dimensions import upsert_users
 from clickmill.incremental.erasure import ACCOUNT, erase_users
 from clickmill.sources.updates import Standby, replace_table
-from tests.support import DAY, data_files, event, frame, raw_event, save, stored_rows
+from tests.support import DAY, data_files, event, frame, order, raw_event, save, stored_rows
 
 SPELLINGS = ["7", " +007\t", "70", "7.0", "x7", None]
 
@@ -29,12 +29,12 @@ def tables(spark, journal, warehouse) -> list[str]:
 
 
 @pytest.fixture
-def erase(spark, journal, tables, tmp_path):
-    listed, account = save(tmp_path / "listed.parquet", [event(0, user_id=each) for each in (7, 7, 8, None)]), "account"
+def erase(spark, journal, warehouse, tables, tmp_path):
+    listed = save(tmp_path / "listed.parquet", [event(0, user_id=each) for each in (7, 7, 8, None)])
 
     def run() -> list[tuple]:
-        erase_users(spark, journal, listed, tables, str(tmp_path / account))
-        return [row[1:] for row in stored_rows(spark, str(tmp_path / account), ACCOUNT)]
+        erase_users(spark, journal, listed, account := str(tmp_path / "account"), tables[:1], warehouse.root)
+        return sorted((row[1:] for row in stored_rows(spark, account, ACCOUNT)), key=order)
 
     return run
 

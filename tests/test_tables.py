@@ -58,7 +58,7 @@ def test_an_append_that_was_cut_between_two_moves_is_completed_once(spark, three
     assert stored_rows(spark, path, schemas.SILVER) == rows_of(three_days.union(three_days))
 
 
-@pytest.mark.parametrize("renames", range(4))
+@pytest.mark.parametrize("renames", range(5))
 def test_a_trade_of_days_that_died_is_undone_or_finished_on_opening(spark, three_days, path, tmp_path, renames):
     tables.write_table(three_days, path, "event_date")
     untouched, receipt = data_files(f"{path}/event_date=2024-03-12"), tmp_path / "receipt"
@@ -92,6 +92,8 @@ def half_replaced(request, spark, path) -> str:
 
 
 def test_a_replacement_that_died_is_finished_on_opening(spark, half_replaced):
+    with pytest.raises(TimeoutError, match="cut short"):
+        updates.await_trade(spark, half_replaced, patience_seconds=0)
     assert updates.open_for_update(spark, half_replaced, NUMBERS).count() == 3
 
 
