@@ -12,8 +12,8 @@ _CLOSING_MARKS = '.,!?;:)"#$%&*'
 _PROBE = "It's  a\tprobe: Word, word... 12.5% (a\u0301 \u0301b)\n\nİs ΟΔΟΣ 語 don't <|endoftext|>end!! "
 
 # The pieces that were met first are remembered, as the frequent ones are among them.
-_REMEMBERED_PIECES = 800_000
-_BYTES_AT_ONCE = 10 << 20
+_REMEMBERED_PIECES = 700_000
+_BYTES_AT_ONCE = 6 << 20
 _PIECES_PER_CALL = 200
 
 
@@ -44,6 +44,8 @@ class Encoder:
             some = texts[first:end]
             for ids in self._from_words(some) if self.by_word else map(self._whole, some.to_pylist()):
                 yield ids + self._end
+            # Arrow's allocator would otherwise keep the working space of every size that it has met.
+            pa.default_memory_pool().release_unused()
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()
