@@ -22,19 +22,18 @@ _STATES = len(ALPHABET) + 1
 _PRIOR_TRANSITIONS = 100
 
 # Words that are common in the names of variables, files and settings.
-_NAME_WORDS = """abstract access account action adapter address amount application archive array async attribute
-background backup balance batch binary block body browser buffer build button cache callback change channel check
-child class click client column command common component config connection content context control convert copy
-count create current customer data debug default delete description device display document download dynamic
-element empty enable engine error event example exception execute export extension factory field file filter find
-first fix folder format frame function get global graph group handler header height helper history host image
-import index info input instance internal item job json key label language layout length level library limit link
-list load local lock logger lookup manager map max memory message method model module move name network next node
-null number object offset option order output package page parse path pixel policy private process product
-property provider proxy public query queue range read record remove request resource response result return
-row save schema search select server service session set size socket source start state status storage stream
-string style submit switch system table target task template test text thread time type update upload user utils
-valid value version view width window worker wrapper write year zone""".split()
+_NAME_WORDS = """abstract access account action adapter address application archive array async attribute background
+backup batch binary block browser buffer build button cache callback change channel check class click client column
+command common component config connection content context control convert copy count create current customer data
+debug default delete description device display document download dynamic element empty enable engine error event
+example exception execute export extension factory field file filter find first folder format frame function get
+global graph group handler header height helper history host image import index info input instance internal item json
+key label language layout length level library limit link list load local lock logger lookup manager map max memory
+message method model module name network next node null number object offset option order output package page parse
+path policy private process product property provider proxy public query queue range read record remove request
+resource response result return save schema search select server service session set size socket source start state
+status storage stream string style switch system table target task template test text thread time type update upload
+user utils valid value version view width window worker wrapper write""".split()
 
 
 @dataclass(frozen=True)
