@@ -2,10 +2,10 @@
 
 Both end with the tables that a full build would make, behind the same gates. Both first store the backlog: the events
 that Silver really gains or loses. Gold is then redone only as far as those reach, and only days whose facts change
-are rewritten and published. Every step can be repeated after a failure.
+are rewritten and published. After a failure all steps are simply run again: those that had ended find nothing to do.
 
-A refresh takes along the backlog of an abandoned one. If some other job left Gold behind Silver, nothing tells how
-far, and so the warehouse is rebuilt from Bronze.
+A refresh takes along the backlog of an abandoned one, and any load that was ingested but never cleaned. If some
+other job left Gold behind Silver, nothing tells how far, and so the warehouse is rebuilt from Bronze.
 """
 
 import logging
@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 from clickmill import schemas
 from clickmill.incremental.dimensions import redo_products, store_dimension, update_dimension, upsert_users
 from clickmill.incremental.events import missing_events
-from clickmill.monitoring.journal import Journal, StageRun
+from clickmill.monitoring.journal import Journal
 from clickmill.operators import dimensions
 from clickmill.operators.cleaning import complete_events
 from clickmill.operators.facts import make_facts
 from clickmill.operators.history import PRODUCT, earliest_times, events_since, gained_spans
 from clickmill.operators.joins import among, maybe_among, missing_rows, not_in
 from clickmill.operators.temporal import version_at
-from clickmill.plans.build import Steps, rebuild_steps, run_steps
+from clickmill.plans.build import rebuild_steps, run_steps
 from clickmill.plans.gold import fact_measures, record_facts
 from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import Warehouse
-from clickmill.plans.notes import BUILD, Notes
+from clickmill.plans.notes import BUILD, CLEANED_LOADS, Notes
 from clickmill.plans.publish import publish
 from clickmill.quality.audits import event_rules
 from clickmill.quality.checks import check_row_count, check_rules
@@ -55,17 +55,16 @@ def refresh_warehouse(
     A refresh only ever adds events. To redo a faulty load, roll it back first.
     """
     paths = Warehouse(warehouse)
-    notes = Notes(spark, paths.notes)
-    steps = {
-        "refresh_silver": lambda: _add_to_silver(spark, journal, paths, load_date),
-        "upsert_users": lambda: upsert_users(spark, journal, paths.backlog, paths.users),
-        "refresh_categories": lambda: _add_categories(spark, journal, paths),
-        **_history_and_fact_steps(spark, journal, paths),
-    }
-    if _is_in_doubt(spark, paths) or notes.unfinished(_WITHDRAWAL):
-        steps = _rebuild(spark, journal, paths)
-    ingestion = {"ingestion": lambda: ingest_bronze(spark, journal, raw, paths.bronze, load_date)}
-    run_steps(journal, {**ingestion, **steps, **_closing_steps(spark, journal, paths, dataset)})
+    # The raw drop may have changed since, so a second attempt under the same build id does not ingest it again.
+    run_steps(journal, {"ingestion": lambda: ingest_bronze(spark, journal, raw, paths.bronze, load_date)})
+    if _is_in_doubt(spark, paths) or Notes(spark, paths.notes).unfinished(_WITHDRAWAL):
+        _rebuild(spark, journal, paths)
+    else:
+        _add_to_silver(spark, journal, paths, load_date)
+        upsert_users(spark, journal, paths.backlog, paths.users)
+        for step in (_add_categories, _refresh_products, _refresh_facts):
+            step(spark, journal, paths)
+    _check_and_publish(spark, journal, paths, dataset)
 
 
 def roll_back_load(
@@ -77,16 +76,16 @@ def roll_back_load(
     """
     paths = Warehouse(warehouse)
     notes = Notes(spark, paths.notes)
-    steps = {
-        "withdraw_events": lambda: _take_from_silver(spark, journal, paths),
-        "withdraw_users": lambda: _withdraw_users(spark, journal, paths),
-        "withdraw_categories": lambda: _withdraw_categories(spark, journal, paths),
-        **_history_and_fact_steps(spark, journal, paths),
-    }
-    if _is_in_doubt(spark, paths) or notes.unfinished(_LOAD) or set(notes.unfinished(_WITHDRAWAL)) - {str(load_date)}:
-        steps = _rebuild(spark, journal, paths)
-    withdrawal = {"withdraw_load": lambda: _take_from_bronze(spark, journal, paths, load_date)}
-    run_steps(journal, {**withdrawal, **steps, **_closing_steps(spark, journal, paths, dataset)})
+    is_other_work_open = notes.unfinished(_LOAD) or set(notes.unfinished(_WITHDRAWAL)) - {str(load_date)}
+    if is_other_work_open or _is_in_doubt(spark, paths):
+        notes.leave(BUILD)
+    _take_from_bronze(spark, journal, paths, load_date)
+    if notes.unfinished(BUILD):
+        _rebuild(spark, journal, paths)
+    else:
+        for step in (_take_from_silver, _withdraw_users, _withdraw_categories, _refresh_products, _refresh_facts):
+            step(spark, journal, paths)
+    _check_and_publish(spark, journal, paths, dataset)
 
 
 def _is_in_doubt(spark: SparkSession, paths: Warehouse) -> bool:
@@ -95,32 +94,24 @@ def _is_in_doubt(spark: SparkSession, paths: Warehouse) -> bool:
     return bool(notes.unfinished(BUILD)) if notes.exist() else tables.has_data(spark, paths.silver)
 
 
-def _rebuild(spark: SparkSession, journal: Journal, paths: Warehouse) -> Steps:
+def _rebuild(spark: SparkSession, journal: Journal, paths: Warehouse) -> None:
     log.warning("Gold may lag behind Silver in %s, so both are rebuilt from Bronze", paths.root)
-    Notes(spark, paths.notes).leave(BUILD)
-    return rebuild_steps(spark, journal, paths)
-
-
-def _history_and_fact_steps(spark: SparkSession, journal: Journal, paths: Warehouse) -> Steps:
-    return {
-        "refresh_products": lambda: _refresh_products(spark, journal, paths),
-        "refresh_facts": lambda: _refresh_facts(spark, journal, paths),
-    }
+    for step in rebuild_steps(spark, journal, paths).values():
+        step()
 
 
-def _closing_steps(spark: SparkSession, journal: Journal, paths: Warehouse, dataset: Dataset | None) -> Steps:
-    return {
-        "check_gold": lambda: check_gold(spark, journal, paths.gold_folder, paths.silver),
-        "publish": lambda: publish(spark, journal, paths.gold, dataset),
-    }
+def _check_and_publish(spark: SparkSession, journal: Journal, paths: Warehouse, dataset: Dataset | None) -> None:
+    check_gold(spark, journal, paths.gold_folder, paths.silver)
+    publish(spark, journal, paths.gold, dataset)
 
 
-def _add_to_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> StageRun:
+def _add_to_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> None:
     with journal.stage("refresh_silver") as run:
         notes = Notes(spark, paths.notes)
         notes.leave(_LOAD, str(load_date))
-        loads = {f"ingestion_date={day}" for day in notes.unfinished(_LOAD)}
-        raw = tables.read_parts(spark, paths.bronze, schemas.BRONZE, loads)
+        loads = tables.parts_of(spark, paths.bronze)
+        waiting = set(loads).difference(notes.latest(CLEANED_LOADS) or ()) | {f"ingestion_date={load_date}"}
+        raw = tables.read_parts(spark, paths.bronze, schemas.BRONZE, waiting)
         events, seen = materialise_measured(complete_events(raw), count=F.count("*"))
         run.gate(check_row_count(seen["count"]), replace(check_rules(events, event_rules()), advisory=True))
         new = materialise(missing_events(events, paths.silver, slack_days=0))
@@ -128,20 +119,19 @@ def _add_to_silver(spark: SparkSession, journal: Journal, paths: Warehouse, load
         replace_table(backlog, paths.backlog)
         notes.leave(_BACKLOG)
         run.rows = tables.append_rows(new, paths.silver, "event_date")["rows"]
-    return run
+        notes.leave(CLEANED_LOADS, loads)
 
 
-def _add_categories(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+def _add_categories(spark: SparkSession, journal: Journal, paths: Warehouse) -> None:
     """As in a build, an id that is null or has several codes fails the gate."""
     with journal.stage("refresh_categories") as run:
         pair = "category_id", "category_code"
         stored = open_for_update(spark, paths.categories, schemas.CATEGORIES)
         pairs = stored.select(*pair).union(_backlog(spark, paths).select(*pair))
         store_dimension(run, "dim_categories", dimensions.categories(pairs), paths.categories)
-    return run
 
 
-def _take_from_bronze(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> StageRun:
+def _take_from_bronze(spark: SparkSession, journal: Journal, paths: Warehouse, load_date: date) -> None:
     """The events that no other load holds are stored as the backlog before the load goes."""
     with journal.stage("withdraw_load") as run:
         notes, part = Notes(spark, paths.notes), f"ingestion_date={load_date}"
@@ -154,11 +144,11 @@ def _take_from_bronze(spark: SparkSession, journal: Journal, paths: Warehouse, l
             replace_table(missing_rows(events, elsewhere), paths.backlog)
             notes.leave(_BACKLOG)
         if part in tables.parts_of(spark, paths.bronze):
+            notes.leave(CLEANED_LOADS, [load for load in notes.latest(CLEANED_LOADS) or () if load != part])
             replace_parts(tables.empty_table(spark, schemas.BRONZE), paths.bronze, [part])
-    return run
 
 
-def _take_from_silver(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+def _take_from_silver(spark: SparkSession, journal: Journal, paths: Warehouse) -> None:
     with journal.stage("withdraw_events") as run:
         settle(spark, paths.silver)
         lost = _backlog(spark, paths)
@@ -166,10 +156,9 @@ def _take_from_silver(spark: SparkSession, journal: Journal, paths: Warehouse) -
             stored = tables.read_parts(spark, paths.silver, schemas.SILVER, parts)
             replace_parts(not_in(stored, lost, schemas.EVENT_COLUMNS), paths.silver, parts)
         run.rows, run.figures["rewritten_days"] = lost.count(), len(parts)
-    return run
 
 
-def _withdraw_users(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+def _withdraw_users(spark: SparkSession, journal: Journal, paths: Warehouse) -> None:
     """Users who were first seen in a withdrawn event get their next sighting, or go."""
     with journal.stage("withdraw_users") as run:
         table = Buckets.open(spark, paths.users, "user_id")
@@ -177,18 +166,16 @@ def _withdraw_users(spark: SparkSession, journal: Journal, paths: Warehouse) ->
         outdated = materialise(among(table.read(schemas.USERS, table.parts_for(lost)), lost, lost.columns))
         later = read_since(spark, paths.silver, schemas.SILVER, first_day(outdated, "first_event_ts"))
         update_dimension(run, "dim_users", table, outdated, dimensions.users(among(later, outdated, ["user_id"])))
-    return run
 
 
-def _withdraw_categories(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+def _withdraw_categories(spark: SparkSession, journal: Journal, paths: Warehouse) -> None:
     """Any event of any day can keep a category alive, so two columns of all of Silver are read."""
     with journal.stage("withdraw_categories") as run:
         remaining = dimensions.categories(tables.read_table(spark, paths.silver, schemas.SILVER))
         store_dimension(run, "dim_categories", remaining, paths.categories)
-    return run
 
 
-def _refresh_products(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+def _refresh_products(spark: SparkSession, journal: Journal, paths: Warehouse) -> None:
     """Before the history changes, the days on which events pass to another version are noted."""
     with journal.stage("refresh_products") as run:
         table, since = Buckets.open(spark, paths.products, "product_id"), earliest_times(_backlog(spark, paths))
@@ -199,10 +186,9 @@ def _refresh_products(spark: SparkSession, journal: Journal, paths: Warehouse) -
         moved = version_at(reached, gained_spans(outdated, fresh), "product_sk").dropna(subset="product_sk")
         Notes(spark, paths.notes).leave(_STALE_DAYS, distinct_days(moved, "event_date"))
         update_dimension(run, "dim_products_scd2", table, outdated, fresh)
-    return run
 
 
-def _refresh_facts(spark: SparkSession, journal: Journal, paths: Warehouse) -> StageRun:
+def _refresh_facts(spark: SparkSession, journal: Journal, paths: Warehouse) -> None:
     """Redo the days that gained or lost events, or on which an event's product version changed."""
     with journal.stage("refresh_facts") as run:
         notes = Notes(spark, paths.notes)
@@ -214,7 +200,6 @@ def _refresh_facts(spark: SparkSession, journal: Journal, paths: Warehouse) -> S
             facts, parts = make_facts(events, history), day_parts("event_date", days)
             record_facts(run, replace_parts(facts, paths.facts, parts, cluster=False, **fact_measures()))
         notes.finish()
-    return run
 
 
 def _backlog(spark: SparkSession, paths: Warehouse) -> DataFrame:

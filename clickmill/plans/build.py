@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.plans import gold, layers
 from clickmill.plans.layout import Warehouse
-from clickmill.plans.notes import BUILD, Notes
+from clickmill.plans.notes import BUILD, CLEANED_LOADS, Notes
 from clickmill.plans.publish import publish
 from clickmill.sources.datasets import Dataset
+from clickmill.sources.tables import parts_of
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +55,7 @@ def rebuild_steps(spark: SparkSession, journal: Journal, warehouse: Warehouse) -
 
     def begin_with_silver() -> StageRun:
         notes.leave(BUILD)
+        notes.leave(CLEANED_LOADS, parts_of(spark, warehouse.bronze))
         return layers.build_silver(spark, journal, warehouse.bronze, silver)
 
     def end_with_facts() -> StageRun:

@@ -14,6 +14,8 @@ from clickmill.sources.files import Files
 
 # A full build has begun to replace Silver.
 BUILD = "build"
+# The parts of Bronze whose events Silver holds.
+CLEANED_LOADS = "cleaned_loads"
 _FINISHED = "finished"
 
 
@@ -36,5 +38,11 @@ class Notes:
         recent = takewhile(lambda name: not name.endswith(f".{_FINISHED}"), reversed(files.names(self.folder)))
         return [files.read_json(f"{self.folder}/{name}") for name in recent if name.endswith(f".{kind}")]
 
+    def latest(self, kind: str) -> Any:
+        """The content of the last note of one kind, if there is any."""
+        files = Files(self.spark, self.folder)
+        names = [name for name in files.names(self.folder) if name.endswith(f".{kind}")]
+        return files.read_json(f"{self.folder}/{names[-1]}") if names else None
+
     def exist(self) -> bool:
         return bool(Files(self.spark, self.folder).names(self.folder))

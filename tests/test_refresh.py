@@ -11,6 +11,7 @@ from clickmill import schemas
 from clickmill.incremental.refresh import refresh_warehouse, roll_back_load
 from clickmill.monitoring.journal import Journal
 from clickmill.plans.build import build_warehouse
+from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import GOLD_TABLES, Warehouse
 from clickmill.quality.checks import DataQualityError
 from clickmill.sources.datasets import FolderDataset
@@ -109,10 +110,12 @@ def test_events_that_reached_silver_behind_the_refresh_stop_it_before_publishing
     assert shop.content()[1:] == published
 
 
-def test_times_beyond_pythons_calendar_pass_through_a_refresh(new_shop):
+def test_a_load_that_was_only_ingested_and_times_beyond_pythons_calendar_reach_gold(spark, new_shop):
     edges = [raw_event(event_time=time) for time in ("0001-01-01T00:00:00+02:00", "9999-12-31T23:00:00-02:00")]
     shop = new_shop().build(1, STEADY)
-    shop.refresh(2, edges)
+    raw = save(shop.folder / "2.parquet", edges[:1], schemas.RAW)
+    ingest_bronze(spark, shop.journal(), raw, shop.paths.bronze, date(2024, 5, 2))
+    shop.refresh(3, edges[1:])
     assert shop.content() == new_shop().build(1, STEADY + edges).content()
     assert len(shop.content()[-1]) == 7
 
