@@ -12,8 +12,8 @@ _CLOSING_MARKS = '.,!?;:)"#$%&*'
 _PROBE = "It's  a\tprobe: Word, word... 12.5% (a\u0301 \u0301b)\n\nİs ΟΔΟΣ 語 don't <|endoftext|>end!! "
 
 # The pieces that were met first are remembered, as the frequent ones are among them.
-_REMEMBERED_PIECES = 700_000
-_BYTES_AT_ONCE = 6 << 20
+_REMEMBERED_PIECES = 1_200_000
+_BYTES_AT_ONCE = 8 << 20
 _PIECES_PER_CALL = 200
 
 
@@ -31,7 +31,8 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self._end = self._packed([end_id])
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._pieces: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -44,8 +45,6 @@ class Encoder:
             some = texts[first:end]
             for ids in self._from_words(some) if self.by_word else map(self._whole, some.to_pylist()):
                 yield ids + self._end
-            # Arrow's allocator would otherwise keep the working space of every size that it has met.
-            pa.default_memory_pool().release_unused()
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()
@@ -62,12 +61,21 @@ class Encoder:
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece. What is remembered lies in Arrow arrays, so Python meets only the new pieces."""
-        known, ids = self._pieces[:_REMEMBERED_PIECES], self._ids[:_REMEMBERED_PIECES]
-        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
-        new = numbered.dictionary[len(known) :]
-        lots = (new[first : first + _PIECES_PER_CALL].to_pylist() for first in range(0, len(new), _PIECES_PER_CALL))
-        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([ids, *map(self._encode_pieces, lots)])
-        return self._ids.take(numbered.indices[len(known) :])
+        numbered = pieces.dictionary_encode()
+        # The few pieces at hand make the hash table, and the many remembered ones only probe it.
+        places = pc.index_in(pa.chunked_array(self._pieces, pa.string()), numbered.dictionary)
+        known_ids = pa.chunked_array(self._ids, pa.binary()).filter(places.is_valid())
+        positions = np.full(len(numbered.dictionary), -1)
+        positions[places.drop_null().to_numpy()] = np.arange(len(known_ids))
+        new = numbered.dictionary.filter(positions < 0)
+        positions[positions < 0] = len(known_ids) + np.arange(len(new))
+        texts = new.to_numpy(zero_copy_only=False)
+        lots = (texts[first : first + _PIECES_PER_CALL].tolist() for first in range(0, len(new), _PIECES_PER_CALL))
+        new_ids = pa.chunked_array(map(self._encode_pieces, lots), pa.binary()).combine_chunks()
+        if 0 < len(new) <= _REMEMBERED_PIECES - len(places):
+            self._pieces.append(new)
+            self._ids.append(new_ids)
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(positions[numbered.indices.to_numpy()])
 
     def _encode_pieces(self, pieces: list[str]) -> pa.Array:
         """Pieces made of letters share a call, and are told apart again by their word ends."""
@@ -82,10 +90,10 @@ class Encoder:
 def _stems_and_marks(words: pa.StringArray) -> pa.StringArray:
     """Two pieces for each word: its letters and the punctuation that closes it, or else the whole and nothing.
 
-    The last letter must be ASCII. Normalising others can leave a combining mark, which joins the punctuation.
+    The last letter must be in Latin-1. Normalising others can leave a combining mark, which joins the punctuation.
     """
     stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
-    is_cut = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+    is_cut = pc.and_(pc.utf8_is_alpha(stems), pc.less_equal(pc.utf8_slice_codeunits(stems, -1), "ÿ"))
     _, offsets, content = words.buffers()
     cuts = np.frombuffer(offsets, np.int32, len(words) + 1).repeat(2)[:-1]
     cuts[1::2] += pc.binary_length(pc.if_else(is_cut, stems, words)).to_numpy()
