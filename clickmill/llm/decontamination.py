@@ -7,7 +7,7 @@ once however many there are, and the corpus is never shuffled. Matches are mappe
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import ahocorasick
@@ -22,6 +22,9 @@ from clickmill.llm.udf import per_text
 from clickmill.operators.joins import look_up, stack
 from clickmill.sources.scratch import materialise
 
+WINDOW = 10
+AUTOMATON_BYTES = 1 << 19
+
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
@@ -33,8 +36,8 @@ def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
-    window: int = 10,
-    automaton_bytes: int = 1 << 19,
+    window: int = WINDOW,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """For each row of `documents` (`doc_id`, `text`), the passages that it shares with `benchmark`.
 
@@ -52,31 +55,32 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item without an id counts but is not listed. Repeated
     documents each get their row, repeated items count once, and other columns are ignored.
     """
-    texts = F.explode(F.array(*(F.col(name).cast("string").cast("binary") for name in fields)))
-    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).dropna(subset="text").distinct()
-    n_parts = 1 + (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // automaton_bytes
-
-    def scan_for(part: DataFrame) -> tuple[DataFrame, Broadcast]:
-        automaton = documents.sparkSession.sparkContext.broadcast(build_automaton(part.collect(), window))
-        findings = per_text(partial(_scan_with, automaton), _FINDINGS, "text")
-        return documents.select("doc_id", _key().alias("row_key"), computed_once(findings)), automaton
-
-    if n_parts == 1:
-        found, _ = scan_for(items)
-    else:
-        scans = []
-        for number in range(n_parts):
-            scanned, automaton = scan_for(items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == number))
-            scans.append(materialise(scanned))
-            automaton.destroy()
-        found = _combined(scans)
+    scans = []
+    for automaton, is_last in _automata(benchmark, fields, window, automaton_bytes):
+        findings = computed_once(per_text(partial(_scan_with, automaton), _FINDINGS, "text"))
+        scanned = documents.select("doc_id", row_key("doc_id", "text").alias("row_key"), findings)
+        scans.append(scanned if is_last and not scans else materialise(scanned))
+    found = scans[0] if len(scans) == 1 else _combined(scans)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     return found.select("doc_id", "row_key", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window: int = WINDOW,
+    automaton_bytes: int = AUTOMATON_BYTES,
+) -> DataFrame:
     """The documents, with all their columns, in which `find_contamination` finds nothing."""
-    return without(documents, _key(), find_contamination(documents, benchmark, **options).where(F.col("n_hit") > 0))
+    key, earlier_hits = row_key("doc_id", "text"), []
+    for automaton, is_last in _automata(benchmark, fields, window, automaton_bytes):
+        is_hit = per_text(partial(_is_hit, automaton), pa.bool_(), "text")
+        # A task holds one automaton at a time, so what all but the last find is stored.
+        if not is_last:
+            earlier_hits.append(materialise(documents.where(is_hit).select(key.alias("row_key"))))
+    clean = documents.where(~is_hit)
+    return without(clean, key, stack(earlier_hits)) if earlier_hits else clean
 
 
 def build_automaton(items: Iterable[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton:
@@ -111,14 +115,29 @@ def scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[str],
     return len(words), sorted(set().union(*matched)), spans
 
 
-def _key() -> Column:
-    return row_key("doc_id", "text")
+def _automata(
+    benchmark: DataFrame, fields: Sequence[str], window: int, automaton_bytes: int
+) -> Iterator[tuple[Broadcast, bool]]:
+    """The automaton of each part of the benchmark, and whether it is the last. Each lives until the next is made."""
+    texts = F.explode(F.array(*(F.col(name).cast("string").cast("binary") for name in fields)))
+    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).dropna(subset="text").distinct()
+    parts = 1 + (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // automaton_bytes
+    for number in reversed(range(parts)):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == number)
+        automaton = benchmark.sparkSession.sparkContext.broadcast(build_automaton(part.collect(), window))
+        yield automaton, number == 0
+        if number:
+            automaton.destroy()
 
 
 def _scan_with(automaton: Broadcast, text: bytes) -> tuple:
     return scan(automaton.value, text)
 
 
+def _is_hit(automaton: Broadcast, text: bytes) -> bool:
+    return len(automaton.value) > 0 and any(automaton.value.iter(_spaced(_words(text))))
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
