@@ -1,10 +1,11 @@
 """Applying a few changed rows to a large table, for the price of the parts that hold them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import not_in, stack
 from clickmill.sources.buckets import Buckets
+from clickmill.sources.files import Files
 from clickmill.sources.scratch import materialise_measured
 from clickmill.sources.tables import part_name, read_parts
 from clickmill.sources.updates import Audit, Standby, replace_parts, replace_table
@@ -17,8 +18,7 @@ def swap_rows(outdated: DataFrame, fresh: DataFrame, path: str, column: str, rec
     """
     changes, parts = _net_changes(outdated, fresh, column)
     if not parts:
-        Standby(fresh.sparkSession, path).give_up()
-        return 0
+        return _unchanged(fresh.sparkSession, path)
     stored = read_parts(fresh.sparkSession, path, fresh.schema, parts)
     return replace_parts(_applied(stored, changes), path, parts, receipt=receipt)["rows"]
 
@@ -27,14 +27,20 @@ def swap_keyed_rows(outdated: DataFrame, fresh: DataFrame, table: Buckets, audit
     """Like `swap_rows`, for a table of buckets. An undivided table is divided by its first change."""
     changes, parts = _net_changes(table.placed(outdated), table.placed(fresh.select(*outdated.columns)), table.column)
     if not parts:
-        Standby(table.spark, table.path).give_up()
-        return 0
+        return _unchanged(table.spark, table.path)
     rows = _applied(table.placed(table.read(outdated.schema, parts)), changes)
     if table.is_undivided:
         return replace_table(rows, table.path, table.column, audit=audit)["rows"]
     return replace_parts(rows, table.path, parts, audit=audit)["rows"]
 
 
+def _unchanged(spark: SparkSession, path: str) -> int:
+    """No rows are written, but a new table comes into being all the same, so that readers find it empty."""
+    Files(spark, path).make_folder(path)
+    Standby(spark, path).give_up()
+    return 0
+
+
 def _net_changes(outdated: DataFrame, fresh: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
     """The rows that come, with a `_sign` above zero, and those that go; and the parts of either."""
     signed = stack([fresh.withColumn("_sign", F.lit(1)), outdated.select(*fresh.columns, F.lit(-1).alias("_sign"))])
