@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that they work wherever Spark reads: disks, HDFS, object stores."""
 
 import json
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import UTC, datetime
 from typing import Any
@@ -8,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_REQUESTS_AT_ONCE = 16
+
 
 class Files:
     """The file system that holds `root`, with the session's Hadoop settings."""
@@ -26,6 +30,10 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
@@ -86,6 +94,15 @@ class OwnFolder:
         self._system.deleteOnExit(self._hadoop_path)
 
 
+def side_by_side(operation: Callable[[str], None], names: Collection[str]) -> None:
+    """Apply a file operation to independent names, several at once: an object store takes long to answer each.
+
+    If one fails, those under way are waited for and its error is raised.
+    """
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        list(pool.map(operation, names) if len(names) > 1 else map(operation, names))
+
+
 def unique_stamp() -> str:
     """The UTC time and a random suffix, for file names that sort by time and never collide."""
     return f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid4().hex[:8]}"

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickmill.sources.files import Files
+from clickmill.sources.files import Files, side_by_side
 from clickmill.sources.tables import Figures, has_data, overwrite_parts, read_if_present, read_table, write_table
 
 # Gets the staged rows, and keeps them from going live by raising.
@@ -98,12 +98,15 @@ class Standby:
         for folder in (self.table, f"{self.path}/_previous"):
             files.make_folder(folder)
         live, waiting = set(files.names(self.table)), set(files.names(self.path))
-        for part in sorted(waiting | set(parts).difference(staged)):
+
+        def trade(part: str) -> None:
             if part in live:
                 files.move(f"{self.table}/{part}", f"{self.path}/_previous/{part}")
             if part in waiting:
                 files.move(f"{self.path}/{part}", f"{self.table}/{part}")
 
+        side_by_side(trade, sorted(waiting | set(parts).difference(staged)))
+
     def _overwrite(self, parts: list[str] | None) -> None:
         if parts is None:
             write_table(self.spark.read.parquet(self.path), self.table)
@@ -201,13 +204,10 @@ def append_once(
     if not files.exists(f"{staged}/{_COMPLETE}"):
         written = write_table(rows, staged, partition_by, cluster=cluster, **measures)
         _mark(files, f"{staged}/{_COMPLETE}")
-    present = set(files.names(path))
-    for folder in files.names(staged):
-        if folder not in present:
-            files.move(f"{staged}/{folder}", f"{path}/{folder}")
-            continue
-        for name in files.names(f"{staged}/{folder}"):
-            files.move(f"{staged}/{folder}/{name}", f"{path}/{folder}/{name}")
+    present, waiting = set(files.names(path)), []
+    for part in files.names(staged):
+        waiting += [f"{part}/{name}" for name in files.names(f"{staged}/{part}")] if part in present else [part]
+    side_by_side(lambda name: files.move(f"{staged}/{name}", f"{path}/{name}"), waiting)
     return written
 
 

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,21 @@ def test_an_append_that_was_cut_between_two_moves_is_completed_once(spark, three
     assert stored_rows(spark, path, schemas.SILVER) == rows_of(three_days.union(three_days))
 
 
+def test_the_days_of_a_change_are_renamed_side_by_side(spark, three_days, path, monkeypatch):
+    move, all_three = Files.move, Barrier(3, timeout=20)
+
+    def move_together(files, source, target):
+        if "event_date=" in source:
+            all_three.wait()
+        move(files, source, target)
+
+    tables.write_table(three_days, path, "event_date")
+    monkeypatch.setattr(Files, "move", move_together)
+    updates.replace_parts(three_days, path, tables.parts_of(spark, path))
+    updates.append_once(three_days, path, "again", "event_date")
+    assert stored_rows(spark, path, schemas.SILVER) == rows_of(three_days.union(three_days))
+
+
 @pytest.mark.parametrize("renames", range(5))
 def test_a_trade_of_days_that_died_is_undone_or_finished_on_opening(spark, three_days, path, tmp_path, renames):
     tables.write_table(three_days, path, "event_date")
