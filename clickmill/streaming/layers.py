@@ -25,6 +25,7 @@ from clickmill.sources.scratch import materialise
 from clickmill.sources.tables import has_data, read_table
 from clickmill.sources.updates import append_once, await_trade
 from clickmill.streaming.feed import Feed
+from clickmill.streaming.ledger import remember
 
 
 def stream_bronze(
@@ -79,7 +80,7 @@ def stream_products(
         ledger, table = (Buckets.open(session, path, PRODUCT.key) for path in (feed.ledger, products))
         if table.is_undivided and not silver:
             raise refusal
-        append_once(ledger.placed(states), ledger.path, batch_name, ledger.column)
+        remember(ledger.placed(states), ledger.path, batch_name, ledger.column)
         since = earliest_times(states)
         day = first_day(since, "since")
         is_recent = F.col("day") >= F.date_from_unix_date(F.lit(day))

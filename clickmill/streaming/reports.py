@@ -20,8 +20,9 @@ from clickmill.session import session_with
 from clickmill.sources.days import day_number, days_around, earliest_day, on_days, read_days, read_since
 from clickmill.sources.files import Files
 from clickmill.sources.scratch import materialise, materialise_measured
-from clickmill.sources.updates import append_once, settle
+from clickmill.sources.updates import settle
 from clickmill.streaming.feed import Feed
+from clickmill.streaming.ledger import remember
 
 HOURLY_SALES = table(
     hour_start=TIME,
@@ -91,7 +92,7 @@ def stream_carts(spark: SparkSession, journal: Journal, feed: Feed, outcomes: st
         session = arrived.sparkSession
         settle(session, outcomes)
         steps, seen = materialise_measured(arrived, days=F.collect_set(day_number("day")))
-        append_once(steps, feed.ledger, batch_name, "day")
+        remember(steps, feed.ledger, batch_name, "day")
         cart_days = days_around(seen["days"], before=reach, after=0)
         known = read_days(session, feed.ledger, steps.schema, "day", days_around(cart_days, before=0, after=reach))
         redone = _with_day(cart_outcomes(materialise(among(known, steps, pair)), CART_PATIENCE), "carted_at")
