@@ -11,27 +11,25 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.projection import computed_once
 from clickmill.llm.raking import Target, rake
-from clickmill.llm.rows import NARROW_ROW_BYTES, join_side, row_key, spare_name, uniform, without
+from clickmill.llm.rows import NARROW_ROW_BYTES, join_side, row_key, spare_name, uniform
 from clickmill.llm.udf import per_text
 from clickmill.sources.scratch import materialise
 
 # Shares that follow the tokens to the power 0.7 damp the largest sources, languages and topics.
 FLATTENED: Mapping[str, Target] = {"topic": 0.7, "lang": 0.7, "source": 0.7}
 
+_TOPICS = 8
 _MIN_KEYWORD_BYTES = 6
 
 
-def describe(documents: DataFrame, topics: int = 8) -> DataFrame:
+def describe(documents: DataFrame, topics: int = _TOPICS) -> DataFrame:
     """Each row's `doc_id`, `row_key`, `source` and `lang`, with a count `n_tokens` and a `topic` from its `text`.
 
     Tokens are the words between ASCII white space. The topic is a coarse one that needs no model: the text's most
     frequent long word, the earliest if several tie, hashed to a number below `topics`. A text without a long word
     has a null topic. Where real token counts and topics are known, pass those to `sampling_plan` instead.
     """
-    summary = pa.struct({"n_tokens": pa.int64(), "topic": pa.int32()})
-    measured = computed_once(per_text(partial(_tokens_and_topic, topics=topics), summary, "text"))
-    origin = (F.col(name).cast("string") for name in ("source", "lang"))
-    return materialise(documents.select("doc_id", _key().alias("row_key"), *origin, measured))
+    return materialise(documents.select("doc_id", *_description(topics)))
 
 
 def sampling_plan(
@@ -53,13 +51,21 @@ def sampling_plan(
     return described.join(raked, F.struct(*targets) == F.col(cell), "left").withColumns(drawn).drop(cell, chance)
 
 
-def mix(documents: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, that `sampling_plan` samples."""
-    return without(documents, _key(), sampling_plan(describe(documents), **options).where(~F.col("sampled")))
+def mix(documents: DataFrame, topics: int = _TOPICS, **options) -> DataFrame:
+    """The documents, with all their columns, that `sampling_plan` samples.
+
+    The texts are read twice: to add up the cells, and to draw. A draw needs only its row and its cell's probability,
+    so what is joined to the texts grows with the number of cells and not with that of the documents.
+    """
+    described = documents.select(F.struct("*").alias("row"), *_description(topics))
+    return sampling_plan(described, **options).where("sampled").select("row.*")
 
 
-def _key() -> Column:
-    return row_key("doc_id", "text", "lang", "source")
+def _description(topics: int) -> list[Column]:
+    summary = pa.struct({"n_tokens": pa.int64(), "topic": pa.int32()})
+    measured = computed_once(per_text(partial(_tokens_and_topic, topics=topics), summary, "text"))
+    origin = (F.col(name).cast("string") for name in ("source", "lang"))
+    return [row_key("doc_id", "text", "lang", "source").alias("row_key"), *origin, measured]
 
 
 def _tokens_and_topic(text: bytes, topics: int) -> tuple[int, int | None]:

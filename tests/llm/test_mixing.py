@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.mixing import describe, mix, sampling_plan
 from clickmill.llm.raking import rake
+from clickmill.llm.rows import BROADCAST_BYTES
+from clickmill.session import setting
+from tests.effort import measured
 from tests.llm.corpus import documents, numbered, odd_documents
 from tests.support import order, rows_of
 
@@ -86,5 +89,16 @@ def test_repeated_rows_share_their_fate(spark):
     assert 40 < kept < 80 and least == 2
 
 
+def test_mixing_follows_the_plan_without_shuffling_or_storing_documents(spark, tmp_path):
+    web = numbered(f"keyword{number % 5} {number}" for number in range(4000))
+    corpus = documents(spark, web + numbered(["gardens and more"] * 1000, 4000, source="books"))
+    # Enough for the cells, but not for a list of the rejected documents.
+    with setting(spark, BROADCAST_BYTES, 10_000), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with measured(spark, tmp_path / "log") as work:
+            kept = rows_of(mix(corpus), "doc_id")
+    assert kept == rows_of(sampling_plan(describe(corpus)).where("sampled"), "doc_id")
+    assert work["shuffled"] < 500 and work["written"] < 500
+
+
 def test_an_empty_table(empty):
     assert mix(empty).count() == 0
