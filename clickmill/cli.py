@@ -137,6 +137,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def add_session_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
+
+
+def session_for(arguments: argparse.Namespace) -> SparkSession:
+    return create_session(f"clickmill {arguments.command}", dict(arguments.conf or ()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmill", description="Build, check and query a clickstream warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -170,7 +178,7 @@ def _add_command(commands, name: str, function: Callable, run: Callable) -> argp
         command.add_argument("--" + parameter.name.replace("_", "-"), **presence, **kind)
         if parameter.name == "dataset":
             _add_dataset_options(command)
-    command.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
+    add_session_options(command)
     return command
 
 
@@ -187,7 +195,7 @@ def _add_feed_options(command: argparse.ArgumentParser) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    spark = _session(arguments)
+    spark = session_for(arguments)
     journal = Journal(spark, arguments.metadata, arguments.build_id, enforce=not arguments.report_only)
     if "inbox" in arguments:
         arguments.feed = Feed(arguments.inbox, arguments.checkpoint, arguments.files_per_batch, arguments.every)
@@ -200,7 +208,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _run_query(arguments: argparse.Namespace) -> None:
-    result = arguments.function(_session(arguments), arguments.data, **_own_values(arguments))
+    result = arguments.function(session_for(arguments), arguments.data, **_own_values(arguments))
     if arguments.output:
         log.info("wrote %d rows to %s", write_table(result, arguments.output)["rows"], arguments.output)
     else:
@@ -212,10 +220,6 @@ def _list_queries(arguments: argparse.Namespace) -> None:
         print(f"{name:28} {_summary(query)}")
 
 
-def _session(arguments: argparse.Namespace) -> SparkSession:
-    return create_session(f"clickmill {arguments.command}", dict(arguments.conf or ()))
-
-
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

@@ -106,7 +106,9 @@ def write_table(
     return _save(rows, path, "overwrite", partition_by, cluster, measures)
 
 
-def append_rows(rows: DataFrame, path: str, partition_by: str, *, cluster: bool = True, **measures: Column) -> Figures:
+def append_rows(
+    rows: DataFrame, path: str, partition_by: str | None = None, *, cluster: bool = True, **measures: Column
+) -> Figures:
     """Like `write_table`, but adds files to the table and touches none that it has."""
     return _save(rows, path, "append", partition_by, cluster, measures)
 
