@@ -1,32 +1,27 @@
 """Finding benchmark questions and answers in training documents.
 
 Texts are normalised to their words: A to Z is lower-cased, and every ASCII character that is no letter or digit
-separates words. All windows of all benchmark items go into one Aho-Corasick automaton, so a document is scanned
+separates words. All benchmark items go into one Aho-Corasick automaton (see `matching`), so a document is scanned
 once however many there are, and the corpus is never shuffled. Matches are mapped back to the original text.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-import ahocorasick
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.projection import computed_once
+from clickmill.llm.matching import WORD, WindowMatcher, normal_words
 from clickmill.llm.rows import row_key, without
 from clickmill.llm.udf import per_text
 from clickmill.operators.joins import look_up, stack
 from clickmill.sources.scratch import materialise
 
 WINDOW = 10
-AUTOMATON_BYTES = 1 << 19
-
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+AUTOMATON_BYTES = 6 << 20
 
 _SPAN = pa.struct({name: pa.int64() for name in ("first_word", "end_word", "start", "end")})
 _FINDINGS = pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)})
@@ -49,7 +44,7 @@ def find_contamination(
     - `spans`: the stretches of hit words, as `first_word` and `end_word` and as the code points `start` and `end` of
       the original text, ends exclusive.
 
-    An automaton takes some 300 bytes for each byte of benchmark text. A benchmark of over `automaton_bytes` is
+    An automaton takes some 20 bytes for each byte of benchmark text. A benchmark of over `automaton_bytes` is
     therefore dealt into parts of about that size, each of which costs one scan; the result is the same.
 
     Null and empty texts have no words, on either side. An item without an id counts but is not listed. Repeated
@@ -83,36 +78,19 @@ def drop_contaminated(
     return without(clean, key, stack(earlier_hits)) if earlier_hits else clean
 
 
-def build_automaton(items: Iterable[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton:
-    """An automaton whose keys are the items' windows, and whose values are their word counts and item ids."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        words = _words(bytes(text))
-        for first in range(max(len(words) - window, 0) + 1 if words else 0):
-            holders[_spaced(words[first : first + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in holders.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, tuple(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
+def scan(matcher: WindowMatcher, text: bytes) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
     """The number of words of one text, the items that it holds a window of, and its spans."""
-    words = _words(text)
-    spaced = _spaced(words)
+    words = normal_words(text)
     matched, ranges = set(), []
-    end_word = position = 0
-    for last, (length, item_ids) in automaton.iter(spaced) if len(automaton) else ():
-        end_word += spaced.count(" ", position, last)
-        position, first_word = last, end_word - length
-        while ranges and ranges[-1][1] >= first_word:
-            first_word = min(first_word, ranges.pop()[0])
-        ranges.append((first_word, end_word))
+    for first, end, item_ids in matcher.occurrences(words):
+        if ranges and first <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], end)
+        else:
+            ranges.append([first, end])
         matched.add(item_ids)
-    places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if ranges else []
+    places = [word.span() for word in WORD.finditer(text.decode(errors="replace"))] if ranges else []
     spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in ranges]
-    return len(words), sorted(set().union(*matched)), spans
+    return len(words), sorted(set().union(*matched) - {None}), spans
 
 
 def _automata(
@@ -124,7 +102,7 @@ def _automata(
     parts = 1 + (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // automaton_bytes
     for number in reversed(range(parts)):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == number)
-        automaton = benchmark.sparkSession.sparkContext.broadcast(build_automaton(part.collect(), window))
+        automaton = benchmark.sparkSession.sparkContext.broadcast(WindowMatcher(part.collect(), window))
         yield automaton, number == 0
         if number:
             automaton.destroy()
@@ -135,16 +113,7 @@ def _scan_with(automaton: Broadcast, text: bytes) -> tuple:
 
 
 def _is_hit(automaton: Broadcast, text: bytes) -> bool:
-    return len(automaton.value) > 0 and any(automaton.value.iter(_spaced(_words(text))))
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
-
-def _spaced(words: list[bytes]) -> str:
-    """A space on both sides of every word makes a match start and end at word boundaries."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+    return any(automaton.value.occurrences(normal_words(text)))
 
 
 def _combined(scans: list[DataFrame]) -> DataFrame:
