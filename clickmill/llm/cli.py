@@ -34,6 +34,8 @@ JOBS: dict[str, Callable] = {
 _OPTIONS = {
     DataFrame: {"metavar": "TABLE"},
     str: {"metavar": "PATH"},
+    jobs.ColumnName: {"metavar": "COLUMN"},
+    tuple: {"nargs": "+", "metavar": "COLUMN"},
     dict: {"type": json.loads, "metavar": "JSON"},
     int: {"type": int, "metavar": "N"},
     float: {"type": float, "metavar": "X"},

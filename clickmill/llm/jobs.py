@@ -1,5 +1,7 @@
 """The operators as steps from stored tables to a new one. The parameters of each are the options of its command."""
 
+from typing import NewType
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from clickmill.llm.toxicity import train_toxicity_model
 from clickmill.llm.url_filter import judge_urls, train_url_model
 from clickmill.llm.urls import ALLOW
 
+ColumnName = NewType("ColumnName", str)
+
 
 def filter_urls(pages: DataFrame, rules: dict, labelled: DataFrame | None = None) -> DataFrame:
     """Keep the pages whose URL is allowed, by rules such as {"example.com/ads/": "block"} or else by trees.
@@ -43,9 +47,14 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     return simhash.drop_near_duplicates(documents, shingle_words=shingle_words, max_distance=max_distance)
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = decontamination.WINDOW) -> DataFrame:
-    """Drop the documents that share a window of words with an item of the benchmark (item_id, text)."""
-    return decontamination.drop_contaminated(documents, benchmark, window=window)
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, fields: tuple = ("text",), window: int = decontamination.WINDOW
+) -> DataFrame:
+    """Drop the documents that share a window of words with an item of the benchmark.
+
+    The benchmark has an item_id and the text columns named as fields, such as a question and its answer.
+    """
+    return decontamination.drop_contaminated(documents, benchmark, fields, window)
 
 
 def list_secrets(documents: DataFrame, samples: DataFrame | None = None) -> DataFrame:
@@ -62,12 +71,21 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, fairness: float = 2.
     return train_toxicity_model(documents, labels, fairness=fairness).score(documents)
 
 
-def mix_sources(documents: DataFrame, keep_share: float, targets: dict | None = None, seed: int = 0) -> DataFrame:
+def mix_sources(
+    documents: DataFrame,
+    keep_share: float,
+    targets: dict | None = None,
+    topic_column: ColumnName | None = None,
+    tokens_column: ColumnName | None = None,
+    seed: int = 0,
+) -> DataFrame:
     """Sample a share of the tokens towards targets such as {"lang": 0.5, "source": {"web": 3, "books": 1}}.
 
     A number is a power of the present shares. Without targets, sources, languages and topics are all flattened.
+    Without columns for them, the topic is a hashed keyword and the tokens are the words.
     """
-    return mixing.mix(documents, targets=targets or mixing.FLATTENED, keep_share=keep_share, seed=seed)
+    columns = {"topic_column": topic_column, "tokens_column": tokens_column}
+    return mixing.mix(documents, **columns, targets=targets or mixing.FLATTENED, keep_share=keep_share, seed=seed)
 
 
 def write_tokens(documents: DataFrame, store: str, tokenizer: str, end_id: int) -> DataFrame:

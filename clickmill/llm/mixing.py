@@ -20,16 +20,20 @@ FLATTENED: Mapping[str, Target] = {"topic": 0.7, "lang": 0.7, "source": 0.7}
 
 _TOPICS = 8
 _MIN_KEYWORD_BYTES = 6
+_SUMMARY = pa.struct({"n_tokens": pa.int64(), "topic": pa.int32()})
 
 
-def describe(documents: DataFrame, topics: int = _TOPICS) -> DataFrame:
-    """Each row's `doc_id`, `row_key`, `source` and `lang`, with a count `n_tokens` and a `topic` from its `text`.
+def describe(
+    documents: DataFrame, topics: int = _TOPICS, *, topic_column: str | None = None, tokens_column: str | None = None
+) -> DataFrame:
+    """Each row's `doc_id`, `row_key`, `source` and `lang`, with a count `n_tokens` and a `topic`.
 
-    Tokens are the words between ASCII white space. The topic is a coarse one that needs no model: the text's most
-    frequent long word, the earliest if several tie, hashed to a number below `topics`. A text without a long word
-    has a null topic. Where real token counts and topics are known, pass those to `sampling_plan` instead.
+    These two come from the named columns, and else from the `text`. Tokens are then the words between ASCII white
+    space. The topic is a coarse one that needs no model: the text's most frequent long word, the earliest if several
+    tie, hashed to a number below `topics`. A text without a long word has a null topic. A given count that is null or
+    negative is zero.
     """
-    return materialise(documents.select("doc_id", *_description(topics)))
+    return materialise(documents.select("doc_id", *_description(topics, topic_column, tokens_column)))
 
 
 def sampling_plan(
@@ -51,21 +55,31 @@ def sampling_plan(
     return described.join(raked, F.struct(*targets) == F.col(cell), "left").withColumns(drawn).drop(cell, chance)
 
 
-def mix(documents: DataFrame, topics: int = _TOPICS, **options) -> DataFrame:
-    """The documents, with all their columns, that `sampling_plan` samples.
+def mix(
+    documents: DataFrame,
+    topics: int = _TOPICS,
+    *,
+    topic_column: str | None = None,
+    tokens_column: str | None = None,
+    **options,
+) -> DataFrame:
+    """The documents, with all their columns, that `sampling_plan` samples from what `describe` says of them.
 
     The texts are read twice: to add up the cells, and to draw. A draw needs only its row and its cell's probability,
     so what is joined to the texts grows with the number of cells and not with that of the documents.
     """
-    described = documents.select(F.struct("*").alias("row"), *_description(topics))
+    described = documents.select(F.struct("*").alias("row"), *_description(topics, topic_column, tokens_column))
     return sampling_plan(described, **options).where("sampled").select("row.*")
 
 
-def _description(topics: int) -> list[Column]:
-    summary = pa.struct({"n_tokens": pa.int64(), "topic": pa.int32()})
-    measured = computed_once(per_text(partial(_tokens_and_topic, topics=topics), summary, "text"))
+def _description(topics: int, topic_column: str | None, tokens_column: str | None) -> list[Column]:
+    summary = per_text(partial(_tokens_and_topic, topics=topics), _SUMMARY, "text")
+    if topic_column or tokens_column:
+        n_tokens = F.greatest(F.col(tokens_column).cast("long"), F.lit(0)) if tokens_column else summary["n_tokens"]
+        topic = F.col(topic_column) if topic_column else summary["topic"]
+        summary = F.struct(n_tokens.alias("n_tokens"), topic.alias("topic"))
     origin = (F.col(name).cast("string") for name in ("source", "lang"))
-    return [row_key("doc_id", "text", "lang", "source").alias("row_key"), *origin, measured]
+    return [row_key("doc_id", "text", "lang", "source").alias("row_key"), *origin, computed_once(summary)]
 
 
 def _tokens_and_topic(text: bytes, topics: int) -> tuple[int, int | None]:

@@ -83,6 +83,15 @@ def test_the_filters_take_their_options(result, stored):
     assert rows_of(result("mix-sources", documents=corpus, keep_share=1, targets=only_books), "doc_id") == [(3,)]
 
 
+def test_columns_can_be_named(result, stored):
+    corpus = stored([*numbered(["the first answer"]), *numbered(["a question", "neither"], 1, lang="de")])
+    items = schemas.table(item_id=schemas.ID, q=schemas.TEXT, a=schemas.TEXT)
+    benchmark = stored([{"item_id": 1, "q": "A question?", "a": "First answer."}], items)
+    assert rows_of(result("decontaminate", documents=corpus, benchmark=benchmark, fields="a"), "doc_id") == [(1,), (2,)]
+    options = {"keep_share": 1, "targets": json.dumps({"topic": {"en": 1}}), "topic_column": "lang"}
+    assert rows_of(result("mix-sources", documents=corpus, **options), "doc_id") == [(0,)]
+
+
 def test_secrets_scores_and_tokens(result, stored, tmp_path):
     # The password is made up for the test.
     corpus = stored(numbered(["password=madeup1", ""]))

@@ -75,6 +75,17 @@ def test_texts_with_the_same_keyword_share_a_topic(spark):
     assert rows == [(0, 5, rows[0][2]), (1, 5, rows[0][2]), (2, 3, None)]
 
 
+def test_known_topics_and_token_counts_replace_the_stand_ins(spark):
+    rows = [(0, "law", 7), (1, "law", None), (2, "law", -3), (3, "art", 5), (4, None, 5)]
+    known = spark.createDataFrame(rows, "doc_id long, subject string, length int")
+    corpus = known.withColumns({"text": F.lit("two words"), "lang": F.lit("en"), "source": F.lit("web")})
+    assert rows_of(describe(corpus, tokens_column="length"), "doc_id", "n_tokens") == list(enumerate([7, 0, 0, 5, 5]))
+    by_subject = describe(corpus, topic_column="subject")
+    assert rows_of(by_subject, "doc_id", "topic", "n_tokens") == [(*row[:2], 2) for row in rows]
+    kept = mix(corpus, topic_column="subject", tokens_column="length", targets={"topic": {"law": 1}}, keep_share=1.0)
+    assert kept.columns == corpus.columns and rows_of(kept, "doc_id") == [(0,)]
+
+
 def test_odd_rows_all_stay_under_a_full_budget_unless_they_have_no_tokens(odd, no_broadcasts):
     kept = mix(odd, keep_share=1.0)
     assert kept.columns == odd.columns
