@@ -18,13 +18,18 @@ from clickmill.llm.urls import ALLOW
 ColumnName = NewType("ColumnName", str)
 
 
-def filter_urls(pages: DataFrame, rules: dict, labelled: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: dict | None = None, rule_table: DataFrame | None = None, labelled: DataFrame | None = None
+) -> DataFrame:
     """Keep the pages whose URL is allowed, by rules such as {"example.com/ads/": "block"} or else by trees.
 
     The trees learn from the labelled URLs (url, blocked), and without those from the pages that the rules decide.
+    A long list of rules is given as a table (rule, verdict) instead.
     """
+    if (rules is None) == (rule_table is None):
+        raise ValueError("give either rules or a rule table")
     model = None if labelled is None else train_url_model(labelled)
-    return judge_urls(pages, rules, model).where(F.col("verdict") == ALLOW)
+    return judge_urls(pages, rule_table if rules is None else rules, model).where(F.col("verdict") == ALLOW)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

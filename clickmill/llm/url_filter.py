@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.projection import let
 from clickmill.llm.rows import NARROW_ROW_BYTES, bounded_sample, join_side
 from clickmill.llm.text import text_or_empty
-from clickmill.llm.urls import ALLOW, BLOCK, host_of, path_of, query_of, ruling
+from clickmill.llm.urls import ALLOW, BLOCK, host_of, path_of, query_of, with_rulings
 from clickmill.sources.scratch import materialise, materialise_measured
 
 _FOLDS = 5
@@ -58,19 +58,17 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000, trees: int
     return UrlModel(learner.setSeed(0).fit(examples), counts, base_rate)
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Mapping[str, str] | DataFrame, model: UrlModel | None = None) -> DataFrame:
     """The pages with the `host`, `path`, `rule`, `block_chance` and `verdict` of their `url`.
 
     `rules` maps rules such as `example.com/en/` to `allow` or `block`, and the longest that fits decides. Where none
     does, a chance of over one half blocks. Without a `model`, one is trained on the pages that the rules decide, and
-    so extends the rules to URLs that look alike.
+    so extends the rules to URLs that look alike. Long lists of rules come as a table; see `urls.with_rulings`.
 
     A null URL, or one without `://`, has an empty host and path and goes to the model. Every row gets its verdict,
     repeated ones too. Columns named like the results are replaced.
     """
-    ruled = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
-    found = ruling(F.col("host"), F.col("path"), rules)
-    ruled = ruled.withColumns({"rule": found.rule, "verdict": found.verdict})
+    ruled = with_rulings(pages, rules)
     model = model or train_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked")))
     learnt = F.when(F.col("block_chance") > 0.5, BLOCK).otherwise(ALLOW)
     return model.score(ruled).withColumn("verdict", F.coalesce("verdict", learnt))

@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.llm.rows import NARROW_ROW_BYTES, join_side, spare_name
 from clickmill.llm.text import ascii_lower, text_or_empty
+from clickmill.operators.joins import look_up
+from clickmill.sources.scratch import materialise_measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -25,6 +28,23 @@ def query_of(url: str) -> Column:
     return F.regexp_extract(text_or_empty(url), _PARTS, 3)
 
 
+def with_rulings(pages: DataFrame, rules: Mapping[str, str] | DataFrame) -> DataFrame:
+    """The pages with the `host` and `path` of their `url`, and the `rule` and `verdict` of its `ruling`, if any.
+
+    A few rules can be a mapping, which becomes one expression. A block list of any size is a table of `rule` and
+    `verdict`, which is joined. Its rows with a null are ignored, and a rule that has both verdicts blocks.
+    """
+    located = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
+    place, found = spare_name(located, "place"), spare_name(located, "found")
+    if isinstance(rules, DataFrame):
+        rulings = _listed_rulings(located, rules).toDF(place, found)
+        rulings = join_side(rulings, NARROW_ROW_BYTES + F.octet_length(F.to_json(F.struct(place, found))))
+        ruled = located.join(rulings, F.struct("host", "path") == F.col(place), "left")
+    else:
+        ruled = located.withColumn(found, ruling(F.col("host"), F.col("path"), rules))
+    return ruled.withColumns({name: F.col(found)[name] for name in ("rule", "verdict")}).drop(place, found)
+
+
 def ruling(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
     """The longest `rule` that fits, with its `verdict`, or null. Equally long rules rank alphabetically.
 
@@ -38,3 +58,26 @@ def ruling(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
         fits = ((host == domain) | host.endswith(f".{domain}")) & path.startswith(slash + rest)
         cases = cases.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict")))
     return cases
+
+
+def _listed_rulings(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct `place` (`host`, `path`) that a listed rule fits, and its ruling.
+
+    A URL spells out the rules that could fit it: each suffix of its host, with its path cut to the lengths that rules
+    of that domain have. The join is thus on equality, and a large site's pages never meet all of its rules.
+    """
+    rule, verdict, domain = F.col("rule"), F.col("verdict"), F.substring_index("rule", "/", 1)
+    listed, seen = materialise_measured(
+        rules.select(rule.cast("string"), verdict.cast("string")).dropna(),
+        dots=F.max(F.regexp_count(domain, F.lit(r"\."))),
+        unknown=F.min(F.when(~verdict.isin(ALLOW, BLOCK), verdict)),
+    )
+    if seen["unknown"] is not None:
+        raise ValueError(f"a rule must allow or block, not {seen['unknown']!r}")
+    lengths = listed.groupBy(domain.alias("domain")).agg(F.collect_set(F.length(rule)).alias("lengths"))
+    suffixes = F.array(*(F.substring_index("host", ".", -1 - dots) for dots in range(1 + (seen["dots"] or 0))))
+    under = located.select(F.struct("host", "path"), F.explode(F.array_distinct(suffixes))).toDF("place", "domain")
+    spelt = F.transform("lengths", lambda length: F.left(F.concat("domain", "place.path"), length))
+    possible = look_up(under, lengths, "domain").select("place", F.explode(spelt).alias("rule"))
+    fitting = look_up(possible, listed.groupBy("rule").agg(F.max(verdict).alias("verdict")), "rule")
+    return fitting.groupBy("place").agg(F.min_by(F.struct(rule, verdict), F.struct(-F.length(rule), rule)))

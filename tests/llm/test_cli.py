@@ -92,6 +92,13 @@ def test_columns_can_be_named(result, stored):
     assert rows_of(result("mix-sources", documents=corpus, **options), "doc_id") == [(0,)]
 
 
+def test_url_rules_can_come_from_a_table(result, stored):
+    pages = stored([{"page_id": 0, "url": "x://a.example/"}, {"page_id": 1, "url": "x://b.example/"}], PAGES)
+    listed = [{"rule": "example/", "verdict": "allow"}, {"rule": "a.example/", "verdict": "block"}]
+    rules = stored(listed, schemas.table(rule=schemas.TEXT, verdict=schemas.TEXT))
+    assert rows_of(result("filter-urls", pages=pages, rule_table=rules), "page_id") == [(1,)]
+
+
 def test_secrets_scores_and_tokens(result, stored, tmp_path):
     # The password is made up for the test.
     corpus = stored(numbered(["password=madeup1", ""]))

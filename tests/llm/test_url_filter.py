@@ -6,6 +6,7 @@ import pytest
 
 from clickmill.llm.queries import URL_RULES
 from clickmill.llm.url_filter import judge_urls, lexical_features, train_url_model
+from clickmill.llm.urls import with_rulings
 from tests.llm.corpus import PAGES, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -34,6 +35,36 @@ def test_the_longest_rule_decides_and_the_model_judges_the_rest(spark):
         assert found == [*expected, verdict or ("block" if chance > 0.5 else "allow")] and untouched == "mine"
 
 
+def rule_table(spark, rows):
+    return spark.createDataFrame(list(rows), "rule string, verdict string")
+
+
+def test_a_table_of_rules_decides_as_a_mapping_does(spark, no_broadcasts):
+    draw = Random(0)
+
+    def place() -> str:
+        host = ".".join(draw.choices(["a", "b", "ab", "é", ""], k=draw.randint(1, 3)))
+        return "/".join([host, *draw.choices(["a", "ab", "😀", ""], k=draw.randint(0, 3))])
+
+    rules = {place(): draw.choice(["allow", "block"]) for _ in range(60)}
+    table = with_clashes(pages(spark, [None, "", *(f"x://{place()}" for _ in range(600))]))
+    listed, mapped = (with_rulings(table, given) for given in (rule_table(spark, rules.items()), rules))
+    assert listed.columns == mapped.columns and rows_of(listed) == rows_of(mapped)
+    assert set(rows_of(mapped, "verdict")) == {("allow",), ("block",), (None,)}
+
+
+def test_a_long_block_list_with_odd_rows(spark):
+    many = spark.range(100_000).selectExpr("concat('big.example/', id, '/') AS rule", "'block' AS verdict")
+    odd = [("big.example/", "allow"), ("big.example/7/", "allow"), ("other.example/", None), (None, "block")]
+    table = pages(spark, ["x://m.big.example/7/a", "x://big.example/7", "x://other.example/"])
+    ruled = with_rulings(table, many.union(rule_table(spark, odd)))
+    expected = [(0, "big.example/7/", "block"), (1, "big.example/", "allow"), (2, None, None)]
+    assert rows_of(ruled, "page_id", "rule", "verdict") == expected
+    assert rows_of(judge_urls(table, rule_table(spark, [])), "rule", "verdict") == [(None, "allow")] * 3
+    with pytest.raises(ValueError, match="deny"):
+        with_rulings(table, rule_table(spark, [("a/", "deny")]))
+
+
 def test_lexical_features_of_one_url(spark):
     features = {name: value.alias(name) for name, value in lexical_features().items()}
     row = pages(spark, ["x://a-1.a-1./b/22?c=1&&d#e&f"]).select(*features.values()).first()
