@@ -22,11 +22,16 @@ _HEX = "[0-9a-f]{24,}"
 
 
 def find_secrets(
-    documents: DataFrame, model: RandomnessModel, min_length: int = 16, min_log_ratio: float = 12.0
+    documents: DataFrame,
+    model: RandomnessModel,
+    min_length: int = 16,
+    min_log_ratio: float = 12.0,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """The documents with the `secrets` of their `text`: structs of `kind`, `start` and `end`, by start and kind.
 
-    - `assign`: the value, of six or more characters, given to a name such as `password` or `api_key`;
+    - `assign`: the value, of six or more characters, given to a name such as `password` or `api_key`. With
+      `whole_assignments` the span is the whole match, from that name to the end of the value;
     - `access`: a cloud access key id;
     - `hex`: 24 or more lower-case hexadecimal digits;
     - `random`: a token of `min_length` or more key characters whose log-likelihood ratio reaches `min_log_ratio`.
@@ -35,14 +40,10 @@ def find_secrets(
     Every row gets its result, repeated ones too, and a column named `secrets` is replaced.
     """
 
-    def assigned_value(match: Column) -> Column:
-        return match.withField("value", F.regexp_extract(match.value, _ASSIGNMENT, 2))
-
     def spans(text: Column) -> Column:
-        values = F.transform(_matches(text, _ASSIGNMENT), assigned_value)
         tokens = _matches(text, f"[{re.escape(ALPHABET)}]{{{min_length},}}")
         found = (
-            F.filter(values, lambda match: F.length(match.value) >= _MIN_ASSIGNED_LENGTH),
+            _assignments(text, whole_assignments),
             _matches(text, _ACCESS_KEY),
             _matches(text, _HEX),
             F.filter(tokens, lambda match: model.log_likelihood_ratio(match.value) >= min_log_ratio),
@@ -55,6 +56,16 @@ def find_secrets(
     return documents.withColumn("secrets", secrets)
 
 
+def _assignments(text: Column, whole: bool) -> Column:
+    """The assignments whose value is long enough, either whole or narrowed to that value."""
+
+    def assigned(match: Column) -> Column:
+        return F.regexp_extract(match.value, _ASSIGNMENT, 2)
+
+    matches = F.filter(_matches(text, _ASSIGNMENT), lambda match: F.length(assigned(match)) >= _MIN_ASSIGNED_LENGTH)
+    return matches if whole else F.transform(matches, lambda match: match.withField("value", assigned(match)))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """The `value` and `end` of each match. Spark gives no offsets, so the lengths of gaps and matches are added up."""
 

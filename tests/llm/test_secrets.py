@@ -28,11 +28,11 @@ def model(spark):
     return train_randomness_model(starter_samples(documents(spark, numbered(map(prose, range(50)))), size=8000))
 
 
-def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+def plain_spans(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(assignment, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if whole else group), rank, match.end(group))
         for rank, (pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -81,10 +81,27 @@ def test_empty_tables(spark, empty):
     assert find_secrets(empty, untrained).count() == 0
 
 
+def test_the_query_spans_whole_assignments_and_judges_them_by_their_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        f'😀 Token = "{"ab" * 12}"': (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"my_apikey':AKIA{'Z' * 16}": (1, 1, 0, "assign:3:31,access:11:31"),
+        "password=short\x00\r\nsecret:madeup": (1, 0, 0, "assign:17:30"),
+        "token: token: abcdefg": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, numbered(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert rows_of(secret_spans(spark, str(tmp_path)).drop("spans")) == expected
+
+
 def test_the_query_on_the_sample(spark):
     folder, expected = sample_folder("sf0.01"), []
     for doc_id, text in rows_of(load(spark, folder, "documents"), "doc_id", "text"):
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole=True)
         digest = hashlib.sha256(",".join("{}:{}:{}".format(*span) for span in spans).encode()).hexdigest()
         expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS), digest))
     assert rows_of(secret_spans(spark, folder).drop("spans")) == expected
