@@ -9,6 +9,7 @@ from clickmill.functions import parsing
 from clickmill.functions.projection import computed_once
 from clickmill.functions.shop import UNKNOWN
 from clickmill.functions.times import as_utc, day_of
+from clickmill.operators.sizing import SAMPLES_PER_TASK, TASK_ROWS, task_count, task_of, task_sample
 from clickmill.sources.tables import clustered
 
 READERS = {
@@ -22,8 +23,6 @@ READERS = {
 # Events often lack these, and are too valuable to drop for it.
 FILLED_COLUMNS = ("brand", "category_code")
 
-_SAMPLES_PER_TASK = 50
-
 
 def as_text(raw: DataFrame) -> DataFrame:
     """Raw rows with their event columns as text, from which cleaning reads every digit and microsecond back."""
@@ -76,26 +75,25 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return complete_events(raw).distinct()
 
 
-def clean_events_by_day(raw: DataFrame, task_rows: int = 2_000_000) -> DataFrame:
+def clean_events_by_day(raw: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """`clean_events`, clustered for a write by day in the same shuffle that removes the repeats.
 
-    The shuffle is on the day and a hash of the event, in as many slots as a sample says the day needs for tasks of
-    `task_rows`. Copies cannot be thinned before such a shuffle, so if the sample finds a pile of them that would fill
-    a task, they are removed in a shuffle of their own. The sample decides only the plan.
+    A sample tells the size of each day, and every task gets a stretch of about `task_rows`: a part of a large day, or
+    several small ones. Copies cannot be thinned before such a shuffle, so if the sample finds a pile of them that would
+    fill a task, they are removed in a shuffle of their own. The sample decides only the plan.
     """
-    identity, slots = F.xxhash64(*schemas.CRITICAL_EVENT_COLUMNS), {}
-    if raw.count() > task_rows:
-        sample = complete_events(raw.sample(min(_SAMPLES_PER_TASK / task_rows, 1.0), seed=0))
-        copies = sample.groupBy(F.unix_date("event_date").alias("day"), identity).count()
-        days = copies.groupBy("day").agg(F.ceil(F.sum("count") / _SAMPLES_PER_TASK), F.max("count")).collect()
-        if any(most_copies >= _SAMPLES_PER_TASK for _, _, most_copies in days):
+    day, identity, sizes = F.unix_date("event_date"), F.xxhash64(*schemas.CRITICAL_EVENT_COLUMNS), {}
+    row_count = raw.count()
+    if row_count > task_rows:
+        sample = complete_events(task_sample(raw, task_rows))
+        copies = sample.groupBy(day.alias("day"), identity).count()
+        days = copies.groupBy("day").agg(F.sum("count"), F.max("count")).collect()
+        if any(most_copies >= SAMPLES_PER_TASK for _, _, most_copies in days):
             return clustered(clean_events(raw), "event_date")
-        slots = {day: needed for day, needed, _ in days}
-    by_day = F.create_map(*(F.lit(number) for entry in slots.items() for number in entry)).cast("map<int, int>")
-    slot = F.pmod(identity, F.coalesce(by_day[F.unix_date("event_date")], F.lit(1)))
-    tasks = max(sum(slots.values()), raw.sparkSession.sparkContext.defaultParallelism)
-    dealt = complete_events(raw).withColumn("_slot", slot).repartition(tasks, "event_date", "_slot")
-    return dealt.distinct().drop("_slot")
+        sizes = {number: size for number, size, _ in days}
+    tasks = task_count(raw.sparkSession, row_count, task_rows)
+    dealt = complete_events(raw).withColumn("_task", task_of(day, identity, sizes, tasks))
+    return dealt.repartitionById(tasks, "_task").distinct().drop("_task")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

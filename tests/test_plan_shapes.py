@@ -53,6 +53,20 @@ def test_cleaning_splits_a_large_day_and_thins_a_pile_of_copies_first(spark, pla
             assert cleaned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < DAY * 0.7
 
 
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("day_rows", [[450] * 24, [6000, *[40] * 50, 4000]])
+def test_cleaning_fills_its_tasks_evenly_and_keeps_days_together(spark, day_rows):
+    rows = [raw_event(day * DAY, user_id=str(user)) for day, size in enumerate(day_rows) for user in range(size)]
+    raw = frame(spark, [*rows, *rows[::50], raw_event(-400 * DAY)], schemas.RAW)
+    cleaned = clean_events_by_day(raw, task_rows=500)
+    assert_same_table(cleaned, clean_events(raw))
+    assert largest_task(cleaned) < 1.6 * 500
+    assert cleaned.select(F.spark_partition_id(), "event_date").distinct().count() <= len(day_rows) + 25
+
+
 def test_the_temporal_join_reads_and_shuffles_the_events_once(spark, odd_folder, events, plan_of, tmp_path):
     many = events.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), measured(spark, tmp_path / "log") as work:
