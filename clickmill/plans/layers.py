@@ -14,7 +14,7 @@ from clickmill.quality.profiles import profile_measure
 from clickmill.sources import csv_exports
 from clickmill.sources.files import Files
 from clickmill.sources.tables import has_data, read_as_stored
-from clickmill.sources.updates import replace_parts, replace_table, settle
+from clickmill.sources.updates import replace_part, replace_table, settle
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def ingest_bronze(
         types.enforce()
         day = load_date or datetime.now(UTC).date()
         load, part = as_text(drop).withColumn("ingestion_date", F.lit(day)), f"ingestion_date={day}"
-        written = replace_parts(load, bronze, [part], cluster=False, profile=profile_measure(as_text(drop).schema))
+        written = replace_part(load, bronze, part, profile=profile_measure(as_text(drop).schema))
         run.rows, run.profile = written["rows"], written["profile"]
     return run
 

@@ -189,6 +189,20 @@ def replace_parts(
     return written
 
 
+def replace_part(rows: DataFrame, path: str, part: str, **measures: Column) -> Figures:
+    """Like `replace_parts`, for rows that all belong to one part.
+
+    They are written straight into its folder, as a partitioned write would first sort all that a task reads.
+    """
+    if rows.isEmpty():
+        return replace_parts(rows, path, [part], cluster=False, **measures)
+    standby, column = Standby(rows.sparkSession, path), part.partition("=")[0]
+    _stage(rows.limit(0), standby, column, cluster=False, audit=None, measures={})
+    written = write_table(rows.drop(column), f"{standby.path}/{part}", **measures)
+    standby.trade_parts([part])
+    return written
+
+
 def append_once(
     rows: DataFrame, path: str, token: str, partition_by: str, *, cluster: bool = True, **measures: Column
 ) -> Figures | None:

@@ -15,7 +15,11 @@ from clickmill.sources.files import Files
 
 @contextmanager
 def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Afterwards the counter holds the rows `read`, `shuffled` and `written`, and the plans with a `split_join`."""
+    """Afterwards the counter holds the rows `read`, `shuffled` and `written`, and the plans with a `split_join`.
+
+    `task_bytes` is the most memory that one task held.
+    `task_rows` is the most rows that one task took from a shuffle, other than to build a broadcast.
+    """
     folder.mkdir()
     context, java, work = spark._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -30,12 +34,19 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
+    broadcasts = set()
     for line in (folder / "log").read_text().splitlines():
         work["split_join"] += "skew=true" in line
-        if task := json.loads(line).get("Task Metrics"):
+        record = json.loads(line)
+        if "Stage Info" in record and "BroadcastExchange" in str(record["Stage Info"]["RDD Info"]):
+            broadcasts.add(record["Stage Info"]["Stage ID"])
+        if task := record.get("Task Metrics"):
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += task["Output Metrics"]["Records Written"]
+            work["task_bytes"] = max(work["task_bytes"], task["Peak Execution Memory"])
+            if record["Stage ID"] not in broadcasts:
+                work["task_rows"] = max(work["task_rows"], task["Shuffle Read Metrics"]["Total Records Read"])
 
 
 @contextmanager

@@ -12,9 +12,11 @@ from clickmill.incremental.compaction import compact_table
 from clickmill.incremental.refresh import refresh_warehouse
 from clickmill.monitoring.journal import Journal
 from clickmill.plans.build import build_warehouse
+from clickmill.plans.layers import ingest_bronze
 from clickmill.plans.layout import GOLD_TABLES, Warehouse
 from clickmill.quality.checks import DataQualityError
 from clickmill.sources.tables import append_rows, load, table_path, write_table
+from tests.effort import measured
 from tests.support import DAY, at, data_files, event, fact, frame, raw_event, save, stored_rows, version
 
 FIRST_DAY = "event_date=2024-03-10"
@@ -55,6 +57,20 @@ def test_a_history_with_a_repeated_key_does_not_replace_the_stored_one(spark, jo
     assert data_files(warehouse.products) == files
 
 
+def test_a_load_is_redone_without_a_task_holding_its_rows(spark, journal, warehouse, tmp_path):
+    def ingest(day: int, user: str) -> None:
+        raw = save(tmp_path / f"{user}.parquet", [raw_event(user_id=user)] * 2, schemas.RAW)
+        assert ingest_bronze(spark, journal, raw, warehouse.bronze, date(2024, 5, day)).rows == 2
+
+    with measured(spark, tmp_path / "log") as work:
+        for day, user in [(1, "1"), (2, "2"), (2, "3"), (2, "4")]:
+            ingest(day, user)
+
+    loads = stored_rows(spark, warehouse.bronze, schemas.BRONZE, "ingestion_date", "user_id")
+    assert loads == [(date(2024, 5, 1), "1")] * 2 + [(date(2024, 5, 2), "4")] * 2
+    assert work["task_bytes"] == 0
+
+
 def test_merging_loads_touches_only_days_with_new_events(spark, journal, warehouse, tmp_path):
     write_table(frame(spark, [event(0), event(0)]), warehouse.silver, "event_date")
     first_day = data_files(f"{warehouse.silver}/{FIRST_DAY}")
