@@ -10,16 +10,17 @@ from clickmill import schemas
 from clickmill.analytics import sales
 from clickmill.models.recommendations import recommend
 from clickmill.operators.cleaning import clean_events, clean_events_by_day
-from clickmill.operators.facts import make_facts
+from clickmill.operators.facts import make_facts, new_facts
 from clickmill.operators.graphs import page_rank
 from clickmill.operators.history import build_history, timeline
 from clickmill.operators.joins import look_up, regrouped
+from clickmill.operators.ordered import HOT_KEY_ROWS
 from clickmill.operators.temporal import covering_versions
 from clickmill.quality.profiles import profile
 from clickmill.session import session_with, setting
 from clickmill.sources.tables import load, read_table, write_table
 from tests.effort import measured
-from tests.support import DAY, assert_same_table, event, frame, raw_event, version
+from tests.support import DAY, assert_same_table, event, fact, frame, raw_event, version
 
 
 @pytest.fixture
@@ -67,6 +68,19 @@ def test_cleaning_fills_its_tasks_evenly_and_keeps_days_together(spark, day_rows
     assert cleaned.select(F.spark_partition_id(), "event_date").distinct().count() <= len(day_rows) + 25
 
 
+def test_new_facts_are_found_in_small_tasks_despite_a_best_seller_and_a_pile_of_copies(spark, tmp_path):
+    visits = [{"user_id": user, "product_id": user if user % 3 else 1} for user in range(8000)]
+    batch = frame(spark, [event(minute, **visit) for minute, visit in enumerate(visits)] + [event(0.5)] * 3000)
+    keys = [1 if visit["product_id"] == 1 else None for visit in visits]
+    facts = [fact(minute, keys[minute], **visit) for minute, visit in enumerate(visits)] + [fact(0.5, 1)]
+    stored = frame(spark, facts[:200] * 2, schemas.FACTS)
+    history = frame(spark, [version(1, 0, None)], schemas.PRODUCTS)
+    with setting(spark, HOT_KEY_ROWS, 800), measured(spark, tmp_path / "log") as work:
+        found = new_facts(stored, batch, history, task_rows=800).toArrow()
+    assert_same_table(found, frame(spark, facts[200:], schemas.FACTS))
+    assert work["task_rows"] < 2 * 800
+
+
 def test_the_temporal_join_reads_and_shuffles_the_events_once(spark, odd_folder, events, plan_of, tmp_path):
     many = events.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), measured(spark, tmp_path / "log") as work:
