@@ -13,7 +13,8 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.sources.files import Files, side_by_side
@@ -198,9 +199,12 @@ def replace_part(rows: DataFrame, path: str, part: str, **measures: Column) -> F
         return replace_parts(rows, path, [part], cluster=False, **measures)
     standby, column = Standby(rows.sparkSession, path), part.partition("=")[0]
     _stage(rows.limit(0), standby, column, cluster=False, audit=None, measures={})
-    written = write_table(rows.drop(column), f"{standby.path}/{part}", **measures)
+    # The measures may read the part's column, which the files do not hold.
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
+    write_table(rows.observe(observation, *named).drop(column), f"{standby.path}/{part}")
     standby.trade_parts([part])
-    return written
+    return observation.get
 
 
 def append_once(

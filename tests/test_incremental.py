@@ -71,6 +71,12 @@ def test_a_load_is_redone_without_a_task_holding_its_rows(spark, journal, wareho
     assert work["task_bytes"] == 0
 
 
+def test_a_drop_with_a_load_date_of_its_own_gets_the_new_one(spark, journal, warehouse, tmp_path):
+    raw = save(tmp_path / "raw.parquet", [raw_event(ingestion_date=date(2024, 5, 1))], schemas.BRONZE)
+    assert ingest_bronze(spark, journal, raw, warehouse.bronze, date(2024, 5, 2)).rows == 1
+    assert stored_rows(spark, warehouse.bronze, schemas.BRONZE, "ingestion_date") == [(date(2024, 5, 2),)]
+
+
 def test_merging_loads_touches_only_days_with_new_events(spark, journal, warehouse, tmp_path):
     write_table(frame(spark, [event(0), event(0)]), warehouse.silver, "event_date")
     first_day = data_files(f"{warehouse.silver}/{FIRST_DAY}")
