@@ -10,6 +10,7 @@ from clickmill import schemas
 from clickmill.analytics import affinity, customers, journeys, products, sales, sketches, traffic
 from clickmill.operators import history, temporal
 from clickmill.operators.joins import stack
+from clickmill.plans.layers import copy_by_day
 from clickmill.sources.scratch import scratch_folder
 from clickmill.sources.tables import load, read_table, write_table
 
@@ -61,7 +62,7 @@ def fact_by_date(
 ) -> DataFrame:
     """Daily traffic, buyers and revenue in a range of days, read from a date-partitioned copy of the facts."""
     partitioned = f"{scratch_folder(spark, 'facts')}/by_date"
-    write_table(_facts(spark, data_dir), partitioned, partition_by="event_date")
+    copy_by_day(_facts(spark, data_dir), partitioned, "event_date")
     return sales.daily_sales(read_table(spark, partitioned, schemas.FACTS), first_day, last_day)
 
 

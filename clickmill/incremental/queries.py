@@ -11,7 +11,7 @@ from clickmill.incremental.erasure import ACCOUNT, erase_users
 from clickmill.incremental.refresh import refresh_warehouse, roll_back_load
 from clickmill.monitoring.journal import Journal
 from clickmill.plans.build import build_warehouse
-from clickmill.plans.layers import ingest_bronze
+from clickmill.plans.layers import copy_by_day, ingest_bronze
 from clickmill.plans.layout import scratch_warehouse
 from clickmill.plans.queries import LOAD_DATE, published_star
 from clickmill.sources.datasets import FolderDataset
@@ -24,7 +24,7 @@ FIRST_ERASED_DAY, LAST_ERASED_DAY = date(2024, 1, 8), date(2024, 1, 14)
 def bronze_add_load(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Bronze after the raw drop was added as one more load, and added again as in a retry."""
     warehouse, journal = scratch_warehouse(spark)
-    write_table(load(spark, data_dir, "bronze_events"), warehouse.bronze, partition_by="ingestion_date")
+    copy_by_day(load(spark, data_dir, "bronze_events"), warehouse.bronze, "ingestion_date")
     for _attempt in range(2):
         ingest_bronze(spark, journal, table_path(data_dir, "landed_events"), warehouse.bronze, load_date)
     return read_table(spark, warehouse.bronze, schemas.BRONZE)
@@ -33,7 +33,7 @@ def bronze_add_load(spark: SparkSession, data_dir: str, load_date: date = LOAD_D
 def silver_merge_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the Bronze loads were merged into it, late and resent events included."""
     warehouse, journal = scratch_warehouse(spark)
-    write_table(load(spark, data_dir, "silver_events"), warehouse.silver, partition_by="event_date")
+    copy_by_day(load(spark, data_dir, "silver_events"), warehouse.silver, "event_date")
     events.merge_loads(spark, journal, table_path(data_dir, "bronze_events"), warehouse.silver)
     return read_table(spark, warehouse.silver, schemas.SILVER)
 
@@ -94,7 +94,7 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after Silver's events were merged into it."""
     warehouse, journal = scratch_warehouse(spark)
     silver, products = table_path(data_dir, "silver_events"), table_path(data_dir, "gold_products")
-    write_table(load(spark, data_dir, "gold_facts"), warehouse.facts, partition_by="event_date")
+    copy_by_day(load(spark, data_dir, "gold_facts"), warehouse.facts, "event_date")
     events.merge_facts(spark, journal, silver, products, warehouse.facts)
     return read_table(spark, warehouse.facts, schemas.FACTS)
 
@@ -103,7 +103,7 @@ def fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts whose product key was corrected, with the old key and the new."""
     warehouse, journal = scratch_warehouse(spark)
     corrections = f"{warehouse.root}/corrections"
-    write_table(load(spark, data_dir, "gold_facts"), warehouse.facts, partition_by="event_date")
+    copy_by_day(load(spark, data_dir, "gold_facts"), warehouse.facts, "event_date")
     events.rekey_facts(spark, journal, table_path(data_dir, "gold_products"), warehouse.facts, corrections)
     return spark.read.parquet(corrections)
 
@@ -127,7 +127,7 @@ def load_rollback(spark: SparkSession, data_dir: str, load_date: date = FAULTY_L
     """
     warehouse, journal = scratch_warehouse(spark, enforce=False)
     dataset = FolderDataset(f"{warehouse.root}/published")
-    write_table(load(spark, data_dir, "bronze_events"), warehouse.bronze, partition_by="ingestion_date")
+    copy_by_day(load(spark, data_dir, "bronze_events"), warehouse.bronze, "ingestion_date")
     build_warehouse(spark, journal, f"{warehouse.root}/raw", warehouse.root, dataset)
     roll_back_load(spark, Journal(spark, warehouse.metadata, enforce=False), warehouse.root, load_date, dataset)
     return published_star(spark, dataset, "valid_to", "is_current")
@@ -147,7 +147,10 @@ def user_erasure(
         "gold_users": None,
     }
     for name, day_column in layers.items():
-        write_table(load(spark, data_dir, name), f"{warehouse.root}/{name}", day_column)
+        if day_column:
+            copy_by_day(load(spark, data_dir, name), f"{warehouse.root}/{name}", day_column)
+        else:
+            write_table(load(spark, data_dir, name), f"{warehouse.root}/{name}")
     is_listed = F.col("first_event_date").between(first_day, last_day)
     write_table(load(spark, data_dir, "gold_users").where(is_listed), listed)
     erase_users(spark, journal, listed, account, [f"{warehouse.root}/{name}" for name in layers])

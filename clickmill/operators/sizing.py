@@ -7,7 +7,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.sources.days import NEVER, Day, day_number
 from clickmill.sources.scratch import materialise
+from clickmill.sources.tables import clustered
 
 # A task that removes repeats holds each event in two hash tables and a sort, which take about 800 bytes together.
 TASK_ROWS = 250_000
@@ -51,3 +53,29 @@ def task_of(group: Column, digest: Column, sizes: Mapping[int, int], tasks: int)
     *starts, total = accumulate(lengths, initial=0)
     start, length = (F.map_from_arrays(F.lit(groups), F.lit(values))[group] for values in (starts, lengths))
     return F.coalesce(F.floor((start + F.pmod(digest, length)) * tasks / total).cast("int"), whole)
+
+
+def day_sizes(rows: DataFrame, column: str) -> dict[Day, int]:
+    """The number of rows on each day of a date column. The calendar bounds the result, however many rows there are."""
+    return dict(rows.groupBy(_day(column)).count().collect())
+
+
+def clustered_by_day(rows: DataFrame, column: str, run: Column, sizes: Mapping[Day, int], task_rows: int) -> DataFrame:
+    """Like `clustered`, in tasks of about `task_rows`. The `day_sizes` decide only the plan.
+
+    A partitioned write sorts all that a task gets. A rebalance sizes tasks by compressed bytes, so the better the rows
+    compress, the more of them are sorted at once. It serves only rows that would fit one task anyway.
+
+    A day's rows stay together if they come from one task and agree in `run`, so that its files still compress well.
+    """
+    row_count = sum(sizes.values())
+    if row_count <= task_rows:
+        return clustered(rows, column)
+    tasks = task_count(rows.sparkSession, row_count, task_rows)
+    dealt = rows.withColumn("_task", task_of(_day(column), F.xxhash64(F.spark_partition_id(), run), sizes, tasks))
+    return dealt.repartitionById(tasks, "_task").drop("_task")
+
+
+def _day(column: str) -> Column:
+    """Rows without a date count as a day of their own."""
+    return F.coalesce(day_number(column), F.lit(NEVER))

@@ -3,17 +3,18 @@
 import logging
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.monitoring.journal import Journal, StageRun
 from clickmill.operators.cleaning import as_text, clean_events_by_day, rejected_rows
+from clickmill.operators.sizing import TASK_ROWS, clustered_by_day, day_sizes
 from clickmill.quality import checks
 from clickmill.quality.profiles import profile_measure
 from clickmill.sources import csv_exports
 from clickmill.sources.files import Files
-from clickmill.sources.tables import has_data, read_as_stored
+from clickmill.sources.tables import has_data, read_as_stored, write_table
 from clickmill.sources.updates import replace_part, replace_table, settle
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,14 @@ def ingest_bronze(
     return run
 
 
+def copy_by_day(stored: DataFrame, path: str, column: str, task_rows: int = TASK_ROWS) -> None:
+    """Copy a stored table into one partitioned by a date column, in tasks that do not grow with its days."""
+    # Files are always read in the same order, so a retry makes the same runs of neighbours: over a hundred a task.
+    neighbours = F.shiftright(F.monotonically_increasing_id(), (task_rows // 256).bit_length())
+    dealt = clustered_by_day(stored, column, neighbours, day_sizes(stored, column), task_rows)
+    write_table(dealt, path, column, cluster=False)
+
+
 def build_silver(spark: SparkSession, journal: Journal, bronze: str, silver: str) -> StageRun:
     """Replace Silver by the typed, normalised, distinct events of all Bronze loads, partitioned by day."""
     with journal.stage("cleaning", report_as="silver") as run:

@@ -16,7 +16,7 @@ from clickmill.plans.publish import PUBLISHING_CHECKS, inventory, publish
 from clickmill.plans.release import release
 from clickmill.quality.checks import DataQualityError
 from clickmill.sources.datasets import FolderDataset
-from clickmill.sources.tables import load, read_table, table_path, write_table
+from clickmill.sources.tables import load, read_table, table_path
 
 LOAD_DATE = date(2024, 5, 20)
 
@@ -124,7 +124,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of each step after a build that has Bronze but no raw drop."""
     warehouse, journal = scratch_warehouse(spark)
-    write_table(load(spark, data_dir, "bronze_events"), warehouse.bronze, partition_by="ingestion_date")
+    layers.copy_by_day(load(spark, data_dir, "bronze_events"), warehouse.bronze, "ingestion_date")
     return _status_after_build(spark, journal, f"{warehouse.root}/raw", warehouse)
 
 

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +16,13 @@ from clickmill.operators.graphs import page_rank
 from clickmill.operators.history import build_history, timeline
 from clickmill.operators.joins import look_up, regrouped
 from clickmill.operators.ordered import HOT_KEY_ROWS
+from clickmill.operators.sizing import TASK_ROWS
 from clickmill.operators.temporal import covering_versions
+from clickmill.plans.layers import copy_by_day
+from clickmill.plans.queries import warehouse_build_from_bronze
 from clickmill.quality.profiles import profile
 from clickmill.session import session_with, setting
-from clickmill.sources.tables import load, read_table, write_table
+from clickmill.sources.tables import load, read_table, table_path, write_table
 from tests.effort import measured
 from tests.support import DAY, assert_same_table, event, fact, frame, raw_event, version
 
@@ -68,6 +72,30 @@ def test_cleaning_fills_its_tasks_evenly_and_keeps_days_together(spark, day_rows
     assert cleaned.select(F.spark_partition_id(), "event_date").distinct().count() <= len(day_rows) + 25
 
 
+def test_a_build_from_bronze_gives_no_task_a_whole_large_load(spark, tmp_path):
+    load_rows = 2 * TASK_ROWS
+    one = frame(spark, [raw_event(0)], schemas.RAW).withColumn("ingestion_date", F.lit(date(2024, 4, 1)))
+    rows = spark.range(load_rows).crossJoin(F.broadcast(one)).withColumn("user_id", F.col("id").cast("string"))
+    write_table(rows.drop("id"), table_path(str(tmp_path), "bronze_events"))
+    stop_before_gold = patch("clickmill.plans.gold.build_users", side_effect=InterruptedError)
+    with measured(spark, tmp_path / "log") as work, stop_before_gold, pytest.raises(InterruptedError):
+        warehouse_build_from_bronze(spark, str(tmp_path))
+    assert work["written"] == 2 * load_rows
+    assert work["task_rows"] <= TASK_ROWS
+
+
+def test_a_copy_by_day_keeps_every_row_and_splits_large_days_undated_rows_and_piles(spark, warehouse, tmp_path):
+    loads = {date(2024, 4, 1): 3000, None: 2000, **{date(2024, 5, day): 30 for day in range(1, 21)}}
+    rows = [raw_event(minute) | {"ingestion_date": day} for day, size in loads.items() for minute in range(size)]
+    stored = frame(spark, rows + rows[:1] * 1500, schemas.BRONZE).repartition(30).localCheckpoint()
+    with measured(spark, tmp_path / "log") as work:
+        copy_by_day(stored, warehouse.bronze, "ingestion_date", task_rows=500)
+    copy = read_table(spark, warehouse.bronze, schemas.BRONZE)
+    assert_same_table(copy, stored)
+    assert work["task_rows"] < 2 * 500
+    assert len(copy.inputFiles()) <= len(loads) + 15
+
+
 def test_new_facts_are_found_in_small_tasks_despite_a_best_seller_and_a_pile_of_copies(spark, tmp_path):
     visits = [{"user_id": user, "product_id": user if user % 3 else 1} for user in range(8000)]
     batch = frame(spark, [event(minute, **visit) for minute, visit in enumerate(visits)] + [event(0.5)] * 3000)
