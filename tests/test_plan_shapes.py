@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from collections import Counter
 from datetime import date
 from unittest.mock import patch
 
@@ -20,6 +21,7 @@ from clickmill.operators.sizing import TASK_ROWS
 from clickmill.operators.temporal import covering_versions
 from clickmill.plans.layers import copy_by_day
 from clickmill.plans.queries import warehouse_build_from_bronze
+from clickmill.quality.measures import orphans
 from clickmill.quality.profiles import profile
 from clickmill.session import session_with, setting
 from clickmill.sources.tables import load, read_table, table_path, write_table
@@ -109,6 +111,29 @@ def test_new_facts_are_found_in_small_tasks_despite_a_best_seller_and_a_pile_of_
     assert work["task_rows"] < 2 * 800
 
 
+def test_facts_are_made_in_small_tasks_despite_a_best_seller_and_a_large_day(spark, tmp_path):
+    row_count = 2 * TASK_ROWS
+    rows = spark.range(row_count).crossJoin(F.broadcast(frame(spark, [event(0)])))
+    product = F.when(F.col("id") % 5 < 3, 1).otherwise(F.col("id"))
+    time = F.timestamp_add("MILLISECOND", "id", "event_time")
+    day = rows.withColumns({"user_id": F.col("id"), "product_id": product, "event_time": time})
+    history = frame(spark, [version(1, 0, 5), version(2, 5, None)], schemas.PRODUCTS)
+    with measured(spark, tmp_path / "log") as work:
+        keys = make_facts(day, history).select("product_sk").toArrow()["product_sk"].to_pylist()
+    assert Counter(keys) == Counter(1 + (ms >= 300_000) if ms % 5 < 3 else None for ms in range(row_count))
+    assert work["task_rows"] < 1.5 * TASK_ROWS
+
+
+def test_orphans_need_no_join_and_are_counted_before_the_shuffle(spark, plan_of, tmp_path):
+    child = spark.range(40_000, numPartitions=4).select(F.nullif(F.col("id") % 4, F.lit(3)).alias("key"))
+    parent = spark.range(4).select(F.when(F.col("id") < 2, 0).alias("key"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), measured(spark, tmp_path / "log") as work:
+        found = orphans(child, parent, "key").collect()
+    assert sorted(found) == [(1, 10_000), (2, 10_000)]
+    assert work["shuffled"] < 100
+    assert "Join" not in plan_of(orphans(child, parent, "key"))
+
+
 def test_the_temporal_join_reads_and_shuffles_the_events_once(spark, odd_folder, events, plan_of, tmp_path):
     many = events.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), measured(spark, tmp_path / "log") as work:
