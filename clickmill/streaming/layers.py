@@ -21,7 +21,7 @@ from clickmill.quality.checks import DataQualityError
 from clickmill.sources.buckets import Buckets
 from clickmill.sources.days import first_day, read_since
 from clickmill.sources.files import Files
-from clickmill.sources.scratch import materialise
+from clickmill.sources.scratch import materialise, materialise_measured
 from clickmill.sources.tables import has_data, read_table
 from clickmill.sources.updates import append_once, await_trade
 from clickmill.streaming.feed import Feed
@@ -101,8 +101,10 @@ def stream_facts(spark: SparkSession, journal: Journal, feed: Feed, products: st
         events = materialise(arrived)
         await_trade(events.sparkSession, products)
         table = Buckets.open(events.sparkSession, products, PRODUCT.key, for_update=False)
-        history = materialise(maybe_among(table.read(schema, table.parts_for(events)), events, [PRODUCT.key]))
-        made = make_facts(events, effective_history(history))
+        stored = maybe_among(table.read(schema, table.parts_for(events)), events, [PRODUCT.key])
+        history, seen = materialise_measured(stored, versions=F.count("*"))
+        in_force = effective_history(history, version_count=seen["versions"])
+        made = make_facts(events, in_force, version_count=seen["versions"])
         if written := append_once(made, facts, batch_name, "event_date", cluster=False, **fact_measures()):
             record_facts(run, written)
 

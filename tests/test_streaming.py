@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import date
+from hashlib import sha256
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +13,12 @@ from clickmill.monitoring.journal import Journal
 from clickmill.operators.history import build_history
 from clickmill.plans.gold import build_products
 from clickmill.quality.checks import DataQualityError
+from clickmill.sources.buckets import Buckets
 from clickmill.sources.updates import replace_table
 from clickmill.streaming import layers, reports
 from clickmill.streaming.feed import Feed
-from tests.support import DAY, at, event, frame, raw_event, rows_of, save, stored_rows, version
+from tests.effort import measured
+from tests.support import DAY, at, event, fact, frame, raw_event, rows_of, save, stored_rows, version
 
 
 class DyingJournal(Journal):
@@ -119,6 +122,40 @@ def test_facts_are_appended_once_and_unmatched_ones_counted(spark, journal, stre
     assert [run.figures.get("unmatched_events") for run in journal.runs().sort("start_time").collect()] == [0, 1, None]
 
 
+@pytest.mark.parametrize(("event_count", "version_count"), [(5000, 1), (1, 5000)])
+def test_a_batch_of_facts_reads_no_table_just_to_count_it(spark, journal, table, tmp_path, event_count, version_count):
+    versions = [version(start, start, start + 1) for start in range(version_count)]
+    products = save(tmp_path / "products.parquet", versions, schemas.PRODUCTS)
+    save(tmp_path / "inbox" / "1.parquet", [event(minute) for minute in range(event_count)])
+    feed = Feed(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
+    with measured(spark, tmp_path / "log") as work:
+        layers.stream_facts(spark, journal, feed, products, table).awaitTermination()
+    assert spark.read.parquet(table).count() == event_count
+    assert work["read"] <= 4 * event_count + 7 * version_count
+
+
+@pytest.mark.parametrize("divided", [False, True])
+def test_odd_events_become_facts_against_a_faulty_history(spark, either_way, stream, warehouse, table, divided):
+    versions = [version(1, 0, None), version(2, 5, 7), version(3, 8, 8), version(4, 9, 3)]
+    history = frame(spark, [*versions, versions[1], version(5, 0, None, product_id=None)], schemas.PRODUCTS)
+    buckets = Buckets.open(spark, warehouse.products, "product_id")
+    replace_table(buckets.placed(history), buckets.path, buckets.column if divided else None)
+    blank = dict.fromkeys(["event_type", "price", "user_session", "event_date"])
+    no_product = {"product_id": None}
+    cases = [(6, 2, {}), (6, 2, {}), (8, 1, blank), (9, 1, {}), (-1, None, {}), (6, None, {"product_id": 2})]
+    first = [event(minute, **values) for minute, _, values in cases]
+    stream(layers.stream_facts, buckets.path, table, first=first, then=[event(6, **no_product)])
+    expected = [fact(minute, key, **values) for minute, key, values in cases]
+    expected.append(fact(6, None, **no_product) | {"event_id": sha256(f"100|{at(6)}".encode()).hexdigest()})
+    assert stored_rows(spark, table, schemas.FACTS) == rows_of(frame(spark, expected, schemas.FACTS))
+
+
+def test_an_empty_batch_and_an_empty_history_lose_no_facts(spark, stream, table, tmp_path):
+    products = save(tmp_path / "products.parquet", [], schemas.PRODUCTS)
+    stream(layers.stream_facts, products, table, first=[], then=[event(0)] * 2)
+    assert stored_rows(spark, table, schemas.FACTS, "event_time", "product_sk") == [(at(0), None)] * 2
+
+
 def test_a_late_purchase_corrects_its_own_hour(spark, stream, table):
     first, then = [event(0), event(150), event(DAY)], [event(179, event_type="purchase")]
     stream(reports.stream_sales, table, first=first, then=then)
