Shuffle hashes instead of unique text in dq_duplicates

Symptom: dq_duplicates wrote and read 342 MB of shuffle for 73 MB of input.
Evidence: Nearly all keys are unique, so grouping before the shuffle removed almost nothing; whole Silver rows alone took 169 MB for 1,993,009 of 2,004,731 rows.
Fix: For a key with text, hashes are counted first, and only rows that pass a size-bounded Bloom filter of the repeated hashes are compared in full. The counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 466 -> 461 s, shuffle 3.77 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.85 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 436 -> 203 MB; at 6 GB of input CPU 1652 -> 1568 s, shuffle 22.67 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 11.02 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 885 -> 587 MB; with hot keys, at 1 GB of input CPU 432 -> 478 s, shuffle 3.74 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.83 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 202 MB.

@@ -30,13 +30,15 @@ def regrouped(joined: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     return joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates).select("_keys.*", "*").drop("_keys")
 
 
-def maybe_among(rows: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+def maybe_among(rows: DataFrame, batch: DataFrame, columns: Sequence[str], words: int = _FILTER_WORDS) -> DataFrame:
     """The rows that equal a row of a batch in `columns`, and a few others. `rows` is not shuffled.
 
     Use it to thin a large stored table before an exact join with the batch. The columns' types must agree.
+    `words` is a power of two. A filter of fewer has a smaller broadcast, and lets more of the others pass.
     """
     digest = F.xxhash64(*columns)
-    word = F.pmod(digest, _FILTER_WORDS)
+    # Unlike a remainder, a mask cannot be null, so Spark adds no filter to `batch` and can reuse its shuffles.
+    word = digest.bitwiseAND(words - 1)
     places = (F.shiftrightunsigned(digest, skip).bitwiseAND(63).cast("int") for skip in (40, 46, 52))
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)

@@ -1,12 +1,21 @@
-"""Measurements of any table: its columns, nulls, repeats, keys, orphans and rules. Each takes one scan at most."""
+"""Measurements of any table: its columns, nulls, repeats, keys, orphans and rules.
+
+Each takes one scan at most, but for `duplicate_counts`, which may take two.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import AtomicType, DataType, StringType
 
 from clickmill.functions.shop import total
+from clickmill.operators.joins import maybe_among, stack
+from clickmill.schemas import TEXT
+
+# This bounds the broadcast filter of repeated hashes at 21 MB, for a table of any size. It lets about one unique row
+# in a hundred pass at two million repeated keys, and more beyond that.
+_REPEAT_FILTER_WORDS = 1 << 19
 
 
 def column(name: str) -> Column:
@@ -57,9 +66,19 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicate_counts(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """One row: how many rows repeat another in `key`, by default in all columns. Null is a value like others."""
-    counts = _copies(rows, key or rows.columns).agg(
-        total("copies").alias("total_rows"), F.count("*").alias("distinct_rows")
+    """One row: how many rows repeat another in `key`, by default in all columns. Null is a value like others.
+
+    Text is costly to shuffle, so a key with text is read twice: its hashes are counted, and then only the rows that
+    may share a hash are compared in full. The counts are exact, as long as both reads find the same rows.
+    """
+    keys, surplus = rows.select(*_parts(key or rows.columns)), (F.col("copies") - 1).alias("surplus")
+    if any(field.dataType == TEXT for field in keys.schema):
+        tally, suspects = _screened(keys)
+        groups = stack([tally, _copies(suspects, keys.columns).select(surplus)])
+    else:
+        groups = _copies(keys, keys.columns).select("copies", surplus)
+    counts = groups.agg(
+        total("copies").alias("total_rows"), (total("copies") - total("surplus")).alias("distinct_rows")
     )
     repeats = F.col("total_rows") - F.col("distinct_rows")
     return counts.withColumns({"duplicate_rows": repeats, "passed": repeats == 0})
@@ -114,6 +133,24 @@ def dependency_counts(rows: DataFrame, determinant: Sequence[str], dependent: st
     return counts.withColumn("passed", F.col("ambiguous_keys") == 0)
 
 
+def _screened(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A tally whose `copies` add up to the number of rows, and the rows that their hash does not prove unique."""
+    hashed = rows.withColumn("digest", F.xxhash64(*(field.name for field in rows.schema if _is_plain(field.dataType))))
+    per_digest = hashed.groupBy("digest").count()
+    # Unique hashes are folded into one row, so that the filter and the total share a small shuffle.
+    if_repeated = F.when(F.col("count") > 1, F.col("digest")).alias("digest")
+    tally = per_digest.groupBy(if_repeated).agg(F.sum("count").alias("copies"))
+    return tally, maybe_among(hashed, tally.where(F.col("copies") > 1), ["digest"], _REPEAT_FILTER_WORDS)
+
+
+def _is_plain(kind: DataType) -> bool:
+    """Whether equal values are sure to hash alike. Collated text does not, and a nested type may hold it, or a map."""
+    return kind == TEXT or (isinstance(kind, AtomicType) and not isinstance(kind, StringType))
+
+
 def _copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    parts = (column(name).alias(f"part_{place}") for place, name in enumerate(key))
-    return rows.groupBy(*parts).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*_parts(key)).agg(F.count("*").alias("copies"))
+
+
+def _parts(key: Sequence[str]) -> list[Column]:
+    return [column(name).alias(f"part_{place}") for place, name in enumerate(key)]

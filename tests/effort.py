@@ -17,7 +17,7 @@ from clickmill.sources.files import Files
 def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """Afterwards the counter holds the rows `read`, `shuffled` and `written`, and the plans with a `split_join`.
 
-    `task_bytes` is the most memory that one task held.
+    `fetched_bytes` is all that tasks took from shuffles, and `task_bytes` the most memory that one task held.
     `task_rows` is the most rows that one task took from a shuffle, other than to build a broadcast.
     """
     folder.mkdir()
@@ -43,6 +43,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if task := record.get("Task Metrics"):
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["fetched_bytes"] += task["Shuffle Read Metrics"]["Local Bytes Read"]
             work["written"] += task["Output Metrics"]["Records Written"]
             work["task_bytes"] = max(work["task_bytes"], task["Peak Execution Memory"])
             if record["Stage ID"] not in broadcasts:

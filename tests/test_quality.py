@@ -1,13 +1,16 @@
 """Checks and profiles. They work on any table, so most are tried on one that has nothing to do with the shop."""
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clickmill import schemas
-from clickmill.quality import checks, jobs, profiles, queries
+from clickmill.quality import checks, jobs, measures, profiles, queries
 from clickmill.quality.checks import DataQualityError
 from clickmill.sources.tables import load, table_path, write_table
+from tests.effort import measured
 from tests.support import rows_of, sample_folder
 
 
@@ -49,6 +52,39 @@ def test_duplicates_on_whole_rows_and_on_keys(towns):
     assert checks.check_duplicates(towns.distinct()).passed
 
 
+def test_of_a_unique_row_only_a_hash_is_shuffled_and_fetched_once(spark, tmp_path):
+    texts = spark.range(40_100).select(F.sha2((F.col("id") % 40_000).cast("string"), 512).alias("text"))
+    with measured(spark, tmp_path / "log") as work:
+        assert rows_of(measures.duplicate_counts(texts)) == [(40_100, 40_000, 100, False)]
+    assert work["fetched_bytes"] < 18 * 40_100
+
+
+@pytest.mark.parametrize(
+    ("schema", "rows", "distinct"),
+    [
+        ("a string", [], 0),
+        ("a bigint", [], 0),
+        ("a bigint, b bigint", [(1, None), (None, 1), (1, None)], 2),
+        # Spark's hashes skip nulls, so these different rows share one.
+        ("a string, b string", [("x", None), (None, "x")], 2),
+        ("a string, b string", [("x", None), (None, "x"), (None, "x"), *[(None, None)] * 3], 3),
+        ("digest string", [("x",), ("X",), ("x ",), ("",), (None,), ("x",)], 5),
+        ("a string, b double", [("x", value) for value in (0.0, -0.0, math.nan, -math.nan, None)], 3),
+        ("a string, b string collate utf8_lcase", [("x", "y"), ("x", "Y"), ("x", "z")], 2),
+        ("a string, b map<int, int>", [("x", {1: 2, 3: 4}), ("x", {3: 4, 1: 2}), ("x", {})], 2),
+    ],
+)
+def test_duplicates_are_told_by_their_values_and_not_by_their_hashes(spark, schema, rows, distinct):
+    counts = measures.duplicate_counts(spark.createDataFrame(rows, schema))
+    assert rows_of(counts) == [(len(rows), distinct, len(rows) - distinct, len(rows) == distinct)]
+
+
+def test_duplicates_are_exact_also_where_the_filter_lets_every_row_pass(spark, monkeypatch):
+    monkeypatch.setattr(measures, "_REPEAT_FILTER_WORDS", 1)
+    texts = spark.range(3000).select((F.col("id") % 2000).cast("string").alias("text"))
+    assert rows_of(measures.duplicate_counts(texts)) == [(3000, 2000, 1000, False)]
+
+
 def test_a_primary_key_is_unique_and_never_null(towns):
     assert checks.check_primary_key(towns, "id").observed == 2
     only_null = checks.check_primary_key(towns.distinct(), "id")
