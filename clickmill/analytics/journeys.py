Shuffle events once in session_summary

Symptom: session_summary wrote and read 201 MB of shuffle for 41 MB of input.
Evidence: Grouping by session and product shuffled 1.5 of 2.0 million rows (94 MB) and scattered each session, so grouping by session shuffled 1.2 million wider rows again (107 MB).
Fix: The six needed columns are shuffled once by session, and one sort serves both groupings. Sessions too large for a task are still spread by product first. The summaries are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 361 -> 306 s, shuffle 2.14 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.58 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1090 -> 832 s, shuffle 13.25 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 3.44 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 330 -> 294 s, shuffle 2.16 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.57 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -11,34 +11,21 @@ from clickmill.functions.shop import SESSION, department, funnel_counts, in_sess
 from clickmill.functions.times import day_of, seconds_between
 from clickmill.operators.joins import look_up, regrouped, stack
 from clickmill.operators.ordered import KeyOrder, Running, Scan, following, latest, previous, running_total, upcoming
+from clickmill.operators.sizing import TASK_ROWS, task_count
 from clickmill.sources.scratch import checkpoint
 
 _INTEREST = ["user_id", "product_id"]
 
 
 def session_summaries(events: DataFrame) -> DataFrame:
-    """One row per session: its span, its depth, the products it began and ended with, and its revenue."""
-    per_product = (
-        events.where(in_session())
-        .groupBy(*SESSION, "product_id")
-        .agg(
-            F.min("event_time").alias("first_at"),
-            F.max("event_time").alias("last_at"),
-            F.count("*").alias("event_count"),
-            *funnel_counts(),
-            revenue().alias("revenue"),
-        )
-    )
-    return per_product.groupBy(*SESSION).agg(
-        F.min("first_at").alias("started_at"),
-        F.max("last_at").alias("ended_at"),
-        seconds_between(F.min("first_at"), F.max("last_at")).alias("duration_seconds"),
-        *(F.sum(name).alias(name) for name in ("event_count", "views", "carts", "purchases")),
-        F.count("*").alias("product_count"),
-        F.min(F.struct("first_at", "product_id"))["product_id"].alias("entry_product_id"),
-        F.max(F.struct("last_at", "product_id"))["product_id"].alias("exit_product_id"),
-        F.sum("revenue").alias("revenue"),
-    )
+    """One row per session: its span, its depth, the products it began and ended with, and its revenue.
+
+    The events are shuffled once, by session. Only a session that would overfill a task is first spread by product.
+    """
+    steps = events.where(in_session()).select(*SESSION, "product_id", "event_time", "event_type", "price")
+    row_count = events.count()
+    order = KeyOrder(steps, SESSION, ["product_id"], task_count(events.sparkSession, row_count, TASK_ROWS), row_count)
+    return order.per_key(steps, lambda part, _: _summed_sessions(part))
 
 
 def funnel(events: DataFrame) -> DataFrame:
@@ -200,6 +187,28 @@ def product_neighbours(events: DataFrame) -> DataFrame:
     return both_ways.groupBy("product_id", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
+def _summed_sessions(steps: DataFrame) -> DataFrame:
+    """Both groupings compare structs, which Spark does by sorting, so they share one sort and need no hash table."""
+    per_product = steps.groupBy(*SESSION, "product_id").agg(
+        F.min("event_time").alias("first_at"),
+        F.max(F.struct("event_time", "product_id")).alias("last_step"),
+        F.count("*").alias("event_count"),
+        *funnel_counts(),
+        revenue().alias("revenue"),
+    )
+    last_step = F.max("last_step")
+    return per_product.groupBy(*SESSION).agg(
+        F.min("first_at").alias("started_at"),
+        last_step["event_time"].alias("ended_at"),
+        seconds_between(F.min("first_at"), last_step["event_time"]).alias("duration_seconds"),
+        *(F.sum(name).alias(name) for name in ("event_count", "views", "carts", "purchases")),
+        F.count("*").alias("product_count"),
+        F.min(F.struct("first_at", "product_id"))["product_id"].alias("entry_product_id"),
+        last_step["product_id"].alias("exit_product_id"),
+        F.sum("revenue").alias("revenue"),
+    )
+
+
 def _along_sessions(steps: DataFrame, place: str, **columns: Running) -> DataFrame:
     """Scan each session's steps by time and `place`. Copies of a step make no move, so a hot pile can be thinned."""
     order = KeyOrder(steps, SESSION, ["event_time", place])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.analytics import sales
+from clickmill.analytics.journeys import session_summaries
 from clickmill.models.recommendations import recommend
 from clickmill.operators.cleaning import clean_events, clean_events_by_day
 from clickmill.operators.facts import make_facts, new_facts
@@ -26,7 +27,7 @@ from clickmill.quality.profiles import profile
 from clickmill.session import session_with, setting
 from clickmill.sources.tables import load, read_table, table_path, write_table
 from tests.effort import measured
-from tests.support import DAY, assert_same_table, event, fact, frame, raw_event, version
+from tests.support import DAY, assert_same_table, event, fact, frame, raw_event, rows_of, version
 
 
 @pytest.fixture
@@ -149,6 +150,25 @@ def test_one_scan_and_one_shuffle(events, plan_of, operator):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_sessions_are_summarised_in_one_shuffle_and_one_sort(events, plan_of):
+    plan = plan_of(session_summaries(events))
+    assert [plan.count(step) for step in ("Exchange", "Sort [", "HashAggregate")] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("products", [1, 4000])
+def test_a_huge_session_is_not_summarised_in_one_task(spark, tmp_path, products):
+    crawl = [event(0, user_id=-1, product_id=click % products) for click in range(4000)]
+    rows = frame(spark, crawl + [event(0, user_id=user) for user in range(1000)])
+    with (
+        setting(spark, HOT_KEY_ROWS, 500),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        measured(spark, tmp_path / "log") as work,
+    ):
+        found = rows_of(session_summaries(rows), "user_id", "event_count", "product_count")
+    assert found == [(-1, 4000, products), *((user, 1, 1) for user in range(1000))]
+    assert work["task_rows"] < len(crawl) / 2
+
+
 def test_facts_need_no_join_and_their_ids_are_not_shuffled(spark, odd_folder, events, plan_of):
     plan = plan_of(make_facts(events, load(spark, odd_folder, "gold_products")))
     assert "Join" not in plan
